@@ -31,5 +31,5 @@ def linked_tables(ledger: DataFrame) -> DataFrame:
         "n_sources": (F.sum, is_source.cast("long")),
         "n_targets": (F.sum, (~is_source).cast("long")),
     }
-    groups = with_group_totals(tables, "component", "node", totals)
+    groups = with_group_totals(tables, ["component"], "node", totals)
     return groups.select("side", "table_name", *totals)

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.files import files_needed, folder_of, is_data_file, table_folder_pattern
-from tableferry.functions.text import DAY_PATTERN, ascii_lower, dotted
+from tableferry.functions.text import DAY_PATTERN, ascii_lower, dotted, names_in_order
 from tableferry.plans.spec import MAX_FILES
 
 # Two snapshots always lie on a line, so they say nothing about a trend.
 MIN_DAYS_FOR_TREND = 3
 
+# A path up to its first folder in which Hadoop, Spark or Hive keep the files of a running write.
+_WORK_FOLDER = r"(?s)^(.*?/(?:_temporary|\.spark-staging[^/]*|\.hive-staging[^/]*))/"
+
 
 def compare_with_catalog(files: DataFrame, catalog_partitions: DataFrame) -> DataFrame:
     """Each partition folder: `ok`, `unregistered` in the catalog, or listed there with `no_data`."""
@@ -59,11 +62,7 @@ def orphan_folders(files: DataFrame, target_columns: DataFrame, root: str) -> Da
     tables = target_columns.select("hv_dbase", "hv_table").distinct().select(catalog_name)
     return (
         files.groupBy(*_table_names(root))
-        .agg(
-            F.count("*").alias("n_files"),
-            F.sum("size_bytes").alias("n_bytes"),
-            F.max("modified_at").alias("last_modified"),
-        )
+        .agg(*_usage())
         .where("hv_table != ''")
         .select("*", catalog_name)
         # An anti join would be pushed below the aggregate, and then shuffle every file by its table.
@@ -73,6 +72,45 @@ def orphan_folders(files: DataFrame, target_columns: DataFrame, root: str) -> Da
     )
 
 
+def abandoned_writes(files: DataFrame, before: date) -> DataFrame:
+    """The work folders of writes that never committed and were last touched before a given day.
+
+    Readers skip these folders, so their files take up space unnoticed.
+    """
+    work_folder = F.regexp_extract("file_path", _WORK_FOLDER, 1).alias("folder")
+    return (
+        files.select("*", work_folder)
+        .where("folder != ''")
+        .groupBy("folder")
+        .agg(*_usage())
+        .where(F.col("last_modified").cast("date") < before)
+    )
+
+
+def misplaced_files(files: DataFrame, target_columns: DataFrame, root: str) -> DataFrame:
+    """Data files whose folder levels are not their table's partition columns, by table and levels.
+
+    This is what overwriting a table's folder in a new layout leaves behind. No reader of the table
+    sees those rows. Table names are compared without case, as in the catalog.
+    """
+    table = ascii_lower(dotted("hv_dbase", "hv_table")).alias("hivetable")
+    levels = names_in_order("partition_level", "column_name", F.isnotnull("partition_level"))
+    layouts = target_columns.groupBy(table).agg(levels.alias("catalog_columns"))
+
+    beneath = F.regexp_extract("folder", f"(?s){table_folder_pattern(root)}(.*)", 3)
+    folder_columns = F.translate(F.regexp_replace(beneath, "=[^/]*", ""), "/", ",")
+    return (
+        _data_files(files)
+        .select("*", *_table_names(root))
+        .where("hv_table != ''")
+        .groupBy(table, folder_columns.alias("folder_columns"))
+        .agg(*_usage())
+        .join(layouts, "hivetable")
+        .where("folder_columns != catalog_columns")
+        .select("hivetable", "folder_columns", "catalog_columns", "n_files", "n_bytes")
+    )
+
+
 def forecast_sizes(files: DataFrame, root: str, date_column: str, day: date) -> DataFrame:
     """Fit a straight line to each daily target's snapshot sizes and read it off on `day`."""
     path = F.col("file_path")
@@ -99,6 +137,14 @@ def _data_files(files: DataFrame) -> DataFrame:
     return files.where(is_data_file(path)).withColumn("folder", folder_of(path))
 
 
+def _usage() -> tuple[Column, ...]:
+    return (
+        F.count("*").alias("n_files"),
+        F.sum("size_bytes").alias("n_bytes"),
+        F.max("modified_at").alias("last_modified"),
+    )
+
+
 def _table_names(root: str) -> tuple[Column, Column]:
     """The database and table whose folder a file is in; both empty if it is in none."""
     pattern = table_folder_pattern(root)

@@ -209,6 +209,55 @@ GROUP BY ALL
 """
 
 
+def abandoned_write_audit(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Find what failed loads have left in their work folders before today, and its size."""
+    return storage.abandoned_writes(read_extract(spark, data_dir, "warehouse_files"), today)
+
+
+ABANDONED_WRITES_SQL = """
+WITH files AS (
+    SELECT *, string_split(file_path, '/')[:-2] AS levels, list_position([
+        level = '_temporary' OR level LIKE '.spark-staging%' OR level LIKE '.hive-staging%'
+        FOR level IN levels[2:]], true) + 1 AS depth
+    FROM warehouse_files
+)
+SELECT array_to_string(levels[:depth], '/') AS folder, count(*) AS n_files,
+    sum(size_bytes)::BIGINT AS n_bytes, max(modified_at) AS last_modified
+FROM files
+WHERE depth IS NOT NULL
+GROUP BY ALL
+HAVING last_modified < TIMESTAMP '2024-03-01'
+"""
+
+
+def folder_layout_audit(spark: SparkSession, data_dir: str, root: str = WAREHOUSE_ROOT) -> DataFrame:
+    """Find data that is stored in other folder levels than its table has, and so cannot be read."""
+    tables = read_extracts(spark, data_dir, "warehouse_files", "target_columns")
+    return storage.misplaced_files(*tables, root)
+
+
+MISPLACED_FILES_SQL = f"""
+WITH stored AS (
+    SELECT {ascii_lower_sql("levels[5][:-4] || '.' || levels[6]")} AS hivetable, size_bytes,
+        coalesce(array_to_string([split_part(level, '=', 1) FOR level IN levels[7:]], ','), '')
+            AS folder_columns
+    FROM (SELECT *, string_split(folder, '/') AS levels FROM ({DATA_FILES_SQL}))
+    WHERE folder LIKE '/user/hive/warehouse/%' AND levels[5] LIKE '_%.db' AND levels[6] <> ''
+), layouts AS (
+    SELECT {ascii_lower_sql("hv_dbase || '.' || hv_table")} AS hivetable,
+        coalesce(string_agg(column_name, ',' ORDER BY partition_level, column_name)
+                 FILTER (partition_level IS NOT NULL), '') AS catalog_columns
+    FROM target_columns
+    GROUP BY ALL
+)
+SELECT hivetable, folder_columns, catalog_columns, count(*) AS n_files,
+    sum(size_bytes)::BIGINT AS n_bytes
+FROM stored JOIN layouts USING (hivetable)
+WHERE folder_columns <> catalog_columns
+GROUP BY ALL
+"""
+
+
 def snapshot_size_forecast(
     spark: SparkSession, data_dir: str, day: date = date(2024, 3, 31), root: str = WAREHOUSE_ROOT
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from tableferry.operators.incremental import (
     RUN_NO,
     append_new_rows,
     refresh_partitions,
+    reload_differences,
     upsert_modified,
 )
 from tableferry.operators.load import load
@@ -74,6 +75,27 @@ GROUP BY campus
 """
 
 
+def reload_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the students up to the next snapshot, and say which partitions had to be rewritten."""
+    columns = ["enrolled_on", "grade"]
+    target = sandbox_target(spark, "school.student", Layout.by(*columns))
+    load(target, students(spark, data_dir, 1), Run(TODAY, "1"))
+    reload_differences(target, students(spark, data_dir, 2), Run(TODAY, "2"))
+    return _with_writing_run(target, manifest(target.read(), columns))
+
+
+INTAKES_AFTER_PARTIAL_RELOAD_SQL = f"""
+WITH changed AS (
+    (FROM student_day1 EXCEPT FROM student_day2) UNION (FROM student_day2 EXCEPT FROM student_day1)
+)
+SELECT {partition_sql("enrolled_on")} AS enrolled_on, {partition_sql("grade")} AS grade,
+    count(*) FILTER (run = 1) AS n_rows, max(run) AS written_by_run
+FROM (SELECT 1 AS run, * FROM student_day2 UNION ALL SELECT 2, * FROM changed)
+GROUP BY 1, 2
+HAVING n_rows > 0
+"""
+
+
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the growing event table in four runs, each copying only what is new to it."""
     target = sandbox_target(spark, "school.event", Layout.by("event_date"))
@@ -98,14 +120,8 @@ def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     source, is_new = dated_events(spark, data_dir), ~_stored_before("2024-02-25")
     load(target, source.where(~is_new), Run(TODAY, "1"))
     refresh_partitions(target, source, source.where(is_new), Run(TODAY, "2"))
-
-    last_run = F.max(F.col("run_name").cast("int")).alias("written_by_run")
-    writers = target.entries().groupBy("hivepartition").agg(last_run)
-    return (
-        manifest(target.read(), ["event_date"], F.count_if(is_new).alias("n_new_rows"))
-        .join(writers, ledger_text(["event_date"]) == F.col("hivepartition"), "left")
-        .drop("hivepartition")
-    )
+    stored = manifest(target.read(), ["event_date"], F.count_if(is_new).alias("n_new_rows"))
+    return _with_writing_run(target, stored)
 
 
 EVENT_DAYS_AFTER_REFRESH_SQL = f"""
@@ -162,3 +178,11 @@ FROM (
 
 def _stored_before(day: str) -> Column:
     return F.col("create_time") < F.lit(day).cast("timestamp_ntz")
+
+
+def _with_writing_run(target: Target, partitions: DataFrame) -> DataFrame:
+    """Add `written_by_run`: of the runs, named by numbers, the last that the ledger has for each."""
+    last_run = F.max(F.col("run_name").cast("int")).alias("written_by_run")
+    writers = target.entries().groupBy("hivepartition").agg(last_run)
+    text = ledger_text(target.layout.partition_columns)
+    return partitions.join(writers, text == F.col("hivepartition"), "left").drop("hivepartition")

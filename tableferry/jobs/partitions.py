@@ -20,7 +20,12 @@ from tableferry.jobs.sql_parts import partition_sql
 from tableferry.operators.load import load
 from tableferry.operators.manifest import manifest
 from tableferry.operators.partitions import drop_partitions
-from tableferry.operators.profile import estimate_partition_counts, hot_values, profile_columns
+from tableferry.operators.profile import (
+    colliding_values,
+    estimate_partition_counts,
+    hot_values,
+    profile_columns,
+)
 from tableferry.plans.spec import Layout
 from tableferry.sources.ranges import range_sizes
 
@@ -116,6 +121,23 @@ CANDIDATE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def partition_value_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find values of the candidate columns that a metastore or file system may take for one."""
+    return colliding_values(events(spark, data_dir), CANDIDATE_COLUMNS)
+
+
+COLLIDING_VALUES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, *, lower(rtrim(partition_value, ' ')) AS folded_value,
+        count(*) OVER (PARTITION BY folded_value) AS n_spellings
+    FROM (SELECT {partition_sql(name)} AS partition_value, count(*) AS n_rows FROM app_event
+          GROUP BY ALL)
+    QUALIFY n_spellings > 1
+    """
+    for name in CANDIDATE_COLUMNS
+)
+
+
 def approx_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate in one cheap pass how many partitions each candidate layout would make."""
     return estimate_partition_counts(dated_events(spark, data_dir), CANDIDATE_LAYOUTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,21 @@ from tableferry.scratch import Scratch, materialize
 _SALTS = 256
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join `rows`, very many of which may share a key, with an aggregate by that key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, whereas an
+    aggregate would stay where its own shuffle put it. Joining on the key as a single struct gives it
+    a new one. The keys of `lookup` must not be null.
+    """
+    packed = F.struct(*key).alias("_key")
+    lookup = lookup.select("*", packed).drop(*key)
+    return rows.select("*", packed).join(lookup, "_key", how).drop("_key")
+
+
 def with_group_totals(
     rows: DataFrame,
-    group: str,
+    group: Sequence[str],
     member: str,
     totals: Mapping[str, tuple[Callable[[Column], Column], Column]],
 ) -> DataFrame:
@@ -31,13 +43,11 @@ def with_group_totals(
             `min`, and the value to aggregate.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(_SALTS)))
-    whole_group = Window.partitionBy(group)
-    parts = (
-        salted.groupBy(group, "_salt")
-        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-        .withColumns({name: total(F.col(name)).over(whole_group) for name, (total, _) in totals.items()})
-    )
-    return salted.join(parts, [group, "_salt"]).drop("_salt")
+    of_part = [total(value).alias(name) for name, (total, value) in totals.items()]
+    whole_group = Window.partitionBy(*group)
+    of_group = {name: total(F.col(name)).over(whole_group) for name, (total, _) in totals.items()}
+    parts = salted.groupBy(*group, "_salt").agg(*of_part).withColumns(of_group)
+    return salted.join(parts, [*group, "_salt"]).drop("_salt")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,11 +77,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among it and its neighbours that has the lowest hash."""
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    )
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("candidate"))
         .groupBy("node")
         .agg(F.min("candidate")["node"].alias("leader"))
     )

@@ -6,14 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from tableferry.catalog.warehouse import Target
+from tableferry.errors import LayoutError
 from tableferry.functions.sql import column
-from tableferry.operators.arrange import arrange
+from tableferry.operators.arrange import arrange, conform
+from tableferry.operators.compare import reconcile
 from tableferry.operators.load import prepare
 from tableferry.operators.manifest import in_partitions, manifest
-from tableferry.operators.merge import DELETED, merge
+from tableferry.operators.merge import DELETED, merge, replace_partitions
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
@@ -41,24 +43,29 @@ def append_new_rows(
     columns = target.layout.partition_columns
     progress = prepare(target, source.withColumn(RUN_NO, F.lit(0)).schema).properties
     run_no = int(progress.get(_LAST_RUN_NO, 0)) + 1
-    if not target.is_recorded(run):
+    recorded = target.is_recorded(run)
+    if not recorded:
         recent = _from_mark(source, stored_at, progress.get(_MARK))
-        new = source.where(recent).join(target.read().where(recent), list(key), "left_anti")
-        new = new.withColumn(RUN_NO, F.lit(run_no))
-        target.table.append(arrange(new, columns, target.policy.max_files))
-
+        with Scratch(source.sparkSession) as scratch:
+            # Once stored these keys have a known size, so if they are few the join needs no shuffle.
+            known = scratch.store(target.read().where(recent).select(*map(column, key)))
+            new = source.where(recent).join(known, list(key), "left_anti")
+            new = new.withColumn(RUN_NO, F.lit(run_no))
+            target.table.append(arrange(new, columns, target.policy.max_files))
+
+    progress = {_LAST_RUN_NO: str(run_no)}
     copied = target.read().where(F.col(RUN_NO) == run_no)
     if (mark := high_mark(copied, stored_at)) is not None:
-        if not target.is_recorded(run):
+        progress[_MARK] = mark
+        if not recorded:
             target.record(manifest(copied, columns), run)
-        target.table.set_properties({_MARK: mark})
-    target.table.set_properties({_LAST_RUN_NO: str(run_no)})
+    target.table.set_properties(progress)
 
 
 def refresh_partitions(target: Target, source: DataFrame, arrivals: DataFrame, run: Run) -> None:
     """Replace each partition that a row of `arrivals` falls into with all its rows in `source`."""
     columns = target.layout.partition_columns
-    prepare(target, source.schema)
+    _prepare_partitioned(target, source)
     if target.is_recorded(run):
         return
     with Scratch(source.sparkSession) as scratch:
@@ -68,6 +75,20 @@ def refresh_partitions(target: Target, source: DataFrame, arrivals: DataFrame, r
         target.record(manifest(in_partitions(target.read(), touched, columns), columns), run)
 
 
+def reload_differences(target: Target, snapshot: DataFrame, run: Run) -> None:
+    """Make a partitioned target equal to a full snapshot, rewriting only partitions that differ.
+
+    The snapshot is read twice, so put a source that is being written to through `Scratch.store`.
+    """
+    snapshot = conform(snapshot, _prepare_partitioned(target, snapshot))
+    if target.is_recorded(run):
+        return
+    compared = reconcile(snapshot, target.read(), target.layout.partition_columns)
+    with Scratch(snapshot.sparkSession) as scratch:
+        touched = scratch.store(compared.where("NOT in_sync").withColumnRenamed("n_source", "n_rows"))
+        replace_partitions(target, snapshot, touched, run)
+
+
 def upsert_modified(
     target: Target, source: DataFrame, key: Sequence[str], modified_at: str, run: Run
 ) -> None:
@@ -89,6 +110,12 @@ def high_mark(rows: DataFrame, name: str) -> str | None:
     return rows.agg(greatest.cast("string")).first()[0]
 
 
+def _prepare_partitioned(target: Target, source: DataFrame) -> StructType:
+    if not target.layout.partition_columns:
+        raise LayoutError(f"{target.name} has no partitions to replace; reload it instead")
+    return prepare(target, source.schema).schema
+
+
 def _from_mark(source: DataFrame, name: str, mark: str | None) -> Column:
     """A plain comparison with the mark, so that databases and Parquet scans can skip old rows."""
     if mark is None:

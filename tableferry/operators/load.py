@@ -97,6 +97,7 @@ def stored_manifest(target: Target, days: Sequence[date] | None) -> DataFrame:
 
 def prepare(target: Target, schema: StructType) -> TableInfo:
     """Create or alter the target so that it can take rows of `schema` beside those it holds."""
+    Layout(target.layout.partition_columns).check(schema.names)
     info = current_state(target.table)
     plan = plan_load(schema, info, target.layout, keep_history=True)
     if plan.action is Action.RELOAD:
@@ -109,7 +110,6 @@ def _alter(target: Target, info: TableInfo | None, plan: LoadPlan) -> None:
     """Give the table the planned schema and keep its rows."""
     table, columns = target.table, target.layout.partition_columns
     if plan.action is Action.CREATE:
-        Layout(columns).check(plan.schema.names)
         table.create(plan.schema, columns)
     elif plan.action is Action.ADD_COLUMNS:
         table.add_columns(StructType(plan.schema.fields[len(info.schema) :]))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.warehouse import Target
-from tableferry.functions.partitions import partition_text, partition_texts
+from tableferry.functions.partitions import partition_texts
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.load import prepare
@@ -77,21 +77,40 @@ def merge(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> N
     schema = prepare(target, changes.drop(DELETED).schema).schema
     if target.is_recorded(run):
         return
-    table, columns = target.table, target.layout.partition_columns
-    with Scratch(table.spark) as scratch:
+    with Scratch(target.table.spark) as scratch:
         changes = scratch.store(conform(changes, schema.toNullable().add(DELETED, "boolean")))
-        touched = scratch.store(_touched_partitions(table.read(), changes, key, columns))
-        if touched.isEmpty():
-            return
-        merged = apply_changes(table.read(), changes, key)
-        if columns:
-            merged = in_partitions(merged, touched, columns)
-            table.overwrite_partitions(arrange(merged, columns, target.policy.max_files))
-            drop_listed(table, touched.where("n_rows = 0").drop("n_rows"))
-            touched = touched.where("n_rows > 0")
-        else:
-            rebuild(table, arrange(merged, columns, target.policy.max_files), columns)
-        target.record(touched, run)
+        merge_stored(target, changes, key, run, scratch)
+
+
+def merge_stored(
+    target: Target, changes: DataFrame, key: Sequence[str], run: Run, scratch: Scratch
+) -> None:
+    """Like `merge`, for changes that have the target's schema and already lie in `scratch`.
+
+    Their size is thus known, and Spark broadcasts them only if they are small enough.
+    """
+    table, columns, max_files = target.table, target.layout.partition_columns, target.policy.max_files
+    merged = apply_changes(table.read(), changes, key)
+    if not columns:
+        if not changes.isEmpty():
+            rebuild(table, arrange(merged, columns, max_files), columns)
+            target.record(manifest(table.read(), columns), run)
+        return
+    touched = scratch.store(_touched_partitions(table.read(), changes, key, columns))
+    replace_partitions(target, merged, touched, run)
+
+
+def replace_partitions(target: Target, rows: DataFrame, touched: DataFrame, run: Run) -> None:
+    """Make the `touched` partitions hold their share of `rows`, and leave all others alone.
+
+    Args:
+        touched: A stored manifest of what those partitions will hold. Those with no rows are dropped.
+    """
+    columns = target.layout.partition_columns
+    rows = in_partitions(rows, touched, columns)
+    target.table.overwrite_partitions(arrange(rows, columns, target.policy.max_files))
+    drop_listed(target.table, touched.where("n_rows = 0").select(*map(column, columns)))
+    target.record(touched.where("n_rows > 0"), run)
 
 
 def _touched_partitions(
@@ -105,12 +124,9 @@ def _touched_partitions(
     """
     arriving = changes.where(~F.col(DELETED))
     marked = stored.join(changes.select(*map(column, key), DELETED), list(key), "left")
-    candidates = stored
-    if columns:
-        candidates = in_partitions(stored, manifest(arriving, columns), columns)
-    whole_row = F.struct(
-        *(partition_text(column(name)) if name in columns else column(name) for name in stored.columns)
-    ).alias("_row")
+    candidates = in_partitions(stored, manifest(arriving, columns), columns)
+    values = (column(name) for name in stored.columns if name not in columns)
+    whole_row = F.struct(*partition_texts(columns), *values).alias("_row")
     identical = candidates.select("*", whole_row).join(
         arriving.select("*", whole_row), [*key, "_row"], "left_semi"
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.partitions import DEFAULT_PARTITION, partition_text, partition_texts
 from tableferry.functions.sql import column
+from tableferry.operators.groups import with_group_totals
 
 # 2^15 HyperLogLog buckets give a standard error of about 0.6%.
 _LOG2_BUCKETS = 15
@@ -29,10 +30,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], small_rows: int = 1
     by_column = Window.partitionBy("column_name")
     past_middle = 2 * F.sum(frequency).over(by_column.orderBy(size)) >= F.sum(frequency).over(by_column)
     return (
-        rows.select(*partition_texts(columns))
-        .unpivot([], None, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("size"))
+        _value_counts(rows, columns)
         .groupBy("column_name", size)
         .agg(
             F.count("*").alias("frequency"),
@@ -53,7 +51,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], small_rows: int = 1
 def estimate_partition_counts(rows: DataFrame, layouts: Sequence[Sequence[str]]) -> DataFrame:
     """Estimate `n_partitions` for each `layout`. Only fixed-size sketches are shuffled."""
 
-    def estimate(layout: Sequence[str]) -> F.Column:
+    def estimate(layout: Sequence[str]) -> Column:
         partition = F.xxhash64(*(partition_text(column(name)) for name in layout))
         count = F.hll_sketch_estimate(F.hll_sketch_agg(partition, _LOG2_BUCKETS))
         return F.struct(F.lit(",".join(layout)).alias("layout"), count.alias("n_partitions"))
@@ -72,7 +70,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     """
     n_candidates, n_counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(70 / share))
 
-    def frequent(name: str) -> F.Column:
+    def frequent(name: str) -> Column:
         top = F.call_function("approx_top_k", partition_text(column(name)), n_candidates, n_counters)
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
@@ -83,3 +81,33 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
         .where(F.col("n_rows") >= F.col("total") * (0.75 * share))
         .drop("total")
     )
+
+
+def colliding_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of each of `columns` that differ from another only in case or trailing spaces.
+
+    They make different folders on HDFS. But the database behind a Hive metastore usually ignores
+    trailing spaces and then rejects the second partition, and some file systems ignore case.
+
+    Returns:
+        `column_name`, `partition_value`, its `n_rows`, the `folded_value` that it shares, and the
+        `n_spellings` of that.
+    """
+    values = _value_counts(rows, columns).withColumn("folded_value", F.lower(F.rtrim("value")))
+    totals = {"n_spellings": (F.sum, F.lit(1))}
+    return (
+        with_group_totals(values, ["column_name", "folded_value"], "value", totals)
+        .where("n_spellings > 1")
+        .withColumnsRenamed({"value": "partition_value", "size": "n_rows"})
+        .select("column_name", "partition_value", "n_rows", "folded_value", "n_spellings")
+    )
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `size` of the partition that each `value` of each `column_name` would make."""
+    return (
+        rows.select(*partition_texts(columns))
+        .unpivot([], None, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("size"))
+    )

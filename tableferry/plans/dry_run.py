@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.files import folder_of, table_folder
 from tableferry.functions.text import ascii_lower, dotted, names_in_order
-from tableferry.operators.groups import with_group_totals
+from tableferry.operators.groups import join_lookup, with_group_totals
 from tableferry.plans.control import (
     LAYOUT_COLUMNS,
     SOURCE_KEY,
@@ -33,32 +33,17 @@ def next_actions(
     control: DataFrame, source_columns: DataFrame, target_columns: DataFrame
 ) -> DataFrame:
     """Per source name: whether its next load creates, reloads or evolves, and the `new_columns`."""
-    routes = winning_rows(control, ["msl_dbase", *TARGET_KEY])
-    targets = target_columns.select(*TARGET_KEY, F.lit(True).alias("has_target")).distinct()
-    stored = target_columns.select(*TARGET_KEY, "column_name", F.lit(True).alias("stored"))
-    is_new = F.isnotnull("column_name") & F.isnull("stored")
     action = (
-        F.when(F.col("n_columns") == 0, "no_source")
-        .when(F.isnull("has_target"), "create")
-        .when(F.col("has_new"), "evolve")
+        F.when(F.col("n_source_columns") == 0, "no_source")
+        .when(~F.col("has_target"), "create")
+        .when(F.col("n_new_columns") > 0, "evolve")
         .otherwise("reload")
     )
-    return (
-        routes.join(targets, TARGET_KEY, "left")
-        .join(source_columns, SOURCE_KEY, "left")
-        .join(stored, [*TARGET_KEY, "column_name"], "left")
-        .groupBy("msl_table", "control_id", "has_target")
-        .agg(
-            F.count("column_name").alias("n_columns"),
-            F.bool_or(is_new).alias("has_new"),
-            names_in_order("ordinal_position", "column_name", is_new).alias("new_columns"),
-        )
-        .select(
-            "msl_table",
-            "control_id",
-            action.alias("action"),
-            F.when(action == "evolve", F.col("new_columns")).alias("new_columns"),
-        )
+    return _column_counts(control, source_columns, target_columns).select(
+        "msl_table",
+        "control_id",
+        action.alias("action"),
+        F.when(action == "evolve", F.col("new_columns")).alias("new_columns"),
     )
 
 
@@ -88,15 +73,11 @@ def column_drift(
 
 def layout_mismatches(control: DataFrame, target_columns: DataFrame) -> DataFrame:
     """The existing targets whose partition columns are not those that their control row asks for."""
-    actual = target_columns.groupBy(*TARGET_KEY).agg(
-        names_in_order("partition_level", "column_name", F.isnotnull("partition_level")).alias(
-            "actual_columns"
-        )
-    )
+    levels = names_in_order("partition_level", "column_name", F.isnotnull("partition_level"))
+    actual = target_columns.groupBy(*TARGET_KEY).agg(levels.alias("actual_columns"))
+    routes = with_layout(winning_rows(control, [*TARGET_KEY, *LAYOUT_COLUMNS]))
     return (
-        with_layout(winning_rows(control, [*TARGET_KEY, *LAYOUT_COLUMNS]))
-        .where(F.isnotnull("layout"))
-        .join(actual, TARGET_KEY)
+        join_lookup(routes.where(F.isnotnull("layout")), actual, TARGET_KEY, "inner")
         .select(
             "msl_table",
             dotted(*TARGET_KEY).alias("hivetable"),
@@ -116,7 +97,7 @@ def shared_targets(control: DataFrame) -> DataFrame:
     )
     totals = {"n_sources": (F.sum, F.lit(1))}
     return (
-        with_group_totals(routes, "hivetable", "msl_table", totals)
+        with_group_totals(routes, ["hivetable"], "msl_table", totals)
         .where("n_sources > 1")
         .select(*routes.columns, "n_sources")
     )
@@ -168,26 +149,42 @@ def rebuild_losses(
     Args:
         root: The warehouse folder in the paths of `warehouse_files`.
     """
-    rebuilds = (
-        _paired_columns(control, source_columns, target_columns)
-        .groupBy("msl_table", *TARGET_KEY)
-        .agg(
-            F.count_if(F.isnull("target_type")).alias("n_new_columns"),
-            F.count_if(F.isnull("source_type") & ~F.col("is_partition")).alias("n_lost_columns"),
-        )
-        .where("n_new_columns > 0")
-    )
+    rebuilds = _column_counts(control, source_columns, target_columns).where("n_new_columns > 0")
     partitions = catalog_partitions.groupBy(*TARGET_KEY).agg(F.count("*").alias("n_partitions"))
+    rebuilds = join_lookup(rebuilds, partitions, TARGET_KEY, "left")
+    rebuilds = rebuilds.withColumn("folder", table_folder(root, *TARGET_KEY))
+    return join_lookup(rebuilds, _usage_beneath(warehouse_files), ["folder"], "left").select(
+        "msl_table",
+        dotted(*TARGET_KEY).alias("hivetable"),
+        "n_new_columns",
+        "n_lost_columns",
+        *(F.zeroifnull(name).alias(name) for name in ("n_partitions", "n_files", "n_bytes")),
+    )
+
+
+def _column_counts(
+    control: DataFrame, source_columns: DataFrame, target_columns: DataFrame
+) -> DataFrame:
+    """Per route, the columns that its target lacks and the data columns that its source lacks.
+
+    A target's columns are counted once, not paired with every source that is configured for it.
+    """
+    is_data = F.isnull("partition_level")
+    targets = target_columns.groupBy(*TARGET_KEY).agg(F.count_if(is_data).alias("n_data_columns"))
+    stored = target_columns.select(*TARGET_KEY, "column_name", is_data.alias("is_data"))
+    has_target = F.isnotnull("n_data_columns")
+    is_new = has_target & F.isnotnull("column_name") & F.isnull("is_data")
     return (
-        rebuilds.join(partitions, TARGET_KEY, "left")
-        .withColumn("folder", table_folder(root, *TARGET_KEY))
-        .join(_usage_beneath(warehouse_files), "folder", "left")
-        .select(
-            "msl_table",
-            dotted(*TARGET_KEY).alias("hivetable"),
-            "n_new_columns",
-            "n_lost_columns",
-            *(F.zeroifnull(name).alias(name) for name in ("n_partitions", "n_files", "n_bytes")),
+        join_lookup(winning_rows(control, ["msl_dbase", *TARGET_KEY]), targets, TARGET_KEY, "left")
+        .join(source_columns, SOURCE_KEY, "left")
+        .join(stored, [*TARGET_KEY, "column_name"], "left")
+        .groupBy("msl_table", "control_id", *TARGET_KEY, "n_data_columns")
+        .agg(
+            has_target.alias("has_target"),
+            F.count("column_name").alias("n_source_columns"),
+            F.count_if(is_new).alias("n_new_columns"),
+            (F.col("n_data_columns") - F.count_if("is_data")).alias("n_lost_columns"),
+            names_in_order("ordinal_position", "column_name", is_new).alias("new_columns"),
         )
     )
 
@@ -212,7 +209,6 @@ def _paired_columns(
             *route,
             "column_name",
             F.col("data_type").alias("target_type"),
-            is_partition.alias("is_partition"),
             is_load_date.alias("is_load_date"),
         )
     )

@@ -10,7 +10,7 @@ table's change log sharpens it, in the way of the DBLog paper (Andreakis and Pap
 
 A row that changed in between gets its last logged state. Any other row was the same throughout.
 The result is therefore the table exactly as it stood at the second position, provided that each
-change is logged in its own transaction and positions become visible in order.
+change is logged by the transaction that makes it, and that positions become visible in order.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from tableferry.functions.sql import column
 from tableferry.operators.merge import ChangeLog, apply_changes
 from tableferry.scratch import Scratch
 from tableferry.sources.jdbc import N_RANGES, JdbcTable
-from tableferry.sources.ranges import range_predicates
+from tableferry.sources.ranges import even_cuts
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,7 @@ def consistent_snapshot(
             return
 
         first, last = (before[1] + 1 if before else after[0]), after[1]
-        cuts = [first + (last - first) * number // n_ranges for number in range(1, n_ranges)]
-        meanwhile = changes.read(spark, range_predicates(changes.quote(log.position), cuts)).where(
-            column(log.position).between(first, last)
-        )
+        logged = changes.read_ranges(spark, log.position, even_cuts(first, last, n_ranges))
+        meanwhile = logged.where(column(log.position).between(first, last))
         deciding = scratch.store(log.deciding(meanwhile, blurred.columns))
         yield Moment(apply_changes(blurred, deciding, log.key), last)

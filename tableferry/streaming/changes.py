@@ -12,7 +12,7 @@ from tableferry.catalog.warehouse import Target
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange
 from tableferry.operators.load import prepare
-from tableferry.operators.merge import DELETED, ChangeLog, merge
+from tableferry.operators.merge import DELETED, ChangeLog, merge_stored
 from tableferry.operators.rebuild import settle
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
@@ -57,8 +57,9 @@ def _merge_batch(target: Target, batch: DataFrame, log: ChangeLog, run: Run) ->
     overtaken += [known[name] == deciding[name] for name in log.key]
     with Scratch(target.table.spark) as scratch:
         fresh = scratch.store(deciding.join(known, overtaken, "left_anti"))
+        if not target.is_recorded(run):
+            merge_stored(target, fresh, log.key, run, scratch)
         # Tombstones come last: a replay after a stop in between finds the deletes fresh again.
-        merge(target, fresh, log.key, run)
         deleted = fresh.where(DELETED).select(*position)
         if not deleted.isEmpty():
             tombstones.append(arrange(deleted, (), target.policy.max_files))
