@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.text import ascii_lower
-from tableferry.operators.groups import connected_components, with_group_totals
+from tableferry.operators.components import connected_components
+from tableferry.operators.groups import with_group_totals
 
 
 def linked_tables(ledger: DataFrame) -> DataFrame:

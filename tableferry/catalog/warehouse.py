@@ -49,6 +49,10 @@ class Target:
         """The stored rows, read by table name."""
         return self.table.read()
 
+    def stamp(self, run: Run) -> str:
+        """A text for table properties that tells this run of this source from all others."""
+        return f"{run.day} {run.name} {self.source}"
+
     def is_recorded(self, run: Run) -> bool:
         """Whether the ledger has the run."""
         return self.ledger.has(self.route, run)

@@ -65,7 +65,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         args.names,
         _source_reader(spark, args),
         Run(args.run_date, args.run_name) if args.run_name else Run(args.run_date),
-        Policy(args.max_files or None, args.keep_history, args.stage_reloads),
+        Policy(args.max_files or None, args.keep_history, args.in_place),
         args.workers,
     )
     report.show(len(args.names), truncate=False)
@@ -170,4 +170,4 @@ def _add_load_arguments(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("targets").add_argument
     add("--max-files", type=int, default=MAX_FILES, help="per partition; 0 lets its size decide")
     add("--keep-history", action="store_true", help="replace only the run date's partitions")
-    add("--stage-reloads", action="store_true", help="keep a table readable while it is reloaded")
+    add("--in-place", action="store_true", help="clear a table before reloading it, to save room")

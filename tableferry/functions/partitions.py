@@ -31,6 +31,11 @@ def partition_texts(columns: Sequence[str]) -> list[Column]:
     return [partition_text(column(name)).alias(name) for name in columns]
 
 
+def partition_key(columns: Sequence[str]) -> Column:
+    """The texts of a row's partition as one array, for grouping and joining by partition."""
+    return F.array(*(partition_text(column(name)) for name in columns))
+
+
 def ledger_text(columns: Sequence[str]) -> Column:
     """`c1='v1', c2='v2'` with nothing escaped, or `null` if there are no partition columns."""
     if not columns:

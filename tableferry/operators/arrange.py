@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tableferry.functions.partitions import partition_text
+from tableferry.functions.partitions import partition_key
 from tableferry.functions.sql import column
+from tableferry.operators.manifest import manifest
+
+# A partition is not worth splitting into files smaller than this.
+MIN_FILE_BYTES = 8 * 1024 * 1024
+
+# Large partitions are cut so fine that each task gets about this many pieces, which evens out.
+_PIECES_PER_TASK = 4
+
+# Spark rates a source of unknown size, such as a database table, at exabytes.
+_UNKNOWN_BYTES = 2**56
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -26,21 +38,33 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([value(field) for field in schema.toNullable()])
 
 
-def arrange(rows: DataFrame, columns: Sequence[str], max_files: int | None) -> DataFrame:
+def arrange(
+    rows: DataFrame, columns: Sequence[str], max_files: int | None, sizes: DataFrame | None = None
+) -> DataFrame:
     """Distribute `rows` over tasks so that no partition is written by more than `max_files`.
 
-    Rows bound for a single folder are not shuffled at all. Otherwise there is one shuffle, and the
-    source is never scanned beforehand to size it.
+    Rows bound for a single folder are not shuffled at all, and all others once. If they come from
+    large files, the partition columns alone are counted first, so that a small partition gets one
+    file and a hot one many writers. A database is spared that second query: each of its few
+    connections feeds one writer per partition.
 
     Args:
         columns: The partition columns whose values vary within `rows`.
         max_files: `None` leaves it to adaptive execution to split large partitions by their size.
+        sizes: The manifest of `rows`, if it is at hand, to save counting them.
     """
     if not columns:
         return rows if max_files is None else rows.coalesce(max_files)
     if max_files is None:
         return rows.hint("rebalance", *map(column, columns))
-    return spread(rows, columns, F.lit(max_files), max_files)
+
+    n_bytes = _estimated_bytes(rows)
+    files = F.lit(max_files)
+    if 2 * MIN_FILE_BYTES <= n_bytes < _UNKNOWN_BYTES and max_files > 1:
+        n_pieces = min(n_bytes // MIN_FILE_BYTES, _PIECES_PER_TASK * _n_tasks(rows, max_files))
+        sizes = manifest(rows, columns) if sizes is None else sizes
+        files = _files_by_share(sizes, columns, n_pieces, max_files)
+    return spread(rows, columns, files, max_files)
 
 
 def spread(rows: DataFrame, columns: Sequence[str], files: Column, max_files: int) -> DataFrame:
@@ -50,6 +74,43 @@ def spread(rows: DataFrame, columns: Sequence[str], files: Column, max_files: in
     partition, which spans many input tasks, is split evenly even if all its rows are identical.
     Unlike a random salt it sends a row to the same task again when lost work is recomputed.
     """
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), max_files)
-    first_task = F.pmod(F.hash(*(partition_text(column(name)) for name in columns)), F.lit(tasks))
-    return rows.repartitionById(tasks, first_task + F.pmod(F.spark_partition_id(), files))
+    n_tasks = _n_tasks(rows, max_files)
+    first_task = F.pmod(_partition_hash(columns), F.lit(n_tasks))
+    return rows.repartitionById(n_tasks, first_task + F.pmod(F.spark_partition_id(), files))
+
+
+def _files_by_share(
+    sizes: DataFrame, columns: Sequence[str], n_pieces: int, max_files: int
+) -> Column:
+    """How many of `n_pieces` equal pieces a row's partition fills, from 1 to `max_files`.
+
+    Fewer than `n_pieces` partitions can fill more than one, so only that many sizes are fetched.
+    """
+    with_total = sizes.rollup(_partition_hash(columns)).agg(F.sum("n_rows").alias("n_rows"))
+    largest = dict(with_total.orderBy(F.desc("n_rows")).limit(n_pieces).collect())
+    total = largest.pop(None, 0)
+
+    hashes_by_files = defaultdict(list)
+    for partition_hash, n_rows in largest.items():
+        hashes_by_files[min(math.ceil(n_pieces * n_rows / total), max_files)].append(partition_hash)
+    cases = (
+        F.when(_partition_hash(columns).isin(hashes), files)
+        for files, hashes in hashes_by_files.items()
+        if files > 1
+    )
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _partition_hash(columns: Sequence[str]) -> Column:
+    return F.hash(partition_key(columns))
+
+
+def _n_tasks(rows: DataFrame, max_files: int) -> int:
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, max_files)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows. It comes from file listings and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.catalog.table import Table
 from tableferry.functions.files import FILE_BYTES, files_needed
-from tableferry.functions.partitions import partition_text
-from tableferry.functions.sql import column
+from tableferry.functions.partitions import partition_key
 from tableferry.operators.arrange import arrange, spread
 from tableferry.operators.manifest import in_partitions
 from tableferry.operators.rebuild import rebuild, settle
@@ -37,7 +36,7 @@ def compact(table: Table, max_files: int = MAX_FILES, file_bytes: int = FILE_BYT
             rebuild(table, arrange(table.read(), columns, whole["_files"]), columns)
         return before
 
-    key = F.array(*(partition_text(column(name)) for name in columns)).alias("_partition")
+    key = partition_key(columns).alias("_partition")
     rows = (
         in_partitions(table.read(), crowded, columns)
         .select("*", key)

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.scratch import Scratch, materialize
-
 # Into how many parts a group is split.
 _SALTS = 256
 
@@ -48,49 +45,3 @@ def with_group_totals(
     of_group = {name: total(F.col(name)).over(whole_group) for name, (total, _) in totals.items()}
     parts = salted.groupBy(*group, "_salt").agg(*of_part).withColumns(of_group)
     return salted.join(parts, [*group, "_salt"]).drop("_salt")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected `edges` (`a`, `b`) with one node of its `component`.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
-    its neighbour with the lowest hash, which shrinks the graph by a constant factor, so even a long
-    chain takes only logarithmically many passes. Each pass is written to the shared folder.
-    """
-    with Scratch(edges.sparkSession) as scratch:
-        passes = []
-        edges = scratch.store(edges.select("a", "b").distinct())
-        for seed in count():
-            leaders = scratch.store(_leaders(edges, seed))
-            passes.append(leaders)
-            edges = scratch.store(_contract(edges, leaders))
-            if edges.isEmpty():
-                break
-
-        labels = passes.pop()
-        for leaders in reversed(passes):
-            labels = leaders.join(labels.toDF("leader", "later"), "leader", "left").select(
-                "node", F.coalesce("later", "leader").alias("leader")
-            )
-        return materialize(labels.toDF("node", "component"))
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among it and its neighbours that has the lowest hash."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("candidate"))
-        .groupBy("node")
-        .agg(F.min("candidate")["node"].alias("leader"))
-    )
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges between different leaders. Adaptive execution splits the joins on a hub node."""
-    return (
-        edges.join(leaders.toDF("a", "x"), "a")
-        .join(leaders.toDF("b", "y"), "b")
-        .where("x != y")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )

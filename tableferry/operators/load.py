@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.catalog.table import Table, TableInfo
 from tableferry.catalog.warehouse import Target
-from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
+from tableferry.operators.days import read_days, replace_days
 from tableferry.operators.manifest import manifest
-from tableferry.operators.partitions import drop_listed
 from tableferry.operators.rebuild import rebuild, settle
 from tableferry.plans.schema import Action, LoadPlan, plan_load
 from tableferry.plans.spec import Layout, Run
@@ -26,9 +25,9 @@ _STORED_RUN = "tableferry.stored_run"
 def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
     """Create, reload or evolve `target` from `snapshot`, then record the partitions written.
 
-    The source is read once: the ledger's partitions and counts come from the stored files. Calling
-    this again with the same `run` picks up where that run stopped, and copies the source again
-    only if its data had not been stored completely.
+    The source is copied once: the ledger's partitions and counts come from the stored files.
+    Calling this again with the same `run` picks up where that run stopped, and copies the source
+    again only if its data had not been stored completely.
 
     Raises:
         LoadError: The snapshot does not fit the target. Nothing has been written.
@@ -38,12 +37,11 @@ def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
         return Action.ALREADY_DONE
 
     info = current_state(target.table)
-    marker = f"{run.day} {run.name} {target.source}"
-    if info and info.properties.get(_STORED_RUN) == marker:
+    if info and info.properties.get(_STORED_RUN) == target.stamp(run):
         action = Action.RECORD_ONLY
     else:
         action = store(target, info, with_load_date(snapshot, target.layout, run), [run.day])
-        target.table.set_properties({_STORED_RUN: marker})
+        target.table.set_properties({_STORED_RUN: target.stamp(run)})
 
     # Widening rewrites the earlier load dates too.
     target.record(stored_manifest(target, None if action is Action.WIDEN else [run.day]), run)
@@ -76,11 +74,8 @@ def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequenc
     table.set_properties({_STORED_RUN: ""})
     if policy.keep_history:
         _alter(target, info, plan)
-        # Dropping first leaves nothing of these days behind, not even values that have vanished.
-        stored = table.partitions(layout.partition_columns)
-        drop_listed(table, stored.where(_loaded_on(layout, days)))
-        table.overwrite_partitions(rows)
-    elif plan.action is Action.RELOAD and not policy.stage_reloads:
+        replace_days(target, rows, days)
+    elif plan.action is Action.RELOAD and (policy.in_place or not info.managed):
         table.overwrite(rows)
     else:
         rebuild(table, rows, layout.partition_columns)
@@ -89,9 +84,7 @@ def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequenc
 
 def stored_manifest(target: Target, days: Sequence[date] | None) -> DataFrame:
     """The partitions that loads of `days` are responsible for, read back by table name."""
-    rows = target.read()
-    if days and target.policy.keep_history:
-        rows = rows.where(_loaded_on(target.layout, days))
+    rows = read_days(target, days) if days and target.policy.keep_history else target.read()
     return manifest(rows, target.layout.partition_columns)
 
 
@@ -127,7 +120,3 @@ def _create(target: Target, rows: DataFrame) -> None:
     except Exception:
         target.table.drop()
         raise
-
-
-def _loaded_on(layout: Layout, days: Sequence[date]) -> Column:
-    return column(layout.date_column).isin([day.isoformat() for day in days])

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.partitions import partition_text, partition_texts
-from tableferry.functions.sql import column, quote_text
+from tableferry.functions.partitions import partition_key, partition_texts
+from tableferry.functions.sql import quote_text
 
 # The most partitions that are spelt out in a filter. Longer lists are joined instead.
 MAX_LISTED_PARTITIONS = 10_000
@@ -34,9 +34,8 @@ def in_partitions(
     Up to `max_listed` partitions become a filter, so that a table scan skips all other folders.
     Beyond that the same rows are found by a semi join, whose hot keys adaptive execution splits.
     """
-    key = F.array(*(partition_text(column(name)) for name in columns))
-    wanted = partitions.select(key.alias("_partition"))
-    keyed = rows.withColumn("_partition", key)
+    key = partition_key(columns).alias("_partition")
+    wanted, keyed = partitions.select(key), rows.select("*", key)
 
     listed = wanted.limit(max_listed + 1).collect()
     if len(listed) > max_listed:

@@ -62,14 +62,14 @@ class Policy:
             tasks that write that partition, so raise it for very large partitions, or pass `None`
             to let the size of the data decide.
         keep_history: Whether a load replaces only its own load date instead of the whole table.
-        stage_reloads: Whether a whole-table reload is written beside the table and swapped in, so
-            that a failure leaves the previous snapshot readable. Renaming is free on HDFS but
-            copies the data on an object store.
+        in_place: Whether a whole-table reload clears the table and then writes into it. By default
+            it writes beside the table and swaps, so the previous snapshot stays readable meanwhile
+            and survives a failure. That needs room for both, and on an object store a copy.
     """
 
     max_files: int | None = MAX_FILES
     keep_history: bool = False
-    stage_reloads: bool = False
+    in_place: bool = False
 
     def __post_init__(self) -> None:
         if self.max_files is not None and self.max_files < 1:
