@@ -40,12 +40,19 @@ def rebuild(table: Table, rows: DataFrame, partition_columns: Sequence[str]) ->
 def settle(table: Table) -> None:
     """Finish or undo a rebuild that stopped. Without one this does nothing."""
     staged, retired = table.companion("staged"), table.companion("retired")
-    if retired.exists():
-        if not table.exists():
-            staged.rename_to(table)
-        # The in-memory catalog garbles the locations of escaped folder names when it renames.
-        if not table.in_hive_metastore and table.describe().partition_columns:
-            table.sync_partitions()
-        retired.drop()
-    elif staged.exists():
+    if not retired.exists():
         staged.drop()
+        return
+    if not table.exists():
+        if _renamed_badly(retired):
+            # They point into the folder that is about to be filled, and a drop would empty it.
+            retired.forget_missing_partitions()
+        staged.rename_to(table)
+    if _renamed_badly(table):
+        table.sync_partitions()
+    retired.drop()
+
+
+def _renamed_badly(table: Table) -> bool:
+    """Spark's in-memory catalog moves a renamed table's folder, but not all partition locations."""
+    return not table.in_hive_metastore and bool(table.describe().partition_columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -117,16 +117,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = result.toArrow(), query_extracts(data_dir, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    actual_rows, expected_rows = _comparable(actual), _comparable(expected)
-    assert list(actual_rows - expected_rows)[:5] == list(expected_rows - actual_rows)[:5] == []
+    assert actual.num_rows == expected.num_rows
+    for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+        if actual_row != expected_row:
+            assert actual_row == tuple(map(_nine_digits, expected_row))
 
 
-def _comparable(table: pa.Table) -> Counter:
-    """The rows, with floats cut to nine digits because their sums depend on the order."""
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows in an order that floats decide last."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    table = table.sort_by([(field.name, "ascending") for field in fields])
+    return list(zip(*table.to_pydict().values(), strict=True))
 
-    def cut(value: object) -> object:
-        if not isinstance(value, float):
-            return value
-        return "NaN" if math.isnan(value) else float(f"{value:.9g}")
 
-    return Counter(tuple(map(cut, row.values())) for row in table.to_pylist())
+def _nine_digits(value: object) -> object:
+    """The last digits of a sum of floats depend on the order of its terms."""
+    return pytest.approx(value, rel=5e-10, nan_ok=True) if isinstance(value, float) else value
