@@ -182,6 +182,7 @@ class Table:
         return self.spark.sql(f"SHOW PARTITIONS {self.identifier} {_partition_clause(under)}")
 
     def _insert(self, clause: str, rows: DataFrame) -> None:
+        clause = clause.replace("{", "{{").replace("}", "}}")
         rows.sparkSession.sql(f"INSERT {clause} BY NAME SELECT * FROM {{rows}}", rows=rows)
         if rows.sparkSession is not self.spark:
             # A streaming batch has a session of its own, and each session caches file listings.

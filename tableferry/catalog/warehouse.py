@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,8 +51,11 @@ class Target:
         return self.table.read()
 
     def stamp(self, run: Run) -> str:
-        """A text for table properties that tells this run of this source from all others."""
-        return f"{run.day} {run.name} {self.source}"
+        """A text for table properties that tells this run of this source from all others.
+
+        It is a digest because Spark blanks out properties that hold words such as "token".
+        """
+        return sha256(f"{run.day} {run.name} {self.source}".encode()).hexdigest()
 
     def is_recorded(self, run: Run) -> bool:
         """Whether the ledger has the run."""

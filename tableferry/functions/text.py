@@ -13,7 +13,9 @@ DAY_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower the ASCII letters only, which is how the catalog compares names."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Few names have capitals, and looking for one is far cheaper than translating.
+    return F.coalesce(F.when(F.rlike(text, F.lit("[A-Z]")), lowered), text)
 
 
 def dotted(database: Column | str, table: Column | str) -> Column:

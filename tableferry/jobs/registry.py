@@ -17,6 +17,7 @@ from tableferry.jobs import (
     partitions,
     planning,
     reloads,
+    restarts,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,4 +33,6 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = jobs_in(configured, first_loads, reloads, history, changes, partitions, planning, audits)
+JOBS = jobs_in(
+    configured, first_loads, reloads, restarts, history, changes, partitions, planning, audits
+)

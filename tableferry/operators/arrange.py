@@ -20,6 +20,9 @@ MIN_FILE_BYTES = 8 * 1024 * 1024
 # Large partitions are cut so fine that each task gets about this many pieces, which evens out.
 _PIECES_PER_TASK = 4
 
+# The tasks that share the partitions of a write too small to split any of them.
+_SMALL_WRITE_TASKS = 8
+
 # Spark rates a source of unknown size, such as a database table, at exabytes.
 _UNKNOWN_BYTES = 2**56
 
@@ -51,60 +54,46 @@ def arrange(
     Args:
         columns: The partition columns whose values vary within `rows`.
         max_files: `None` leaves it to adaptive execution to split large partitions by their size.
-        sizes: The manifest of `rows`, if it is at hand, to save counting them.
+        sizes: A manifest in proportion to that of `rows`, if one is at hand, to save counting them.
     """
     if not columns:
         return rows if max_files is None else rows.coalesce(max_files)
     if max_files is None:
         return rows.hint("rebalance", *map(column, columns))
 
-    n_bytes = _estimated_bytes(rows)
-    files = F.lit(max_files)
-    if 2 * MIN_FILE_BYTES <= n_bytes < _UNKNOWN_BYTES and max_files > 1:
-        n_pieces = min(n_bytes // MIN_FILE_BYTES, _PIECES_PER_TASK * _n_tasks(rows, max_files))
-        sizes = manifest(rows, columns) if sizes is None else sizes
-        files = _files_by_share(sizes, columns, n_pieces, max_files)
-    return spread(rows, columns, files, max_files)
-
-
-def spread(rows: DataFrame, columns: Sequence[str], files: Column, max_files: int) -> DataFrame:
-    """Send each partition to `files` consecutive tasks, where `files` is at most `max_files`.
+    n_bytes, n_tasks = _estimated_bytes(rows), _n_tasks(rows, max_files)
+    n_pieces = min(n_bytes // MIN_FILE_BYTES, _PIECES_PER_TASK * n_tasks)
+    if n_pieces < 2:
+        return rows.repartition(_SMALL_WRITE_TASKS, partition_key(columns))
+    if sizes is None and n_bytes < _UNKNOWN_BYTES:
+        sizes = manifest(rows, columns)
 
-    The salt is the number of the input task. A small input thus yields few files, while a hot
-    partition, which spans many input tasks, is split evenly even if all its rows are identical.
-    Unlike a random salt it sends a row to the same task again when lost work is recomputed.
-    """
-    n_tasks = _n_tasks(rows, max_files)
-    first_task = F.pmod(_partition_hash(columns), F.lit(n_tasks))
-    return rows.repartitionById(n_tasks, first_task + F.pmod(F.spark_partition_id(), files))
+    partition = F.hash(partition_key(columns))
+    files = F.lit(max_files)
+    if sizes is not None:
+        files = _files_by_share(sizes, partition, n_pieces, max_files)
+    # Salting by input task splits a hot partition evenly even if all its rows are identical, and
+    # unlike a random salt it sends a row to the same writer again when lost work is recomputed.
+    salt = F.pmod(F.spark_partition_id(), files)
+    return rows.repartitionById(n_tasks, F.pmod(partition, F.lit(n_tasks)) + salt)
 
 
-def _files_by_share(
-    sizes: DataFrame, columns: Sequence[str], n_pieces: int, max_files: int
-) -> Column:
-    """How many of `n_pieces` equal pieces a row's partition fills, from 1 to `max_files`.
+def _files_by_share(sizes: DataFrame, partition: Column, n_pieces: int, max_files: int) -> Column:
+    """How many of `n_pieces` equal pieces a row's `partition` fills, from 1 to `max_files`.
 
     Fewer than `n_pieces` partitions can fill more than one, so only that many sizes are fetched.
     """
-    with_total = sizes.rollup(_partition_hash(columns)).agg(F.sum("n_rows").alias("n_rows"))
+    with_total = sizes.rollup(partition).agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
     largest = dict(with_total.orderBy(F.desc("n_rows")).limit(n_pieces).collect())
     total = largest.pop(None, 0)
 
     hashes_by_files = defaultdict(list)
     for partition_hash, n_rows in largest.items():
         hashes_by_files[min(math.ceil(n_pieces * n_rows / total), max_files)].append(partition_hash)
-    cases = (
-        F.when(_partition_hash(columns).isin(hashes), files)
-        for files, hashes in hashes_by_files.items()
-        if files > 1
-    )
+    cases = (F.when(partition.isin(hashes), n) for n, hashes in hashes_by_files.items() if n > 1)
     return F.coalesce(*cases, F.lit(1))
 
 
-def _partition_hash(columns: Sequence[str]) -> Column:
-    return F.hash(partition_key(columns))
-
-
 def _n_tasks(rows: DataFrame, max_files: int) -> int:
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

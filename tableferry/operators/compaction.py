@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.table import Table
-from tableferry.functions.files import FILE_BYTES, files_needed
-from tableferry.functions.partitions import partition_key
-from tableferry.operators.arrange import arrange, spread
+from tableferry.operators.arrange import arrange
 from tableferry.operators.manifest import in_partitions
 from tableferry.operators.rebuild import rebuild, settle
 from tableferry.plans.spec import MAX_FILES
@@ -16,32 +14,25 @@ from tableferry.scratch import materialize
 from tableferry.sources.inventory import partition_files
 
 
-def compact(table: Table, max_files: int = MAX_FILES, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact(table: Table, max_files: int = MAX_FILES) -> DataFrame:
     """Rewrite each partition with more than `max_files` data files, and no other.
 
-    A rewritten partition gets as many files of `file_bytes` as its size needs, up to `max_files`.
-    Nothing else may write to the table meanwhile.
+    A rewritten partition is stored as a load would store it: in one file if it is small, and in up
+    to `max_files` if it is large. Nothing else may write to the table meanwhile.
 
     Returns:
         `partition_files` as it was before.
     """
+    if max_files < 1:
+        raise ValueError(f"max_files must be at least 1, not {max_files}")
     settle(table)
     columns = table.describe().partition_columns
     before = materialize(partition_files(table))
-    crowded = before.where(F.col("n_files") > max_files).withColumn(
-        "_files", files_needed(F.col("n_bytes"), max_files, file_bytes)
-    )
-    if not columns:
-        if whole := crowded.first():
-            rebuild(table, arrange(table.read(), columns, whole["_files"]), columns)
-        return before
-
-    key = partition_key(columns).alias("_partition")
-    rows = (
-        in_partitions(table.read(), crowded, columns)
-        .select("*", key)
-        .join(crowded.select(key, "_files"), "_partition")
-    )
-    rows = spread(rows, columns, F.col("_files"), max_files)
-    table.overwrite_partitions(rows.drop("_partition", "_files"))
+    crowded = before.where(F.col("n_files") > max_files)
+    if columns:
+        rows = table.read().transform(in_partitions(crowded, columns))
+        sizes = crowded.withColumnRenamed("n_bytes", "n_rows")
+        table.overwrite_partitions(arrange(rows, columns, max_files, sizes))
+    elif not crowded.isEmpty():
+        rebuild(table, arrange(table.read(), columns, max_files), columns)
     return before

@@ -50,9 +50,9 @@ def _write(target: Target, rows: DataFrame, days: Sequence[date]) -> None:
 
 def _files(target: Target, days: Sequence[date]) -> DataFrame:
     """The partition texts and the name of each file of `days`. No two writes use the same name."""
-    texts = partition_texts(target.layout.partition_columns)
     rows = read_days(target, days)
-    return rows.select(*texts, rows.metadataColumn("_metadata").file_name.alias("_file")).distinct()
+    file, texts = rows.metadataColumn("_metadata"), partition_texts(target.layout.partition_columns)
+    return rows.where(file.row_index == 0).select(*texts, file.file_name.alias("_file"))
 
 
 def _only_day(target: Target, days: Sequence[date]) -> dict[str, str] | None:

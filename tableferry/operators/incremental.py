@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tableferry.catalog.warehouse import Target
 from tableferry.errors import LayoutError
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.compare import reconcile
-from tableferry.operators.load import prepare
+from tableferry.operators.load import STORED_RUN, prepare
 from tableferry.operators.manifest import in_partitions, manifest
-from tableferry.operators.merge import DELETED, merge, replace_partitions
+from tableferry.operators.merge import DELETED, merge
+from tableferry.operators.rewrite import rewrite_partitions
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
@@ -26,6 +28,9 @@ RUN_NO = "run_no"
 _LAST_RUN_NO = "tableferry.last_run_no"
 _MARK = "tableferry.mark"
 
+# The table property that holds the mark of an upsert until that has finished.
+_OPEN_MARK = "tableferry.open_mark"
+
 
 def append_new_rows(
     target: Target, source: DataFrame, key: Sequence[str], stored_at: str, run: Run
@@ -35,44 +40,47 @@ def append_new_rows(
     The target remembers the greatest `stored_at` that it holds. A run reads the source from that
     mark on, the mark included, and leaves out keys that are already there. Rows that tie with the
     mark are thus neither lost nor repeated, and neither are the rows of a run that stopped halfway.
+    Of the target, only the partitions that those rows fall into are read.
 
     Args:
         key: The columns that identify a source row.
         stored_at: A column that is never null and never lower than in earlier rows.
     """
-    columns = target.layout.partition_columns
+    table, columns = target.table, target.layout.partition_columns
     progress = prepare(target, source.withColumn(RUN_NO, F.lit(0)).schema).properties
-    run_no = int(progress.get(_LAST_RUN_NO, 0)) + 1
-    recorded = target.is_recorded(run)
-    if not recorded:
-        recent = _from_mark(source, stored_at, progress.get(_MARK))
-        with Scratch(source.sparkSession) as scratch:
-            # Once stored these keys have a known size, so if they are few the join needs no shuffle.
-            known = scratch.store(target.read().where(recent).select(*map(column, key)))
-            new = source.where(recent).join(known, list(key), "left_anti")
-            new = new.withColumn(RUN_NO, F.lit(run_no))
-            target.table.append(arrange(new, columns, target.policy.max_files))
-
-    progress = {_LAST_RUN_NO: str(run_no)}
-    copied = target.read().where(F.col(RUN_NO) == run_no)
-    if (mark := high_mark(copied, stored_at)) is not None:
-        progress[_MARK] = mark
-        if not recorded:
-            target.record(manifest(copied, columns), run)
-    target.table.set_properties(progress)
+    run_no, mark = int(progress.get(_LAST_RUN_NO, 0)), json.loads(progress.get(_MARK, "null"))
+    if target.is_recorded(run):
+        return
+    if progress.get(STORED_RUN) == target.stamp(run):
+        _record_copied(target, table.read(), run_no, run)
+        return
+
+    run_no += 1
+    recent = _from_mark(source, stored_at, mark)
+    with Scratch(source.sparkSession) as scratch:
+        latest = F.max(column(stored_at)).alias("_latest")
+        touched = scratch.store(manifest(source.where(recent), columns, latest))
+        in_touched, mark = in_partitions(touched, columns), high_mark(touched, "_latest") or mark
+        # Once stored these keys have a known size, so if they are few the join needs no shuffle.
+        known = scratch.store(in_touched(table.read()).where(recent).select(*map(column, key)))
+        # Rows that the source has gained since it was counted are left to the next run.
+        due = in_touched(source).where(recent & ~_after_mark(source, stored_at, mark))
+        new = due.join(known, list(key), "left_anti").withColumn(RUN_NO, F.lit(run_no))
+        table.append(arrange(new, columns, target.policy.max_files, touched))
+        table.set_properties(
+            {_LAST_RUN_NO: str(run_no), _MARK: json.dumps(mark), STORED_RUN: target.stamp(run)}
+        )
+        _record_copied(target, in_touched(table.read()), run_no, run)
 
 
 def refresh_partitions(target: Target, source: DataFrame, arrivals: DataFrame, run: Run) -> None:
     """Replace each partition that a row of `arrivals` falls into with all its rows in `source`."""
-    columns = target.layout.partition_columns
-    _prepare_partitioned(target, source)
+    source, columns = _fit_to_partitioned(target, source), target.layout.partition_columns
     if target.is_recorded(run):
         return
-    with Scratch(source.sparkSession) as scratch:
-        touched = scratch.store(manifest(arrivals, columns))
-        rows = in_partitions(source, touched, columns)
-        target.table.overwrite_partitions(arrange(rows, columns, target.policy.max_files))
-        target.record(manifest(in_partitions(target.read(), touched, columns), columns), run)
+    in_touched = in_partitions(manifest(arrivals, columns), columns)
+    target.table.overwrite_partitions(arrange(in_touched(source), columns, target.policy.max_files))
+    target.record(manifest(in_touched(target.read()), columns), run)
 
 
 def reload_differences(target: Target, snapshot: DataFrame, run: Run) -> None:
@@ -80,13 +88,12 @@ def reload_differences(target: Target, snapshot: DataFrame, run: Run) -> None:
 
     The snapshot is read twice, so put a source that is being written to through `Scratch.store`.
     """
-    snapshot = conform(snapshot, _prepare_partitioned(target, snapshot))
+    snapshot = _fit_to_partitioned(target, snapshot)
     if target.is_recorded(run):
         return
     compared = reconcile(snapshot, target.read(), target.layout.partition_columns)
-    with Scratch(snapshot.sparkSession) as scratch:
-        touched = scratch.store(compared.where("NOT in_sync").withColumnRenamed("n_source", "n_rows"))
-        replace_partitions(target, snapshot, touched, run)
+    touched = compared.where("NOT in_sync").withColumnRenamed("n_source", "n_rows")
+    rewrite_partitions(target, snapshot, touched, run)
 
 
 def upsert_modified(
@@ -94,12 +101,19 @@ def upsert_modified(
 ) -> None:
     """Upsert the source rows that are not provably older than the newest row in the target.
 
-    Deletions, and changes that kept an old `modified_at`, go unseen until the next full load.
+    Deletions, and changes that kept an old `modified_at`, go unseen until the next full load. An
+    upsert that stops halfway may have stored the newest rows only, so the next reuses its mark.
     """
-    prepare(target, source.schema)
-    recent = _from_mark(source, modified_at, high_mark(target.read(), modified_at))
+    mark = prepare(target, source.schema).properties.get(_OPEN_MARK)
+    if target.is_recorded(run):
+        return
+    if not mark:
+        mark = json.dumps(high_mark(target.read(), modified_at))
+        target.table.set_properties({_OPEN_MARK: mark})
+    recent = _from_mark(source, modified_at, json.loads(mark))
     batch = source.where(recent | column(modified_at).isNull())
     merge(target, batch.withColumn(DELETED, F.lit(False)), key, run)
+    target.table.set_properties({_OPEN_MARK: ""})
 
 
 def high_mark(rows: DataFrame, name: str) -> str | None:
@@ -110,14 +124,26 @@ def high_mark(rows: DataFrame, name: str) -> str | None:
     return rows.agg(greatest.cast("string")).first()[0]
 
 
-def _prepare_partitioned(target: Target, source: DataFrame) -> StructType:
+def _record_copied(target: Target, stored: DataFrame, run_no: int, run: Run) -> None:
+    copied = stored.where(F.col(RUN_NO) == run_no)
+    target.record(manifest(copied, target.layout.partition_columns), run)
+
+
+def _fit_to_partitioned(target: Target, source: DataFrame) -> DataFrame:
+    """Prepare the target for `source`, and return that in the target's schema."""
     if not target.layout.partition_columns:
         raise LayoutError(f"{target.name} has no partitions to replace; reload it instead")
-    return prepare(target, source.schema).schema
+    return conform(source, prepare(target, source.schema).schema)
 
 
 def _from_mark(source: DataFrame, name: str, mark: str | None) -> Column:
     """A plain comparison with the mark, so that databases and Parquet scans can skip old rows."""
-    if mark is None:
-        return F.lit(True)
-    return column(name) >= F.lit(mark).cast(source.schema[name].dataType)
+    return F.lit(True) if mark is None else column(name) >= _as_value_of(source, name, mark)
+
+
+def _after_mark(source: DataFrame, name: str, mark: str | None) -> Column:
+    return F.lit(True) if mark is None else column(name) > _as_value_of(source, name, mark)
+
+
+def _as_value_of(source: DataFrame, name: str, mark: str) -> Column:
+    return F.lit(mark).cast(source.schema[name].dataType)

@@ -19,7 +19,7 @@ from tableferry.plans.schema import Action, LoadPlan, plan_load
 from tableferry.plans.spec import Layout, Run
 
 # The table property naming the last run whose data was stored completely.
-_STORED_RUN = "tableferry.stored_run"
+STORED_RUN = "tableferry.stored_run"
 
 
 def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
@@ -37,11 +37,11 @@ def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
         return Action.ALREADY_DONE
 
     info = current_state(target.table)
-    if info and info.properties.get(_STORED_RUN) == target.stamp(run):
+    if info and info.properties.get(STORED_RUN) == target.stamp(run):
         action = Action.RECORD_ONLY
     else:
         action = store(target, info, with_load_date(snapshot, target.layout, run), [run.day])
-        target.table.set_properties({_STORED_RUN: target.stamp(run)})
+        target.table.set_properties({STORED_RUN: target.stamp(run)})
 
     # Widening rewrites the earlier load dates too.
     target.record(stored_manifest(target, None if action is Action.WIDEN else [run.day]), run)
@@ -71,7 +71,7 @@ def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequenc
         _create(target, rows)
         return plan.action
 
-    table.set_properties({_STORED_RUN: ""})
+    table.set_properties({STORED_RUN: ""})
     if policy.keep_history:
         _alter(target, info, plan)
         replace_days(target, rows, days)

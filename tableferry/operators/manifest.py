@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,21 +24,24 @@ def manifest(rows: DataFrame, columns: Sequence[str], *measures: Column) -> Data
 
 
 def in_partitions(
-    rows: DataFrame,
-    partitions: DataFrame,
-    columns: Sequence[str],
-    max_listed: int = MAX_LISTED_PARTITIONS,
-) -> DataFrame:
-    """The `rows` that fall into one of `partitions`, which lists each partition once.
+    partitions: DataFrame, columns: Sequence[str], max_listed: int = MAX_LISTED_PARTITIONS
+) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows which fall into one of `partitions`.
 
     Up to `max_listed` partitions become a filter, so that a table scan skips all other folders.
     Beyond that the same rows are found by a semi join, whose hot keys adaptive execution splits.
     """
+    if not columns:
+        return lambda rows: rows
     key = partition_key(columns).alias("_partition")
-    wanted, keyed = partitions.select(key), rows.select("*", key)
-
+    wanted = partitions.select(key)
     listed = wanted.limit(max_listed + 1).collect()
-    if len(listed) > max_listed:
-        return keyed.join(wanted, "_partition", "left_semi").drop("_partition")
-    keys = ", ".join(f"array({', '.join(map(quote_text, texts))})" for [texts] in listed)
-    return keyed.where(f"_partition IN ({keys})" if keys else "false").drop("_partition")
+
+    def select(rows: DataFrame) -> DataFrame:
+        keyed = rows.select("*", key)
+        if len(listed) > max_listed:
+            return keyed.join(wanted, "_partition", "left_semi").drop("_partition")
+        keys = ", ".join(f"array({', '.join(map(quote_text, texts))})" for [texts] in listed)
+        return keyed.where(f"_partition IN ({keys})" if keys else "false").drop("_partition")
+
+    return select

@@ -15,8 +15,8 @@ from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.load import prepare
 from tableferry.operators.manifest import in_partitions, manifest
-from tableferry.operators.partitions import drop_listed
 from tableferry.operators.rebuild import rebuild
+from tableferry.operators.rewrite import rewrite_partitions
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
@@ -77,40 +77,23 @@ def merge(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> N
     schema = prepare(target, changes.drop(DELETED).schema).schema
     if target.is_recorded(run):
         return
+    changes = conform(changes, schema.toNullable().add(DELETED, "boolean"))
     with Scratch(target.table.spark) as scratch:
-        changes = scratch.store(conform(changes, schema.toNullable().add(DELETED, "boolean")))
-        merge_stored(target, changes, key, run, scratch)
+        merge_stored(target, scratch.store(changes), key, run)
 
 
-def merge_stored(
-    target: Target, changes: DataFrame, key: Sequence[str], run: Run, scratch: Scratch
-) -> None:
-    """Like `merge`, for changes that have the target's schema and already lie in `scratch`.
+def merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> None:
+    """Like `merge`, for changes that have the target's schema and are read from files.
 
     Their size is thus known, and Spark broadcasts them only if they are small enough.
     """
-    table, columns, max_files = target.table, target.layout.partition_columns, target.policy.max_files
-    merged = apply_changes(table.read(), changes, key)
-    if not columns:
-        if not changes.isEmpty():
-            rebuild(table, arrange(merged, columns, max_files), columns)
-            target.record(manifest(table.read(), columns), run)
-        return
-    touched = scratch.store(_touched_partitions(table.read(), changes, key, columns))
-    replace_partitions(target, merged, touched, run)
-
-
-def replace_partitions(target: Target, rows: DataFrame, touched: DataFrame, run: Run) -> None:
-    """Make the `touched` partitions hold their share of `rows`, and leave all others alone.
-
-    Args:
-        touched: A stored manifest of what those partitions will hold. Those with no rows are dropped.
-    """
-    columns = target.layout.partition_columns
-    rows = in_partitions(rows, touched, columns)
-    target.table.overwrite_partitions(arrange(rows, columns, target.policy.max_files))
-    drop_listed(target.table, touched.where("n_rows = 0").select(*map(column, columns)))
-    target.record(touched.where("n_rows > 0"), run)
+    stored, columns = target.read(), target.layout.partition_columns
+    merged = apply_changes(stored, changes, key)
+    if columns:
+        rewrite_partitions(target, merged, _touched_partitions(stored, changes, key, columns), run)
+    elif not changes.isEmpty():
+        rebuild(target.table, arrange(merged, columns, target.policy.max_files), columns)
+        target.record(manifest(target.read(), columns), run)
 
 
 def _touched_partitions(
@@ -124,7 +107,7 @@ def _touched_partitions(
     """
     arriving = changes.where(~F.col(DELETED))
     marked = stored.join(changes.select(*map(column, key), DELETED), list(key), "left")
-    candidates = in_partitions(stored, manifest(arriving, columns), columns)
+    candidates = stored.transform(in_partitions(manifest(arriving, columns), columns))
     values = (column(name) for name in stored.columns if name not in columns)
     whole_row = F.struct(*partition_texts(columns), *values).alias("_row")
     identical = candidates.select("*", whole_row).join(

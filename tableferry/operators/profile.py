@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.partitions import DEFAULT_PARTITION, partition_text, partition_texts
+from tableferry.functions.partitions import DEFAULT_PARTITION, partition_texts
 from tableferry.functions.sql import column
 from tableferry.operators.groups import with_group_totals
 
@@ -50,13 +50,18 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], small_rows: int = 1
 
 def estimate_partition_counts(rows: DataFrame, layouts: Sequence[Sequence[str]]) -> DataFrame:
     """Estimate `n_partitions` for each `layout`. Only fixed-size sketches are shuffled."""
+    hashes = {",".join(layout): F.xxhash64(*partition_texts(layout)) for layout in layouts}
 
-    def estimate(layout: Sequence[str]) -> Column:
-        partition = F.xxhash64(*(partition_text(column(name)) for name in layout))
-        count = F.hll_sketch_estimate(F.hll_sketch_agg(partition, _LOG2_BUCKETS))
-        return F.struct(F.lit(",".join(layout)).alias("layout"), count.alias("n_partitions"))
+    def estimate(layout: str) -> Column:
+        count = F.hll_sketch_estimate(F.hll_sketch_agg(column(layout), _LOG2_BUCKETS))
+        return F.struct(F.lit(layout).alias("layout"), count.alias("n_partitions"))
 
-    return rows.agg(F.array(*map(estimate, layouts)).alias("all")).select(F.inline("all"))
+    # Hashing is a step of its own because the arguments of a sketch are not compiled.
+    return (
+        rows.select([value.alias(layout) for layout, value in hashes.items()])
+        .agg(F.array(*map(estimate, hashes)).alias("all"))
+        .select(F.inline("all"))
+    )
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -71,11 +76,12 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     n_candidates, n_counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(70 / share))
 
     def frequent(name: str) -> Column:
-        top = F.call_function("approx_top_k", partition_text(column(name)), n_candidates, n_counters)
+        top = F.call_function("approx_top_k", column(name), n_candidates, n_counters)
         return F.struct(F.lit(name).alias("column_name"), top.alias("top"))
 
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*map(frequent, columns)).alias("all"))
+        rows.select(*partition_texts(columns))
+        .agg(F.count("*").alias("total"), F.array(*map(frequent, columns)).alias("all"))
         .select("total", F.inline("all"))
         .select("total", "column_name", F.inline("top").alias("partition_value", "n_rows"))
         .where(F.col("n_rows") >= F.col("total") * (0.75 * share))

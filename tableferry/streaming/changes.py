@@ -58,7 +58,7 @@ def _merge_batch(target: Target, batch: DataFrame, log: ChangeLog, run: Run) ->
     with Scratch(target.table.spark) as scratch:
         fresh = scratch.store(deciding.join(known, overtaken, "left_anti"))
         if not target.is_recorded(run):
-            merge_stored(target, fresh, log.key, run, scratch)
+            merge_stored(target, fresh, log.key, run)
         # Tombstones come last: a replay after a stop in between finds the deletes fresh again.
         deleted = fresh.where(DELETED).select(*position)
         if not deleted.isEmpty():

@@ -15,6 +15,7 @@ from tableferry.jobs import (
     partitions,
     planning,
     reloads,
+    restarts,
 )
 from tableferry.jobs.registry import JOBS
 from tableferry.jobs.sql_parts import partition_sql
@@ -38,6 +39,9 @@ EXACT_JOBS = {
     reloads.evolve_by_adding_columns: reloads.TWO_DAYS_WITH_ALL_COLUMNS_SQL,
     reloads.load_lifecycle: reloads.STATES_AFTER_EACH_RUN_SQL,
     reloads.ledger_append: reloads.LEDGER_AFTER_THREE_LOADS_SQL,
+    restarts.restart_before_ledger: restarts.CHANNEL_LEDGER_SQL,
+    restarts.restart_failed_rebuild: restarts.CAMPUSES_IN_BOTH_PHASES_SQL,
+    restarts.restart_backfill: restarts.DAYS_BY_ATTEMPT_SQL,
     history.daily_snapshot_history: history.DOMAIN_HISTORY_SQL,
     history.read_snapshot_as_of: history.DOMAINS_AS_OF_SQL,
     history.expire_load_dates: history.DAY_SIZES_ACROSS_EXPIRY_SQL,
