@@ -103,10 +103,27 @@ class Table:
         )
         if partition_columns:
             statement += f" PARTITIONED BY ({', '.join(map(quote_name, partition_columns))})"
+        properties = dict(properties or {})
+        if comment := properties.pop("comment", None):
+            statement += f" COMMENT {quote_text(comment)}"
         if properties:
             statement += f" TBLPROPERTIES {_property_list(properties)}"
         self.spark.sql(statement)
 
+    def create_from(
+        self,
+        rows: DataFrame,
+        partition_columns: Sequence[str] = (),
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create the table and fill it with `rows`. If that fails, no table is left behind."""
+        self.create(rows.schema, partition_columns, properties)
+        try:
+            self.overwrite(rows)
+        except Exception:
+            self.drop()
+            raise
+
     def drop(self) -> None:
         """Drop the table if it exists."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")

@@ -274,12 +274,14 @@ WITH files AS (
     FROM ({DATA_FILES_SQL})
 ), snapshots AS (
     SELECT owner.db || '.' || owner.name AS hivetable, try_cast(owner.day AS DATE) AS day,
-        sum(size_bytes) AS size
+        day - DATE '2024-03-31' AS x, sum(size_bytes) AS y
     FROM files
     GROUP BY ALL
 )
-SELECT hivetable, count(*) AS n_days, regr_slope(size, day - DATE '2024-03-31') AS bytes_per_day,
-    avg(size) - bytes_per_day * avg(day - DATE '2024-03-31') AS forecast_bytes
+SELECT hivetable, count(*) AS n_days,
+    (n_days * sum(x * y) - sum(x) * sum(y)) / (n_days * sum(x * x) - sum(x) * sum(x))
+        AS bytes_per_day,
+    avg(y) - bytes_per_day * avg(x) AS forecast_bytes
 FROM snapshots
 WHERE year(day) > 0
 GROUP BY hivetable

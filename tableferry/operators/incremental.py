@@ -17,7 +17,7 @@ from tableferry.operators.compare import reconcile
 from tableferry.operators.load import STORED_RUN, prepare
 from tableferry.operators.manifest import in_partitions, manifest
 from tableferry.operators.merge import DELETED, merge
-from tableferry.operators.rewrite import rewrite_partitions
+from tableferry.operators.rewrite import is_finished, rewrite_partitions
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
@@ -89,7 +89,7 @@ def reload_differences(target: Target, snapshot: DataFrame, run: Run) -> None:
     The snapshot is read twice, so put a source that is being written to through `Scratch.store`.
     """
     snapshot = _fit_to_partitioned(target, snapshot)
-    if target.is_recorded(run):
+    if is_finished(target, run):
         return
     compared = reconcile(snapshot, target.read(), target.layout.partition_columns)
     touched = compared.where("NOT in_sync").withColumnRenamed("n_source", "n_rows")
@@ -105,7 +105,7 @@ def upsert_modified(
     upsert that stops halfway may have stored the newest rows only, so the next reuses its mark.
     """
     mark = prepare(target, source.schema).properties.get(_OPEN_MARK)
-    if target.is_recorded(run):
+    if is_finished(target, run):
         return
     if not mark:
         mark = json.dumps(high_mark(target.read(), modified_at))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from tableferry.plans.spec import Layout, Run
 # The table property naming the last run whose data was stored completely.
 STORED_RUN = "tableferry.stored_run"
 
+# The table property naming a rewrite of all partitions in wider types, until that is recorded.
+_WIDENING = "tableferry.widening"
+
 
 def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
     """Create, reload or evolve `target` from `snapshot`, then record the partitions written.
@@ -43,8 +47,7 @@ def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
         action = store(target, info, with_load_date(snapshot, target.layout, run), [run.day])
         target.table.set_properties({STORED_RUN: target.stamp(run)})
 
-    # Widening rewrites the earlier load dates too.
-    target.record(stored_manifest(target, None if action is Action.WIDEN else [run.day]), run)
+    target.record(stored_manifest(target, [run.day]), run)
     return action
 
 
@@ -68,7 +71,7 @@ def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequenc
     varying = layout.columns if len(days) == 1 else layout.partition_columns
     rows = arrange(conform(rows, plan.schema), varying, policy.max_files)
     if plan.action is Action.CREATE:
-        _create(target, rows)
+        table.create_from(rows, layout.partition_columns)
         return plan.action
 
     table.set_properties({STORED_RUN: ""})
@@ -82,9 +85,9 @@ def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequenc
     return plan.action
 
 
-def stored_manifest(target: Target, days: Sequence[date] | None) -> DataFrame:
+def stored_manifest(target: Target, days: Sequence[date]) -> DataFrame:
     """The partitions that loads of `days` are responsible for, read back by table name."""
-    rows = read_days(target, days) if days and target.policy.keep_history else target.read()
+    rows = read_days(target, days) if target.policy.keep_history else target.read()
     return manifest(rows, target.layout.partition_columns)
 
 
@@ -93,13 +96,10 @@ def prepare(target: Target, schema: StructType) -> TableInfo:
     Layout(target.layout.partition_columns).check(schema.names)
     info = current_state(target.table)
     plan = plan_load(schema, info, target.layout, keep_history=True)
-    if plan.action is Action.RELOAD:
-        return info
-    _alter(target, info, plan)
-    return target.table.describe()
+    return _alter(target, info, plan)
 
 
-def _alter(target: Target, info: TableInfo | None, plan: LoadPlan) -> None:
+def _alter(target: Target, info: TableInfo | None, plan: LoadPlan) -> TableInfo:
     """Give the table the planned schema and keep its rows."""
     table, columns = target.table, target.layout.partition_columns
     if plan.action is Action.CREATE:
@@ -108,15 +108,13 @@ def _alter(target: Target, info: TableInfo | None, plan: LoadPlan) -> None:
         table.add_columns(StructType(plan.schema.fields[len(info.schema) :]))
     elif plan.action is Action.WIDEN:
         # The catalog cannot change the type of a Parquet column in place.
-        rows = conform(table.read(), plan.schema)
-        rebuild(table, arrange(rows, columns, target.policy.max_files), columns)
-
-
-def _create(target: Target, rows: DataFrame) -> None:
-    """The first load. If it fails, no table is left behind."""
-    target.table.create(rows.schema, target.layout.partition_columns)
-    try:
-        target.table.overwrite(rows)
-    except Exception:
-        target.table.drop()
-        raise
+        rows = arrange(conform(table.read(), plan.schema), columns, target.policy.max_files)
+        rebuild(table, rows, columns, {_WIDENING: f"widening-{uuid4().hex}"})
+    if plan.action is not Action.RELOAD:
+        info = table.describe()
+
+    if name := info.properties.get(_WIDENING):
+        if not target.is_recorded(widening := Run(None, name)):
+            target.record(manifest(table.read(), columns), widening)
+        table.set_properties({_WIDENING: ""})
+    return info

@@ -13,10 +13,10 @@ from tableferry.catalog.warehouse import Target
 from tableferry.functions.partitions import partition_texts
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
-from tableferry.operators.load import prepare
+from tableferry.operators.load import STORED_RUN, prepare
 from tableferry.operators.manifest import in_partitions, manifest
 from tableferry.operators.rebuild import rebuild
-from tableferry.operators.rewrite import rewrite_partitions
+from tableferry.operators.rewrite import is_finished, rewrite_partitions
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
@@ -75,7 +75,7 @@ def merge(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> N
     dropped. An unpartitioned target is rebuilt beside itself. `key` must be unique and never null.
     """
     schema = prepare(target, changes.drop(DELETED).schema).schema
-    if target.is_recorded(run):
+    if is_finished(target, run):
         return
     changes = conform(changes, schema.toNullable().add(DELETED, "boolean"))
     with Scratch(target.table.spark) as scratch:
@@ -91,9 +91,14 @@ def merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Ru
     merged = apply_changes(stored, changes, key)
     if columns:
         rewrite_partitions(target, merged, _touched_partitions(stored, changes, key, columns), run)
-    elif not changes.isEmpty():
-        rebuild(target.table, arrange(merged, columns, target.policy.max_files), columns)
-        target.record(manifest(target.read(), columns), run)
+        return
+
+    stamp = target.stamp(run)
+    if not changes.isEmpty():
+        rebuild(target.table, arrange(merged, (), target.policy.max_files), (), {STORED_RUN: stamp})
+    # On a restart no change may be left, although the table was rewritten and not yet recorded.
+    if target.table.describe().properties.get(STORED_RUN) == stamp:
+        target.record(manifest(target.read(), ()), run)
 
 
 def _touched_partitions(

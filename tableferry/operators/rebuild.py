@@ -12,7 +12,7 @@ Only one rebuild of a table may run at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,19 +20,23 @@ from tableferry.catalog.table import Table
 from tableferry.errors import LoadError
 
 
-def rebuild(table: Table, rows: DataFrame, partition_columns: Sequence[str]) -> None:
+def rebuild(
+    table: Table,
+    rows: DataFrame,
+    partition_columns: Sequence[str],
+    properties: Mapping[str, str] | None = None,
+) -> None:
     """Make `table` hold exactly `rows`, with their schema, in the given layout.
 
     `rows` must be arranged for the write already, and may be read from `table` itself. The table's
-    properties and comment carry over.
+    properties and comment carry over, and any new `properties` appear together with the rows.
     """
     info = table.describe()
     if not info.managed:
         raise LoadError(f"{table.identifier} is external, so its folder cannot be swapped")
     staged = table.companion("staged")
     staged.drop()
-    staged.create(rows.schema, partition_columns, info.properties)
-    staged.overwrite(rows)
+    staged.create_from(rows, partition_columns, {**info.properties, **(properties or {})})
     table.rename_to(table.companion("retired"))
     settle(table)
 

@@ -45,3 +45,13 @@ def rewrite_partitions(target: Target, rows: DataFrame, touched: DataFrame, run:
     written = table.read().transform(in_partitions(noted("run"), columns))
     target.record(manifest(written, columns), run)
     journal.drop()
+
+
+def is_finished(target: Target, run: Run) -> bool:
+    """Whether the ledger has the run. If it stopped before dropping its journal, that goes now."""
+    if not target.is_recorded(run):
+        return False
+    journal = target.table.companion("journal")
+    if journal.exists() and journal.read().where(F.col("run") != target.stamp(run)).isEmpty():
+        journal.drop()
+    return True

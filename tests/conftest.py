@@ -1,9 +1,10 @@
-"""Fixtures: one Spark session for all tests, and an empty warehouse for each."""
+"""Fixtures: a Spark session, an empty warehouse for each test, and a relational database."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,30 +14,61 @@ from tableferry.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
-# With tables of a few rows, compiling code costs far more than it saves.
-SMALL_DATA_SETTINGS = {
+TEST_SETTINGS = {
+    # Each task has a second attempt, so that the loss of one can be tested.
     "spark.master": "local[4,2]",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    # With tables of a few rows, compiling code costs far more than it saves.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     # Far from UTC and with daylight saving, so that any dependence on the zone shows.
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    # The Hive metastore runs inside the test process and keeps its tables in memory.
+    "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:metastore;create=true",
 }
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests on a Hive metastore last, so that the session is switched only once."""
+    items.sort(key=lambda item: hasattr(item, "callspec") and "hive" in item.callspec.id.split("-"))
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    folder = tmp_path_factory.mktemp("spark")
-    folders = {
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-    }
-    session = build_session("tableferry tests", SMALL_DATA_SETTINGS | folders)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+def sessions(tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable[[str], SparkSession]]:
+    """Gives a session on the wanted catalog. A process can have only one at a time."""
+    running: dict[str, SparkSession] = {}
+
+    def session_on(catalog: str) -> SparkSession:
+        if catalog not in running:
+            while running:
+                running.popitem()[1].stop()
+            folder = tmp_path_factory.mktemp("spark")
+            settings = {
+                "spark.sql.catalogImplementation": catalog,
+                "spark.checkpoint.dir": str(folder / "shared"),
+                "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            }
+            spark = running[catalog] = build_session("tableferry tests", TEST_SETTINGS | settings)
+            spark.sparkContext.setLogLevel("OFF")
+            spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+        return running[catalog]
+
+    yield session_on
+    for spark in running.values():
+        spark.stop()
+
+
+@pytest.fixture
+def catalog() -> str:
+    """The session's catalog, unless a test is marked `in_both_catalogs` or `in_hive`."""
+    return "in-memory"
+
+
+@pytest.fixture
+def spark(sessions: Callable[[str], SparkSession], catalog: str) -> SparkSession:
+    return sessions(catalog)
 
 
 @pytest.fixture
@@ -44,6 +76,14 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.sandbox(spark)
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> str:
+    """The address of a new and empty Derby database inside the test process."""
+    url = f"jdbc:derby:memory:source_{uuid4().hex}"
+    spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    return url
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

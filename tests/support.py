@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from datetime import date
 from pathlib import Path
+from unittest import mock
 from urllib.parse import unquote, urlparse
 
 import duckdb
@@ -19,10 +20,19 @@ from pyspark.sql.types import StructType
 
 from tableferry import Run, Target
 from tableferry.catalog.table import Table
+from tableferry.jobs.restarts import Stopped
 
+in_both_catalogs = pytest.mark.parametrize("catalog", ["in-memory", "hive"])
+in_hive = pytest.mark.parametrize("catalog", ["hive"])
 
-class Killed(BaseException):
-    """Stands for the process being killed, so no error handler of the library gets to run."""
+# Made-up partition values that folder names, SQL literals or type inference could each get wrong.
+AWKWARD_VALUES = (
+    *("plain", "Plain", " lead", "a:b", "a/b=c d", "o'br", 'say "hi"', "100%", "%3A", "a+b"),
+    *("back\\slash", "${env:HOME}", "{rows}", "tab\there", "007", "7", "null", "云杉", "_hidden"),
+)
+
+# The statements that change a table or the catalog.
+_CHANGES = ("INSERT", "ALTER", "CREATE TABLE", "DROP", "REPAIR")
 
 
 def frame(spark: SparkSession, ddl: str, *rows: tuple) -> DataFrame:
@@ -72,8 +82,8 @@ def listed_folders(table: Table) -> set[str]:
 
 
 def tables_beside(table: Table) -> set[str]:
-    """The names of all tables in the table's database."""
-    tables = table.spark.sql(f"SHOW TABLES IN `{table.database}`").where("NOT isTemporary")
+    """The names of all tables in the table's database. A new session has no temporary views."""
+    tables = table.spark.newSession().sql(f"SHOW TABLES IN `{table.database}`")
     return {row.tableName for row in tables.collect()}
 
 
@@ -104,6 +114,31 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping(is_fatal: Callable[[str], bool]) -> Iterator[None]:
+    """Raise `Stopped` instead of making any change to a table for whose SQL `is_fatal` holds."""
+    run_sql = SparkSession.sql
+
+    def run_or_stop(spark: SparkSession, statement: str, **arguments: object) -> DataFrame:
+        if statement.startswith(_CHANGES) and is_fatal(statement):
+            raise Stopped
+        return run_sql(spark, statement, **arguments)
+
+    with mock.patch.object(SparkSession, "sql", run_or_stop):
+        yield
+
+
+def writes_ledger(statement: str) -> bool:
+    return statement.startswith("INSERT") and "load_ledger" in statement
+
+
+def execute(spark: SparkSession, url: str, *statements: str) -> None:
+    """Run statements in a relational database."""
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+
+
 def query_extracts(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as database:

@@ -17,9 +17,10 @@ from tableferry.jobs import (
     reloads,
     restarts,
 )
-from tableferry.jobs.registry import JOBS
+from tableferry.jobs.registry import JOBS, jobs_in
 from tableferry.jobs.sql_parts import partition_sql
-from tests.support import assert_matches_sql, query_extracts
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_matches_sql, physical_plan, query_extracts
 
 EXACT_JOBS = {
     configured.load_by_table_name: configured.EVENT_PARTITIONS_AS_CONFIGURED_SQL,
@@ -88,6 +89,11 @@ ESTIMATING_JOBS = {
     partitions.approx_read_bounds,
 }
 
+BOOKKEEPING_JOBS = jobs_in(planning, audits)
+
+# Steps that compare all pairs of rows, or run Python for each row.
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def test_every_job_is_checked_here():
     assert set(JOBS.values()) == EXACT_JOBS.keys() | ESTIMATING_JOBS
@@ -95,7 +101,27 @@ def test_every_job_is_checked_here():
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXACT_JOBS[job])
+    result = job(spark, data_dir)
+
+    assert_matches_sql(result, data_dir, EXACT_JOBS[job])
+    plan = physical_plan(result)
+    assert not [step for step in SLOW_STEPS if step in plan]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("name", BOOKKEEPING_JOBS)
+def test_job_matches_its_sql_on_odd_rows(spark, tmp_path, name, seed):
+    write_odd_tables(tmp_path, seed)
+
+    assert_matches_sql(JOBS[name](spark, str(tmp_path)), str(tmp_path), EXACT_JOBS[JOBS[name]])
+
+
+def test_resolving_sources_reads_no_login(spark, data_dir):
+    plan = physical_plan(planning.control_resolve(spark, data_dir))
+
+    assert "msl_host" in plan
+    assert "msl_user" not in plan
+    assert "msl_passwd" not in plan
 
 
 def test_estimated_partition_counts_are_within_five_percent(spark, data_dir):
