@@ -1,4 +1,4 @@
-"""Copy relational tables into partitioned Parquet tables in the Spark catalog, and keep them fit."""
+"""Copy relational tables into partitioned Parquet tables in the Spark catalog."""
 
 from tableferry.catalog.warehouse import Target, Warehouse
 from tableferry.errors import ControlError, LayoutError, LoadError, SchemaError

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tableferry.functions.partitions import DEFAULT_PARTITION, UNPARTITIONED, unescape
 from tableferry.functions.text import DAY_PATTERN, ascii_lower, dotted
 
-# One name='value' item, right after the previous one. Values are not escaped, so a value ends at the
-# first quote that ends the text or is followed by another item.
+# One name='value' item, right after the previous one. Values are not escaped, so a value ends at
+# the first quote that ends the text or is followed by another item.
 _ITEM = r"(?s)\G(?:, )?(\w+='.*?')(?=\z|, \w+=')"
 
 

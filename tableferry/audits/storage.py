@@ -6,7 +6,7 @@ Only the listing is read. No file is opened, changed or deleted.
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ _WORK_FOLDER = r"(?s)^(.*?/(?:_temporary|\.spark-staging[^/]*|\.hive-staging[^/]
 
 
 def compare_with_catalog(files: DataFrame, catalog_partitions: DataFrame) -> DataFrame:
-    """Each partition folder: `ok`, `unregistered` in the catalog, or listed there with `no_data`."""
+    """Each partition folder: `ok`, `unregistered` in the catalog, or listed with `no_data`."""
     stored = _data_files(files).where(F.substring_index("folder", "/", -1).contains("="))
     listed = catalog_partitions.select(F.rtrim("partition_location", F.lit("/")).alias("folder"))
     n_files = F.count("size_bytes")
@@ -65,7 +65,7 @@ def orphan_folders(files: DataFrame, target_columns: DataFrame, root: str) -> Da
         .agg(*_usage())
         .where("hv_table != ''")
         .select("*", catalog_name)
-        # An anti join would be pushed below the aggregate, and then shuffle every file by its table.
+        # An anti join would be pushed below the aggregate, and shuffle every file by its table.
         .join(tables.withColumn("known", F.lit(True)), "name", "left")
         .where(F.isnull("known"))
         .drop("name", "known")
@@ -77,13 +77,12 @@ def abandoned_writes(files: DataFrame, before: date) -> DataFrame:
 
     Readers skip these folders, so their files take up space unnoticed.
     """
-    work_folder = F.regexp_extract("file_path", _WORK_FOLDER, 1).alias("folder")
+    path = F.col("file_path")
     return (
-        files.select("*", work_folder)
-        .where("folder != ''")
-        .groupBy("folder")
+        files.where(path.contains("/_temporary/") | path.contains("-staging"))
+        .groupBy(F.regexp_extract(path, _WORK_FOLDER, 1).alias("folder"))
         .agg(*_usage())
-        .where(F.col("last_modified").cast("date") < before)
+        .where((F.col("folder") != "") & (F.col("last_modified").cast("date") < before))
     )
 
 
@@ -93,17 +92,22 @@ def misplaced_files(files: DataFrame, target_columns: DataFrame, root: str) -> D
     This is what overwriting a table's folder in a new layout leaves behind. No reader of the table
     sees those rows. Table names are compared without case, as in the catalog.
     """
+    levels = names_in_order("partition_level", "column_name").alias("catalog_columns")
     table = ascii_lower(dotted("hv_dbase", "hv_table")).alias("hivetable")
-    levels = names_in_order("partition_level", "column_name", F.isnotnull("partition_level"))
-    layouts = target_columns.groupBy(table).agg(levels.alias("catalog_columns"))
+    layouts = target_columns.groupBy(table).agg(levels)
 
     beneath = F.regexp_extract("folder", f"(?s){table_folder_pattern(root)}(.*)", 3)
-    folder_columns = F.translate(F.regexp_replace(beneath, "=[^/]*", ""), "/", ",")
+    folder_columns = F.replace(F.regexp_replace(beneath, "=[^/]*", ""), F.lit("/"), F.lit(","))
+    # Neither key can be null, or Spark would compute it once more per file just to check that.
+    keys = {
+        "hivetable": F.concat_ws(".", *_table_names(root)),
+        "folder_columns": F.coalesce(folder_columns, F.lit("")),
+    }
     return (
         _data_files(files)
-        .select("*", *_table_names(root))
-        .where("hv_table != ''")
-        .groupBy(table, folder_columns.alias("folder_columns"))
+        .where(F.col("file_path").rlike(table_folder_pattern(root)))
+        .withColumns(keys)
+        .groupBy(ascii_lower("hivetable").alias("hivetable"), "folder_columns")
         .agg(*_usage())
         .join(layouts, "hivetable")
         .where("folder_columns != catalog_columns")
@@ -113,25 +117,57 @@ def misplaced_files(files: DataFrame, target_columns: DataFrame, root: str) -> D
 
 def forecast_sizes(files: DataFrame, root: str, date_column: str, day: date) -> DataFrame:
     """Fit a straight line to each daily target's snapshot sizes and read it off on `day`."""
-    path = F.col("file_path")
-    pattern = f"{table_folder_pattern(root)}{re.escape(date_column)}=({DAY_PATTERN})/"
+    # The sums are exact. In floats, a growth of bytes would drown in a size of terabytes.
+    n_days, y = F.count("*"), F.col("n_bytes").cast("decimal(19,0)")
     # Counting days from the forecast day makes the line's intercept the forecast.
-    offset = F.datediff(F.regexp_extract(path, pattern, 3).try_cast("date"), F.lit(day))
+    x = F.datediff("load_date", F.lit(day)).cast("decimal(7,0)")
+    covariation = n_days * F.sum(x * y) - F.sum(x) * F.sum(y)
+    slope = F.try_divide(covariation.cast("double"), n_days * F.sum(x * x) - F.sum(x) * F.sum(x))
     return (
-        files.where(is_data_file(path))
-        .groupBy(dotted(*_table_names(root)).alias("hivetable"), offset.alias("offset"))
-        .agg(F.sum("size_bytes").alias("size"))
-        .where(F.isnotnull("offset"))
+        _snapshot_sizes(files, root, date_column)
         .groupBy("hivetable")
         .agg(
-            F.count("*").alias("n_days"),
-            F.regr_slope("size", "offset").alias("bytes_per_day"),
-            F.regr_intercept("size", "offset").alias("forecast_bytes"),
+            n_days.alias("n_days"),
+            slope.alias("bytes_per_day"),
+            ((F.sum(y) - slope * F.sum(x)) / n_days).alias("forecast_bytes"),
         )
         .where(F.col("n_days") >= MIN_DAYS_FOR_TREND)
     )
 
 
+def retention_losses(
+    files: DataFrame, root: str, date_column: str, today: date, keep_days: int
+) -> DataFrame:
+    """What keeping the `keep_days` days that end with `today` would take from each daily target.
+
+    A target whose loads have stalled is `left_empty`, which is rarely what retention is meant for.
+    """
+    expired = F.col("load_date") <= today - timedelta(keep_days)
+    return (
+        _snapshot_sizes(files, root, date_column)
+        .groupBy("hivetable")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(expired).alias("n_expired_days"),
+            F.sum(F.when(expired, F.col("n_bytes"))).alias("n_expired_bytes"),
+            F.bool_and(expired).alias("left_empty"),
+        )
+        .where("n_expired_days > 0")
+    )
+
+
+def _snapshot_sizes(files: DataFrame, root: str, date_column: str) -> DataFrame:
+    """`n_bytes` per `hivetable` and `load_date`, for folders that name a day of the calendar."""
+    pattern = f"{table_folder_pattern(root)}{re.escape(date_column)}=({DAY_PATTERN})/"
+    load_date = F.regexp_extract("file_path", pattern, 3).try_cast("date")
+    return (
+        _data_files(files)
+        .groupBy(dotted(*_table_names(root)).alias("hivetable"), load_date.alias("load_date"))
+        .agg(F.sum("size_bytes").alias("n_bytes"))
+        .where(F.isnotnull("load_date"))
+    )
+
+
 def _data_files(files: DataFrame) -> DataFrame:
     path = F.col("file_path")
     return files.where(is_data_file(path)).withColumn("folder", folder_of(path))

@@ -78,7 +78,8 @@ class Ledger:
 
     def _write(self, route: str, entries: DataFrame) -> None:
         self._create_if_absent()
-        self.table.overwrite_partitions(entries, dict.fromkeys(_PARTITION_COLUMNS) | {"route": route})
+        within_route = dict.fromkeys(_PARTITION_COLUMNS) | {"route": route}
+        self.table.overwrite_partitions(entries, within_route)
 
     def _create_if_absent(self) -> None:
         with self._creation:

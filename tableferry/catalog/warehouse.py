@@ -81,8 +81,8 @@ class Target:
             "n_rows",
             run_date.cast("date"),
             F.lit(run_name),
-        )
-        self.ledger.record(self.route, entries.toDF(*ENTRY_COLUMNS, "n_rows", "run_date", "run_name"))
+        ).toDF(*ENTRY_COLUMNS, "n_rows", "run_date", "run_name")
+        self.ledger.record(self.route, entries)
 
 
 class Warehouse:
@@ -113,7 +113,8 @@ class Warehouse:
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared folder, which can touch no existing table."""
-        return cls(spark, prefix=f"box_{uuid4().hex[:12]}_", location=new_folder(spark, "warehouse"))
+        prefix = f"box_{uuid4().hex[:12]}_"
+        return cls(spark, prefix=prefix, location=new_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
         """The table called `database.table`."""

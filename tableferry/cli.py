@@ -83,7 +83,8 @@ def _in_order_of_entry(control: DataFrame) -> DataFrame:
 def _source_reader(spark: SparkSession, args: argparse.Namespace) -> SourceReader:
     if args.extracts:
         return lambda row: read_extract(spark, args.extracts, row.source_table)
-    return MySqlReader(spark, args.ranges, args.native_types, dict(args.jdbc_option), args.source_url)
+    options = dict(args.jdbc_option)
+    return MySqlReader(spark, args.ranges, args.native_types, options, args.source_url)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,12 +137,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--date-column", required=True, help="the load-date column")
     command.add_argument("--keep-days", type=int, required=True, help="the run date included")
 
-    command = commands.add_parser("repair", parents=[table], help="match the catalog to the folders")
+    command = commands.add_parser("repair", parents=[table], help="match the catalog to storage")
     command.set_defaults(run=_repair)
 
-    command = commands.add_parser("job", help="run a ready-made job on a folder of extracts")
+    purposes = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    command = commands.add_parser(
+        "job",
+        help="run a ready-made job on a folder of extracts",
+        epilog="\n".join(purposes),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     command.set_defaults(run=_job)
-    command.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
+    command.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     command.add_argument("data_dir", help="the folder with one NAME.parquet per table")
     command.add_argument("--output", help="a new folder for the result; default: print a preview")
     return parser

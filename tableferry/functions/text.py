@@ -28,12 +28,12 @@ def name_list(text: Column | str) -> Column:
     return F.array_remove(F.split(F.trim(F.coalesce(text, F.lit(""))), " *, *"), "")
 
 
-def names_in_order(position: str, name: str, wanted: Column) -> Column:
-    """Aggregate: a table's `wanted` column names joined by commas, by position and then by name.
+def names_in_order(position: str, name: str) -> Column:
+    """Aggregate: the column names that have a `position`, in that order and joined by commas.
 
-    The collected list is bounded by the width of one table.
+    Ties go by name. The collected list is bounded by the width of one table.
     """
-    names = F.collect_list(F.when(wanted, F.struct(position, name)))
+    names = F.collect_list(F.when(F.isnotnull(position), F.struct(position, name)))
     return F.array_join(F.sort_array(names)[name], ",")
 
 

@@ -29,7 +29,8 @@ def ledger_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSED_PARTITION_TEXTS_SQL = r"""
 WITH RECURSIVE texts AS (SELECT DISTINCT hivetable, hivepartition FROM load_ledger),
 items AS (
-    SELECT *, 0 AS level, {'name': '', 'value': '', 'rest': ', ' || hivepartition} AS item FROM texts
+    SELECT *, 0 AS level, {'name': '', 'value': '', 'rest': ', ' || hivepartition} AS item
+    FROM texts
     UNION ALL
     SELECT hivetable, hivepartition, level + 1, regexp_extract(
         item.rest, '(?s)^, (\w+)=''(.*?)''(, \w+=''.*)?$', ['name', 'value', 'rest'])
@@ -77,7 +78,8 @@ LOAD_GAPS_SQL = f"""
 WITH loaded AS (SELECT * FROM ({_DATED_LEDGER_SQL}) WHERE load_date <= DATE '2024-03-01'),
 due AS (
     SELECT hivetable,
-        unnest(generate_series(min(load_date), DATE '2024-03-01', INTERVAL 1 DAY))::DATE AS load_date
+        unnest(generate_series(min(load_date), DATE '2024-03-01', INTERVAL 1 DAY))::DATE
+            AS load_date
     FROM loaded
     GROUP BY hivetable
 ), missed AS (
@@ -230,7 +232,9 @@ HAVING last_modified < TIMESTAMP '2024-03-01'
 """
 
 
-def folder_layout_audit(spark: SparkSession, data_dir: str, root: str = WAREHOUSE_ROOT) -> DataFrame:
+def folder_layout_audit(
+    spark: SparkSession, data_dir: str, root: str = WAREHOUSE_ROOT
+) -> DataFrame:
     """Find data that is stored in other folder levels than its table has, and so cannot be read."""
     tables = read_extracts(spark, data_dir, "warehouse_files", "target_columns")
     return storage.misplaced_files(*tables, root)
@@ -261,29 +265,52 @@ GROUP BY ALL
 def snapshot_size_forecast(
     spark: SparkSession, data_dir: str, day: date = date(2024, 3, 31), root: str = WAREHOUSE_ROOT
 ) -> DataFrame:
-    """Learn each daily target's growth from its stored snapshots, and forecast its size on `day`."""
+    """Learn each daily target's growth from its snapshots, and forecast its size on `day`."""
     files = read_extract(spark, data_dir, "warehouse_files")
     return storage.forecast_sizes(files, root, LOAD_DATE, day)
 
 
-SIZE_FORECAST_SQL = rf"""
-WITH files AS (
+_SNAPSHOT_SIZES_SQL = rf"""
+SELECT owner.db || '.' || owner.name AS hivetable, try_cast(owner.day AS DATE) AS load_date,
+    sum(size_bytes) AS n_bytes
+FROM (
     SELECT size_bytes, regexp_extract(file_path,
         '^/user/hive/warehouse/([^/]+)\.db/([^/]+)/update_time=(\d\d\d\d-\d\d-\d\d)/',
         ['db', 'name', 'day']) AS owner
     FROM ({DATA_FILES_SQL})
-), snapshots AS (
-    SELECT owner.db || '.' || owner.name AS hivetable, try_cast(owner.day AS DATE) AS day,
-        day - DATE '2024-03-31' AS x, sum(size_bytes) AS y
-    FROM files
-    GROUP BY ALL
 )
+WHERE year(load_date) > 0
+GROUP BY ALL
+"""
+
+SIZE_FORECAST_SQL = f"""
 SELECT hivetable, count(*) AS n_days,
     (n_days * sum(x * y) - sum(x) * sum(y)) / (n_days * sum(x * x) - sum(x) * sum(x))
         AS bytes_per_day,
     avg(y) - bytes_per_day * avg(x) AS forecast_bytes
-FROM snapshots
-WHERE year(day) > 0
+FROM (SELECT *, load_date - DATE '2024-03-31' AS x, n_bytes AS y FROM ({_SNAPSHOT_SIZES_SQL}))
 GROUP BY hivetable
 HAVING n_days >= 3
 """
+
+
+def retention_impact(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = TODAY,
+    keep_days: int = 7,
+    root: str = WAREHOUSE_ROOT,
+) -> DataFrame:
+    """Before old load dates are dropped, report the space gained and the targets left empty."""
+    files = read_extract(spark, data_dir, "warehouse_files")
+    return storage.retention_losses(files, root, LOAD_DATE, today, keep_days)
+
+
+RETENTION_LOSSES_SQL = f"""
+SELECT hivetable, count(*) AS n_days, count(*) FILTER (load_date < '2024-02-24') AS n_expired_days,
+    (sum(n_bytes) FILTER (load_date < '2024-02-24'))::BIGINT AS n_expired_bytes,
+    n_days = n_expired_days AS left_empty
+FROM ({_SNAPSHOT_SIZES_SQL})
+GROUP BY hivetable
+HAVING n_expired_days > 0
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.catalog.warehouse import Target
 from tableferry.functions.partitions import ledger_text
 from tableferry.jobs.school import TODAY, dated_events, run_on, sandbox_target, students
 from tableferry.jobs.sql_parts import partition_sql
@@ -12,6 +13,7 @@ from tableferry.operators.compare import diff_snapshots, reconcile
 from tableferry.operators.incremental import (
     RUN_NO,
     append_new_rows,
+    missed_by_upsert,
     refresh_partitions,
     reload_differences,
     upsert_modified,
@@ -27,7 +29,8 @@ STUDENT_LOG = ChangeLog(key=("student_id",))
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the students that were inserted, deleted or changed from one snapshot to the next."""
-    return diff_snapshots(students(spark, data_dir, 1), students(spark, data_dir, 2), ["student_id"])
+    old, new = students(spark, data_dir, 1), students(spark, data_dir, 2)
+    return diff_snapshots(old, new, ["student_id"])
 
 
 STUDENT_DIFFERENCES_SQL = """
@@ -115,7 +118,7 @@ FROM app_event
 
 
 def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite only the event days that new and late rows fall into, and say which run wrote each."""
+    """Rewrite only the event days with new or late rows, and say which run wrote each."""
     target = sandbox_target(spark, "school.event", Layout.by("event_date"))
     source, is_new = dated_events(spark, data_dir), ~_stored_before("2024-02-25")
     load(target, source.where(~is_new), Run(TODAY, "1"))
@@ -142,16 +145,29 @@ def upsert_modified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select(source.columns)
 
 
-STUDENTS_AFTER_UPSERT_SQL = """
-WITH batch AS (
-    SELECT * FROM student_day2
-    WHERE coalesce(modified_at >= (SELECT max(modified_at) FROM student_day1), true)
-)
+_MODIFIED_STUDENTS_SQL = """
+SELECT * FROM student_day2
+WHERE coalesce(modified_at >= (SELECT max(modified_at) FROM student_day1), true)
+"""
+
+STUDENTS_AFTER_UPSERT_SQL = f"""
+WITH batch AS ({_MODIFIED_STUDENTS_SQL})
 SELECT * REPLACE (nullif(campus, '') AS campus)
 FROM (FROM batch UNION ALL FROM student_day1 ANTI JOIN batch USING (student_id))
 """
 
 
+def upsert_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes to students that an upsert by `modified_at` would never see."""
+    stored, source = students(spark, data_dir, 1), students(spark, data_dir, 2)
+    return missed_by_upsert(stored, source, ["student_id"], "modified_at")
+
+
+CHANGES_MISSED_BY_UPSERT_SQL = f"""
+FROM ({STUDENT_DIFFERENCES_SQL}) ANTI JOIN ({_MODIFIED_STUDENTS_SQL}) USING (student_id)
+"""
+
+
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a week of inserts, updates and deletes to the loaded students."""
     target = sandbox_target(spark, "school.student", Layout.by("campus"))
@@ -171,7 +187,8 @@ SELECT * REPLACE (nullif(campus, '') AS campus)
 FROM (
     FROM student_day3 ANTI JOIN deciding USING (student_id)
     UNION ALL BY NAME
-    SELECT * EXCLUDE (change_id, change_type, changed_at) FROM deciding WHERE change_type <> 'delete'
+    SELECT * EXCLUDE (change_id, change_type, changed_at) FROM deciding
+    WHERE change_type <> 'delete'
 )
 """
 
@@ -181,7 +198,7 @@ def _stored_before(day: str) -> Column:
 
 
 def _with_writing_run(target: Target, partitions: DataFrame) -> DataFrame:
-    """Add `written_by_run`: of the runs, named by numbers, the last that the ledger has for each."""
+    """Add `written_by_run`: the last of the numbered runs that recorded each partition."""
     last_run = F.max(F.col("run_name").cast("int")).alias("written_by_run")
     writers = target.entries().groupBy("hivepartition").agg(last_run)
     text = ledger_text(target.layout.partition_columns)

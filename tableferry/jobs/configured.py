@@ -53,7 +53,8 @@ SELECT msl_dbase || '.' || msl_table AS mysqltable, hv_dbase || '.' || hv_table
                             {partition_sql("json_extract_string(fields, name)")}) || ''''
         FOR name IN used], ', ')) AS hivepartition,
     count(*) AS n_rows
-FROM (SELECT to_json(texts) AS fields, 'event' AS msl_table FROM texts) JOIN control USING (msl_table)
+FROM (SELECT to_json(texts) AS fields, 'event' AS msl_table FROM texts)
+    JOIN control USING (msl_table)
 GROUP BY ALL
 """
 

@@ -9,54 +9,65 @@ from tableferry.jobs.school import (
     LOAD_DATE,
     domain_extracts,
     events,
+    latest_day,
     run_on,
     sandbox_target,
     students,
 )
 from tableferry.operators.load import load, with_load_date
 from tableferry.operators.quarantine import REASON, load_or_quarantine
-from tableferry.plans.spec import Layout
+from tableferry.plans.spec import MAX_FILES, Layout, Policy
 from tableferry.sources.extracts import read_extract
 
 
-def create_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_unpartitioned(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Load the events into a new unpartitioned table with a bounded number of files."""
-    return _first_load("school.event", events(spark, data_dir), Layout())
+    return _first_load("school.event", events(spark, data_dir), Layout(), max_files)
 
 
 EVENTS_SQL = "SELECT * FROM app_event"
 
 
-def create_by_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_by_load_date(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Load the line items, which have no key and may repeat, into one load-date partition."""
     line_items = read_extract(spark, data_dir, "lineitem")
-    return _first_load("shop.lineitem", line_items, Layout.by_load_date(LOAD_DATE))
+    return _first_load("shop.lineitem", line_items, Layout.by_load_date(LOAD_DATE), max_files)
 
 
 LINE_ITEMS_BY_LOAD_DATE_SQL = "SELECT *, '2024-03-01' AS update_time FROM lineitem"
 
 
-def create_by_source_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_by_source_column(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Load the events by sending account: hundreds of partitions, one of them hot."""
-    return _first_load("school.event", events(spark, data_dir), Layout.by("open_id"))
+    return _first_load("school.event", events(spark, data_dir), Layout.by("open_id"), max_files)
 
 
 EVENTS_BY_ACCOUNT_SQL = "SELECT * REPLACE (nullif(open_id, '') AS open_id) FROM app_event"
 
 
-def create_by_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_by_typed_columns(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Load the students by a date and an integer, which keep their types as partition columns."""
     layout = Layout.by("enrolled_on", "grade")
-    return _first_load("school.student", students(spark, data_dir, 1), layout)
+    return _first_load("school.student", students(spark, data_dir, 1), layout, max_files)
 
 
 FIRST_STUDENTS_SQL = "SELECT * FROM student_day1"
 
 
-def create_by_date_and_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the events by load date and then by channel, whose values are awkward as folder names."""
+def create_by_date_and_column(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Load the events by load date and then by channel, whose values make awkward folder names."""
     layout = Layout.by_load_date(LOAD_DATE, "channel")
-    return _first_load("school.event", events(spark, data_dir), layout)
+    return _first_load("school.event", events(spark, data_dir), layout, max_files)
 
 
 EVENTS_BY_DATE_AND_CHANNEL_SQL = """
@@ -64,12 +75,13 @@ SELECT * REPLACE (nullif(channel, '') AS channel), '2024-03-01' AS update_time F
 """
 
 
-def create_with_date_name_clash(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_with_date_name_clash(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Load the latest domain extract, whose own `update_time` gives way to the load date."""
     extracts = domain_extracts(spark, data_dir)
-    [latest] = extracts.agg(F.max("extract_date")).first()
-    snapshot = extracts.where(F.col("extract_date") == F.lit(latest)).drop("extract_date")
-    return _first_load("school.domain_config", snapshot, Layout.by_load_date(LOAD_DATE))
+    snapshot = extracts.where(F.col("extract_date") == latest_day(extracts)).drop("extract_date")
+    return _first_load("school.domain_config", snapshot, Layout.by_load_date(LOAD_DATE), max_files)
 
 
 LATEST_DOMAINS_BY_LOAD_DATE_SQL = """
@@ -80,7 +92,7 @@ WHERE extract_date = (SELECT max(extract_date) FROM domain_config_daily)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the events by channel, set aside those with an unsafe channel, and say where each went."""
+    """Load the events by channel, set aside those with an unsafe one, and say where each went."""
     target = sandbox_target(spark, "school.event", Layout.by("channel"))
     quarantine = target.table.companion("quarantine")
     load_or_quarantine(target, events(spark, data_dir), quarantine, run_on(1))
@@ -99,8 +111,9 @@ FROM (
 """
 
 
-def _first_load(source: str, snapshot: DataFrame, layout: Layout) -> DataFrame:
+def _first_load(source: str, snapshot: DataFrame, layout: Layout, max_files: int) -> DataFrame:
     """Load `snapshot` into a new target and read it back in the source's column order."""
-    target, run = sandbox_target(snapshot.sparkSession, source, layout), run_on(1)
+    target = sandbox_target(snapshot.sparkSession, source, layout, Policy(max_files))
+    run = run_on(1)
     load(target, snapshot, run)
     return target.read().select(with_load_date(snapshot, layout, run).columns)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.catalog.warehouse import Target
-from tableferry.jobs.school import TODAY, domain_extracts, domain_history_target, run_on
+from tableferry.jobs.school import TODAY, domain_extracts, domain_history_target, latest_day, run_on
 from tableferry.jobs.sql_parts import partition_sql
-from tableferry.operators.backfill import backfill, load_each_day
+from tableferry.operators.backfill import backfill
 from tableferry.operators.history import (
     change_layout,
     expire,
@@ -18,18 +18,27 @@ from tableferry.operators.history import (
     row_versions,
     snapshot_as_of,
 )
+from tableferry.operators.load import load
 from tableferry.operators.manifest import manifest
-from tableferry.plans.spec import Layout
+from tableferry.plans.spec import MAX_FILES, Layout, Run
 from tableferry.scratch import materialize
 
 # The columns whose changes make a new version. `update_time` is not kept up reliably.
 TRACKED_COLUMNS = ("student_id", "domain_name", "tier", "enabled", "quota_gb", "settings")
 
 
-def daily_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every day's extract, each as a load of its own, into one table that keeps them all."""
-    target = domain_history_target(spark)
-    load_each_day(target, domain_extracts(spark, data_dir), "extract_date")
+def daily_snapshot_history(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Keep every day's extract in one table, each under its own day as run date.
+
+    The earlier days are caught up in one scan of the archive, and the latest by the daily load.
+    """
+    target = domain_history_target(spark, max_files=max_files)
+    extracts = domain_extracts(spark, data_dir)
+    day, latest = F.col("extract_date"), latest_day(extracts) or TODAY
+    backfill(target, extracts.where(day < latest), "extract_date", "backfill")
+    load(target, extracts.where(day == latest).drop(day), Run(latest))
     return target.read()
 
 
@@ -82,11 +91,13 @@ GROUP BY extract_date
 """
 
 
-def change_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_partition_layout(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Split the stored history by tier as well, from the table's own rows."""
     extracts = domain_extracts(spark, data_dir)
     layout = Layout.by_load_date("load_date", "tier")
-    target = change_layout(_stored_history(extracts), layout, run_on(1))
+    target = change_layout(_stored_history(extracts, max_files=max_files), layout, run_on(1))
     return target.read().select(*extracts.drop("extract_date").columns, "load_date")
 
 
@@ -142,9 +153,9 @@ FROM days
 """
 
 
-def _stored_history(extracts: DataFrame, *columns: str) -> Target:
+def _stored_history(extracts: DataFrame, *columns: str, max_files: int | None = None) -> Target:
     """A new target that holds all extracts, by load date and then `columns`."""
-    target = domain_history_target(extracts.sparkSession, *columns)
+    target = domain_history_target(extracts.sparkSession, *columns, max_files=max_files)
     backfill(target, extracts, "extract_date", "backfill")
     return target
 

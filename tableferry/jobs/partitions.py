@@ -105,7 +105,7 @@ WHERE NOT EXISTS (
 
 
 def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many partitions each candidate column would make, and how uneven they would be."""
+    """Measure how many partitions each candidate column would make, and how uneven they are."""
     return profile_columns(events(spark, data_dir), CANDIDATE_COLUMNS)
 
 

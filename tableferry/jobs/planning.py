@@ -52,7 +52,8 @@ def control_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SOURCE_NAMES_SQL = """
-SELECT msl_dbase, msl_table, list(column_name ORDER BY ordinal_position, column_name) AS source_names
+SELECT msl_dbase, msl_table,
+    list(column_name ORDER BY ordinal_position, column_name) AS source_names
 FROM source_columns
 GROUP BY ALL
 """
@@ -135,6 +136,40 @@ WHERE source.data_type IS DISTINCT FROM target.data_type
 """
 
 
+def type_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every retyped column whether a reload takes it as it is, widens it or is refused."""
+    return dry_run.type_changes(*read_extracts(spark, data_dir, *_CONTROL_AND_SCHEMAS))
+
+
+TYPE_CHANGE_OUTCOMES_SQL = f"""
+WITH types(name, rank, whole, fraction) AS (
+    VALUES ('tinyint', 1, 3, 0), ('smallint', 2, 5, 0), ('int', 3, 10, 0), ('bigint', 4, 19, 0)
+    UNION ALL
+    SELECT 'decimal(' || p || ',' || s || ')', NULL, p - s, s
+    FROM range(1, 39) precisions(p), range(39) scales(s)
+    WHERE s <= p
+), changed AS (
+    SELECT msl_table, column_name, source.data_type AS source_type, target.data_type AS target_type
+    FROM ({WINNING_ROWS_SQL})
+        JOIN source_columns source USING (msl_dbase, msl_table)
+        JOIN target_columns target USING (hv_dbase, hv_table, column_name)
+    WHERE source_type <> target_type
+)
+SELECT changed.*,
+    CASE WHEN a.rank > b.rank THEN a.name WHEN a.rank < b.rank THEN b.name
+         WHEN list_has_all(['tinyint', 'smallint', 'int', 'float', 'double'],
+                           [source_type, target_type]) THEN 'double'
+         WHEN a.name <> b.name THEN wide.name END AS common_type,
+    CASE WHEN common_type IS NULL THEN 'refuse' WHEN common_type = target_type THEN 'fits'
+         ELSE 'widen' END AS outcome
+FROM changed
+    LEFT JOIN types a ON a.name = source_type
+    LEFT JOIN types b ON b.name = target_type
+    LEFT JOIN types wide ON wide.rank IS NULL AND wide.whole = greatest(a.whole, b.whole)
+        AND wide.fraction = greatest(a.fraction, b.fraction)
+"""
+
+
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find targets whose partition columns differ from what their control row now asks for."""
     tables = read_extracts(spark, data_dir, "load_control", "target_columns")
@@ -198,6 +233,28 @@ FROM counted
 """
 
 
+def unloaded_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the warehouse tables that no load writes to any more, or ever did."""
+    tables = read_extracts(spark, data_dir, "load_control", "target_columns", "load_ledger")
+    return dry_run.idle_targets(*tables)
+
+
+_TARGET_NAME_SQL = ascii_lower_sql("hv_dbase || '.' || hv_table")
+
+IDLE_TARGETS_SQL = f"""
+SELECT name AS hivetable,
+    if(name IN (SELECT {_TARGET_NAME_SQL} FROM load_control), 'superseded', 'unconfigured')
+        AS status,
+    (SELECT count(*) FROM load_ledger past WHERE {ascii_lower_sql("past.hivetable")} = name)
+        AS n_ledger_rows
+FROM (
+    SELECT {_TARGET_NAME_SQL} AS name FROM target_columns
+    EXCEPT
+    SELECT {_TARGET_NAME_SQL} FROM ({WINNING_ROWS_SQL})
+)
+"""
+
+
 def rebuild_impact(spark: SparkSession, data_dir: str, root: str = WAREHOUSE_ROOT) -> DataFrame:
     """Report the columns, partitions and bytes that each pending rebuild would discard."""
     names = (*_CONTROL_AND_SCHEMAS, "catalog_partitions", "warehouse_files")

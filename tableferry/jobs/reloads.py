@@ -12,13 +12,17 @@ from tableferry.catalog.warehouse import Warehouse
 from tableferry.jobs.school import LOAD_DATE, WITH_HISTORY, events, run_on, sandbox_target, students
 from tableferry.jobs.sql_parts import partition_sql
 from tableferry.operators.load import load
-from tableferry.plans.spec import Layout
+from tableferry.plans.spec import MAX_FILES, Layout, Policy
 from tableferry.sources.extracts import read_extract
 
+BY_LOAD_DATE = Layout.by_load_date(LOAD_DATE)
 
-def reload_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def reload_unpartitioned(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Replace the contents of an unpartitioned table with the next day's snapshot."""
-    target = sandbox_target(spark, "school.student")
+    target = sandbox_target(spark, "school.student", Layout(), Policy(max_files))
     for day in (1, 2):
         load(target, students(spark, data_dir, day), run_on(day))
     return target.read()
@@ -27,9 +31,11 @@ def reload_unpartitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 SECOND_STUDENTS_SQL = "SELECT * FROM student_day2"
 
 
-def reload_by_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_by_load_date(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Reload a load-date table that keeps no history, so that only the newest day remains."""
-    target = sandbox_target(spark, "school.student", Layout.by_load_date(LOAD_DATE))
+    target = sandbox_target(spark, "school.student", BY_LOAD_DATE, Policy(max_files))
     for day in (1, 2):
         load(target, students(spark, data_dir, day), run_on(day))
     return target.read()
@@ -38,9 +44,11 @@ def reload_by_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
 SECOND_STUDENTS_BY_LOAD_DATE_SQL = "SELECT *, '2024-03-02' AS update_time FROM student_day2"
 
 
-def reload_by_source_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_by_source_column(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
     """Reload a table by campus after campuses have opened and closed and students have moved."""
-    target = sandbox_target(spark, "school.student", Layout.by("campus"))
+    target = sandbox_target(spark, "school.student", Layout.by("campus"), Policy(max_files))
     second = students(spark, data_dir, 2)
     load(target, students(spark, data_dir, 1), run_on(1))
     load(target, second, run_on(2))
@@ -68,9 +76,9 @@ SELECT * REPLACE (nullif(campus, '') AS campus), '2024-03-02' FROM student_day2
 """
 
 
-def evolve_by_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
+def evolve_by_recreate(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES) -> DataFrame:
     """Rebuild a target without history from a snapshot that has new columns."""
-    target = sandbox_target(spark, "school.student", Layout.by_load_date(LOAD_DATE))
+    target = sandbox_target(spark, "school.student", BY_LOAD_DATE, Policy(max_files))
     for day in (2, 3):
         load(target, students(spark, data_dir, day), run_on(day))
     return target.read()
@@ -81,7 +89,7 @@ THIRD_STUDENTS_BY_LOAD_DATE_SQL = "SELECT *, '2024-03-03' AS update_time FROM st
 
 def evolve_by_adding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a snapshot's new columns to a target with history, without rewriting earlier days."""
-    target = sandbox_target(spark, "school.student", Layout.by_load_date(LOAD_DATE), WITH_HISTORY)
+    target = sandbox_target(spark, "school.student", BY_LOAD_DATE, WITH_HISTORY)
     for day in (2, 3):
         load(target, students(spark, data_dir, day), run_on(day))
     return target.read()
@@ -124,7 +132,9 @@ STATES_AFTER_EACH_RUN_SQL = " UNION ALL ".join(
     FROM student_day{day}
     GROUP BY hivepartition
     """
-    for run_no, action, day in [(1, "create", 1), (2, "reload", 2), (3, "evolve", 3), (4, "reload", 3)]
+    for run_no, (action, day) in enumerate(
+        [("create", 1), ("reload", 2), ("evolve", 3), ("reload", 3)], start=1
+    )
 )
 
 

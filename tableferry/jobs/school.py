@@ -23,7 +23,9 @@ WAREHOUSE_ROOT = "/user/hive/warehouse"
 # Students who enrolled on or after this day are the newest intake.
 NEWEST_INTAKE = date(2024, 1, 1)
 
-WITH_HISTORY = Policy(keep_history=True)
+# A limit on files is also a limit on writers, so only the jobs that promise one set it.
+BY_SIZE = Policy(max_files=None)
+WITH_HISTORY = Policy(max_files=None, keep_history=True)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +54,22 @@ def run_on(day: int) -> Run:
 
 
 def sandbox_target(
-    spark: SparkSession, source: str, layout: Layout = Layout(), policy: Policy = Policy()
+    spark: SparkSession, source: str, layout: Layout = Layout(), policy: Policy = BY_SIZE
 ) -> Target:
     """The target `ods.TABLE` for the source `DATABASE.TABLE`, in a new and empty warehouse."""
     table = source.partition(".")[2]
     return Warehouse.sandbox(spark).target(source, f"ods.{table}", layout, policy)
 
 
-def domain_history_target(spark: SparkSession, *columns: str) -> Target:
+def latest_day(extracts: DataFrame) -> date | None:
+    """The day of the latest of the domain extracts, if there is any."""
+    return extracts.agg(F.max("extract_date")).first()[0]
+
+
+def domain_history_target(
+    spark: SparkSession, *columns: str, max_files: int | None = None
+) -> Target:
     """A target that keeps every extract of `domain_config`, by `load_date` and then `columns`."""
     layout = Layout.by_load_date("load_date", *columns)
-    return sandbox_target(spark, "school.domain_config", layout, WITH_HISTORY)
+    policy = Policy(max_files, keep_history=True)
+    return sandbox_target(spark, "school.domain_config", layout, policy)

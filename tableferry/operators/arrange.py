@@ -46,8 +46,8 @@ def arrange(
 ) -> DataFrame:
     """Distribute `rows` over tasks so that no partition is written by more than `max_files`.
 
-    Rows bound for a single folder are not shuffled at all, and all others once. If they come from
-    large files, the partition columns alone are counted first, so that a small partition gets one
+    Rows bound for a single folder are not shuffled at all, and all others once. Under a limit the
+    partition columns of a large file source are counted first, so that a small partition gets one
     file and a hot one many writers. A database is spared that second query: each of its few
     connections feeds one writer per partition.
 
@@ -58,19 +58,18 @@ def arrange(
     """
     if not columns:
         return rows if max_files is None else rows.coalesce(max_files)
+    n_bytes = _estimated_bytes(rows)
+    if n_bytes < 2 * MIN_FILE_BYTES:
+        return rows.repartition(_SMALL_WRITE_TASKS, partition_key(columns))
     if max_files is None:
         return rows.hint("rebalance", *map(column, columns))
 
-    n_bytes, n_tasks = _estimated_bytes(rows), _n_tasks(rows, max_files)
-    n_pieces = min(n_bytes // MIN_FILE_BYTES, _PIECES_PER_TASK * n_tasks)
-    if n_pieces < 2:
-        return rows.repartition(_SMALL_WRITE_TASKS, partition_key(columns))
-    if sizes is None and n_bytes < _UNKNOWN_BYTES:
-        sizes = manifest(rows, columns)
-
-    partition = F.hash(partition_key(columns))
-    files = F.lit(max_files)
-    if sizes is not None:
+    partition, n_tasks = F.hash(partition_key(columns)), _n_tasks(rows, max_files)
+    if sizes is None and n_bytes >= _UNKNOWN_BYTES:
+        files = F.lit(max_files)
+    else:
+        sizes = manifest(rows, columns) if sizes is None else sizes
+        n_pieces = min(n_bytes // MIN_FILE_BYTES, _PIECES_PER_TASK * n_tasks)
         files = _files_by_share(sizes, partition, n_pieces, max_files)
     # Salting by input task splits a hot partition evenly even if all its rows are identical, and
     # unlike a random salt it sends a row to the same writer again when lost work is recomputed.

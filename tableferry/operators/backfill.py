@@ -12,11 +12,9 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from tableferry.catalog.warehouse import Target
-from tableferry.concurrency import map_concurrently
 from tableferry.errors import LoadError
 from tableferry.functions.sql import column
-from tableferry.operators.load import load, prepare, store, stored_manifest
-from tableferry.plans.spec import Run
+from tableferry.operators.load import prepare, store, stored_manifest
 
 
 def backfill(
@@ -40,20 +38,6 @@ def backfill(
     return days
 
 
-def load_each_day(target: Target, archive: DataFrame, day_column: str, workers: int = 8) -> None:
-    """Run the daily load once for every extract, recorded before or not.
-
-    Each load touches only its own day, so `workers` of them run side by side.
-    """
-    prepare(target, _dated(target, archive, day_column).schema)
-
-    def load_day(day: date) -> None:
-        load(target, archive.where(column(day_column) == day).drop(day_column), Run(day))
-
-    days = sorted(row.run_date for row in _days(archive, day_column).collect())
-    map_concurrently(archive.sparkSession, load_day, days, workers)
-
-
 def _days(archive: DataFrame, day_column: str) -> DataFrame:
     """One row per extract, so bounded by the calendar however large the extracts are."""
     return archive.select(column(day_column).alias("run_date")).distinct()

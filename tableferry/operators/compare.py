@@ -25,11 +25,11 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     before, after = F.col("_old"), F.col("_new")
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in old.columns)
     changed = F.when(before.isNotNull() & after.isNotNull(), F.concat_ws(",", *differing))
-    change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
+    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
         packed(old, "_old")
         .join(packed(new, "_new"), list(key), "full")
-        .select(*map(column, key), change_type.alias("change_type"), changed.alias("changed_columns"))
+        .select(*map(column, key), kind.alias("change_type"), changed.alias("changed_columns"))
         .where(~F.col("changed_columns").eqNullSafe(""))
     )
 

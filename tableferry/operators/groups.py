@@ -15,8 +15,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """Join `rows`, very many of which may share a key, with an aggregate by that key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, whereas an
-    aggregate would stay where its own shuffle put it. Joining on the key as a single struct gives it
-    a new one. The keys of `lookup` must not be null.
+    aggregate would stay where its own shuffle put it. Joining on the key as a single struct gives
+    it a new one. The keys of `lookup` must not be null.
     """
     packed = F.struct(*key).alias("_key")
     lookup = lookup.select("*", packed).drop(*key)

@@ -73,20 +73,19 @@ def row_versions(
         tracked columns.
     """
     by_key = Window.partitionBy(*map(column, key)).orderBy("_day")
-    values = F.struct(*map(column, tracked))
+    values = F.struct(*map(column, tracked)).alias("_values")
     continues = (F.lag("_next_day").over(by_key) == F.col("_day")) & (
         F.lag("_values").over(by_key) == F.col("_values")
     )
-    rows = extracts.select(*map(column, key), column(day_column).alias("_day"), values.alias("_values"))
+    rows = extracts.select(*map(column, key), column(day_column).alias("_day"), values)
+    next_day = F.col("_next_day")
+    valid_to = F.when(F.col("_closes"), next_day).otherwise(F.lead(next_day).over(by_key))
     return (
         rows.join(F.broadcast(_successive_days(rows)), "_day")
         .withColumn("_opens", ~continues.eqNullSafe(True))
         .withColumn("_closes", F.lead("_opens", default=True).over(by_key))
         .where("_opens OR _closes")
-        .withColumn(
-            "valid_to",
-            F.when(F.col("_closes"), F.col("_next_day")).otherwise(F.lead("_next_day").over(by_key)),
-        )
+        .withColumn("valid_to", valid_to)
         .where("_opens")
         .select(*map(column, key), F.col("_day").alias("valid_from"), "valid_to", "_values.*")
     )

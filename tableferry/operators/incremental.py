@@ -13,7 +13,7 @@ from tableferry.catalog.warehouse import Target
 from tableferry.errors import LayoutError
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
-from tableferry.operators.compare import reconcile
+from tableferry.operators.compare import diff_snapshots, reconcile
 from tableferry.operators.load import STORED_RUN, prepare
 from tableferry.operators.manifest import in_partitions, manifest
 from tableferry.operators.merge import DELETED, merge
@@ -110,12 +110,22 @@ def upsert_modified(
     if not mark:
         mark = json.dumps(high_mark(target.read(), modified_at))
         target.table.set_properties({_OPEN_MARK: mark})
-    recent = _from_mark(source, modified_at, json.loads(mark))
-    batch = source.where(recent | column(modified_at).isNull())
+    batch = _modified_since(source, modified_at, json.loads(mark))
     merge(target, batch.withColumn(DELETED, F.lit(False)), key, run)
     target.table.set_properties({_OPEN_MARK: ""})
 
 
+def missed_by_upsert(
+    stored: DataFrame, source: DataFrame, key: Sequence[str], modified_at: str
+) -> DataFrame:
+    """The rows of `diff_snapshots` that `upsert_modified` would not bring over.
+
+    A source with many of them cannot be trusted to upserts, and needs full loads or a change log.
+    """
+    batch = _modified_since(source, modified_at, high_mark(stored, modified_at))
+    return diff_snapshots(stored, source, key).join(batch, list(key), "left_anti")
+
+
 def high_mark(rows: DataFrame, name: str) -> str | None:
     """The greatest value of a column, as text that means the same in every time zone."""
     greatest = F.max(column(name))
@@ -136,6 +146,10 @@ def _fit_to_partitioned(target: Target, source: DataFrame) -> DataFrame:
     return conform(source, prepare(target, source.schema).schema)
 
 
+def _modified_since(source: DataFrame, name: str, mark: str | None) -> DataFrame:
+    return source.where(_from_mark(source, name, mark) | column(name).isNull())
+
+
 def _from_mark(source: DataFrame, name: str, mark: str | None) -> Column:
     """A plain comparison with the mark, so that databases and Parquet scans can skip old rows."""
     return F.lit(True) if mark is None else column(name) >= _as_value_of(source, name, mark)

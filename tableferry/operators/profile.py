@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.partitions import DEFAULT_PARTITION, partition_texts
 from tableferry.functions.sql import column
-from tableferry.operators.groups import with_group_totals
 
 # 2^15 HyperLogLog buckets give a standard error of about 0.6%.
 _LOG2_BUCKETS = 15
@@ -28,7 +27,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], small_rows: int = 1
     """
     size, frequency = F.col("size"), F.col("frequency")
     by_column = Window.partitionBy("column_name")
-    past_middle = 2 * F.sum(frequency).over(by_column.orderBy(size)) >= F.sum(frequency).over(by_column)
+    n_up_to_size = F.sum(frequency).over(by_column.orderBy(size))
+    past_middle = 2 * n_up_to_size >= F.sum(frequency).over(by_column)
     return (
         _value_counts(rows, columns)
         .groupBy("column_name", size)
@@ -99,13 +99,14 @@ def colliding_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         `column_name`, `partition_value`, its `n_rows`, the `folded_value` that it shares, and the
         `n_spellings` of that.
     """
-    values = _value_counts(rows, columns).withColumn("folded_value", F.lower(F.rtrim("value")))
-    totals = {"n_spellings": (F.sum, F.lit(1))}
+    # The window holds the distinct spellings of one value, however many rows have them.
+    spellings = Window.partitionBy("column_name", "folded_value")
     return (
-        with_group_totals(values, ["column_name", "folded_value"], "value", totals)
+        _value_counts(rows, columns)
+        .withColumn("folded_value", F.lower(F.rtrim("value")))
+        .withColumn("n_spellings", F.count("*").over(spellings))
         .where("n_spellings > 1")
         .withColumnsRenamed({"value": "partition_value", "size": "n_rows"})
-        .select("column_name", "partition_value", "n_rows", "folded_value", "n_spellings")
     )
 
 

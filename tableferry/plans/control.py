@@ -93,7 +93,7 @@ class ControlRow:
             if not _PLAIN_NAME.fullmatch(name or ""):
                 raise ControlError(f"{name!r} is not a usable database or table name")
         if self.layout_name is None:
-            raise ControlError("the partition flags must be do or not, true or false, add or notadd")
+            raise ControlError("the partition flags must be do/not, true/false and add/notadd")
         if self.added is not None and len(self.added) != 1:
             raise ControlError(f"exactly one load-date column can be added, not {self.added}")
         if self.existing is not None and not self.existing:
@@ -124,7 +124,7 @@ def winning_rows(control: DataFrame, columns: Sequence[str] = CONTROL_COLUMNS) -
 
 
 def with_layout(control: DataFrame) -> DataFrame:
-    """Add `layout`, null for unknown flags, and the lists `added` and `existing`, null if unused."""
+    """Add `layout`, null for unknown flags, and the lists `added` and `existing` if in use."""
     partitioned = F.col("hv_partition_doornot") == "do"
     union, choice = F.col("hv_partition_column_union"), F.col("hv_partition_choose")
     layout = (
@@ -178,11 +178,12 @@ def problems(control: DataFrame, source_columns: DataFrame) -> DataFrame:
     """One row per `control_id` and `problem` that would make a load fail or ignore the row."""
     rows = with_layout(control)
     existing = F.col("existing")
+    repeats_name = F.array_distinct(existing) != existing
     faults = {
         "missing_field": F.least(*(F.zeroifnull(F.length(name)) for name in _REQUIRED_FIELDS)) == 0,
         "bad_flag": F.isnull("layout"),
         "bad_added_list": F.array_size("added") != 1,
-        "bad_existing_list": (F.array_size(existing) == 0) | (F.array_distinct(existing) != existing),
+        "bad_existing_list": (F.array_size(existing) == 0) | repeats_name,
     }
     found = F.array(*(F.when(fault, name) for name, fault in faults.items()))
     within_row = rows.select("control_id", F.explode(found).alias("problem")).dropna()

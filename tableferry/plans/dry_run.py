@@ -13,7 +13,10 @@ as they do in a load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.files import folder_of, table_folder
@@ -27,6 +30,9 @@ from tableferry.plans.control import (
     winning_rows,
     with_layout,
 )
+from tableferry.plans.schema import common_type_name
+
+_COLUMN_KEY = [*TARGET_KEY, "column_name"]
 
 
 def next_actions(
@@ -34,16 +40,25 @@ def next_actions(
 ) -> DataFrame:
     """Per source name: whether its next load creates, reloads or evolves, and the `new_columns`."""
     action = (
-        F.when(F.col("n_source_columns") == 0, "no_source")
-        .when(~F.col("has_target"), "create")
-        .when(F.col("n_new_columns") > 0, "evolve")
-        .otherwise("reload")
+        F.when(F.isnull("column_name"), "no_source")
+        .when(F.isnull("n_data_columns"), "create")
+        .otherwise("evolve")
     )
-    return _column_counts(control, source_columns, target_columns).select(
-        "msl_table",
-        "control_id",
-        action.alias("action"),
-        F.when(action == "evolve", F.col("new_columns")).alias("new_columns"),
+    unmatched = (
+        _source_columns_in_targets(control, source_columns, target_columns)
+        .where(F.isnull("is_data"))
+        .groupBy("msl_table", action.alias("action"))
+        .agg(names_in_order("ordinal_position", "column_name").alias("names"))
+    )
+    return (
+        winning_rows(control, [])
+        .join(unmatched, "msl_table", "left")
+        .select(
+            "msl_table",
+            "control_id",
+            F.coalesce("action", F.lit("reload")).alias("action"),
+            F.when(F.col("action") == "evolve", F.col("names")).alias("new_columns"),
+        )
     )
 
 
@@ -71,9 +86,30 @@ def column_drift(
     )
 
 
+def type_changes(
+    control: DataFrame, source_columns: DataFrame, target_columns: DataFrame
+) -> DataFrame:
+    """What a reload does with each column whose type differs between source and target.
+
+    The `outcome` is `fits` if the target's type holds every value, `widen` if the target has to
+    take the `common_type`, and `refuse` if there is none, so that the load will fail.
+    """
+    common = F.col("common_type")
+    outcome = F.when(common.isNull(), "refuse").when(common == F.col("target_type"), "fits")
+    return (
+        winning_rows(control, ["msl_dbase", *TARGET_KEY])
+        .join(source_columns.withColumnRenamed("data_type", "source_type"), SOURCE_KEY)
+        .join(target_columns.withColumnRenamed("data_type", "target_type"), _COLUMN_KEY)
+        .where("source_type != target_type")
+        .select("msl_table", "column_name", "source_type", "target_type")
+        .withColumn("common_type", common_type_name(F.col("source_type"), F.col("target_type")))
+        .withColumn("outcome", outcome.otherwise("widen"))
+    )
+
+
 def layout_mismatches(control: DataFrame, target_columns: DataFrame) -> DataFrame:
-    """The existing targets whose partition columns are not those that their control row asks for."""
-    levels = names_in_order("partition_level", "column_name", F.isnotnull("partition_level"))
+    """The existing targets whose partition columns are not those of their control row."""
+    levels = names_in_order("partition_level", "column_name")
     actual = target_columns.groupBy(*TARGET_KEY).agg(levels.alias("actual_columns"))
     routes = with_layout(winning_rows(control, [*TARGET_KEY, *LAYOUT_COLUMNS]))
     return (
@@ -103,30 +139,48 @@ def shared_targets(control: DataFrame) -> DataFrame:
     )
 
 
-def coverage(control: DataFrame, source_columns: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per source table: whether it exists, is configured, can be reached by name and was loaded."""
-
-    def seen(rows: DataFrame, place: str) -> DataFrame:
-        return rows.select(*SOURCE_KEY, F.lit(place).alias("place"))
+def idle_targets(control: DataFrame, target_columns: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The tables of the catalog that no load writes to, so that their readers see stale rows.
 
-    places = ("source", "control", "winner")
-    sightings = (
-        seen(source_columns, "source")
-        .union(seen(control, "control"))
-        .union(seen(winning_rows(control, SOURCE_KEY), "winner"))
+    The `status` is `superseded` if only overridden control rows name the table, and otherwise
+    `unconfigured`. Names are compared without case, as in the catalog.
+    """
+    target = dotted(*TARGET_KEY).alias("name")
+    places = {
+        "catalog": target_columns.select(target),
+        "control": control.select(target),
+        "winner": winning_rows(control, TARGET_KEY).select(target),
+        "ledger": ledger.select("hivetable"),
+    }
+    return (
+        _count_by_place(places, ascii_lower("name").alias("hivetable"))
+        .where("catalog > 0 AND winner = 0")
+        .select(
+            "hivetable",
+            F.when(F.col("control") > 0, "superseded").otherwise("unconfigured").alias("status"),
+            F.col("ledger").alias("n_ledger_rows"),
+        )
     )
+
+
+def coverage(control: DataFrame, source_columns: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per source table: whether it exists, is configured, can be reached by name and was loaded."""
+    places = {
+        "source": source_columns.select(*SOURCE_KEY),
+        "control": control.select(*SOURCE_KEY),
+        "winner": winning_rows(control, SOURCE_KEY).select(*SOURCE_KEY),
+    }
     loads = ledger.groupBy("mysqltable").agg(F.count("*").alias("n_ledger_rows"))
     status = (
-        F.when(~F.col("source"), "source_gone")
-        .when(~F.col("control"), "unconfigured")
-        .when(~F.col("winner"), "shadowed")
+        F.when(F.col("source") == 0, "source_gone")
+        .when(F.col("control") == 0, "unconfigured")
+        .when(F.col("winner") == 0, "shadowed")
         .when(F.isnull("n_ledger_rows"), "never_loaded")
         .otherwise("loaded")
     )
     return (
-        sightings.where("msl_dbase IS NOT NULL AND msl_table IS NOT NULL")
-        .groupBy(*SOURCE_KEY)
-        .agg(*(F.bool_or(F.col("place") == place).alias(place) for place in places))
+        _count_by_place(places, *SOURCE_KEY)
+        .where("msl_dbase IS NOT NULL AND msl_table IS NOT NULL")
         .join(loads, dotted(*SOURCE_KEY) == F.col("mysqltable"), "left")
         .select(
             *SOURCE_KEY,
@@ -149,11 +203,21 @@ def rebuild_losses(
     Args:
         root: The warehouse folder in the paths of `warehouse_files`.
     """
-    rebuilds = _column_counts(control, source_columns, target_columns).where("n_new_columns > 0")
+    rebuilds = (
+        _source_columns_in_targets(control, source_columns, target_columns)
+        .where(F.isnotnull("column_name") & F.isnotnull("n_data_columns"))
+        .groupBy("msl_table", *TARGET_KEY, "n_data_columns")
+        .agg(
+            F.count_if(F.isnull("is_data")).alias("n_new_columns"),
+            (F.col("n_data_columns") - F.count_if("is_data")).alias("n_lost_columns"),
+        )
+        .where("n_new_columns > 0")
+    )
     partitions = catalog_partitions.groupBy(*TARGET_KEY).agg(F.count("*").alias("n_partitions"))
-    rebuilds = join_lookup(rebuilds, partitions, TARGET_KEY, "left")
-    rebuilds = rebuilds.withColumn("folder", table_folder(root, *TARGET_KEY))
-    return join_lookup(rebuilds, _usage_beneath(warehouse_files), ["folder"], "left").select(
+    folder = table_folder(root, *TARGET_KEY).alias("folder")
+    rebuilds = join_lookup(rebuilds, partitions, TARGET_KEY, "left").select("*", folder)
+    usage = _usage_beneath(warehouse_files, control.select(folder))
+    return join_lookup(rebuilds, usage, ["folder"], "left").select(
         "msl_table",
         dotted(*TARGET_KEY).alias("hivetable"),
         "n_new_columns",
@@ -162,30 +226,27 @@ def rebuild_losses(
     )
 
 
-def _column_counts(
+def _count_by_place(places: Mapping[str, DataFrame], *key: Column | str) -> DataFrame:
+    """How often each key occurs in each of `places`. One aggregate does the work of many joins."""
+    tagged = (rows.withColumn("_place", F.lit(place)) for place, rows in places.items())
+    counts = (F.count_if(F.col("_place") == place).alias(place) for place in places)
+    return reduce(DataFrame.union, tagged).groupBy(*key).agg(*counts)
+
+
+def _source_columns_in_targets(
     control: DataFrame, source_columns: DataFrame, target_columns: DataFrame
 ) -> DataFrame:
-    """Per route, the columns that its target lacks and the data columns that its source lacks.
+    """Each source name with each `column_name` of its source, or with null if that is gone.
 
-    A target's columns are counted once, not paired with every source that is configured for it.
+    `n_data_columns` is null if the target is absent, and `is_data` if it lacks the column. Its
+    other columns are only counted, not paired with each of the sources that are configured for it.
     """
     is_data = F.isnull("partition_level")
     targets = target_columns.groupBy(*TARGET_KEY).agg(F.count_if(is_data).alias("n_data_columns"))
-    stored = target_columns.select(*TARGET_KEY, "column_name", is_data.alias("is_data"))
-    has_target = F.isnotnull("n_data_columns")
-    is_new = has_target & F.isnotnull("column_name") & F.isnull("is_data")
     return (
         join_lookup(winning_rows(control, ["msl_dbase", *TARGET_KEY]), targets, TARGET_KEY, "left")
         .join(source_columns, SOURCE_KEY, "left")
-        .join(stored, [*TARGET_KEY, "column_name"], "left")
-        .groupBy("msl_table", "control_id", *TARGET_KEY, "n_data_columns")
-        .agg(
-            has_target.alias("has_target"),
-            F.count("column_name").alias("n_source_columns"),
-            F.count_if(is_new).alias("n_new_columns"),
-            (F.col("n_data_columns") - F.count_if("is_data")).alias("n_lost_columns"),
-            names_in_order("ordinal_position", "column_name", is_new).alias("new_columns"),
-        )
+        .join(target_columns.select(*_COLUMN_KEY, is_data.alias("is_data")), _COLUMN_KEY, "left")
     )
 
 
@@ -215,14 +276,22 @@ def _paired_columns(
     return in_source.join(in_target, [*route, "column_name"], "full")
 
 
-def _usage_beneath(files: DataFrame) -> DataFrame:
-    """`n_files` and `n_bytes` at any depth beneath every `folder` of a listing."""
-    levels = F.split("folder", "/")
-    ancestors = F.transform(levels, lambda _, index: F.array_join(F.slice(levels, 1, index + 1), "/"))
+def _usage_beneath(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`n_files` and `n_bytes` beneath each `folder` that is no deeper than those `wanted`.
+
+    That is the depth of a table's folder, unless a name in the control table has a slash in it.
+    """
+    depth = F.array_size(F.split("folder", "/"))
+    deepest = wanted.agg(F.max(depth)).scalar()
+
+    def cut(folder: Column, n_levels: Column) -> Column:
+        return F.call_function("substring_index", folder, F.lit("/"), n_levels).alias("folder")
+
     return (
-        files.groupBy(folder_of(F.col("file_path")).alias("folder"))
-        .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
-        .withColumn("folder", F.explode(ancestors))
+        files.select(cut(folder_of(F.col("file_path")), deepest), "size_bytes")
         .groupBy("folder")
+        .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
+        .withColumn("n_levels", F.explode(F.sequence(F.lit(1), depth)))
+        .groupBy(cut(F.col("folder"), F.col("n_levels")))
         .agg(F.sum("n_files").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
     )

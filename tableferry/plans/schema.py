@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import StrEnum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.catalog.table import TableInfo
@@ -93,6 +95,33 @@ def common_type(left: T.DataType, right: T.DataType) -> T.DataType | None:
     return T.DecimalType(precision, scale) if precision <= _MAX_DECIMAL_DIGITS else None
 
 
+def common_type_name(left: Column, right: Column) -> Column:
+    """`common_type` for two columns of type names, for dry runs over listings of schemas."""
+    integers = [data_type.simpleString() for data_type in _INTEGER_DIGITS]
+    doubles = [data_type.simpleString() for data_type in _EXACT_AS_DOUBLE]
+    (left_whole, left_scale), (right_whole, right_scale) = _digits(left), _digits(right)
+    wider = F.when(left_whole > right_whole, left).otherwise(right)
+    scale = F.greatest(left_scale, right_scale)
+    precision = F.greatest(left_whole, right_whole) + scale
+    fits_decimal = F.isnotnull(left_whole + right_whole) & (precision <= _MAX_DECIMAL_DIGITS)
+    return (
+        F.when(left == right, left)
+        .when(left.isin(integers) & right.isin(integers), wider)
+        .when(left.isin(doubles) & right.isin(doubles), "double")
+        .when(fits_decimal, F.format_string("decimal(%d,%d)", precision, scale))
+    )
+
+
+def _digits(name: Column) -> tuple[Column, Column]:
+    """The digits before and after the point; null before it for all but exact numbers."""
+    precision, scale = (
+        F.regexp_extract(name, r"^decimal\((\d\d?),(\d\d?)\)\z", group).try_cast("int")
+        for group in (1, 2)
+    )
+    integers = (F.when(name == kind.simpleString(), n) for kind, n in _INTEGER_DIGITS.items())
+    return F.coalesce(*integers, precision - scale), F.zeroifnull(scale)
+
+
 def _as_decimal(data_type: T.DataType) -> T.DecimalType | None:
     if data_type in _INTEGER_DIGITS:
         return T.DecimalType(_INTEGER_DIGITS[data_type], 0)

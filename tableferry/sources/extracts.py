@@ -9,7 +9,7 @@ from tableferry.plans.control import CONTROL_COLUMNS
 
 # The bookkeeping tables have fixed forms. Source tables always bring their own schema.
 SCHEMAS = {
-    "load_control": ", ".join(["control_id bigint", *(f"{name} string" for name in CONTROL_COLUMNS)]),
+    "load_control": "control_id bigint, " + ", ".join(f"{name} string" for name in CONTROL_COLUMNS),
     "load_ledger": ", ".join(f"{name} string" for name in ENTRY_COLUMNS),
     "source_columns": (
         "msl_dbase string, msl_table string, column_name string, ordinal_position int, "

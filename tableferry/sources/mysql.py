@@ -52,7 +52,7 @@ class MySqlReader:
 
         fetched = [native.fetch_sql(table.quote(native.name)) for native in columns]
         if key is not None:
-            # Ranges must compare the key itself, not its text, or the database cannot use its index.
+            # Ranges must compare the key itself, not its text, to make use of its index.
             fetched.append(f"{table.quote(key)} AS {table.quote(_RANGE_KEY)}")
             key = _RANGE_KEY
         return decode(table.select(*fetched).snapshot(self.spark, key, self.n_ranges), columns)
@@ -71,5 +71,5 @@ class MySqlReader:
         if not declared:
             raise ControlError(f"the source {row.source} does not exist or is not visible")
         columns = {NativeColumn(name, kind): role for _, name, kind, role in sorted(declared)}
-        keys = (native.name for native, role in columns.items() if role == "PRI" and native.is_integer)
-        return list(columns), next(keys, None)
+        primary_key = (native for native, role in columns.items() if role == "PRI")
+        return list(columns), next((key.name for key in primary_key if key.is_integer), None)

@@ -24,7 +24,8 @@ DAYS = ["2024-02-26", "2024-02-27", "2024-02-29", "2024-03-01", "2024-03-02", "2
 
 PARTITION_TEXTS = [
     *(f"update_time='{day}'" for day in [*DAYS, "0000-01-01", "2024-2-28", "٢٠٢٤-02-28"]),
-    *("update_time='2024-02-20', city='x:y'", "update_time='2024-02-21", " update_time='2024-02-22'"),
+    *("update_time='2024-02-20', city='x:y'", "update_time='2024-02-21", "day='2024-02-22'"),
+    *(" update_time='2024-02-22'", "a='x', update_time='2024-02-23'"),
     *("null", "NULL", "", "'", "a='", "a=''", "a='''", "a=1", "='x'", "é='x'", "a='x' ", "a='x'\n"),
     *("a='x',b='y'", "a='x', b", "a='x', b='y", "a='', b='y'", "a=', b='y'", ", a='x'", "a='x\ny'"),
     *("a='o'br', b=''", "a='__HIVE_DEFAULT_PARTITION__'", "a='x:y', b='1'", "a='%3A'", "a='1+1'"),
@@ -60,7 +61,8 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
         target = pick([*DATABASES, *DATABASES, None]), pick([*TABLES, None])
         flags = pick([*["do"] * 6, "not", "Do", None]), pick(["add", "notadd", "add ", None])
         lists = pick(NAME_LISTS), pick([*NAME_LISTS, *["update_time"] * 5])
-        return number, *source, *login, *target, *flags, *lists, pick(["true", "false", "false", ""])
+        union = pick(["true", "false", "false", ""])
+        return number, *source, *login, *target, *flags, *lists, union
 
     def columns() -> list[tuple]:
         return [

@@ -71,7 +71,8 @@ def test_append_neither_loses_nor_repeats_rows_that_tie_with_the_mark(spark, tar
 
 def test_append_starts_from_an_empty_source_and_crosses_a_repeated_hour(spark, warehouse):
     # In the session's zone the later of these two has the earlier time of day.
-    rows = [(1, datetime(2024, 11, 3, 8, 45, tzinfo=UTC)), (2, datetime(2024, 11, 3, 9, tzinfo=UTC))]
+    earlier, later = datetime(2024, 11, 3, 8, 45, tzinfo=UTC), datetime(2024, 11, 3, 9, tzinfo=UTC)
+    rows = [(1, earlier), (2, later)]
     target = warehouse.target("crm.visits", "ods.visits")
 
     for n_rows in (0, 1, 2):
@@ -97,8 +98,9 @@ def test_partial_reload_rewrites_only_partitions_that_differ(spark, target):
     same = [(1, 1, "Oslo"), (1, 1, "Oslo"), (2, None, "")]
     load(target, people(spark, *same, (3, 1, "Rome"), (4, 1, "Bern")), march(1))
     before = data_files(target.table)
+    snapshot = people(spark, *same, (3, 1, "Rome"), (3, 1, "Rome"))
 
-    reload_differences(target, people(spark, *same, (3, 1, "Rome"), (3, 1, "Rome")), run := march(2))
+    reload_differences(target, snapshot, run := march(2))
 
     assert folders_kept(target, before) == {"city=Oslo", f"city={DEFAULT_PARTITION}"}
     assert "city=Bern" not in listed_folders(target.table)
@@ -195,7 +197,10 @@ def test_diff_tells_null_from_empty_and_case_from_case(spark):
     new = people(spark, (1, None, None), (2, 1, ""), (3, 2, "Oslo"), (5, None, None))
 
     assert bag(diff_snapshots(old, new, ["id"])) == bag_of(
-        (2, "update", "city"), (3, "update", "version,city"), (4, "delete", None), (5, "insert", None)
+        (2, "update", "city"),
+        (3, "update", "version,city"),
+        (4, "delete", None),
+        (5, "insert", None),
     )
 
 

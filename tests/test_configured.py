@@ -140,7 +140,8 @@ def test_command_loads_the_default_source_with_all_three_tables_in_a_database(sp
         database,
         f"CREATE TABLE control ({', '.join(f'{name} VARCHAR(99)' for name in CONTROL_COLUMNS)})",
         f"INSERT INTO control VALUES {control_values('event', doornot='superseded')}, {row}",
-        "CREATE TABLE copy (mysqltable VARCHAR(99), hivetable VARCHAR(99), hivepartition VARCHAR(99))",
+        """CREATE TABLE copy
+            (mysqltable VARCHAR(99), hivetable VARCHAR(99), hivepartition VARCHAR(99))""",
         'CREATE TABLE "event" ("id" INT, "city" VARCHAR(9))',
         """INSERT INTO "event" VALUES (1, 'Oslo'), (2, 'Oslo')""",
         """CREATE VIEW information_schema.columns

@@ -43,7 +43,8 @@ def test_components_are_found_when_no_task_sees_much_of_the_graph(spark, name):
     members = defaultdict(list)
     for node, component in labels:
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_by_merging(edges)))
+    expected = components_by_merging(edges)
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
 def test_group_totals_cover_all_salted_parts(spark):

@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from tableferry import Layout, LoadError, Policy
+from tableferry import Layout, LoadError, Policy, load
+from tableferry.concurrency import map_concurrently
 from tableferry.jobs.restarts import Stopped
-from tableferry.operators.backfill import backfill, load_each_day
+from tableferry.operators.backfill import backfill
 from tableferry.operators.history import (
     change_layout,
     expire,
@@ -78,9 +79,13 @@ def test_backfill_needs_a_target_with_history(spark, warehouse):
 @in_both_catalogs
 def test_days_loaded_side_by_side_and_twice_are_stored_once(spark, warehouse):
     target = history(warehouse)
+    backfill(target, archive(spark), "taken", "all")
+
+    def load_again(number):
+        extract = archive(spark, [row for row in ROWS if row[0] == number])
+        load(target, extract.drop("taken"), march(number))
 
-    for _ in range(2):
-        load_each_day(target, archive(spark), "taken")
+    map_concurrently(spark, load_again, [4, 2, 1], workers=3)
 
     assert bag(target.read(), "day", "id", "city") == stored_rows()
     days = [("day='2024-03-01'", 2), ("day='2024-03-02'", 1), ("day='2024-03-04'", 1)]

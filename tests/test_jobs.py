@@ -55,6 +55,7 @@ EXACT_JOBS = {
     changes.incremental_append: changes.EVENTS_WITH_COPYING_RUN_SQL,
     changes.refresh_late_partitions: changes.EVENT_DAYS_AFTER_REFRESH_SQL,
     changes.upsert_modified_rows: changes.STUDENTS_AFTER_UPSERT_SQL,
+    changes.upsert_blind_spots: changes.CHANGES_MISSED_BY_UPSERT_SQL,
     changes.merge_change_log: changes.STUDENTS_AFTER_CHANGES_SQL,
     partitions.partition_manifest: partitions.CHANNEL_STUDENT_MANIFEST_SQL,
     partitions.partition_locations: partitions.HOUR_ACCOUNT_LOCATIONS_SQL,
@@ -66,9 +67,11 @@ EXACT_JOBS = {
     planning.control_validate: planning.CONTROL_PROBLEMS_SQL,
     planning.load_action_plan: planning.NEXT_ACTIONS_SQL,
     planning.schema_drift: planning.COLUMN_DRIFT_SQL,
+    planning.type_change_plan: planning.TYPE_CHANGE_OUTCOMES_SQL,
     planning.layout_drift: planning.LAYOUT_MISMATCHES_SQL,
     planning.target_conflicts: planning.SHARED_TARGETS_SQL,
     planning.source_coverage: planning.SOURCE_COVERAGE_SQL,
+    planning.unloaded_targets: planning.IDLE_TARGETS_SQL,
     planning.rebuild_impact: planning.REBUILD_LOSSES_SQL,
     audits.ledger_parse: audits.PARSED_PARTITION_TEXTS_SQL,
     audits.ledger_target_summary: audits.TARGET_SUMMARY_SQL,
@@ -80,6 +83,7 @@ EXACT_JOBS = {
     audits.orphan_table_folders: audits.ORPHAN_FOLDERS_SQL,
     audits.abandoned_write_audit: audits.ABANDONED_WRITES_SQL,
     audits.folder_layout_audit: audits.MISPLACED_FILES_SQL,
+    audits.retention_impact: audits.RETENTION_LOSSES_SQL,
     audits.snapshot_size_forecast: audits.SIZE_FORECAST_SQL,
 }
 

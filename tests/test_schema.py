@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tableferry import Layout, LayoutError, Policy
-from tableferry.plans.schema import common_type
+from tableferry.plans.schema import common_type, common_type_name
+from tests.support import bag, bag_of, frame
 
 DECIMALS = st.integers(1, 38).flatmap(
     lambda precision: st.builds(T.DecimalType, st.just(precision), st.integers(0, precision))
@@ -48,6 +51,19 @@ def test_common_decimal_has_room_on_both_sides_of_the_point(left, right):
         assert (common.precision - common.scale, common.scale) == (whole, fraction)
 
 
+def test_dry_runs_and_loads_agree_on_every_pair_of_types(spark):
+    names = "tinyint smallint int bigint float double string date decimal(5,2)".split()
+    types = {name: T.DataType.fromDDL(name) for name in [*names, "decimal(38,0)", "decimal(19,19)"]}
+    pairs = frame(spark, "a string, b string", *product(types, types))
+
+    found = pairs.withColumn("common", common_type_name(pairs.a, pairs.b))
+
+    expected = {(a, b): common_type(types[a], types[b]) for a, b in product(types, types)}
+    assert bag(found) == bag_of(
+        *((*pair, common and common.simpleString()) for pair, common in expected.items())
+    )
+
+
 def test_file_limit_must_allow_a_file():
     with pytest.raises(ValueError, match="at least 1"):
         Policy(max_files=0)
