@@ -6,13 +6,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableferry.functions.partitions import partition_key, partition_texts
-from tableferry.functions.sql import quote_text
+from tableferry.functions.partitions import partition_key, partition_text
+from tableferry.functions.sql import column, quote_text
 
 # The most partitions that are spelt out in a filter. Longer lists are joined instead.
 MAX_LISTED_PARTITIONS = 10_000
 
+# No two values of these types share a partition, so they are only spelt out after grouping.
+_PLAIN_TYPES = (T.BooleanType, T.DateType, T.DecimalType, T.IntegralType)
+
 
 def manifest(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
     """One row per partition of `rows`: its partition texts, `n_rows` and any further aggregates.
@@ -20,7 +24,10 @@ def manifest(rows: DataFrame, columns: Sequence[str], *measures: Column) -> Data
     Without partition columns there is always exactly one row. On a stored table the counts come
     from the Parquet footers, so no data is read.
     """
-    return rows.groupBy(*partition_texts(columns)).agg(F.count("*").alias("n_rows"), *measures)
+    texts = {name: partition_text(column(name)) for name in columns}
+    as_they_are = {field.name for field in rows.schema if isinstance(field.dataType, _PLAIN_TYPES)}
+    keys = [column(name) if name in as_they_are else texts[name].alias(name) for name in columns]
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *measures).withColumns(texts)
 
 
 def in_partitions(

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.warehouse import Target
-from tableferry.functions.partitions import partition_texts
+from tableferry.functions.partitions import partition_key, partition_texts
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.load import STORED_RUN, prepare
@@ -90,7 +89,10 @@ def merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Ru
     stored, columns = target.read(), target.layout.partition_columns
     merged = apply_changes(stored, changes, key)
     if columns:
-        rewrite_partitions(target, merged, _touched_partitions(stored, changes, key, columns), run)
+        with Scratch(target.table.spark) as scratch:
+            addressed = scratch.store(_addressed_partitions(stored, changes, key, columns))
+            touched = _altered_partitions(addressed, stored, changes, key, columns)
+            rewrite_partitions(target, merged, touched, run)
         return
 
     stamp = target.stamp(run)
@@ -101,36 +103,52 @@ def merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Ru
         target.record(manifest(target.read(), ()), run)
 
 
-def _touched_partitions(
+def _addressed_partitions(
     stored: DataFrame, changes: DataFrame, key: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """The partitions that `changes` really alter, with the `n_rows` that they hold afterwards.
+    """The partitions that `changes` address, found from the keys and partition columns alone.
 
-    A partition is unaltered if every stored row that is replaced, and every row that arrives, is
-    one of a pair of identical rows. Whole rows are read only from partitions that rows arrive in;
-    from all others only the key.
+    Returns:
+        The partition texts, the `n_rows` held afterwards, and whether they have the `_same_keys`.
     """
-    arriving = changes.where(~F.col(DELETED))
-    marked = stored.join(changes.select(*map(column, key), DELETED), list(key), "left")
-    candidates = stored.transform(in_partitions(manifest(arriving, columns), columns))
-    values = (column(name) for name in stored.columns if name not in columns)
-    whole_row = F.struct(*partition_texts(columns), *values).alias("_row")
-    identical = candidates.select("*", whole_row).join(
-        arriving.select("*", whole_row), [*key, "_row"], "left_semi"
+    texts, arrives = partition_texts(columns), ~F.col(DELETED)
+    destination = F.when(arrives, partition_key(columns)).alias("_destination")
+    fate = (
+        F.when(F.isnull(DELETED), "kept")
+        .when(F.col("_destination") == partition_key(columns), "replaced")
+        .otherwise("lost")
+    )
+    kept, replaced, lost, arriving = (
+        F.count_if(F.col("_fate") == name) for name in ("kept", "replaced", "lost", "arriving")
     )
-
-    texts = partition_texts(columns)
-    fate = F.when(F.isnull(DELETED), "kept").otherwise("replaced")
-    parts = [
-        marked.select(*texts, fate.alias("_fate")),
-        arriving.select(*texts, F.lit("arriving")),
-        identical.select(*texts, F.lit("identical")),
-    ]
-    fates = ("kept", "replaced", "arriving", "identical")
     return (
-        reduce(DataFrame.union, parts)
+        stored.join(changes.select(*map(column, key), DELETED, destination), list(key), "left")
+        .select(*texts, fate.alias("_fate"))
+        .union(changes.where(arrives).select(*texts, F.lit("arriving")))
         .groupBy(*map(column, columns))
-        .agg(*(F.count_if(F.col("_fate") == fate).alias(f"_{fate}") for fate in fates))
-        .where("_replaced != _identical OR _arriving != _identical")
-        .select(*map(column, columns), F.expr("_kept + _arriving").alias("n_rows"))
+        .agg(
+            (kept + arriving).alias("n_rows"),
+            ((lost == 0) & (arriving == replaced)).alias("_same_keys"),
+            (lost + arriving).alias("_n_changes"),
+        )
+        .where("_n_changes > 0")
     )
+
+
+def _altered_partitions(
+    addressed: DataFrame,
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+) -> DataFrame:
+    """The `addressed` partitions, without those whose rows are all replaced by identical ones.
+
+    Whole rows are read and compared only in partitions that neither gain nor lose a key.
+    """
+    in_doubt = in_partitions(addressed.where("_same_keys"), columns)
+    values = F.struct(*(column(name) for name in stored.columns if name not in columns))
+    new = in_doubt(changes.where(~F.col(DELETED))).select(*map(column, key), values.alias("_new"))
+    differing = in_doubt(stored).join(new, list(key)).where(values != F.col("_new"))
+    altered = addressed.join(manifest(differing, columns), list(columns), "left_semi")
+    return addressed.where("NOT _same_keys").unionByName(altered)

@@ -29,6 +29,10 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], small_rows: int = 1
     by_column = Window.partitionBy("column_name")
     n_up_to_size = F.sum(frequency).over(by_column.orderBy(size))
     past_middle = 2 * n_up_to_size >= F.sum(frequency).over(by_column)
+    # An entry of no partitions, so that a column is reported even if there are no rows.
+    nothing = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(columns))).alias("column_name"), F.lit(0).alias("frequency")
+    )
     return (
         _value_counts(rows, columns)
         .groupBy("column_name", size)
@@ -36,6 +40,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], small_rows: int = 1
             F.count("*").alias("frequency"),
             F.bool_or(F.col("value") == DEFAULT_PARTITION).alias("of_default"),
         )
+        .unionByName(nothing, allowMissingColumns=True)
         .withColumn("past_middle", past_middle)
         .groupBy("column_name")
         .agg(

@@ -143,7 +143,7 @@ def test_upsert_keeps_its_mark_when_only_the_newest_rows_got_stored(spark, targe
 @in_both_catalogs
 def test_merge_rewrites_only_partitions_that_really_change(spark, target):
     stored = [(1, 1, "same"), (2, 1, "left"), (3, 1, "shrunk"), (4, 1, "shrunk"), (5, 1, "calm")]
-    load(target, people(spark, *stored), march(1))
+    load(target, people(spark, *stored, (6, 1, "edited"), (7, None, None)), march(1))
     before = data_files(target.table)
     log = changes(
         spark,
@@ -153,16 +153,21 @@ def test_merge_rewrites_only_partitions_that_really_change(spark, target):
         (4, "delete", 3, None, None),
         (5, "delete", 9, None, None),
         (6, "DELETE", 5, None, None),
+        (7, "update", 6, None, "edited"),
+        (8, "insert", 7, None, ""),
     )
 
     merge_log(target, log, LOG, first := march(2))
     after = data_files(target.table)
     merge_log(target, log, LOG, again := march(2))
 
-    assert bag(target.read()) == bag_of(stored[0], (2, None, "a:b"), *stored[3:])
-    assert folders_kept(target, before) == {"city=same", "city=calm"}
+    changed = [(2, None, "a:b"), (6, None, "edited")]
+    assert bag(target.read()) == bag_of(stored[0], *stored[3:], (7, None, None), *changed)
+    assert folders_kept(target, before) == {"city=same", "city=calm", f"city={DEFAULT_PARTITION}"}
     assert listed_folders(target.table) == set(files_per_folder(target.table))
-    assert ledger_of(target, first) == bag_of(("city='a:b'", 1), ("city='shrunk'", 1))
+    assert ledger_of(target, first) == bag_of(
+        ("city='a:b'", 1), ("city='shrunk'", 1), ("city='edited'", 1)
+    )
     assert (data_files(target.table), ledger_of(target, again)) == (after, bag_of())
 
 
