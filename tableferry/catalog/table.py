@@ -144,6 +144,17 @@ class Table:
         """Add rows in new files."""
         self._insert(f"INTO {self.identifier}", rows)
 
+    def recover_append(self) -> None:
+        """Make readable whatever a killed append had written, so that a restart can leave it out.
+
+        Its finished files lie in the table's work folder or in partitions that are not registered
+        yet. The next append would bring them to light along with its own, so an empty one does.
+        """
+        info = self.describe()
+        self.append(self.spark.createDataFrame([], info.schema).limit(0))
+        if info.partition_columns:
+            self.sync_partitions()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and all partitions."""
         self._insert(f"OVERWRITE {self.identifier} WITH (partitionOverwriteMode 'static')", rows)

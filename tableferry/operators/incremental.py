@@ -14,7 +14,7 @@ from tableferry.errors import LayoutError
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.compare import diff_snapshots, reconcile
-from tableferry.operators.load import STORED_RUN, prepare
+from tableferry.operators.load import STORED_RUN, UNFINISHED, prepare
 from tableferry.operators.manifest import in_partitions, manifest
 from tableferry.operators.merge import DELETED, merge
 from tableferry.operators.rewrite import is_finished, rewrite_partitions
@@ -54,6 +54,9 @@ def append_new_rows(
     if progress.get(STORED_RUN) == target.stamp(run):
         _record_copied(target, table.read(), run_no, run)
         return
+    if progress.get(STORED_RUN) == UNFINISHED:
+        table.recover_append()
+    table.set_properties({STORED_RUN: UNFINISHED})
 
     run_no += 1
     recent = _from_mark(source, stored_at, mark)

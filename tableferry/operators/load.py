@@ -19,8 +19,9 @@ from tableferry.operators.rebuild import rebuild, settle
 from tableferry.plans.schema import Action, LoadPlan, plan_load
 from tableferry.plans.spec import Layout, Run
 
-# The table property naming the last run whose data was stored completely.
+# The table property naming the last run whose data was stored completely, and its value meanwhile.
 STORED_RUN = "tableferry.stored_run"
+UNFINISHED = "unfinished"
 
 # The table property naming a rewrite of all partitions in wider types, until that is recorded.
 _WIDENING = "tableferry.widening"
@@ -74,7 +75,7 @@ def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequenc
         table.create_from(rows, layout.partition_columns)
         return plan.action
 
-    table.set_properties({STORED_RUN: ""})
+    table.set_properties({STORED_RUN: UNFINISHED})
     if policy.keep_history:
         _alter(target, info, plan)
         replace_days(target, rows, days)

@@ -191,7 +191,7 @@ def problems(control: DataFrame, source_columns: DataFrame) -> DataFrame:
     unknown_column = (
         rows.select("control_id", *SOURCE_KEY, F.explode(existing).alias("column_name"))
         .join(source_columns, [*SOURCE_KEY, "column_name"], "left_anti")
-        .join(source_columns, SOURCE_KEY, "left_semi")
+        .join(source_columns.select(*SOURCE_KEY).distinct(), SOURCE_KEY, "left_semi")
         .select("control_id", F.lit("unknown_column"))
         .distinct()
     )

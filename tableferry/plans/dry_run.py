@@ -258,13 +258,17 @@ def _paired_columns(
     routes = winning_rows(control, ["msl_dbase", *TARGET_KEY, "hv_partition_add_column"])
     is_partition = F.isnotnull("partition_level")
     is_load_date = is_partition & F.col("column_name").eqNullSafe(F.col("hv_partition_add_column"))
+
+    def routes_in(listing: DataFrame, key: list[str]) -> DataFrame:
+        return join_lookup(routes, listing.select(*key).distinct(), key, "left_semi")
+
     in_source = (
-        routes.join(target_columns, TARGET_KEY, "left_semi")
+        routes_in(target_columns, TARGET_KEY)
         .join(source_columns, SOURCE_KEY)
         .select(*route, "column_name", F.col("data_type").alias("source_type"))
     )
     in_target = (
-        routes.join(source_columns, SOURCE_KEY, "left_semi")
+        routes_in(source_columns, SOURCE_KEY)
         .join(target_columns, TARGET_KEY)
         .select(
             *route,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,15 @@ from tableferry.sources.native_types import NativeColumn, decode
 
 log = logging.getLogger(__name__)
 
-_RANGE_KEY = "tableferry_range_key"
-
 
 @dataclass(frozen=True)
 class MySqlReader:
-    """Reads whole sources, in ranges of their primary key.
+    """Reads whole sources over `n_ranges` connections, split by their primary key.
 
-    Control rows do not name a key, so it is looked up in the database's `information_schema`. A
-    table without an integer in its primary key is read over a single connection.
+    Control rows do not name a key, so it is looked up in the database's `information_schema`. An
+    integer is split into ranges, which the database reads by its index, and any other key into hash
+    buckets. A table without a key is read over a single connection, because a row that is changed
+    meanwhile could move from one part to another.
 
     Attributes:
         native_types: Whether to use `tableferry.sources.native_types` instead of Spark's mapping.
@@ -38,6 +38,10 @@ class MySqlReader:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     url: str = SOURCE_URL
 
+    def __post_init__(self) -> None:
+        if self.n_ranges < 1:
+            raise ValueError(f"n_ranges must be at least 1, not {self.n_ranges}")
+
     def __call__(self, row: ControlRow) -> DataFrame:
         if not row.host or not row.user:
             raise ControlError(f"the control row of {row.source} lacks a host or a user")
@@ -45,22 +49,28 @@ class MySqlReader:
         schemas = JdbcTable(url, "information_schema.columns", row.user, row.password, self.options)
         table = replace(schemas, table=schemas.quote(row.source_table))
         columns, key = self._declared_columns(schemas, row)
-        if key is None:
-            log.warning("%s has no integer primary key and is read by one task", row.source)
+        if not key:
+            log.warning("%s has no primary key and is read by one task", row.source)
         if not self.native_types:
-            return table.snapshot(self.spark, key, self.n_ranges)
+            return self._read(table, key)
 
+        # The split must use the key itself, not its text, to make use of the index.
+        copies = {part: replace(part, name=f"tableferry_key_{n}") for n, part in enumerate(key)}
         fetched = [native.fetch_sql(table.quote(native.name)) for native in columns]
-        if key is not None:
-            # Ranges must compare the key itself, not its text, to make use of its index.
-            fetched.append(f"{table.quote(key)} AS {table.quote(_RANGE_KEY)}")
-            key = _RANGE_KEY
-        return decode(table.select(*fetched).snapshot(self.spark, key, self.n_ranges), columns)
+        fetched += [f"{table.quote(a.name)} AS {table.quote(b.name)}" for a, b in copies.items()]
+        return decode(self._read(table.select(*fetched), list(copies.values())), columns)
+
+    def _read(self, table: JdbcTable, key: Sequence[NativeColumn]) -> DataFrame:
+        if not key:
+            return table.read(self.spark)
+        if len(key) == 1 and key[0].is_integer:
+            return table.snapshot(self.spark, key[0].name, self.n_ranges)
+        return table.read_buckets(self.spark, [part.name for part in key], self.n_ranges)
 
     def _declared_columns(
         self, schemas: JdbcTable, row: ControlRow
-    ) -> tuple[list[NativeColumn], str | None]:
-        """The table's columns in order, and the first integer column of its primary key."""
+    ) -> tuple[list[NativeColumn], list[NativeColumn]]:
+        """The table's columns in order, and those of its primary key."""
         declared = (
             schemas.read(self.spark)
             .where(F.col("table_schema") == row.source_database)
@@ -71,5 +81,4 @@ class MySqlReader:
         if not declared:
             raise ControlError(f"the source {row.source} does not exist or is not visible")
         columns = {NativeColumn(name, kind): role for _, name, kind, role in sorted(declared)}
-        primary_key = (native for native, role in columns.items() if role == "PRI")
-        return list(columns), next((key.name for key in primary_key if key.is_integer), None)
+        return list(columns), [native for native, role in columns.items() if role == "PRI"]

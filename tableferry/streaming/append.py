@@ -56,6 +56,7 @@ def append_batch(target: Target, batch: DataFrame, key: Sequence[str], run: Run)
     columns = target.layout.partition_columns
     partitions = manifest(batch, columns)
     if target.table.describe().properties.get(_STARTED_BATCH) == run.name:
+        target.table.recover_append()
         stored = target.read().transform(in_partitions(partitions, columns))
         batch = batch.join(stored, list(key), "left_anti")
     target.table.set_properties({_STARTED_BATCH: run.name})

@@ -132,6 +132,12 @@ def writes_ledger(statement: str) -> bool:
     return statement.startswith("INSERT") and "load_ledger" in statement
 
 
+def leave_uncommitted(table: Table, rows: DataFrame) -> None:
+    """Leave `rows` where a finished task leaves them when its append is killed."""
+    task = folder_of_table(table) / "_temporary" / "0" / "task_202403010000_0001_m_000000"
+    rows.write.parquet(str(task), partitionBy=list(table.describe().partition_columns))
+
+
 def execute(spark: SparkSession, url: str, *statements: str) -> None:
     """Run statements in a relational database."""
     with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:

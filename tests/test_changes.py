@@ -6,6 +6,7 @@ import random
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry import Layout, LayoutError, load
 from tableferry.functions.partitions import DEFAULT_PARTITION
@@ -25,6 +26,7 @@ from tests.support import (
     files_per_folder,
     frame,
     in_both_catalogs,
+    leave_uncommitted,
     ledger_of,
     listed_folders,
     march,
@@ -69,6 +71,18 @@ def test_append_neither_loses_nor_repeats_rows_that_tie_with_the_mark(spark, tar
     assert not ledger_of(target, third)
 
 
+def test_append_repeats_no_row_that_a_killed_write_left_in_its_work_folder(spark, target):
+    source, run = people(spark, (1, 10, "Oslo"), (2, 20, "Rome")), march(1)
+    with pytest.raises(Stopped), stopping(lambda sql: sql.startswith("INSERT")):
+        append_new_rows(target, source, ["id"], "version", run)
+    leave_uncommitted(target.table, source.where("id = 1").withColumn("run_no", F.lit(1)))
+
+    append_new_rows(target, source, ["id"], "version", run)
+
+    assert bag(target.read(), "id", "run_no") == bag_of((1, 1), (2, 1))
+    assert ledger_of(target) == bag_of(("city='Oslo'", 1), ("city='Rome'", 1))
+
+
 def test_append_starts_from_an_empty_source_and_crosses_a_repeated_hour(spark, warehouse):
     # In the session's zone the later of these two has the earlier time of day.
     earlier, later = datetime(2024, 11, 3, 8, 45, tzinfo=UTC), datetime(2024, 11, 3, 9, tzinfo=UTC)

@@ -21,6 +21,7 @@ from tests.support import (
     folder_of_table,
     frame,
     in_both_catalogs,
+    in_hive,
     ledger_of,
     listed_folders,
     march,
@@ -290,6 +291,17 @@ def test_failed_reload_keeps_what_was_stored(spark, warehouse, policy):
     assert tables_beside(target.table) == {"people"}
 
 
+@in_hive
+def test_values_that_the_metastore_takes_for_one_fail_the_load_and_lose_nothing(spark, warehouse):
+    target = target_of(warehouse, BY_CITY)
+    load(target, people(spark, (1, "Oslo")), march(1))
+
+    with pytest.raises(PySparkException):
+        load(target, people(spark, (2, "Rome"), (3, "Rome ")), march(2))
+
+    assert bag(target.read()) == bag_of((1, "Oslo"))
+
+
 def test_a_run_is_done_once_but_a_new_run_is_recorded_again(spark, warehouse):
     target, source = target_of(warehouse), people(spark, (1, "Oslo"))
     load(target, source, march(1, "nightly"))

@@ -18,7 +18,7 @@ from tableferry.streaming.append import start_appending
 from tableferry.streaming.batches import read_arrivals
 from tableferry.streaming.changes import start_merging
 from tableferry.streaming.manifest import arrival_measures, start_manifest
-from tests.support import bag, bag_of, frame, ledger_of, listed_folders, march
+from tests.support import bag, bag_of, frame, leave_uncommitted, ledger_of, listed_folders, march
 
 
 class Inbox:
@@ -45,19 +45,32 @@ class Inbox:
         self.drain()
 
 
+def appending_inbox(target, folder) -> Inbox:
+    return Inbox(
+        target.table.spark,
+        folder,
+        "id int, seen timestamp_ntz",
+        lambda stream, checkpoint: start_appending(target, stream, ["id"], "seen", checkpoint),
+    )
+
+
+def merging_inbox(target, folder) -> Inbox:
+    return Inbox(
+        target.table.spark,
+        folder,
+        "change_id bigint, change_type string, id int, city string",
+        lambda stream, checkpoint: start_merging(target, stream, ChangeLog(("id",)), checkpoint),
+    )
+
+
 def at(day: int) -> datetime:
     return datetime(2024, 3, day, 23, 30)
 
 
 @pytest.mark.parametrize("layout", [Layout(), Layout.by_load_date("day")], ids=["whole", "by_day"])
-def test_replayed_batch_is_appended_and_recorded_once(spark, warehouse, tmp_path, layout):
+def test_replayed_batch_is_appended_and_recorded_once(warehouse, tmp_path, layout):
     target = warehouse.target("crm.visits", "ods.visits", layout)
-    inbox = Inbox(
-        spark,
-        tmp_path,
-        "id int, seen timestamp_ntz",
-        lambda stream, checkpoint: start_appending(target, stream, ["id"], "seen", checkpoint),
-    )
+    inbox = appending_inbox(target, tmp_path)
 
     inbox.deliver((1, at(9)))
     inbox.deliver_with_failure(Ledger, "record", (2, at(9)), (3, at(1)))
@@ -68,16 +81,27 @@ def test_replayed_batch_is_appended_and_recorded_once(spark, warehouse, tmp_path
         assert listed_folders(target.table) == {"day=2024-03-01", "day=2024-03-09"}
 
 
+@pytest.mark.parametrize("layout", [Layout(), Layout.by_load_date("day")], ids=["whole", "by_day"])
+def test_batch_that_was_killed_while_writing_is_appended_once(warehouse, tmp_path, layout):
+    target = warehouse.target("crm.visits", "ods.visits", layout)
+    inbox = appending_inbox(target, tmp_path)
+
+    def killed_append(table, rows):
+        leave_uncommitted(table, rows.where("id = 1"))
+        raise OSError("lost")
+
+    with mock.patch.object(Table, "append", killed_append), pytest.raises(StreamingQueryException):
+        inbox.deliver((1, at(9)), (2, at(1)))
+    inbox.drain()
+
+    assert bag(target.read(), "id") == bag_of((1,), (2,))
+
+
 @pytest.mark.parametrize("layout", [Layout(), Layout.by("city")], ids=["whole", "partitioned"])
 def test_late_and_replayed_changes_undo_nothing(spark, warehouse, tmp_path, layout):
     target = warehouse.target("crm.people", "ods.people", layout)
     load(target, frame(spark, "id int, city string", (1, "a"), (2, "a"), (3, "a")), march(1))
-    inbox = Inbox(
-        spark,
-        tmp_path,
-        "change_id bigint, change_type string, id int, city string",
-        lambda stream, checkpoint: start_merging(target, stream, ChangeLog(("id",)), checkpoint),
-    )
+    inbox = merging_inbox(target, tmp_path)
 
     def stored():
         return bag(target.read(), "id", "city", "last_change_id")
@@ -95,12 +119,7 @@ def test_late_and_replayed_changes_undo_nothing(spark, warehouse, tmp_path, layo
 def test_replayed_update_of_an_unpartitioned_table_is_recorded(spark, warehouse, tmp_path):
     target = warehouse.target("crm.people", "ods.people")
     load(target, frame(spark, "id int, city string", (1, "a")), march(1))
-    inbox = Inbox(
-        spark,
-        tmp_path,
-        "change_id bigint, change_type string, id int, city string",
-        lambda stream, checkpoint: start_merging(target, stream, ChangeLog(("id",)), checkpoint),
-    )
+    inbox = merging_inbox(target, tmp_path)
 
     inbox.deliver_with_failure(Ledger, "record", (1, "insert", 2, "b"))
 
