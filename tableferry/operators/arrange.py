@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -14,9 +15,14 @@ from tableferry.functions.partitions import partition_key
 from tableferry.functions.sql import column
 from tableferry.operators.manifest import manifest
 
+log = logging.getLogger(__name__)
+
 # A partition is not worth splitting into files smaller than this.
 MIN_FILE_BYTES = 8 * 1024 * 1024
 
+# A file limit that makes files larger than this deserves a warning.
+LARGE_FILE_BYTES = 2 * 1024**3
+
 # Large partitions are cut so fine that each task gets about this many pieces, which evens out.
 _PIECES_PER_TASK = 4
 
@@ -57,7 +63,7 @@ def arrange(
         sizes: A manifest in proportion to that of `rows`, if one is at hand, to save counting them.
     """
     if not columns:
-        return rows if max_files is None else rows.coalesce(max_files)
+        return rows if max_files is None else _into_files(rows, max_files)
     n_bytes = _estimated_bytes(rows)
     if n_bytes < 2 * MIN_FILE_BYTES:
         return rows.repartition(_SMALL_WRITE_TASKS, partition_key(columns))
@@ -77,6 +83,12 @@ def arrange(
     return rows.repartitionById(n_tasks, F.pmod(partition, F.lit(n_tasks)) + salt)
 
 
+def _into_files(rows: DataFrame, max_files: int) -> DataFrame:
+    if max_files * LARGE_FILE_BYTES < (n_bytes := _estimated_bytes(rows)) < _UNKNOWN_BYTES:
+        log.warning("only %d tasks will write about %d bytes; raise max_files", max_files, n_bytes)
+    return rows.coalesce(max_files)
+
+
 def _files_by_share(sizes: DataFrame, partition: Column, n_pieces: int, max_files: int) -> Column:
     """How many of `n_pieces` equal pieces a row's `partition` fills, from 1 to `max_files`.
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tableferry.catalog.table import Table, TableInfo
 from tableferry.catalog.warehouse import Target
+from tableferry.errors import LoadError
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.days import read_days, replace_days
 from tableferry.operators.manifest import manifest
@@ -23,6 +24,9 @@ from tableferry.plans.spec import Layout, Run
 STORED_RUN = "tableferry.stored_run"
 UNFINISHED = "unfinished"
 
+# The table property that marks a history, which a load with the wrong policy must not replace.
+KEEPS_HISTORY = "tableferry.keeps_history"
+
 # The table property naming a rewrite of all partitions in wider types, until that is recorded.
 _WIDENING = "tableferry.widening"
 
@@ -68,14 +72,18 @@ def current_state(table: Table) -> TableInfo | None:
 def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequence[date]) -> Action:
     """Write `rows`, which already carry their load dates `days`, as the target's state requires."""
     table, layout, policy = target.table, target.layout, target.policy
+    if info and KEEPS_HISTORY in info.properties and not policy.keep_history:
+        raise LoadError(f"{target.name} holds a history; unset {KEEPS_HISTORY} to replace it")
+    marks = {KEEPS_HISTORY: "true"} if policy.keep_history else {}
+
     plan = plan_load(rows.schema, info, layout, policy.keep_history)
     varying = layout.columns if len(days) == 1 else layout.partition_columns
     rows = arrange(conform(rows, plan.schema), varying, policy.max_files)
     if plan.action is Action.CREATE:
-        table.create_from(rows, layout.partition_columns)
+        table.create_from(rows, layout.partition_columns, marks)
         return plan.action
 
-    table.set_properties({STORED_RUN: UNFINISHED})
+    table.set_properties({STORED_RUN: UNFINISHED, **marks})
     if policy.keep_history:
         _alter(target, info, plan)
         replace_days(target, rows, days)

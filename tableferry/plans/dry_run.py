@@ -92,7 +92,7 @@ def type_changes(
     """What a reload does with each column whose type differs between source and target.
 
     The `outcome` is `fits` if the target's type holds every value, `widen` if the target has to
-    take the `common_type`, and `refuse` if there is none, so that the load will fail.
+    take the `common_type`, and `refuse` if there is none. Only a rebuild gets past a refusal.
     """
     common = F.col("common_type")
     outcome = F.when(common.isNull(), "refuse").when(common == F.col("target_type"), "fits")

@@ -247,6 +247,16 @@ def test_type_change_that_could_lose_values_changes_nothing(spark, warehouse):
     assert (target.table.describe(), data_files(target.table), ledger_of(target)) == before
 
 
+def test_history_is_not_replaced_by_a_load_that_forgot_the_policy(spark, warehouse):
+    load(target_of(warehouse, BY_DAY, WITH_HISTORY), people(spark, (1, "Oslo")), march(1))
+    target = target_of(warehouse, BY_DAY)
+
+    with pytest.raises(LoadError, match="holds a history"):
+        load(target, people(spark, (2, "Rome")), march(2))
+
+    assert bag(target.read()) == bag_of((1, "Oslo", "2024-03-01"))
+
+
 def test_history_is_not_given_up_for_a_new_layout(spark, warehouse):
     load(target_of(warehouse, BY_DAY, WITH_HISTORY), people(spark, (1, "Oslo")), march(1))
 
