@@ -47,7 +47,8 @@ def target_of(warehouse, layout=Layout(), policy=Policy()):
 def test_first_load_creates_a_managed_snappy_table(spark, warehouse):
     target = target_of(warehouse)
 
-    action = load(target, people(spark, (1, ""), (1, ""), (2, None)), march(1))
+    with settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        action = load(target, people(spark, (1, ""), (1, ""), (2, None)), march(1))
 
     assert action is Action.CREATE
     assert bag(target.read()) == bag_of((1, ""), (1, ""), (2, None))
