@@ -7,6 +7,7 @@ those statements, so the catalog and the folders cannot drift apart.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import starmap
@@ -70,6 +71,28 @@ class Table:
         """The table's rows. Partition columns come last."""
         return self.spark.table(self.identifier)
 
+    def read_for_rewrite(self) -> DataFrame:
+        """The table's rows, for a write that puts them in place of the stored ones.
+
+        Raises:
+            LoadError: An earlier write was killed while it moved partitions into place. Some rows
+                may then exist only in its work folder, and the rewrite would make their loss final.
+        """
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.describe().location)
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/.spark-staging-*/*=*")
+        stranded = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        if stranded:
+            raise LoadError(
+                f"{self.identifier} may lack rows that a killed write has left in "
+                f"{stranded[0].getPath().getParent()}; restore them or remove that folder"
+            )
+        self.refresh()
+        return self.read()
+
+    def refresh(self) -> None:
+        """Forget the schema and files that this session knows, as another may have changed them."""
+        self.spark.catalog.refreshTable(self.identifier)
+
     def describe(self) -> TableInfo:
         """Look the table up. Other formats are refused, as they overwrite by other rules."""
         [[description]] = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
@@ -213,8 +236,8 @@ class Table:
         clause = clause.replace("{", "{{").replace("}", "}}")
         rows.sparkSession.sql(f"INSERT {clause} BY NAME SELECT * FROM {{rows}}", rows=rows)
         if rows.sparkSession is not self.spark:
-            # A streaming batch has a session of its own, and each session caches file listings.
-            self.spark.catalog.refreshTable(self.identifier)
+            # A streaming batch has a session of its own.
+            self.refresh()
 
 
 def _partition_clause(partition: Mapping[str, str | None] | None) -> str:

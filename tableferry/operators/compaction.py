@@ -26,13 +26,13 @@ def compact(table: Table, max_files: int = MAX_FILES) -> DataFrame:
     if max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     settle(table)
-    columns = table.describe().partition_columns
+    rows, columns = table.read_for_rewrite(), table.describe().partition_columns
     before = materialize(partition_files(table))
     crowded = before.where(F.col("n_files") > max_files)
     if columns:
-        rows = table.read().transform(in_partitions(crowded, columns))
+        rows = rows.transform(in_partitions(crowded, columns))
         sizes = crowded.withColumnRenamed("n_bytes", "n_rows")
         table.overwrite_partitions(arrange(rows, columns, max_files, sizes))
     elif not crowded.isEmpty():
-        rebuild(table, arrange(table.read(), columns, max_files), columns)
+        rebuild(table, arrange(rows, columns, max_files), columns)
     return before

@@ -52,7 +52,7 @@ def change_layout(target: Target, layout: Layout, run: Run) -> Target:
     target, columns = replace(target, layout=layout), layout.partition_columns
     settle(target.table)
     if not target.is_recorded(run):
-        rows = target.read()
+        rows = target.table.read_for_rewrite()
         Layout(columns).check(rows.columns)
         rebuild(target.table, arrange(rows, columns, target.policy.max_files), columns)
         target.record(manifest(target.read(), columns), run)

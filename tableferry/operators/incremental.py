@@ -111,7 +111,7 @@ def upsert_modified(
     if is_finished(target, run):
         return
     if not mark:
-        mark = json.dumps(high_mark(target.read(), modified_at))
+        mark = json.dumps(high_mark(target.table.read_for_rewrite(), modified_at))
         target.table.set_properties({_OPEN_MARK: mark})
     batch = _modified_since(source, modified_at, json.loads(mark))
     merge(target, batch.withColumn(DELETED, F.lit(False)), key, run)

@@ -66,7 +66,10 @@ def with_load_date(rows: DataFrame, layout: Layout, run: Run) -> DataFrame:
 def current_state(table: Table) -> TableInfo | None:
     """What the catalog says about `table` once any stopped rebuild is settled; `None` if absent."""
     settle(table)
-    return table.describe() if table.exists() else None
+    if not table.exists():
+        return None
+    table.refresh()
+    return table.describe()
 
 
 def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequence[date]) -> Action:
@@ -117,7 +120,8 @@ def _alter(target: Target, info: TableInfo | None, plan: LoadPlan) -> TableInfo:
         table.add_columns(StructType(plan.schema.fields[len(info.schema) :]))
     elif plan.action is Action.WIDEN:
         # The catalog cannot change the type of a Parquet column in place.
-        rows = arrange(conform(table.read(), plan.schema), columns, target.policy.max_files)
+        rows = conform(table.read_for_rewrite(), plan.schema)
+        rows = arrange(rows, columns, target.policy.max_files)
         rebuild(table, rows, columns, {_WIDENING: f"widening-{uuid4().hex}"})
     if plan.action is not Action.RELOAD:
         info = table.describe()

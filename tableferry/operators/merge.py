@@ -86,7 +86,7 @@ def merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Ru
 
     Their size is thus known, and Spark broadcasts them only if they are small enough.
     """
-    stored, columns = target.read(), target.layout.partition_columns
+    stored, columns = target.table.read_for_rewrite(), target.layout.partition_columns
     merged = apply_changes(stored, changes, key)
     if columns:
         with Scratch(target.table.spark) as scratch:

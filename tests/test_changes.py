@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -83,6 +84,16 @@ def test_append_repeats_no_row_that_a_killed_write_left_in_its_work_folder(spark
     assert ledger_of(target) == bag_of(("city='Oslo'", 1), ("city='Rome'", 1))
 
 
+def test_append_sees_what_a_run_in_another_session_has_copied(spark, target):
+    rows = [(1, 10, "Oslo"), (2, 10, "Oslo"), (3, 10, "Oslo")]
+
+    for n_rows, session in enumerate([spark, spark.newSession(), spark], start=1):
+        seen = replace(target, table=replace(target.table, spark=session))
+        append_new_rows(seen, people(session, *rows[:n_rows]), ["id"], "version", march(1))
+
+    assert bag(target.read(), "id", "run_no") == bag_of((1, 1), (2, 2), (3, 3))
+
+
 def test_append_starts_from_an_empty_source_and_crosses_a_repeated_hour(spark, warehouse):
     # In the session's zone the later of these two has the earlier time of day.
     earlier, later = datetime(2024, 11, 3, 8, 45, tzinfo=UTC), datetime(2024, 11, 3, 9, tzinfo=UTC)

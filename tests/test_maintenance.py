@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from tableferry import Layout, LoadError, load
 from tableferry.functions.partitions import DEFAULT_PARTITION
 from tableferry.operators import partitions
 from tableferry.operators.compaction import compact
+from tableferry.operators.history import change_layout
+from tableferry.operators.incremental import upsert_modified
 from tableferry.operators.partitions import drop_partitions, register_partitions, repair
 from tests.support import (
     AWKWARD_VALUES,
@@ -15,6 +19,7 @@ from tests.support import (
     bag_of,
     data_files,
     files_per_folder,
+    folder_of_table,
     frame,
     in_both_catalogs,
     in_hive,
@@ -131,3 +136,36 @@ def test_compaction_of_an_unpartitioned_table(spark, warehouse):
     assert len(after) <= 2
     assert data_files(table) == after
     assert bag(table.read()) == bag(rows)
+
+
+def test_compaction_keeps_rows_that_another_session_has_appended(spark, warehouse):
+    table, other_session = loaded(warehouse, [(1, "Oslo", 1)]), spark.newSession()
+    assert table.read().count() == 1
+    replace(table, spark=other_session).append(frame(other_session, COLUMNS, (2, "Oslo", 1)))
+
+    compact(table, max_files=1)
+
+    assert bag(table.read(), "id") == bag_of((1,), (2,))
+
+
+def test_table_is_not_rewritten_while_a_killed_write_holds_some_of_its_rows(spark, warehouse):
+    rows = [(1, "Oslo", 1), (2, "Rome", 1)]
+    table = loaded(warehouse, rows)
+    target = warehouse.target("crm.people", "ods.people", Layout.by(*LEVELS))
+    arrival, folder = frame(spark, COLUMNS, (3, "Rome", 1)), folder_of_table(table)
+    (folder / ".spark-staging-1").mkdir()
+    stranded = (folder / "city=Rome").rename(folder / ".spark-staging-1" / "city=Rome")
+    rewrites = [
+        lambda: upsert_modified(target, arrival, ["id"], "id", march(2)),
+        lambda: compact(table),
+        lambda: change_layout(target, Layout.by("grade"), march(2)),
+    ]
+
+    for rewrite in rewrites:
+        with pytest.raises(LoadError, match="spark-staging-1"):
+            rewrite()
+    stranded.rename(folder / "city=Rome")
+    for rewrite in rewrites:
+        rewrite()
+
+    assert bag(table.read(), "id", "city", "grade") == bag_of(*rows, (3, "Rome", 1))
