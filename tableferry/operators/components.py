@@ -16,7 +16,7 @@ from tableferry.scratch import Scratch, materialize
 _BATCHES_AT_A_TIME = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Label each `node` of the undirected `edges` with one node of its `component`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
@@ -24,24 +24,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     least, so even a long chain takes few passes. Each pass is written to the shared folder.
 
     Args:
-        edges: The text columns `a` and `b`, never null.
+        edges: The columns `a` and `b`, both text or both integers, and never null.
+        scratch: Where to keep the passes, if the result is needed only as long as that is open.
     """
-    with Scratch(edges.sparkSession) as scratch:
-        passes = []
-        edges = scratch.store(edges.select("a", "b").distinct())
-        for seed in count():
-            leaders = scratch.store(_leaders(edges, seed))
-            passes.append(leaders)
-            edges = scratch.store(_contract(edges, leaders))
-            if edges.isEmpty():
-                break
-
-        labels = passes.pop()
-        for leaders in reversed(passes):
-            labels = leaders.join(labels.toDF("leader", "later"), "leader", "left").select(
-                "node", F.coalesce("later", "leader").alias("leader")
-            )
-        return materialize(labels.toDF("node", "component"))
+    if scratch is None:
+        with Scratch(edges.sparkSession) as own:
+            return materialize(connected_components(edges, own))
+
+    passes = []
+    edges = scratch.store(edges.select("a", "b").distinct())
+    for seed in count():
+        leaders = scratch.store(_leaders(edges, seed))
+        passes.append(leaders)
+        edges = scratch.store(_contract(edges, leaders))
+        if edges.isEmpty():
+            break
+
+    labels = passes.pop()
+    for leaders in reversed(passes):
+        labels = leaders.join(labels.toDF("leader", "later"), "leader", "left").select(
+            "node", F.coalesce("later", "leader").alias("leader")
+        )
+    return labels.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -71,9 +75,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
                 {"node": nodes, "leader": nodes.take(roots), "hash": hashes[by_hash][roots]}
             )
 
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInArrow(within_task, "node string, leader string, hash bigint")
+        .mapInArrow(within_task, f"node {node_type}, leader {node_type}, hash bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "hash").alias("leader"))
     )
