@@ -71,7 +71,8 @@ def archive_pages(
         heads = (
             captures.join(originals, "address", "left")
             .withColumn("original", F.nullif("original", "page"))
-            .select(_head(captured_at).alias("head"), "address", F.isnull("original").alias("inline"))
+            .withColumns({"head": _head(captured_at), "inline": F.isnull("original")})
+            .select("head", "address", "inline")
         )
         _store(heads, pages.select(payload.alias("payload")), path)
 
@@ -105,7 +106,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _store(heads: DataFrame, payloads: DataFrame, path: str) -> None:
-    """Merge payloads by their bytes, not their digests, and then verify that addresses are unique."""
+    """Merge payloads by their bytes, not their digests, and verify that addresses are unique."""
     payload = F.col("payload")
     frames = payloads.select(_address(payload).alias("address"), compressed(payload).alias("frame"))
     frames.distinct().write.parquet(f"{path}/payloads", compression="none")

@@ -86,8 +86,8 @@ def embedding_groups(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = _send_to_cells(nodes, search)
-        links = link_in_tiles(members, partial(_verify, search.threshold), search.tile_rows, scratch)
+        verify = partial(_verify, search.threshold)
+        links = link_in_tiles(_send_to_cells(nodes, search), verify, search.tile_rows, scratch)
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = materialize(
             with_group_minimum(nodes, links, "least_id", scratch)
@@ -152,7 +152,11 @@ def _fit_index(
 
 
 def _partners_by_brute_force(
-    nodes: DataFrame, queries: np.ndarray, own_nodes: np.ndarray, index: MultiIndex, threshold: float
+    nodes: DataFrame,
+    queries: np.ndarray,
+    own_nodes: np.ndarray,
+    index: MultiIndex,
+    threshold: float,
 ) -> pa.Table:
     """Compare the queries with every vector, and count their true partners by home cell."""
     ship_package(nodes.sparkSession)

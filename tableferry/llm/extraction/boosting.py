@@ -26,7 +26,7 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A trained model. Feature matrices have a row for each feature and a column for each example."""
+    """A trained model. Feature matrices have a row per feature and a column per example."""
 
     trees: list[Tree]
 
@@ -53,7 +53,8 @@ class BoostedTrees:
             questions = [(feature, thresholds[feature][cut]) for feature, cut in splits]
 
             leaves = _leaves(questions, features)
-            error, curvature = (np.bincount(leaves, sums, 1 << depth) for sums in (errors, curvatures))
+            error = np.bincount(leaves, errors, 1 << depth)
+            curvature = np.bincount(leaves, curvatures, 1 << depth)
             trees.append(Tree(questions, _LEARNING_RATE * error / (curvature + _LEAF_PENALTY)))
             margins += trees[-1].values[leaves]
         return cls(trees)

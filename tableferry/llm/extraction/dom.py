@@ -1,7 +1,7 @@
 """Reading HTML of any quality into trees of elements and runs of text.
 
-It takes linear time and no recursion, however a page is nested or broken. Plain inline elements such
-as `b` and `a` make no node, and scripts, styles and comments are skipped.
+It takes linear time and no recursion, however a page is nested or broken. Plain inline elements
+such as `b` and `a` make no node, and scripts, styles and comments are skipped.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ _TEXT = Role.TEXT.value
 
 
 class Node(NamedTuple):
-    """An element, or a run of text. Runs with the same `block` number have no break between them."""
+    """An element, or a run of text. Runs of the same `block` have no break between them."""
 
     parent: int
     roles: int

@@ -75,8 +75,8 @@ def main_texts(model: BoostedTrees, pages: list[str]) -> list[str]:
 def decode(forest: Forest, log_odds: np.ndarray) -> list[bool]:
     """Which nodes to keep: the likeliest choice in which ancestors and descendants agree.
 
-    Nothing is kept inside a dropped element, and a kept element keeps some text. Going up, each node
-    learns the most that its subtree can gain if it is kept. Going down, the gains are taken.
+    Nothing is kept inside a dropped element, and a kept element keeps some text. Going up, each
+    node learns the most that its subtree can gain if it is kept. Going down, the gains are taken.
     """
     nodes, gains = forest.nodes, log_odds.tolist()
     from_children, best_child = [0.0] * len(nodes), [-1] * len(nodes)
@@ -96,7 +96,8 @@ def decode(forest: Forest, log_odds: np.ndarray) -> list[bool]:
         if node.parent == index:
             kept.append(gains[index] > 0)
         else:
-            kept.append(kept[node.parent] and (gains[index] > 0 or best_child[node.parent] == index))
+            wanted = gains[index] > 0 or best_child[node.parent] == index
+            kept.append(wanted and kept[node.parent])
     return kept
 
 

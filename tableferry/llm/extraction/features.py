@@ -1,7 +1,7 @@
 """The features of DOM nodes, computed for many pages at once.
 
-Nodes are in page order, so a subtree is a range of indices, and sums over subtrees or over ancestors
-are differences of running totals.
+Nodes are in page order, so a subtree is a range of indices, and sums over subtrees or over
+ancestors are differences of running totals.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ _WRAPPER_NAMES = ("page", "container", "content", "layout has-sidebar", "site wi
 
 
 def practice_pages(spark: SparkSession, n_pages: int = 1000, first_seed: int = 0) -> DataFrame:
-    """So many pages, with the columns `id`, `html` and `main_text`. A seed always gives the same."""
+    """So many pages, as `id`, `html` and `main_text`. The same seeds give the same pages."""
     generate = per_value(practice_page, "html string, main_text string")
     return with_fields(spark.range(first_seed, first_seed + n_pages), generate(F.col("id")))
 
@@ -82,7 +82,8 @@ class _PageWriter:
         def items(tag: str, most_words: int) -> str:
             return self._repeat(2, 5, lambda: _element(tag, self._main(1, most_words)))
 
-        match self._pick("h2", "h3", "blockquote", "pre", "ul", "table", "section", "figure", "a", ""):
+        kinds = ("h2", "h3", "blockquote", "pre", "ul", "table", "section", "figure", "a", "bare")
+        match self._pick(*kinds):
             case "h2" | "h3" as tag:
                 return _element(tag, self._main(1, 10))
             case "blockquote":
@@ -109,7 +110,8 @@ class _PageWriter:
         return hidden if self._chance(0.1) else self._pick(*parts)()
 
     def _header(self) -> str:
-        name = _element(self._pick("h1", "div", "div", "p"), self._pick(self._link, self._filler)(1, 5))
+        tag = self._pick("h1", "div", "div", "p")
+        name = _element(tag, self._pick(self._link, self._filler)(1, 5))
         more = self._some(0.4, lambda: self._prose(3, 25), self._menu, self._form)
         return self._part(Role.HEADER, name + more)
 

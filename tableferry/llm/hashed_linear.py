@@ -111,8 +111,8 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     fit = np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
         size = np.maximum(np.abs(inputs @ fit), 1e-6)
-        curvature = np.tanh(size / 2) / (2 * size)
-        fit, last = np.linalg.pinv(inputs.T * curvature @ inputs) @ (inputs.T @ (targets - 0.5)), fit
+        curvature = inputs.T * (np.tanh(size / 2) / (2 * size)) @ inputs
+        fit, last = np.linalg.pinv(curvature) @ (inputs.T @ (targets - 0.5)), fit
         if np.allclose(fit, last):
             break
     return float(fit[0]), float(fit[1])

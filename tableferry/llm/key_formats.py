@@ -18,7 +18,8 @@ _CONTENT_TYPES = bytes.fromhex("2a864886f70d0107")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _OPENSSH_KEY_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[!-~]+")
 
-# OpenPGP (RFC 9580) by algorithm number: whether a curve is named, and how many integers are public.
+# OpenPGP (RFC 9580) by algorithm number: whether a curve is named, and how many integers are
+# public.
 _OPENPGP_PUBLIC_PARTS = {
     1: (False, 2),
     2: (False, 2),

@@ -46,8 +46,10 @@ _GPL = f"(?:gnu )?general public {_L} (?:gpl )?{_FSF}{_V}"
 _LGPL = f"(?:gnu )?(?:lesser|library) general public {_L} (?:lgpl )?{_FSF}{_V}"
 _AGPL = f"(?:gnu )?affero general public {_L} (?:agpl )?{_FSF}{_V}"
 _CC = "creative commons attribution"
+_CC_SPANISH = "creative commons (?:atribución|reconocimiento)"
 _CC_URL = "creativecommons org licenses by"
 _NC = "non ?commercial"
+_NC_FRENCH = "pas d(?: |’)utilisation commerciale"
 _SA = "share ?alike"
 _ND = "no ?deriv(?:s|atives|ative works)"
 _UNDER = "(?:licen[sc]ed|released|distributed|published|available) under (?:the |an? )?"
@@ -57,9 +59,9 @@ _UNDER = "(?:licen[sc]ed|released|distributed|published|available) under (?:the
 # Passages from the licences' own texts and standard notices.
 _WORDINGS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "shall be included in all copies or substantial portions"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "fee", "with or without fee is hereby granted provided that the above copyright notice"),
+    ("isc", "fee", "with or without fee is hereby granted provided that the above"),
     ("0bsd", "fee", "with or without fee is hereby granted the software is provided as is"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
     ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this"),
@@ -82,16 +84,16 @@ _WORDINGS = (
     ("ncsa", "deal", "to deal with the software without restriction"),
     ("postgresql", "agreement", "without fee and without a written agreement is hereby granted"),
     ("hpnd", "supporting", "and this permission notice appear in supporting documentation"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright"),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
     ("ofl-1.1", "font", "neither the font software nor any of its individual components"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("openssl", "openssl", "software developed by the openssl project for use in the openssl toolkit"),
+    ("openssl", "openssl", "developed by the openssl project for use in the openssl toolkit"),
     ("php-3", "php", "this product includes php (?:software )?freely available from"),
-    ("perl", "perl", "under the same terms as (?:the )?perl (?:5 )?(?:programming language system )?itself"),
+    ("perl", "perl", "under the same terms as (?:perl (?:5 )?itself|the perl 5 programming)"),
     ("ruby", "ruby", f"under the same (?:terms|{_L}) as ruby(?: itself)?"),
     ("proprietary", "unauthorized", "unauthorized copying of this file via any medium is strictly"),
-    ("proprietary", "reproduced", "no part of this (?:book|document|publication|work) may be reproduced"),
+    ("proprietary", "reproduced", "no part of this (?:book|publication|work) may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
 )
 
@@ -276,13 +278,13 @@ _TRANSLATED_NAMES = (
     ("cc-by-nc-nd", "namensnennung", "namensnennung nicht ?kommerziell keine ?bearbeitung(?:en)?"),
     ("cc-by-sa", "partage", f"{_CC} partage dans les mêmes conditions"),
     ("cc-by-nd", "modification", f"{_CC} pas de modification"),
-    ("cc-by-nc", "commerciale", f"{_CC} pas d(?: |’)utilisation commerciale"),
-    ("cc-by-nc-sa", "commerciale", f"{_CC} pas d(?: |’)utilisation commerciale partage"),
-    ("cc-by-nc-nd", "commerciale", f"{_CC} pas d(?: |’)utilisation commerciale pas de modification"),
-    ("cc-by", "commons", "creative commons (?:atribución|reconocimiento)"),
-    ("cc-by-sa", "commons", "creative commons (?:atribución|reconocimiento) compartir ?igual"),
-    ("cc-by-nd", "commons", "creative commons (?:atribución|reconocimiento) sin ?(?:obra ?)?derivadas?"),
-    ("cc-by-nc", "commons", "creative commons (?:atribución|reconocimiento) no ?comercial"),
+    ("cc-by-nc", "commerciale", f"{_CC} {_NC_FRENCH}"),
+    ("cc-by-nc-sa", "commerciale", f"{_CC} {_NC_FRENCH} partage"),
+    ("cc-by-nc-nd", "commerciale", f"{_CC} {_NC_FRENCH} pas de modification"),
+    ("cc-by", "commons", _CC_SPANISH),
+    ("cc-by-sa", "commons", f"{_CC_SPANISH} compartir ?igual"),
+    ("cc-by-nd", "commons", f"{_CC_SPANISH} sin ?(?:obra ?)?derivadas?"),
+    ("cc-by-nc", "commons", f"{_CC_SPANISH} no ?comercial"),
     ("dl-de-by-2", "datenlizenz", "datenlizenz deutschland namensnennung"),
     ("dl-de-zero-2", "datenlizenz", "datenlizenz deutschland zero"),
     ("etalab-2", "ouverte etalab", f"licence ouverte (?:open licence )?{_V}2 0|etalab 2 0"),
@@ -316,7 +318,8 @@ _FAMILIES = (
     ("elastic", "elastic", f"elastic {_L}"),
     ("ogl", "government", f"open government {_L}"),
     ("cc-by", "cc", f"{_UNDER}cc by"),
-    ("creative-commons", "commons", f"creative commons (?:{_L}|lizenz)|licenc(?:e|ia) creative commons"),
+    ("creative-commons", "commons", f"creative commons (?:{_L}|lizenz)"),
+    ("creative-commons", "commons", "licenc(?:e|ia) creative commons"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", "this (?:work|file|code|text|image) is (?:in the )?public domain"),
     ("public-domain", "gemeinfrei", "(?:ist|sind) gemeinfrei"),
@@ -332,9 +335,10 @@ _FAMILIES = (
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {_L} agreement"),
     ("non-commercial", "only", f"for (?:personal (?:and )?)?{_NC} (?:use|purposes) only"),
-    ("non-commercial", "commercial", "not for commercial use|commercial use is (?:strictly )?prohibited"),
+    ("non-commercial", "commercial", "not for commercial use"),
+    ("non-commercial", "commercial", "commercial use is (?:strictly )?prohibited"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("no-ai-training", "train", "(?:may|must) not be used to train (?:any )?(?:ai|machine learning)"),
+    ("no-ai-training", "train", "(?:may|must) not be used to train (?:ai|machine learning)"),
     ("no-ai-training", "mining", "text and data mining (?:is prohibited|rights (?:are )?reserved)"),
 )
 

@@ -27,6 +27,9 @@ from tableferry.llm.vocabulary import ID_TYPE, read_definition, vocabulary_of
 
 _SEQUENCES_PER_TASK = 1 << 33
 _TOKENS_PER_BATCH = 1 << 20
+_PIECE_COLUMNS = """
+    doc_tokens long, start long, token_ids binary, length long, sequence_id long, offset long
+"""
 
 
 class Piece(NamedTuple):
@@ -94,8 +97,7 @@ def pack_documents(
     ship_package(documents.sparkSession)
     definition = read_definition(tokenizer_file)
     texts = documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    added = "doc_tokens long, start long, token_ids binary, length long, sequence_id long, offset long"
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(added)])
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(_PIECE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """A quality classifier that needs no labelled data.
 
 Heuristic labellers vote on every document. Expectation-maximisation finds how accurate each is from
-how they agree (Dawid and Skene, 1979). The posterior labels then train a hashed linear scorer, which
-judges by the wording itself and so also covers the texts on which the labellers abstain.
+how they agree (Dawid and Skene, 1979). The posterior labels then train a hashed linear scorer,
+which judges by the wording itself and so also covers the texts on which the labellers abstain.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _LEAST_DOUBT = 0.005
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller is right when it votes on a class."""
+    """The share of good documents, and how often each labeller's votes are right, by class."""
 
     good_share: float
     accuracy_on_good: np.ndarray
@@ -40,8 +40,8 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Run expectation-maximisation on distinct rows of votes, and the number of each."""
-        each = np.ones(patterns.shape[1])
-        model = cls(_PRIOR_GOOD_SHARE, _PRIOR_ACCURACY_ON_GOOD * each, _PRIOR_ACCURACY_ON_BAD * each)
+        priors = (_PRIOR_ACCURACY_ON_GOOD, _PRIOR_ACCURACY_ON_BAD)
+        model = cls(_PRIOR_GOOD_SHARE, *(np.full(patterns.shape[1], prior) for prior in priors))
         says_good, says_bad = patterns == GOOD, patterns == BAD
         for _ in range(_MAX_STEPS):
             posterior = model.posterior(patterns)

@@ -42,12 +42,13 @@ def train_quality_model(
 ) -> LinearScorer:
     """Train calibrated logistic regression on at most `max_examples` labelled documents.
 
-    A label is 1 for good and 0 for bad. Others, nulls and labels without a text are ignored. Several
-    labels of one id are averaged, and of several texts with one id the greatest is used. The sample
-    is drawn by a hash of the id, so it does not depend on the order of the rows.
+    A label is 1 for good and 0 for bad. Others, nulls and labels without a text are ignored.
+    Several labels of one id are averaged, and of several texts with one id the greatest is used.
+    The sample is drawn by a hash of the id, so it does not depend on the order of the rows.
     """
     drawn = (
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
+        labels.select(id_column, F.col(label_column).cast("double"))
+        .toDF("id", "label")
         .where("id IS NOT NULL AND label IN (0, 1)")
         .groupBy("id")
         .agg(F.avg("label").alias("label"))

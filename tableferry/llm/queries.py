@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with a compact result per row.
 
-The folder holds `documents` (doc_id, text), `labels` (doc_id, quality), `pages` (page_id, url, html)
-and `embeddings` (vec_id, embedding), each as `NAME.parquet`.
+The folder holds `documents` (doc_id, text), `labels` (doc_id, quality), `pages` (page_id, url,
+html) and `embeddings` (vec_id, embedding), each as `NAME.parquet`.
 """
 
 from __future__ import annotations

@@ -201,8 +201,8 @@ def _suspects(texts: pa.Array) -> pa.Array:
 
 
 def _scan_batch(texts: pa.Array) -> pa.Array:
-    suspects = _suspects(texts).to_pylist()
-    found = [find_secrets(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]
+    marked = zip(texts, _suspects(texts).to_pylist())
+    found = [find_secrets(text.as_py()) if suspect else [] for text, suspect in marked]
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
     return pa.array(found, pa.list_(span))
 

@@ -5,9 +5,9 @@ differ in at most t bits, the home of one is within radius + t of the other. So
 to all anchors that near, and comparing it with those at home there, finds every pair (Afrati and
 others, "Fuzzy Joins Using MapReduce", 2012).
 
-With a Hamming code over all 64 bits and t = 3, each fingerprint would go to over 10,000 anchors. The
-code is therefore laid over each half: a pair within 3 bits is within 1 bit on some half, which takes
-33 anchors of 2^28 per fingerprint and still misses nothing.
+With a Hamming code over all 64 bits and t = 3, each fingerprint would go to over 10,000 anchors.
+The code is therefore laid over each half: a pair within 3 bits is within 1 bit on some half, which
+takes 33 anchors of 2^28 per fingerprint and still misses nothing.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 @dataclass(frozen=True)
 class CoveringCode:
-    """The longest Hamming code within `width` bits, with the bits left over free. Its radius is 1."""
+    """The longest Hamming code within `width` bits, any others left free. Its radius is 1."""
 
     width: int
 
@@ -132,9 +132,8 @@ class CoveringCode:
             sum(1 << bit for bit in range(self.width) if self._syndrome_of(bit) >> check & 1)
             for check in range(self.n_checks)
         )
-        return sum(
-            F.bit_count(word.bitwiseAND(mask)) % 2 * (1 << check) for check, mask in enumerate(masks)
-        )
+        parities = (F.bit_count(word.bitwiseAND(mask)) % 2 for mask in masks)
+        return sum(parity * (1 << check) for check, parity in enumerate(parities))
 
     def flips(self, reach: int) -> list[list[int]]:
         """By syndrome, the masks that lead to each codeword within `reach`, nearest first."""

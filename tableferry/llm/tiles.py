@@ -24,7 +24,9 @@ Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 _VISITORS_PER_RESIDENT = 4
 
 
-def link_in_tiles(members: DataFrame, match: Matcher, tile_rows: int, scratch: Scratch) -> DataFrame:
+def link_in_tiles(
+    members: DataFrame, match: Matcher, tile_rows: int, scratch: Scratch
+) -> DataFrame:
     """Compare each row of a cell, as a visitor, exactly once with each resident of that cell.
 
     Args:

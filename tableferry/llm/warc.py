@@ -67,8 +67,8 @@ def write_warc_files(records: DataFrame, path: str, records_per_file: int = 10_0
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The `file`, `position`, `head` and `payload` of each record in plain or gzipped WARC files.
 
-    A task holds one file as it is stored, which must be under 2 GB, and unpacks it record by record.
-    An empty file has no records. A damaged one fails the job, with its name.
+    A task holds one file as it is stored, which must be under 2 GB, and unpacks it record by
+    record. An empty file has no records. A damaged one fails the job, with its name.
     """
     ship_package(spark)
 
