@@ -9,18 +9,29 @@ from __future__ import annotations
 import functools
 import json
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# The memory for encoded words is emptied once it has reached about this size.
-_MEMORY_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 10_000
+
+# How byte-level tokenizers split a text before they merge its bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Characters that all versions of Unicode class alike, and so all regular-expression engines: Latin,
+# Greek, Cyrillic, Hebrew, Arabic, punctuation, kana, common Han, Hangul and full-width forms.
+SETTLED_CHARACTERS = (
+    "!-~\u00a1-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481\u05d0-\u05ea\u0621-\u063a\u0641-\u0652"
+    "\u2010-\u2027\u2030-\u203e\u3001\u3002\u3041-\u3096\u30a1-\u30fc\u4e00-\u9fa5\uac00-\ud7a3"
+    "\uff01-\uff5e"
+)
 
 # The second to last byte in UTF-8 of every white-space character beyond ASCII.
 _INSIDE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -54,7 +65,7 @@ def read_definition(path: str | None = None) -> str:
 
 @functools.lru_cache(maxsize=1)
 def vocabulary_of(definition: str) -> Vocabulary:
-    """The vocabulary of this process, which keeps its memory of words from task to task."""
+    """The vocabulary, built once per process and not for each task."""
     return Vocabulary(definition)
 
 
@@ -82,7 +93,8 @@ def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The items of `content` between successive `offsets`, as binary values and without a copy."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * content.itemsize), pa.py_buffer(content)]
+    byte_offsets = offsets.astype(np.int64) * content.itemsize
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
@@ -107,53 +119,73 @@ def word_offsets(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class Vocabulary:
-    """Gives the ids that `tokenizers` gives, but asks it only once about each distinct word."""
+    """Gives the ids that `tokenizers` gives, several times faster.
+
+    Each distinct word of an array is encoded once. Ordinary words go to `tiktoken`, with the ranks
+    of this vocabulary, and all on which the two libraries could disagree to `tokenizers` itself.
+    """
 
     def __init__(self, definition: str):
+        parts, spellings = json.loads(definition), spellings_of(definition)
+        self._token_sizes = np.diff(flatten(spellings)[1])
+        self._added_tokens = [token["content"] for token in parts["added_tokens"]]
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_sizes = np.diff(flatten(spellings_of(definition))[1])
-        self._memory: dict[bytes, bytes] = {}
-        self._memory_bytes = 0
+        self._by_rank = None
+        if _ids_are_merge_ranks(parts["model"], self._tokenizer):
+            tokens = spellings[: 256 + len(parts["model"]["merges"])].to_pylist()
+            ranks = {token: rank for rank, token in enumerate(tokens)}
+            self._by_rank = tiktoken.Encoding(
+                "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, given as UTF-8 and never null."""
         content, text_offsets = flatten(texts)
         offsets = word_offsets(content, text_offsets)
-        words = cut(content, offsets).dictionary_encode()
-        ids = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return join_runs(ids.take(words.indices), np.searchsorted(offsets, text_offsets))
+        coded = cut(content, offsets).dictionary_encode()
+        words = coded.dictionary.cast(pa.large_string())
+        ordinary = self._is_ordinary(words)
+        parts = [*self._encode_together(words.filter(ordinary)), self._ask(words.filter(~ordinary))]
+        places = np.where(ordinary, ordinary.cumsum(), ordinary.sum() + (~ordinary).cumsum()) - 1
+        ids = pa.concat_arrays(parts).take(places).take(coded.indices)
+        return join_runs(ids, np.searchsorted(offsets, text_offsets))
 
     def regroup(self, ids: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
         """Cut a run of ids at the given offsets into the text that it spells."""
         token_ends = np.cumsum(self._token_sizes[ids])
         return cut(ids, np.searchsorted(token_ends, byte_offsets, side="right"))
 
-    def _recall(self, words: list[bytes]) -> pa.Array:
-        if self._memory_bytes > _MEMORY_BYTES:
-            self._memory, self._memory_bytes = {}, 0
-        ids = list(map(self._memory.get, words))
-        missing = [index for index, known in enumerate(ids) if known is None]
-        self._learn([words[index] for index in missing])
-        for index in missing:
-            ids[index] = self._memory[words[index]]
+    def _is_ordinary(self, words: pa.Array) -> np.ndarray:
+        ordinary = pc.match_substring_regex(words, f"^[ \t\r\n]{{0,99}}[{SETTLED_CHARACTERS}]+$")
+        for token in self._added_tokens:
+            ordinary = pc.and_not(ordinary, pc.match_substring(words, token))
+        return ordinary.to_numpy(zero_copy_only=False) & (self._by_rank is not None)
+
+    def _encode_together(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Encode many words as one text. A line break parts those that bring no space along."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            content, offsets = flatten(words[start : start + _WORDS_PER_CALL])
+            needs_break = content[offsets[:-1]] > 0x20
+            text = np.insert(content, offsets[:-1][needs_break], 0x0A).tobytes().decode()
+            ids = self._by_rank.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE)
+            sizes = np.column_stack([needs_break, np.diff(offsets)])
+            yield self.regroup(ids, np.append(0, sizes.cumsum()))[1::2]
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [np.array(encode(word).ids, ID_TYPE).tobytes() for word in words.to_pylist()]
         return pa.array(ids, pa.large_binary())
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. Those that stay apart when strung together share a call."""
-        chained = []
-        for word in words:
-            self._memory_bytes += _BYTES_PER_ENTRY + 3 * len(word)
-            if word[0] in b" \n" and not word.decode()[-1].isspace():
-                chained.append(word)
-            else:
-                self._memory[word] = self._ask(word).tobytes()
-        for start in range(0, len(chained), _WORDS_PER_CALL):
-            chain = chained[start : start + _WORDS_PER_CALL]
-            ids = self.regroup(self._ask(b"".join(chain)), np.cumsum([0, *map(len, chain)]))
-            self._memory.update(zip(chain, ids.to_numpy(zero_copy_only=False)))
-
-    def _ask(self, text: bytes) -> np.ndarray:
-        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+
+def _ids_are_merge_ranks(model: dict, tokenizer: Tokenizer) -> bool:
+    """Whether always forming the token with the lowest id is the same as following the merges.
+
+    It is if ids follow the order of the merges, and the merges turn each token's bytes into it.
+    """
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    return all(
+        [token.id for token in tokenizer.model.tokenize(left + right)] == [number]
+        for number, (left, right) in enumerate(merges, start=256)
+    )
