@@ -28,9 +28,18 @@ _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 # Vectorised code needs several times the memory of its input, so it takes this much at a time.
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, by way of the shared folder."""
+    """Make this library importable on the executors, by way of the shared folder.
+
+    Unless the session has a limit of its own, Arrow batches are also kept small from now on. Each
+    is held several times over outside the heap, for which executors have little room.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _contexts_with_package or not _PACKAGE.is_dir():
         return
@@ -91,7 +100,7 @@ def utf8(column: str | Column) -> Column:
 
 
 def compressed(content: Column) -> Column:
-    """Bytes as a Zstandard frame, which for text is a third smaller than a shuffle would make it."""
+    """Bytes as a Zstandard frame, which is smaller than what a shuffle makes of text."""
 
     def compress(values: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=1)
