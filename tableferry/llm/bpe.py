@@ -66,13 +66,13 @@ def encode_texts(
     if not 2 * _WINDOW_BYTES <= chunk_bytes <= 1 << 15:
         raise ValueError(f"chunk_bytes must lie between {2 * _WINDOW_BYTES} and {1 << 15}")
     definition = read_definition(tokenizer_file)
-    # Documents look chunks up by digest, so two that share a route do each other no harm.
+    # Documents look chunks up by content, so two that share a route do each other no harm.
     texts = documents.select(
         F.xxhash64(id_column, text_column).alias("route"),
         F.col(id_column).alias("id"),
         utf8(text_column).alias("text"),
     )
-    digests = per_batch(partial(_list_digests, chunk_bytes), "array<binary>")("text")
+    digests = per_batch(partial(_list_digests, chunk_bytes), "array<long>")("text")
     uses = materialize(texts.select("route", F.explode_outer(digests).alias("digest"))).dropna()
     assigned = (
         uses.groupBy("digest")
@@ -86,13 +86,13 @@ def encode_texts(
     packed = texts.withColumn("text", compressed(F.col("text")))
     encoded = (
         packed.join(assigned, "route")
-        .mapInArrow(partial(_encode_assigned, definition, chunk_bytes), "digest binary, ids binary")
+        .mapInArrow(partial(_encode_assigned, definition, chunk_bytes), "digest long, ids binary")
         .distinct()
     )
     reusable = (
         uses.join(encoded, "digest")
         .groupBy("route")
-        .agg(F.collect_set(F.struct("digest", "ids")).alias("known"))
+        .agg(F.collect_set("ids").alias("known"))
     )
     schema = StructType([texts.schema["id"]]).add("token_ids", "binary")
     return (
@@ -148,7 +148,8 @@ class Chunks:
 
     def digests(self) -> pa.Array:
         chunks = self.values.to_numpy(zero_copy_only=False)
-        return pa.array(list(map(xxhash.xxh3_128_digest, chunks)), pa.binary())
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64)
+        return pa.array(digests.view(np.int64))
 
 
 def repair_joins(vocabulary: Vocabulary, chunks: Chunks, chunk_ids: pa.Array) -> pa.Array:
@@ -206,6 +207,7 @@ def _encode_assigned(
         digests = chunks.digests()
         places = pc.index_in(rows["wanted"].flatten(), digests).drop_null().unique()
         ids = vocabulary_of(definition).encode(chunks.values.take(places))
+        ids = _retyped(ids, ID_TYPE, _shuffled_type(definition))
         yield pa.record_batch({"digest": digests.take(places), "ids": ids.cast(pa.binary())})
 
 
@@ -215,21 +217,37 @@ def _encode_with_reuse(
     """Encode the chunks whose ids are not `known`, put all in order and repair the joins."""
     for rows, chunks in _unpack(batches, chunk_bytes):
         vocabulary = vocabulary_of(definition)
-        digests, reused = rows["known"].flatten().flatten()
-        places = pc.index_in(chunks.digests(), digests).fill_null(-1).to_numpy().copy()
+        reused = _retyped(rows["known"].flatten(), _shuffled_type(definition), ID_TYPE)
+        # Ids are matched by the bytes that they spell, so a collision of digests does no harm.
+        places = pc.index_in(chunks.values, _spell(definition, reused))
+        places = places.fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(reused) + np.arange(len(new))
-        pieces = [reused.cast(pa.large_binary()), vocabulary.encode(chunks.values.take(new))]
+        pieces = [reused, vocabulary.encode(chunks.values.take(new))]
         ids = repair_joins(vocabulary, chunks, pa.concat_arrays(pieces).take(places))
         yield pa.record_batch({"id": rows["id"], "token_ids": ids.cast(pa.binary())})
 
 
+def _shuffled_type(definition: str) -> np.dtype:
+    """The narrowest integers that hold every id of the vocabulary."""
+    return np.min_scalar_type(len(spellings_of(definition)) - 1)
+
+
+def _retyped(ids: pa.Array, old: np.dtype, new: np.dtype) -> pa.Array:
+    content, offsets = flatten(ids)
+    return cut(content.view(old).astype(new), offsets // old.itemsize)
+
+
+def _spell(definition: str, token_ids: pa.Array) -> pa.Array:
+    spellings, (content, offsets) = spellings_of(definition), flatten(token_ids)
+    ids = content.view(ID_TYPE)
+    tokens = spellings.take(pa.array(ids, mask=ids >= len(spellings)))
+    return join_runs(tokens, offsets // ID_TYPE.itemsize)
+
+
 def _decode(definition: str, token_ids: pa.Array) -> pa.Array:
-    spellings, token_ids, results = spellings_of(definition), token_ids.fill_null(b""), []
+    token_ids, results = token_ids.fill_null(b""), []
     for part in slices(token_ids):
-        content, offsets = flatten(token_ids[part])
-        ids = content.view(ID_TYPE)
-        tokens = spellings.take(pa.array(ids, mask=ids >= len(spellings)))
-        texts = join_runs(tokens, offsets // ID_TYPE.itemsize).to_pylist()
+        texts = _spell(definition, token_ids[part]).to_pylist()
         results.append(pa.array([text.decode(errors="replace") for text in texts], pa.string()))
     return pa.concat_arrays(results)
