@@ -90,11 +90,15 @@ def misplaced_files(files: DataFrame, target_columns: DataFrame, root: str) -> D
     """Data files whose folder levels are not their table's partition columns, by table and levels.
 
     This is what overwriting a table's folder in a new layout leaves behind. No reader of the table
-    sees those rows. Table names are compared without case, as in the catalog.
+    sees those rows. Table names are compared without case, as in the catalog. If the listing has a
+    name in several cases, a file need only fit one of them, and their layouts are parted by `;`.
     """
-    levels = names_in_order("partition_level", "column_name").alias("catalog_columns")
-    table = ascii_lower(dotted("hv_dbase", "hv_table")).alias("hivetable")
-    layouts = target_columns.groupBy(table).agg(levels)
+    layouts = (
+        target_columns.groupBy("hv_dbase", "hv_table")
+        .agg(names_in_order("partition_level", "column_name").alias("levels"))
+        .groupBy(ascii_lower(dotted("hv_dbase", "hv_table")).alias("hivetable"))
+        .agg(F.sort_array(F.collect_set("levels")).alias("layouts"))
+    )
 
     beneath = F.regexp_extract("folder", f"(?s){table_folder_pattern(root)}(.*)", 3)
     folder_columns = F.replace(F.regexp_replace(beneath, "=[^/]*", ""), F.lit("/"), F.lit(","))
@@ -110,7 +114,8 @@ def misplaced_files(files: DataFrame, target_columns: DataFrame, root: str) -> D
         .groupBy(ascii_lower("hivetable").alias("hivetable"), "folder_columns")
         .agg(*_usage())
         .join(layouts, "hivetable")
-        .where("folder_columns != catalog_columns")
+        .where("NOT array_contains(layouts, folder_columns)")
+        .withColumn("catalog_columns", F.array_join("layouts", ";"))
         .select("hivetable", "folder_columns", "catalog_columns", "n_files", "n_bytes")
     )
 

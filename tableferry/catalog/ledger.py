@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableferry.catalog.table import Table
-from tableferry.functions.partitions import DEFAULT_PARTITION
+from tableferry.catalog.table import Partition, Table
+from tableferry.functions.partitions import DEFAULT_PARTITION, folder_name
 from tableferry.plans.spec import Run
 
 # Source, target and partition text: what every ledger row says, wherever it is kept.
@@ -41,8 +41,8 @@ class Ledger:
 
     Args:
         table: Where the ledger is kept. It is created when first needed.
-        mirror: Is handed the `ENTRY_COLUMNS` of all new rows first, for instance to copy them to a
-            relational table. A restart may hand over the same rows again.
+        mirror: Is handed the `ENTRY_COLUMNS`, `run_date` and `run_name` of all new rows first. A
+            restart may hand over a run again, which `RelationalLedger` then ignores.
     """
 
     def __init__(self, table: Table, mirror: Callable[[DataFrame], None] | None = None):
@@ -59,29 +59,57 @@ class Ledger:
         return rows.where(F.col("run_date").eqNullSafe(run.day) & (F.col("run_name") == run.name))
 
     def has(self, route: str, run: Run) -> bool:
-        """Whether the run is recorded. A run that wrote no partition leaves no record."""
-        day = DEFAULT_PARTITION if run.day is None else run.day.isoformat()
-        partition = dict(zip(_PARTITION_COLUMNS, (route, day, run.name), strict=True))
-        return self.table.exists() and self.table.has_partition(partition)
+        """Whether the run is recorded, with or without rows."""
+        return self.table.exists() and self.table.has_partition(_partition_of(route, run))
 
-    def record(self, route: str, entries: DataFrame) -> None:
-        """Append `entries`: the `ENTRY_COLUMNS`, `n_rows`, `run_date` and `run_name`."""
+    def record(self, route: str, entries: DataFrame, run: Run | None = None) -> None:
+        """Append `entries`: the `ENTRY_COLUMNS`, `n_rows`, `run_date` and `run_name`.
+
+        Args:
+            run: The run that they all belong to, if there is just one. The cost is then the same
+                however many runs the ledger has.
+        """
         if self._mirror:
-            self._mirror(entries.select(*ENTRY_COLUMNS))
-        self._write(route, entries.withColumn("recorded_at", F.current_timestamp()))
+            self._mirror(entries.drop("n_rows"))
+        entries = entries.withColumn("recorded_at", F.current_timestamp())
+        if run:
+            self._write_run(route, run, entries)
+        else:
+            self._create_if_absent()
+            within_route = dict.fromkeys(_PARTITION_COLUMNS) | {"route": route}
+            self.table.overwrite_partitions(entries, within_route)
 
     def import_entries(self, entries: DataFrame, name: str) -> None:
         """Take over the rows of a ledger that was kept elsewhere, once per `name`."""
-        if not self.has(_IMPORT_ROUTE, Run(None, name)):
-            run = {"run_date": F.lit(None).cast("date"), "run_name": F.lit(name)}
-            self._write(_IMPORT_ROUTE, entries.select(*ENTRY_COLUMNS).withColumns(run))
-
-    def _write(self, route: str, entries: DataFrame) -> None:
+        if not self.has(_IMPORT_ROUTE, run := Run(None, name)):
+            self._write_run(_IMPORT_ROUTE, run, entries.select(*ENTRY_COLUMNS))
+
+    def fold(self, route: str, names: Sequence[str], folded: Run) -> None:
+        """File the rows of the named runs of one day, which will never restart, under a single run.
+
+        Rows show under both until this has finished. After a stop, call it again.
+        """
+        if not self.has(route, folded):
+            of_day = (F.col("route") == route) & F.col("run_date").eqNullSafe(folded.day)
+            entries = self.read().where(of_day & F.col("run_name").isin(*names))
+            self._write_run(route, folded, entries.hint("rebalance"))
+        self.table.drop_partitions(_partition_of(route, Run(folded.day, name)) for name in names)
+
+    def _write_run(self, route: str, run: Run, entries: DataFrame) -> None:
+        """Fill the run's folder, which no reader knows yet, and then register it."""
         self._create_if_absent()
-        within_route = dict.fromkeys(_PARTITION_COLUMNS) | {"route": route}
-        self.table.overwrite_partitions(entries, within_route)
+        partition, location = _partition_of(route, run), self.table.entry.location
+        rows = entries.drop(*_PARTITION_COLUMNS)
+        rows.write.parquet(f"{location}/{folder_name(partition)}", "overwrite")
+        self.table.add_partitions([partition], location)
+        self.table.refresh()
 
     def _create_if_absent(self) -> None:
         with self._creation:
             if not self.table.exists():
                 self.table.create(_SCHEMA, _PARTITION_COLUMNS)
+
+
+def _partition_of(route: str, run: Run) -> Partition:
+    day = DEFAULT_PARTITION if run.day is None else run.day.isoformat()
+    return dict(zip(_PARTITION_COLUMNS, (route, day, run.name), strict=True))

@@ -7,7 +7,6 @@ those statements, so the catalog and the folders cannot drift apart.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import starmap
@@ -16,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableferry.catalog.entry import CatalogEntry
 from tableferry.errors import LoadError
 from tableferry.functions.partitions import DEFAULT_PARTITION, folder_name, folder_texts
 from tableferry.functions.sql import quote_name, quote_text
+from tableferry.storage import StoragePath
 
 # Partition column names with their partition texts, outermost first.
 Partition = Mapping[str, str]
@@ -32,6 +33,7 @@ class TableInfo:
     partition_columns: tuple[str, ...]
     location: str
     managed: bool
+    spark_parquet: bool
     properties: Mapping[str, str]
 
 
@@ -59,6 +61,11 @@ class Table:
         """Whether the session catalog is a Hive metastore rather than Spark's in-memory one."""
         return self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
 
+    @property
+    def entry(self) -> CatalogEntry:
+        """The table's entry in the catalog, for the changes that SQL cannot make."""
+        return CatalogEntry(self.spark, self.database, self.name)
+
     def companion(self, role: str) -> Table:
         """A helper table beside this one, under a name that is reserved for this library."""
         return replace(self, name=f"{self.name}__tableferry_{role}")
@@ -78,13 +85,11 @@ class Table:
             LoadError: An earlier write was killed while it moved partitions into place. Some rows
                 may then exist only in its work folder, and the rewrite would make their loss final.
         """
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.describe().location)
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/.spark-staging-*/*=*")
-        stranded = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        if stranded:
+        folder = StoragePath(self.spark, self.entry.location)
+        if stranded := folder.first_match(".spark-staging-*/*=*"):
             raise LoadError(
                 f"{self.identifier} may lack rows that a killed write has left in "
-                f"{stranded[0].getPath().getParent()}; restore them or remove that folder"
+                f"{stranded.rpartition('/')[0]}; restore them or remove that folder"
             )
         self.refresh()
         return self.read()
@@ -93,21 +98,32 @@ class Table:
         """Forget the schema and files that this session knows, as another may have changed them."""
         self.spark.catalog.refreshTable(self.identifier)
 
-    def describe(self) -> TableInfo:
-        """Look the table up. Other formats are refused, as they overwrite by other rules."""
+    def describe(self, any_format: bool = False) -> TableInfo:
+        """Look the table up. By default other formats are refused, as their writes differ."""
         [[description]] = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
         details = json.loads(description)
-        if details.get("provider", "").lower() != "parquet":
-            raise LoadError(f"{self.identifier} is not a Spark Parquet table")
+        spark_parquet = details.get("provider", "").lower() == "parquet"
+        if details["type"] == "VIEW":
+            raise LoadError(f"{self.identifier} is a view")
+        if not (spark_parquet or any_format):
+            raise LoadError(f"{self.identifier} is not a Spark Parquet table; a load takes it over")
         comment = {"comment": details["comment"]} if "comment" in details else {}
         return TableInfo(
             schema=self.read().schema,
             partition_columns=tuple(details.get("partition_columns", ())),
             location=details["location"],
             managed=details["type"] == "MANAGED",
+            spark_parquet=spark_parquet,
             properties={**details.get("table_properties", {}), **comment},
         )
 
+    def create_database(self) -> None:
+        """Create the table's database if that is missing."""
+        statement = f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)}"
+        if self.database_location:
+            statement += f" LOCATION {quote_text(self.database_location)}"
+        self.spark.sql(statement)
+
     def create(
         self,
         schema: StructType,
@@ -115,11 +131,7 @@ class Table:
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Create the table, managed and empty, and its database if that is missing."""
-        database = f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)}"
-        if self.database_location:
-            database += f" LOCATION {quote_text(self.database_location)}"
-        self.spark.sql(database)
-
+        self.create_database()
         statement = (
             f"CREATE TABLE {self.identifier} ({schema.toNullable().toDDL()}) "
             "USING parquet OPTIONS (compression 'snappy')"
@@ -133,26 +145,17 @@ class Table:
             statement += f" TBLPROPERTIES {_property_list(properties)}"
         self.spark.sql(statement)
 
-    def create_from(
-        self,
-        rows: DataFrame,
-        partition_columns: Sequence[str] = (),
-        properties: Mapping[str, str] | None = None,
-    ) -> None:
-        """Create the table and fill it with `rows`. If that fails, no table is left behind."""
-        self.create(rows.schema, partition_columns, properties)
-        try:
-            self.overwrite(rows)
-        except Exception:
-            self.drop()
-            raise
+    def create_like(self, other: Table) -> None:
+        """Create the table, managed and empty, with the columns, layout and format of `other`."""
+        self.spark.sql(f"CREATE TABLE {self.identifier} LIKE {other.identifier}")
 
     def drop(self) -> None:
         """Drop the table if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        if self.exists():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def rename_to(self, other: Table) -> None:
-        """Give the table, and with it its folder, the name of `other`."""
+        """Give the table the name of `other`. An external table keeps its folder."""
         self._alter(f"RENAME TO {other.identifier}")
 
     def add_columns(self, columns: StructType) -> None:
@@ -182,6 +185,14 @@ class Table:
         """Replace all rows and all partitions."""
         self._insert(f"OVERWRITE {self.identifier} WITH (partitionOverwriteMode 'static')", rows)
 
+    def clear(self, under: Partition) -> None:
+        """Overwrite all partitions with the given outer levels by nothing. No folder stays."""
+        info = self.describe()
+        nothing = self.spark.createDataFrame([], info.schema).limit(0).drop(*under)
+        clause = f"OVERWRITE {self.identifier} WITH (partitionOverwriteMode 'static')"
+        levels = dict.fromkeys(info.partition_columns) | dict(under)
+        self._insert(f"{clause} {_partition_clause(levels)}", nothing)
+
     def overwrite_partitions(
         self, rows: DataFrame, within: Mapping[str, str | None] | None = None
     ) -> None:

@@ -65,24 +65,31 @@ class Target:
         """The ledger rows of one run, or of all runs."""
         return self.ledger.read(run).where(F.col("route") == self.route)
 
-    def record(self, manifest: DataFrame, run: Run) -> None:
-        """Append one ledger row for each partition in `manifest`."""
-        self._record(manifest, F.lit(run.day), run.name)
+    def record(self, manifest: DataFrame, run: Run, source: Column | None = None) -> None:
+        """Append one ledger row for each row of `manifest`.
+
+        Args:
+            source: Each row's source, if that is not the same for all.
+        """
+        entries = self._entries(manifest, F.lit(run.day), run.name, source)
+        self.ledger.record(self.route, entries, run)
 
     def record_by_load_date(self, manifest: DataFrame, run_name: str) -> None:
         """Like `record`, with each partition filed under its own load date as the run date."""
-        self._record(manifest, column(self.layout.date_column), run_name)
+        entries = self._entries(manifest, column(self.layout.date_column), run_name)
+        self.ledger.record(self.route, entries)
 
-    def _record(self, manifest: DataFrame, run_date: Column, run_name: str) -> None:
-        entries = manifest.select(
-            F.lit(self.source),
+    def _entries(
+        self, manifest: DataFrame, run_date: Column, run_name: str, source: Column | None = None
+    ) -> DataFrame:
+        return manifest.select(
+            F.lit(self.source) if source is None else source,
             F.lit(self.name),
             ledger_text(self.layout.partition_columns),
             "n_rows",
             run_date.cast("date"),
             F.lit(run_name),
         ).toDF(*ENTRY_COLUMNS, "n_rows", "run_date", "run_name")
-        self.ledger.record(self.route, entries)
 
 
 class Warehouse:
@@ -111,10 +118,12 @@ class Warehouse:
         self.ledger = Ledger(self.table(ledger), ledger_mirror)
 
     @classmethod
-    def sandbox(cls, spark: SparkSession) -> Warehouse:
+    def sandbox(
+        cls, spark: SparkSession, ledger_mirror: Callable[[DataFrame], None] | None = None
+    ) -> Warehouse:
         """A new, empty warehouse in the shared folder, which can touch no existing table."""
-        prefix = f"box_{uuid4().hex[:12]}_"
-        return cls(spark, prefix=prefix, location=new_folder(spark, "warehouse"))
+        prefix, location = f"box_{uuid4().hex[:12]}_", new_folder(spark, "warehouse")
+        return cls(spark, ledger_mirror=ledger_mirror, prefix=prefix, location=location)
 
     def table(self, name: str) -> Table:
         """The table called `database.table`."""

@@ -8,10 +8,12 @@ import os
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.catalog.relational_ledger import RelationalLedger
 from tableferry.catalog.warehouse import LEDGER_TABLE, Warehouse
 from tableferry.errors import LoadError
 from tableferry.jobs.registry import JOBS
@@ -19,6 +21,7 @@ from tableferry.operators.compaction import compact
 from tableferry.operators.configured import SourceReader, Status, load_sources
 from tableferry.operators.history import expire
 from tableferry.operators.partitions import repair
+from tableferry.operators.publish import undo_load
 from tableferry.plans.control import DEFAULT_SOURCE, SOURCE_URL
 from tableferry.plans.spec import MAX_FILES, Policy, Run
 from tableferry.session import build_session
@@ -38,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "ledger_mirror", None) and not args.control_url:
         parser.error("--ledger-mirror needs --control-url")
+    if getattr(args, "keep_previous", False) and (args.keep_history or args.in_place):
+        parser.error("--keep-previous goes with neither --keep-history nor --in-place")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
 
@@ -58,14 +63,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         args.control_url, args.control, args.control_user, os.environ.get(PASSWORD_VARIABLE)
     )
     control = database.read(spark) if args.control_url else spark.table(args.control)
-    mirror = replace(database, table=args.ledger_mirror).append if args.ledger_mirror else None
+    mirror = args.ledger_mirror and RelationalLedger(replace(database, table=args.ledger_mirror))
     report = load_sources(
         Warehouse(spark, ledger=args.ledger, ledger_mirror=mirror),
         _in_order_of_entry(control),
         args.names,
         _source_reader(spark, args),
         Run(args.run_date, args.run_name) if args.run_name else Run(args.run_date),
-        Policy(args.max_files or None, args.keep_history, args.in_place),
+        Policy(args.max_files or None, args.keep_history, args.in_place, args.keep_previous),
         args.workers,
     )
     report.show(len(args.names), truncate=False)
@@ -84,12 +89,17 @@ def _source_reader(spark: SparkSession, args: argparse.Namespace) -> SourceReade
     if args.extracts:
         return lambda row: read_extract(spark, args.extracts, row.source_table)
     options = dict(args.jdbc_option)
-    return MySqlReader(spark, args.ranges, args.native_types, options, args.source_url)
+    reader = MySqlReader(spark, args.ranges, args.native_types, options, args.source_url)
+    return partial(reader.at_one_moment, log_name=args.change_log) if args.change_log else reader
+
+
+def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = Warehouse(spark, ledger=args.ledger).target(args.source, args.table)
+    undo_load(target, Run(args.run_date, args.run_name))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    before = compact(Warehouse(spark).table(args.table), args.max_files)
-    log.info("compacted %d partitions", before.where(F.col("n_files") > args.max_files).count())
+    log.info("compacted %d partitions", compact(Warehouse(spark).table(args.table), args.max_files))
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +138,12 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_load)
     _add_load_arguments(command)
 
+    command = commands.add_parser("undo", parents=[table, dated], help="undo the latest load")
+    command.set_defaults(run=_undo)
+    command.add_argument("--source", required=True, help="that load's source, as database.table")
+    command.add_argument("--run-name", required=True, help="that load's run")
+    command.add_argument("--ledger", default=LEDGER_TABLE, help="the ledger's catalog table")
+
     command = commands.add_parser("compact", parents=[table], help="rewrite crowded partitions")
     command.set_defaults(run=_compact)
     command.add_argument("--max-files", type=int, default=MAX_FILES, help="per partition")
@@ -169,6 +185,7 @@ def _add_load_arguments(command: argparse.ArgumentParser) -> None:
 
     add = command.add_argument_group("sources").add_argument
     add("--ranges", type=int, default=N_RANGES, help="connections per source")
+    add("--change-log", metavar="NAME", help="copy one moment by this log; %%s is the source")
     add("--native-types", action="store_true", help="keep zero dates, long times and the like")
     add("--source-url", default=SOURCE_URL, help="their address, from host and database")
     add("--jdbc-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
@@ -178,3 +195,4 @@ def _add_load_arguments(command: argparse.ArgumentParser) -> None:
     add("--max-files", type=int, default=MAX_FILES, help="per partition; 0 lets its size decide")
     add("--keep-history", action="store_true", help="replace only the run date's partitions")
     add("--in-place", action="store_true", help="clear a table before reloading it, to save room")
+    add("--keep-previous", action="store_true", help="keep the replaced table, for `undo`")

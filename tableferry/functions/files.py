@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,19 @@ from pyspark.sql import functions as F
 # The size that a data file should have: one HDFS block.
 FILE_BYTES = 128 * 1024 * 1024
 
+# What `alternate_folder` puts after a table's name.
+_ALTERNATE_SUFFIX = "__tableferry_v[0-9a-f]{8}"
+
+
+def alternate_folder(usual: str) -> str:
+    """A new folder for a table whose usual one still holds the snapshot that is being replaced."""
+    return f"{usual}__tableferry_v{uuid4().hex[:8]}"
+
+
+def in_usual_folder(path: Column | str) -> Column:
+    """`path` as it would be if its table were not in an alternate folder."""
+    return F.regexp_replace(path, f"{_ALTERNATE_SUFFIX}/", "/")
+
 
 def is_data_file(path: Column) -> Column:
     """Whether a reader would see the file: Parquet, and neither hidden nor in a hidden folder."""
@@ -29,7 +43,7 @@ def table_folder(root: str, database: Column | str, table: Column | str) -> Colu
 
 def table_folder_pattern(root: str) -> str:
     """A pattern for paths beneath a table's folder that captures the database and the table."""
-    return rf"^{re.escape(root)}/([^/]+)\.db/([^/]+)/"
+    return rf"^{re.escape(root)}/([^/]+)\.db/([^/]+?)(?:{_ALTERNATE_SUFFIX})?/"
 
 
 def files_needed(n_bytes: Column, max_files: int, file_bytes: int = FILE_BYTES) -> Column:

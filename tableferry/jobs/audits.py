@@ -250,14 +250,17 @@ WITH stored AS (
 ), layouts AS (
     SELECT {ascii_lower_sql("hv_dbase || '.' || hv_table")} AS hivetable,
         coalesce(string_agg(column_name, ',' ORDER BY partition_level, column_name)
-                 FILTER (partition_level IS NOT NULL), '') AS catalog_columns
+                 FILTER (partition_level IS NOT NULL), '') AS folder_columns
     FROM target_columns
+    GROUP BY hv_dbase, hv_table
+), tables AS (
+    SELECT hivetable, string_agg(folder_columns, ';' ORDER BY folder_columns) AS catalog_columns
+    FROM (SELECT DISTINCT * FROM layouts)
     GROUP BY ALL
 )
 SELECT hivetable, folder_columns, catalog_columns, count(*) AS n_files,
     sum(size_bytes)::BIGINT AS n_bytes
-FROM stored JOIN layouts USING (hivetable)
-WHERE folder_columns <> catalog_columns
+FROM stored ANTI JOIN layouts USING (hivetable, folder_columns) JOIN tables USING (hivetable)
 GROUP BY ALL
 """
 

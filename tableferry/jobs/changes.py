@@ -122,7 +122,8 @@ def refresh_late_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     target = sandbox_target(spark, "school.event", Layout.by("event_date"))
     source, is_new = dated_events(spark, data_dir), ~_stored_before("2024-02-25")
     load(target, source.where(~is_new), Run(TODAY, "1"))
-    refresh_partitions(target, source, source.where(is_new), Run(TODAY, "2"))
+    day_of = {"event_date": "event_time"}
+    refresh_partitions(target, source, source.where(is_new), Run(TODAY, "2"), day_of)
     stored = manifest(target.read(), ["event_date"], F.count_if(is_new).alias("n_new_rows"))
     return _with_writing_run(target, stored)
 

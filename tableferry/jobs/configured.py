@@ -90,7 +90,9 @@ WITH control AS (
             AND (unpartitioned OR uses_added OR uses_existing)
             AND (NOT uses_added OR len(added) = 1)
             AND (NOT uses_existing OR len(existing) > 0 AND list_has_all(names, existing))
-            AND list_unique(used) = len(used) THEN 'loaded'
+            AND list_unique([lower(name) FOR name IN used]) = len(used)
+            AND NOT list_has_all([lower(name) FOR name IN used], [lower(name) FOR name IN names])
+            THEN 'loaded'
         ELSE 'invalid' END AS status
     FROM ({_NIGHTLY_COLUMNS_SQL}) LEFT JOIN control USING (msl_table)
 ), loaded AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,20 @@ from tableferry.jobs.school import (
     sandbox_target,
     students,
 )
-from tableferry.operators.load import load, with_load_date
+from tableferry.jobs.sql_parts import students_by_campus_sql
+from tableferry.operators.load import load, with_layout_columns
 from tableferry.operators.quarantine import REASON, load_or_quarantine
+from tableferry.operators.shards import SHARD, load_shards
 from tableferry.plans.spec import MAX_FILES, Layout, Policy
-from tableferry.sources.extracts import read_extract
+from tableferry.sources.extracts import read_extract, read_extracts
+from tableferry.sources.native_types import declared_columns, decode_printed
+
+# The databases that have a table `student`, each with the extract that holds its rows.
+STUDENT_SHARDS = {
+    "school_a": "student_day1",
+    "school_b": "student_day2",
+    "school_c": "student_day3",
+}
 
 
 def create_unpartitioned(
@@ -111,9 +123,61 @@ FROM (
 """
 
 
+def consolidate_sharded_source(
+    spark: SparkSession,
+    data_dir: str,
+    shards: Mapping[str, str] = STUDENT_SHARDS,
+    max_files: int = MAX_FILES,
+) -> DataFrame:
+    """Load the students of several databases, not all altered alike, into one table by campus."""
+    target = sandbox_target(spark, "school.student", Layout.by("campus"), Policy(max_files))
+    snapshots = {database: read_extract(spark, data_dir, name) for database, name in shards.items()}
+    load_shards(target, snapshots, run_on(3))
+    columns = (name for database in sorted(snapshots) for name in snapshots[database].columns)
+    return target.read().select(SHARD, *dict.fromkeys(columns))
+
+
+STUDENTS_OF_ALL_DATABASES_SQL = " UNION ALL ".join(
+    f"SELECT '{database}' AS msl_dbase, * FROM ({students_by_campus_sql(day)})"
+    for day, database in enumerate(STUDENT_SHARDS, start=1)
+)
+
+
+def native_type_load(spark: SparkSession, data_dir: str, max_files: int = MAX_FILES) -> DataFrame:
+    """Load the campus cards from the database's own printout, by the types that it declares.
+
+    Unsigned integers, bits, years and durations get types that hold all their values. A zero or
+    impossible date is null, and its text stays in a column beside it.
+    """
+    declarations, printed = read_extracts(spark, data_dir, "source_declarations", "campus_card")
+    cards = decode_printed(printed, declared_columns(declarations, "school.card"))
+    return _first_load("school.card", cards, Layout(), max_files)
+
+
+_CARD_DATES_SQL = ", ".join(
+    f"""
+    if(card.{name} < '0001', NULL, try_cast(card.{name} AS {kind})) AS {name},
+    if(card.{name} < '0001' OR try_cast(card.{name} AS {kind}) IS NULL, card.{name}, NULL)
+        AS {name}_text
+    """
+    for name, kind in [("expires_on", "DATE"), ("last_used", "DATETIME"), ("synced_at", "DATETIME")]
+)
+
+CARDS_IN_WAREHOUSE_TYPES_SQL = f"""
+SELECT card_id, chip_serial::DECIMAL(20, 0) AS chip_serial, swipe_count::BIGINT AS swipe_count,
+    locker_no::INTEGER AS locker_no, verified::TINYINT AS verified, is_blocked = '1' AS is_blocked,
+    ('0b' || door_mask)::UBIGINT::DECIMAL(20, 0) AS door_mask, card_kind, services,
+    issue_year::SMALLINT AS issue_year, {_CARD_DATES_SQL},
+    (epoch_us(time_credit::INTERVAL) * 0.000001)::DECIMAL(13, 6) AS time_credit,
+    balance::DECIMAL(12, 2) AS balance, points, signal_gain::DOUBLE AS signal_gain, profile,
+    unhex(photo) AS photo
+FROM campus_card card
+"""
+
+
 def _first_load(source: str, snapshot: DataFrame, layout: Layout, max_files: int) -> DataFrame:
     """Load `snapshot` into a new target and read it back in the source's column order."""
     target = sandbox_target(snapshot.sparkSession, source, layout, Policy(max_files))
     run = run_on(1)
     load(target, snapshot, run)
-    return target.read().select(with_load_date(snapshot, layout, run).columns)
+    return target.read().select(with_layout_columns(snapshot, layout, run).columns)

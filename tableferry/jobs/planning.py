@@ -109,6 +109,28 @@ FROM ({_ROUTES_SQL})
 """
 
 
+def source_read_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from each source's primary key whether it can be read in parallel key ranges."""
+    return dry_run.read_plans(read_extract(spark, data_dir, "source_declarations"))
+
+
+SOURCE_KEYS_SQL = """
+SELECT msl_dbase, msl_table, array_to_string([part.name FOR part IN key], ',') AS key_columns,
+    CASE WHEN key IS NULL THEN 'no_key'
+         WHEN lower(regexp_extract(key[1].type, '^[A-Za-z]+'))
+             IN ('tinyint', 'smallint', 'mediumint', 'int', 'integer', 'bigint') THEN 'ranges'
+         ELSE 'other_key' END AS status,
+    if(status = 'ranges', key[1].name, NULL) AS split_column
+FROM (
+    SELECT msl_dbase, msl_table,
+        list({'name': column_name, 'type': column_type} ORDER BY key_position, column_name)
+            FILTER (key_position IS NOT NULL) AS key
+    FROM source_declarations
+    GROUP BY ALL
+)
+"""
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every source with its target in both directions, types included."""
     return dry_run.column_drift(*read_extracts(spark, data_dir, *_CONTROL_AND_SCHEMAS))
@@ -137,10 +159,24 @@ WHERE source.data_type IS DISTINCT FROM target.data_type
 
 
 def type_change_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every retyped column whether a reload takes it as it is, widens it or is refused."""
+    """Say for every retyped column what the next load does, and which type a history would take."""
     return dry_run.type_changes(*read_extracts(spark, data_dir, *_CONTROL_AND_SCHEMAS))
 
 
+_JUDGED_ROUTES_SQL = rf"""
+SELECT *, [lower(name) FOR name IN used] AS levels, coalesce(
+    '' NOT IN (msl_table, msl_host, msl_user)
+    AND regexp_full_match(msl_dbase || ' ' || hv_dbase || ' ' || hv_table, '\w+ \w+ \w+')
+    AND (unpartitioned OR uses_added OR uses_existing)
+    AND (NOT uses_added OR len(added) = 1)
+    AND (NOT uses_existing
+         OR len(existing) > 0 AND list_has_all(source_names, existing) IS NOT FALSE)
+    AND list_unique(levels) = len(levels)
+    AND list_has_all(levels, [lower(name) FOR name IN source_names]) IS NOT TRUE, false) AS usable
+FROM ({CONTROL_LISTS_SQL}) LEFT JOIN ({_SOURCE_NAMES_SQL}) USING (msl_dbase, msl_table)
+WHERE control_id IN (SELECT control_id FROM ({WINNING_ROWS_SQL}))
+"""
+
 TYPE_CHANGE_OUTCOMES_SQL = f"""
 WITH types(name, rank, whole, fraction) AS (
     VALUES ('tinyint', 1, 3, 0), ('smallint', 2, 5, 0), ('int', 3, 10, 0), ('bigint', 4, 19, 0)
@@ -149,19 +185,24 @@ WITH types(name, rank, whole, fraction) AS (
     FROM range(1, 39) precisions(p), range(39) scales(s)
     WHERE s <= p
 ), changed AS (
-    SELECT msl_table, column_name, source.data_type AS source_type, target.data_type AS target_type
-    FROM ({WINNING_ROWS_SQL})
+    SELECT msl_table, column_name, source.data_type AS source_type, target.data_type AS target_type,
+        CASE WHEN NOT usable THEN 'invalid_control'
+             WHEN used <> partition_names OR NOT list_has_all(target_names, [
+                 name FOR name IN source_names IF lower(name) IS DISTINCT FROM load_date
+             ]) THEN 'rebuild'
+             ELSE 'retype' END AS outcome
+    FROM (SELECT *, if(uses_added, lower(added[1]), NULL) AS load_date FROM ({_JUDGED_ROUTES_SQL}))
+        JOIN ({_TARGET_NAMES_SQL}) USING (hv_dbase, hv_table)
         JOIN source_columns source USING (msl_dbase, msl_table)
         JOIN target_columns target USING (hv_dbase, hv_table, column_name)
-    WHERE source_type <> target_type
+    WHERE source_type <> target_type AND lower(column_name) IS DISTINCT FROM load_date
 )
-SELECT changed.*,
+SELECT changed.* EXCLUDE (outcome),
     CASE WHEN a.rank > b.rank THEN a.name WHEN a.rank < b.rank THEN b.name
          WHEN list_has_all(['tinyint', 'smallint', 'int', 'float', 'double'],
                            [source_type, target_type]) THEN 'double'
          WHEN a.name <> b.name THEN wide.name END AS common_type,
-    CASE WHEN common_type IS NULL THEN 'refuse' WHEN common_type = target_type THEN 'fits'
-         ELSE 'widen' END AS outcome
+    outcome
 FROM changed
     LEFT JOIN types a ON a.name = source_type
     LEFT JOIN types b ON b.name = target_type
@@ -235,22 +276,26 @@ FROM counted
 
 def unloaded_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the warehouse tables that no load writes to any more, or ever did."""
-    tables = read_extracts(spark, data_dir, "load_control", "target_columns", "load_ledger")
+    tables = read_extracts(spark, data_dir, *_CONTROL_AND_SCHEMAS, "load_ledger")
     return dry_run.idle_targets(*tables)
 
 
 _TARGET_NAME_SQL = ascii_lower_sql("hv_dbase || '.' || hv_table")
 
 IDLE_TARGETS_SQL = f"""
+WITH routes AS ({_JUDGED_ROUTES_SQL})
 SELECT name AS hivetable,
-    if(name IN (SELECT {_TARGET_NAME_SQL} FROM load_control), 'superseded', 'unconfigured')
-        AS status,
+    CASE WHEN name IN (SELECT {_TARGET_NAME_SQL} FROM routes WHERE NOT usable)
+             THEN 'invalid_control'
+         WHEN name IN (SELECT {_TARGET_NAME_SQL} FROM routes) THEN 'source_gone'
+         WHEN name IN (SELECT {_TARGET_NAME_SQL} FROM load_control) THEN 'superseded'
+         ELSE 'unconfigured' END AS status,
     (SELECT count(*) FROM load_ledger past WHERE {ascii_lower_sql("past.hivetable")} = name)
         AS n_ledger_rows
 FROM (
     SELECT {_TARGET_NAME_SQL} AS name FROM target_columns
     EXCEPT
-    SELECT {_TARGET_NAME_SQL} FROM ({WINNING_ROWS_SQL})
+    SELECT {_TARGET_NAME_SQL} FROM routes WHERE usable AND source_names IS NOT NULL
 )
 """
 

@@ -18,6 +18,7 @@ from tableferry.jobs import (
     planning,
     reloads,
     restarts,
+    safeguards,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -34,5 +35,6 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = jobs_in(
-    configured, first_loads, reloads, restarts, history, changes, partitions, planning, audits
+    *(configured, first_loads, reloads, restarts, safeguards),
+    *(history, changes, partitions, planning, audits),
 )

@@ -23,6 +23,12 @@ WAREHOUSE_ROOT = "/user/hive/warehouse"
 # Students who enrolled on or after this day are the newest intake.
 NEWEST_INTAKE = date(2024, 1, 1)
 
+# Every column that the source table `student` has had.
+ALL_STUDENT_COLUMNS = (
+    *("student_id", "student_no", "full_name", "campus", "grade", "enrolled_on", "balance"),
+    *("is_active", "remark", "modified_at", "email", "credits"),
+)
+
 # A limit on files is also a limit on writers, so only the jobs that promise one set it.
 BY_SIZE = Policy(max_files=None)
 WITH_HISTORY = Policy(max_files=None, keep_history=True)

@@ -42,3 +42,15 @@ def partition_sql(value: str) -> str:
 def ascii_lower_sql(text: str) -> str:
     """`text` with its ASCII letters in lower case."""
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def students_by_campus_sql(day: int) -> str:
+    """A day's students as read back from a table by campus, with the columns of all days."""
+    return f"""
+    SELECT * REPLACE (nullif(campus, '') AS campus)
+    FROM (
+        FROM student_day1 WHERE false
+        UNION ALL BY NAME FROM student_day3 WHERE false
+        UNION ALL BY NAME FROM student_day{day}
+    )
+    """

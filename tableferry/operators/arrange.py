@@ -9,16 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType, VariantType
 
-from tableferry.functions.partitions import partition_key
+from tableferry.functions.partitions import DEFAULT_PARTITION, partition_key, partition_text
 from tableferry.functions.sql import column
 from tableferry.operators.manifest import manifest
 
 log = logging.getLogger(__name__)
 
-# A partition is not worth splitting into files smaller than this.
-MIN_FILE_BYTES = 8 * 1024 * 1024
+# A partition gets one more writer for about each so many rows.
+ROWS_PER_WRITER = 100_000
 
 # A file limit that makes files larger than this deserves a warning.
 LARGE_FILE_BYTES = 2 * 1024**3
@@ -26,9 +26,6 @@ LARGE_FILE_BYTES = 2 * 1024**3
 # Large partitions are cut so fine that each task gets about this many pieces, which evens out.
 _PIECES_PER_TASK = 4
 
-# The tasks that share the partitions of a write too small to split any of them.
-_SMALL_WRITE_TASKS = 8
-
 # Spark rates a source of unknown size, such as a database table, at exabytes.
 _UNKNOWN_BYTES = 2**56
 
@@ -52,55 +49,65 @@ def arrange(
 ) -> DataFrame:
     """Distribute `rows` over tasks so that no partition is written by more than `max_files`.
 
-    Rows bound for a single folder are not shuffled at all, and all others once. Under a limit the
-    partition columns of a large file source are counted first, so that a small partition gets one
-    file and a hot one many writers. A database is spared that second query: each of its few
-    connections feeds one writer per partition.
+    The plan depends on the arguments alone, never on the size or kind of the source. It has one
+    shuffle, so the limit does not lower the number of readers. Under a limit the partition columns
+    are counted first, so that a small partition gets one file and a hot one many writers.
 
     Args:
         columns: The partition columns whose values vary within `rows`.
         max_files: `None` leaves it to adaptive execution to split large partitions by their size.
-        sizes: A manifest in proportion to that of `rows`, if one is at hand, to save counting them.
+            Rows bound for a single folder are then not shuffled at all.
+        sizes: The manifest of `rows`, or one close to it, if that is at hand.
     """
-    if not columns:
-        return rows if max_files is None else _into_files(rows, max_files)
-    n_bytes = _estimated_bytes(rows)
-    if n_bytes < 2 * MIN_FILE_BYTES:
-        return rows.repartition(_SMALL_WRITE_TASKS, partition_key(columns))
+    rows = _with_null_as_default(rows, columns)
     if max_files is None:
-        return rows.hint("rebalance", *map(column, columns))
+        return rows.hint("rebalance", *map(column, columns)) if columns else rows
+    if not columns:
+        _warn_of_large_files(rows, max_files)
+        # There are only so many salts, and adaptive execution merges those with few rows.
+        return rows.repartition(_salt(rows, F.lit(max_files)))
 
     partition, n_tasks = F.hash(partition_key(columns)), _n_tasks(rows, max_files)
-    if sizes is None and n_bytes >= _UNKNOWN_BYTES:
-        files = F.lit(max_files)
-    else:
-        sizes = manifest(rows, columns) if sizes is None else sizes
-        n_pieces = min(n_bytes // MIN_FILE_BYTES, _PIECES_PER_TASK * n_tasks)
-        files = _files_by_share(sizes, partition, n_pieces, max_files)
-    # Salting by input task splits a hot partition evenly even if all its rows are identical, and
-    # unlike a random salt it sends a row to the same writer again when lost work is recomputed.
-    salt = F.pmod(F.spark_partition_id(), files)
-    return rows.repartitionById(n_tasks, F.pmod(partition, F.lit(n_tasks)) + salt)
-
-
-def _into_files(rows: DataFrame, max_files: int) -> DataFrame:
-    if max_files * LARGE_FILE_BYTES < (n_bytes := _estimated_bytes(rows)) < _UNKNOWN_BYTES:
-        log.warning("only %d tasks will write about %d bytes; raise max_files", max_files, n_bytes)
-    return rows.coalesce(max_files)
+    sizes = manifest(rows, columns) if sizes is None else sizes
+    files = _files_by_share(sizes, partition, _PIECES_PER_TASK * n_tasks, max_files)
+    return rows.repartitionById(n_tasks, F.pmod(partition, F.lit(n_tasks)) + _salt(rows, files))
+
+
+def _with_null_as_default(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spell the default partition one way, or a task would open the same file for each spelling."""
+    texts = {name for name, kind in rows.dtypes if kind == "string"}.intersection(columns)
+    default = F.lit(DEFAULT_PARTITION)
+    values = {name: F.nullif(partition_text(column(name)), default) for name in texts}
+    return rows.withColumns(values) if values else rows
+
+
+def _salt(rows: DataFrame, n_salts: Column) -> Column:
+    """Which of its partition's writers a row goes to.
+
+    The content spreads the rows of one input task, and the task spreads identical rows. Unlike a
+    random salt, this sends a row to the same writer again when lost work is recomputed.
+    """
+    hashable = (
+        column(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    )
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), n_salts)
 
 
 def _files_by_share(sizes: DataFrame, partition: Column, n_pieces: int, max_files: int) -> Column:
-    """How many of `n_pieces` equal pieces a row's `partition` fills, from 1 to `max_files`.
+    """How many writers a row's `partition` gets, from 1 to `max_files`.
 
-    Fewer than `n_pieces` partitions can fill more than one, so only that many sizes are fetched.
+    No writer needs less than one of `n_pieces` equal pieces of all rows. Fewer than that many
+    partitions can be larger, so only that many sizes are fetched.
     """
     with_total = sizes.rollup(partition).agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
     largest = dict(with_total.orderBy(F.desc("n_rows")).limit(n_pieces).collect())
-    total = largest.pop(None, 0)
+    piece = max(largest.pop(None, 0) / n_pieces, ROWS_PER_WRITER)
 
     hashes_by_files = defaultdict(list)
     for partition_hash, n_rows in largest.items():
-        hashes_by_files[min(math.ceil(n_pieces * n_rows / total), max_files)].append(partition_hash)
+        hashes_by_files[min(math.ceil(n_rows / piece), max_files)].append(partition_hash)
     cases = (F.when(partition.isin(hashes), n) for n, hashes in hashes_by_files.items() if n > 1)
     return F.coalesce(*cases, F.lit(1))
 
@@ -111,6 +118,8 @@ def _n_tasks(rows: DataFrame, max_files: int) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism, max_files)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows. It comes from file listings and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _warn_of_large_files(rows: DataFrame, max_files: int) -> None:
+    """Go by the size that `explain("cost")` shows. It is only an estimate, and steers nothing."""
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if max_files * LARGE_FILE_BYTES < n_bytes < _UNKNOWN_BYTES:
+        log.warning("only %d tasks will write about %d bytes; raise max_files", max_files, n_bytes)

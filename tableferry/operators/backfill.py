@@ -10,6 +10,7 @@ from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.catalog.warehouse import Target
 from tableferry.errors import LoadError
@@ -29,7 +30,7 @@ def backfill(
         The days that were loaded.
     """
     info = prepare(target, _dated(target, archive, day_column).schema)
-    missing = _days(archive, day_column).join(target.entries(), "run_date", "left_anti")
+    missing = _days(archive, day_column).join(_recorded_days(target), "run_date", "left_anti")
     days = sorted(row.run_date for row in missing.collect())
     for group in batched(days, days_per_write):
         extracts = archive.where(column(day_column).isin(*group))
@@ -38,6 +39,15 @@ def backfill(
     return days
 
 
+def _recorded_days(target: Target) -> DataFrame:
+    """Each `run_date` on which a run recorded a partition of that very load date.
+
+    Other work, such as a change of layout, is dated too, but records the partitions of other days.
+    """
+    own_day = F.concat(F.lit(f"{target.layout.date_column}='"), "run_date", F.lit("'"))
+    return target.entries().where(F.col("hivepartition").startswith(own_day)).select("run_date")
+
+
 def _days(archive: DataFrame, day_column: str) -> DataFrame:
     """One row per extract, so bounded by the calendar however large the extracts are."""
     return archive.select(column(day_column).alias("run_date")).distinct()

@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.table import Table
 from tableferry.operators.arrange import arrange
-from tableferry.operators.manifest import in_partitions
 from tableferry.operators.rebuild import rebuild, settle
+from tableferry.operators.selection import partition_groups
 from tableferry.plans.spec import MAX_FILES
-from tableferry.scratch import materialize
+from tableferry.scratch import Scratch
 from tableferry.sources.inventory import partition_files
 
 
-def compact(table: Table, max_files: int = MAX_FILES) -> DataFrame:
+def compact(
+    table: Table,
+    max_files: int = MAX_FILES,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> int:
     """Rewrite each partition with more than `max_files` data files, and no other.
 
     A rewritten partition is stored as a load would store it: in one file if it is small, and in up
     to `max_files` if it is large. Nothing else may write to the table meanwhile.
 
+    Args:
+        condense: Is applied to the rows of whole partitions before they are written again.
+
     Returns:
-        `partition_files` as it was before.
+        How many partitions were rewritten. An unpartitioned table counts as one.
     """
     if max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     settle(table)
     rows, columns = table.read_for_rewrite(), table.describe().partition_columns
-    before = materialize(partition_files(table))
-    crowded = before.where(F.col("n_files") > max_files)
-    if columns:
-        rows = rows.transform(in_partitions(crowded, columns))
-        sizes = crowded.withColumnRenamed("n_bytes", "n_rows")
-        table.overwrite_partitions(arrange(rows, columns, max_files, sizes))
-    elif not crowded.isEmpty():
-        rebuild(table, arrange(rows, columns, max_files), columns)
-    return before
+    with Scratch(table.spark) as scratch:
+        crowded = scratch.store(partition_files(table).where(F.col("n_files") > max_files))
+        n_crowded = crowded.count()
+        if columns:
+            for group in partition_groups(crowded, columns):
+                condensed = condense(group.select(rows))
+                table.overwrite_partitions(arrange(condensed, columns, max_files))
+        elif n_crowded:
+            rebuild(table, arrange(condense(rows), columns, max_files), columns)
+    return n_crowded

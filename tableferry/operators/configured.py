@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from enum import StrEnum
 
 import pyarrow as pa
@@ -15,14 +16,14 @@ from tableferry.catalog.warehouse import Target, Warehouse
 from tableferry.concurrency import map_concurrently
 from tableferry.errors import ControlError, LayoutError
 from tableferry.functions.partitions import UNPARTITIONED
-from tableferry.operators.load import load
+from tableferry.operators.load import current_state, load
 from tableferry.plans.control import ControlRow, find_rows
 from tableferry.plans.spec import Policy, Run
 
 log = logging.getLogger(__name__)
 
-# Reads the whole source table that a control row names.
-SourceReader = Callable[[ControlRow], DataFrame]
+# Gives the whole source table that a control row names, or a context in which that can be read.
+SourceReader = Callable[[ControlRow], DataFrame | AbstractContextManager[DataFrame]]
 
 _OUTCOME = pa.schema(dict.fromkeys(("msl_table", "status", "hivetable", "route"), pa.string()))
 
@@ -66,7 +67,8 @@ def load_sources(
 ) -> DataFrame:
     """Load many sources, `workers` at a time. A source that fails is logged and stops no other.
 
-    Repeating the call with the same `run` loads only the sources that have not finished.
+    A first load that fails leaves no table, even if only its ledger rows were missing. Repeating
+    the call with the same `run` loads only the sources that have not finished.
 
     Returns:
         One row per name: `msl_table` and `status`, and for loaded sources `hivetable`, `n_rows`
@@ -103,7 +105,17 @@ def _load_row(
 ) -> Target:
     row.check()
     target = warehouse.target(row.source, row.target, row.layout, policy)
-    action = load(target, read_source(row), run)
+    if target.is_recorded(run):
+        return target
+    is_new = current_state(target.table) is None
+    source = read_source(row)
+    with nullcontext(source) if isinstance(source, DataFrame) else source as snapshot:
+        try:
+            action = load(target, snapshot, run)
+        except Exception:
+            if is_new:
+                target.table.drop()
+            raise
     log.info("%s to %s: %s", target.source, target.name, action)
     return target
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.catalog.warehouse import Target
 from tableferry.functions.partitions import partition_texts
@@ -13,6 +15,8 @@ from tableferry.functions.sql import column
 from tableferry.operators.partitions import drop_listed
 from tableferry.scratch import Scratch
 
+_SPARK_FILE_NAME = r"^part-[0-9]+-([0-9a-f-]{36}).*"
+
 
 def read_days(target: Target, days: Sequence[date]) -> DataFrame:
     """The rows stored under the load dates `days`. No other day's folders are listed."""
@@ -23,20 +27,19 @@ def replace_days(target: Target, rows: DataFrame, days: Sequence[date]) -> None:
     """Make the load dates `days` hold exactly `rows`, which are arranged for the write already.
 
     Nothing is removed before the new rows are stored, so a redo that fails loses no data. A
-    partition that has no new file afterwards has vanished from the source, and is dropped.
+    partition that still has an old file afterwards has vanished from the source, and is dropped.
+    Files are told apart by their names in the listing, so only those of such partitions are opened.
     """
-    columns = list(target.layout.partition_columns)
-    listed = target.table.partitions(columns, _only_day(target, days))
-    listed = listed.where(_loaded_on(target, days))
-    if listed.isEmpty():
-        _write(target, rows, days)
+    old_writes = {_write_of(path) for path in read_days(target, days).inputFiles()}
+    _write(target, rows, days)
+    if not old_writes:
         return
-
+    stored = read_days(target, days)
+    name = stored.metadataColumn("_metadata").file_name
+    stale = stored.where(F.regexp_replace(name, _SPARK_FILE_NAME, "$1").isin(*old_writes))
     with Scratch(rows.sparkSession) as scratch:
-        old_files = scratch.store(_files(target, days))
-        _write(target, rows, days)
-        new_files = _files(target, days).join(old_files, old_files.columns, "left_anti")
-        drop_listed(target.table, scratch.store(listed.join(new_files, columns, "left_anti")))
+        vanished = stale.select(*partition_texts(target.layout.partition_columns)).distinct()
+        drop_listed(target.table, scratch.store(vanished))
 
 
 def _write(target: Target, rows: DataFrame, days: Sequence[date]) -> None:
@@ -48,11 +51,9 @@ def _write(target: Target, rows: DataFrame, days: Sequence[date]) -> None:
         target.table.overwrite_partitions(rows)
 
 
-def _files(target: Target, days: Sequence[date]) -> DataFrame:
-    """The partition texts and the name of each file of `days`. No two writes use the same name."""
-    rows = read_days(target, days)
-    file, texts = rows.metadataColumn("_metadata"), partition_texts(target.layout.partition_columns)
-    return rows.where(file.row_index == 0).select(*texts, file.file_name.alias("_file"))
+def _write_of(path: str) -> str:
+    """The id that all files of one write have in their names, or else the whole name."""
+    return re.sub(_SPARK_FILE_NAME, r"\1", path.rpartition("/")[2])
 
 
 def _only_day(target: Target, days: Sequence[date]) -> dict[str, str] | None:

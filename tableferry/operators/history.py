@@ -37,8 +37,17 @@ def expire(table: Table, date_column: str, today: date, keep_days: int) -> None:
     """
     if keep_days < 1:
         raise ValueError(f"keep_days must be at least 1, not {keep_days}")
-    partitions = table.partitions(table.describe().partition_columns)
-    drop_listed(table, partitions.where(_as_date(date_column) <= today - timedelta(keep_days)))
+    settle(table)
+    info = table.describe()
+    partitions = table.partitions(info.partition_columns)
+    expired = partitions.where(_as_date(date_column) <= today - timedelta(keep_days))
+    outermost, *inner = info.partition_columns
+    if info.managed and inner and outermost == date_column and not table.in_hive_metastore:
+        # Unlike a metastore, this catalog would leave each day's own folder behind, empty.
+        for [day] in expired.select(column(date_column)).distinct().collect():
+            table.clear({date_column: day})
+    else:
+        drop_listed(table, expired)
 
 
 def change_layout(target: Target, layout: Layout, run: Run) -> Target:

@@ -3,34 +3,35 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tableferry.catalog.properties import (
+    APPEND_MARK,
+    LAST_RUN_NO,
+    STORED_RUN,
+    UNFINISHED,
+    UPSERT_MARK,
+)
 from tableferry.catalog.warehouse import Target
 from tableferry.errors import LayoutError
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.compare import diff_snapshots, reconcile
-from tableferry.operators.load import STORED_RUN, UNFINISHED, prepare
-from tableferry.operators.manifest import in_partitions, manifest
+from tableferry.operators.load import prepare
+from tableferry.operators.manifest import manifest
 from tableferry.operators.merge import DELETED, merge
 from tableferry.operators.rewrite import is_finished, rewrite_partitions
+from tableferry.operators.selection import PartitionGroup, gather
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
 # The column in which `append_new_rows` notes the run that copied each row.
 RUN_NO = "run_no"
 
-# The table properties in which it keeps its progress.
-_LAST_RUN_NO = "tableferry.last_run_no"
-_MARK = "tableferry.mark"
-
-# The table property that holds the mark of an upsert until that has finished.
-_OPEN_MARK = "tableferry.open_mark"
-
 
 def append_new_rows(
     target: Target, source: DataFrame, key: Sequence[str], stored_at: str, run: Run
@@ -48,11 +49,12 @@ def append_new_rows(
     """
     table, columns = target.table, target.layout.partition_columns
     progress = prepare(target, source.withColumn(RUN_NO, F.lit(0)).schema).properties
-    run_no, mark = int(progress.get(_LAST_RUN_NO, 0)), json.loads(progress.get(_MARK, "null"))
+    run_no = int(progress.get(LAST_RUN_NO, 0))
+    mark = json.loads(progress.get(APPEND_MARK) or "null")
     if target.is_recorded(run):
         return
     if progress.get(STORED_RUN) == target.stamp(run):
-        _record_copied(target, table.read(), run_no, run)
+        target.record(manifest(_copied_by(target, run_no), columns), run)
         return
     if progress.get(STORED_RUN) == UNFINISHED:
         table.recover_append()
@@ -63,27 +65,50 @@ def append_new_rows(
     with Scratch(source.sparkSession) as scratch:
         latest = F.max(column(stored_at)).alias("_latest")
         touched = scratch.store(manifest(source.where(recent), columns, latest))
-        in_touched, mark = in_partitions(touched, columns), high_mark(touched, "_latest") or mark
-        # Once stored these keys have a known size, so if they are few the join needs no shuffle.
-        known = scratch.store(in_touched(table.read()).where(recent).select(*map(column, key)))
+        mark = high_mark(touched, "_latest") or mark
         # Rows that the source has gained since it was counted are left to the next run.
-        due = in_touched(source).where(recent & ~_after_mark(source, stored_at, mark))
-        new = due.join(known, list(key), "left_anti").withColumn(RUN_NO, F.lit(run_no))
-        table.append(arrange(new, columns, target.policy.max_files, touched))
+        due = source.where(recent & ~_after_mark(source, stored_at, mark))
+
+        def append(group: PartitionGroup) -> DataFrame:
+            # Once stored these keys have a known size, so if they are few the join has no shuffle.
+            known = group.select(table.read()).where(recent).select(*map(column, key))
+            new = group.select(due).join(scratch.store(known), list(key), "left_anti")
+            new = new.withColumn(RUN_NO, F.lit(run_no))
+            table.append(arrange(new, columns, target.policy.max_files, group.select(touched)))
+            return manifest(group.select(_copied_by(target, run_no)), columns)
+
+        copied = gather(scratch, touched, columns, append)
         table.set_properties(
-            {_LAST_RUN_NO: str(run_no), _MARK: json.dumps(mark), STORED_RUN: target.stamp(run)}
+            {LAST_RUN_NO: str(run_no), APPEND_MARK: json.dumps(mark), STORED_RUN: target.stamp(run)}
         )
-        _record_copied(target, in_touched(table.read()), run_no, run)
+        target.record(copied, run)
+
+
+def refresh_partitions(
+    target: Target,
+    source: DataFrame,
+    arrivals: DataFrame,
+    run: Run,
+    day_of: Mapping[str, str] | None = None,
+) -> None:
+    """Replace each partition that a row of `arrivals` falls into with all its rows in `source`.
 
+    The source is asked for those partitions only.
 
-def refresh_partitions(target: Target, source: DataFrame, arrivals: DataFrame, run: Run) -> None:
-    """Replace each partition that a row of `arrivals` falls into with all its rows in `source`."""
+    Args:
+        day_of: See `PartitionGroup.select`.
+    """
     source, columns = _fit_to_partitioned(target, source), target.layout.partition_columns
     if target.is_recorded(run):
         return
-    in_touched = in_partitions(manifest(arrivals, columns), columns)
-    target.table.overwrite_partitions(arrange(in_touched(source), columns, target.policy.max_files))
-    target.record(manifest(in_touched(target.read()), columns), run)
+
+    def refresh(group: PartitionGroup) -> DataFrame:
+        rows = arrange(group.select(source, day_of), columns, target.policy.max_files)
+        target.table.overwrite_partitions(rows)
+        return manifest(group.select(target.read()), columns)
+
+    with Scratch(source.sparkSession) as scratch:
+        target.record(gather(scratch, manifest(arrivals, columns), columns, refresh), run)
 
 
 def reload_differences(target: Target, snapshot: DataFrame, run: Run) -> None:
@@ -107,15 +132,15 @@ def upsert_modified(
     Deletions, and changes that kept an old `modified_at`, go unseen until the next full load. An
     upsert that stops halfway may have stored the newest rows only, so the next reuses its mark.
     """
-    mark = prepare(target, source.schema).properties.get(_OPEN_MARK)
+    mark = prepare(target, source.schema).properties.get(UPSERT_MARK)
     if is_finished(target, run):
         return
     if not mark:
         mark = json.dumps(high_mark(target.table.read_for_rewrite(), modified_at))
-        target.table.set_properties({_OPEN_MARK: mark})
+        target.table.set_properties({UPSERT_MARK: mark})
     batch = _modified_since(source, modified_at, json.loads(mark))
     merge(target, batch.withColumn(DELETED, F.lit(False)), key, run)
-    target.table.set_properties({_OPEN_MARK: ""})
+    target.table.set_properties({UPSERT_MARK: ""})
 
 
 def missed_by_upsert(
@@ -137,9 +162,8 @@ def high_mark(rows: DataFrame, name: str) -> str | None:
     return rows.agg(greatest.cast("string")).first()[0]
 
 
-def _record_copied(target: Target, stored: DataFrame, run_no: int, run: Run) -> None:
-    copied = stored.where(F.col(RUN_NO) == run_no)
-    target.record(manifest(copied, target.layout.partition_columns), run)
+def _copied_by(target: Target, run_no: int) -> DataFrame:
+    return target.read().where(F.col(RUN_NO) == run_no)
 
 
 def _fit_to_partitioned(target: Target, source: DataFrame) -> DataFrame:

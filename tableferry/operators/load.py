@@ -10,57 +10,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableferry.catalog.properties import (
+    APPEND_MARK,
+    CONVERSION,
+    KEEPS_HISTORY,
+    STORED_RUN,
+    UNDOABLE_RUN,
+    UNFINISHED,
+    UPSERT_MARK,
+)
 from tableferry.catalog.table import Table, TableInfo
 from tableferry.catalog.warehouse import Target
 from tableferry.errors import LoadError
+from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange, conform
 from tableferry.operators.days import read_days, replace_days
 from tableferry.operators.manifest import manifest
-from tableferry.operators.rebuild import rebuild, settle
+from tableferry.operators.positions import AppliedPositions
+from tableferry.operators.rebuild import Check, rebuild, settle
 from tableferry.plans.schema import Action, LoadPlan, plan_load
 from tableferry.plans.spec import Layout, Run
 
-# The table property naming the last run whose data was stored completely, and its value meanwhile.
-STORED_RUN = "tableferry.stored_run"
-UNFINISHED = "unfinished"
 
-# The table property that marks a history, which a load with the wrong policy must not replace.
-KEEPS_HISTORY = "tableferry.keeps_history"
-
-# The table property naming a rewrite of all partitions in wider types, until that is recorded.
-_WIDENING = "tableferry.widening"
-
-
-def load(target: Target, snapshot: DataFrame, run: Run) -> Action:
+def load(target: Target, snapshot: DataFrame, run: Run, check: Check | None = None) -> Action:
     """Create, reload or evolve `target` from `snapshot`, then record the partitions written.
 
     The source is copied once: the ledger's partitions and counts come from the stored files.
     Calling this again with the same `run` picks up where that run stopped, and copies the source
-    again only if its data had not been stored completely.
+    again only if its data had not been stored completely. A table that another tool made under the
+    target's name is taken over, whatever its format. If it was external, its files stay untouched.
+
+    Args:
+        check: See `rebuild`. It needs a policy that switches tables.
 
     Raises:
         LoadError: The snapshot does not fit the target. Nothing has been written.
     """
+    action = store_once(target, snapshot, run, check)
+    if action is not Action.ALREADY_DONE:
+        target.record(stored_manifest(target, [run.day]), run)
+    return action
+
+
+def store_once(target: Target, snapshot: DataFrame, run: Run, check: Check | None = None) -> Action:
+    """The first half of `load`: store the snapshot, unless this run has done so before."""
     target.layout.check(snapshot.columns)
     if target.is_recorded(run):
         return Action.ALREADY_DONE
 
-    info = current_state(target.table)
-    if info and info.properties.get(STORED_RUN) == target.stamp(run):
+    info, stamp = current_state(target.table), target.stamp(run)
+    if info and info.properties.get(STORED_RUN) == stamp:
         action = Action.RECORD_ONLY
     else:
-        action = store(target, info, with_load_date(snapshot, target.layout, run), [run.day])
-        target.table.set_properties({STORED_RUN: target.stamp(run)})
-
-    target.record(stored_manifest(target, [run.day]), run)
+        rows = with_layout_columns(snapshot, target.layout, run)
+        action = store(target, info, rows, [run.day], stamp, check)
+    AppliedPositions(target).forget()
     return action
 
 
-def with_load_date(rows: DataFrame, layout: Layout, run: Run) -> DataFrame:
-    """`rows` with the run date as text in the layout's load-date column, if it has one."""
-    if layout.date_column is None:
+def with_layout_columns(rows: DataFrame, layout: Layout, run: Run) -> DataFrame:
+    """`rows` with the partition columns that a load adds: the run date as text, or a key bucket."""
+    if layout.date_column:
+        rows = rows.withColumn(layout.date_column, F.lit(run.day.isoformat()))
+    return with_key_bucket(rows, layout)
+
+
+def with_key_bucket(rows: DataFrame, layout: Layout) -> DataFrame:
+    """`rows` with the layout's bucket, if any. Keys are hashed as text, so their type may grow."""
+    if not layout.buckets:
         return rows
-    return rows.withColumn(layout.date_column, F.lit(run.day.isoformat()))
+    digest = F.xxhash64(*(column(name).cast("string") for name in layout.buckets.key))
+    bucket = F.pmod(digest, F.lit(layout.buckets.count)).cast("int")
+    return rows.withColumn(layout.buckets.column, bucket)
 
 
 def current_state(table: Table) -> TableInfo | None:
@@ -69,38 +90,58 @@ def current_state(table: Table) -> TableInfo | None:
     if not table.exists():
         return None
     table.refresh()
-    return table.describe()
+    return table.describe(any_format=True)
+
 
+def store(
+    target: Target,
+    info: TableInfo | None,
+    rows: DataFrame,
+    days: Sequence[date],
+    stamp: str = "",
+    check: Check | None = None,
+) -> Action:
+    """Write `rows`, which already carry their load dates `days`, as the target's state requires.
 
-def store(target: Target, info: TableInfo | None, rows: DataFrame, days: Sequence[date]) -> Action:
-    """Write `rows`, which already carry their load dates `days`, as the target's state requires."""
+    Args:
+        stamp: What `STORED_RUN` says once they are stored completely.
+    """
     table, layout, policy = target.table, target.layout, target.policy
     if info and KEEPS_HISTORY in info.properties and not policy.keep_history:
         raise LoadError(f"{target.name} holds a history; unset {KEEPS_HISTORY} to replace it")
-    marks = {KEEPS_HISTORY: "true"} if policy.keep_history else {}
+    if check and not policy.switches_tables:
+        raise LoadError(f"loads write into {target.name} directly, so they cannot be checked first")
+    # How far appends and upserts had come says nothing about the rows of a snapshot.
+    marks = {APPEND_MARK: "", UPSERT_MARK: ""}
+    if policy.keep_history:
+        marks[KEEPS_HISTORY] = "true"
 
     plan = plan_load(rows.schema, info, layout, policy.keep_history)
     varying = layout.columns if len(days) == 1 else layout.partition_columns
     rows = arrange(conform(rows, plan.schema), varying, policy.max_files)
-    if plan.action is Action.CREATE:
-        table.create_from(rows, layout.partition_columns, marks)
-        return plan.action
-
-    table.set_properties({STORED_RUN: UNFINISHED, **marks})
-    if policy.keep_history:
+    if info and policy.keep_history:
+        table.set_properties({STORED_RUN: UNFINISHED, **marks})
         _alter(target, info, plan)
         replace_days(target, rows, days)
-    elif plan.action is Action.RELOAD and (policy.in_place or not info.managed):
+        table.set_properties({STORED_RUN: stamp})
+    elif policy.in_place and _fits_as_it_is(info, plan):
+        table.set_properties({STORED_RUN: UNFINISHED, UNDOABLE_RUN: "", **marks})
         table.overwrite(rows)
+        table.set_properties({STORED_RUN: stamp})
     else:
-        rebuild(table, rows, layout.partition_columns)
+        marks |= {STORED_RUN: stamp, UNDOABLE_RUN: stamp if info and policy.keep_previous else ""}
+        rebuild(table, rows, layout.partition_columns, marks, check=check, adopt=True)
     return plan.action
 
 
+def stored_rows(target: Target, days: Sequence[date]) -> DataFrame:
+    """The rows that loads of `days` are responsible for, read back by table name."""
+    return read_days(target, days) if target.policy.keep_history else target.read()
+
+
 def stored_manifest(target: Target, days: Sequence[date]) -> DataFrame:
-    """The partitions that loads of `days` are responsible for, read back by table name."""
-    rows = read_days(target, days) if target.policy.keep_history else target.read()
-    return manifest(rows, target.layout.partition_columns)
+    """The partitions of `stored_rows`."""
+    return manifest(stored_rows(target, days), target.layout.partition_columns)
 
 
 def prepare(target: Target, schema: StructType) -> TableInfo:
@@ -111,23 +152,27 @@ def prepare(target: Target, schema: StructType) -> TableInfo:
     return _alter(target, info, plan)
 
 
+def _fits_as_it_is(info: TableInfo | None, plan: LoadPlan) -> bool:
+    return plan.action is Action.RELOAD and info.spark_parquet and plan.schema == info.schema
+
+
 def _alter(target: Target, info: TableInfo | None, plan: LoadPlan) -> TableInfo:
     """Give the table the planned schema and keep its rows."""
     table, columns = target.table, target.layout.partition_columns
     if plan.action is Action.CREATE:
         table.create(plan.schema, columns)
-    elif plan.action is Action.ADD_COLUMNS:
-        table.add_columns(StructType(plan.schema.fields[len(info.schema) :]))
-    elif plan.action is Action.WIDEN:
-        # The catalog cannot change the type of a Parquet column in place.
+    elif plan.action is Action.WIDEN or not info.spark_parquet:
+        # The catalog cannot change a format, or the type of a Parquet column, in place.
         rows = conform(table.read_for_rewrite(), plan.schema)
         rows = arrange(rows, columns, target.policy.max_files)
-        rebuild(table, rows, columns, {_WIDENING: f"widening-{uuid4().hex}"})
-    if plan.action is not Action.RELOAD:
+        rebuild(table, rows, columns, {CONVERSION: f"conversion-{uuid4().hex}"}, adopt=True)
+    elif plan.action is Action.ADD_COLUMNS:
+        table.add_columns(StructType(plan.schema.fields[len(info.schema) :]))
+    if not _fits_as_it_is(info, plan):
         info = table.describe()
 
-    if name := info.properties.get(_WIDENING):
-        if not target.is_recorded(widening := Run(None, name)):
-            target.record(manifest(table.read(), columns), widening)
-        table.set_properties({_WIDENING: ""})
+    if name := info.properties.get(CONVERSION):
+        if not target.is_recorded(conversion := Run(None, name)):
+            target.record(manifest(table.read(), columns), conversion)
+        table.set_properties({CONVERSION: ""})
     return info

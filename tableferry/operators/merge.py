@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.catalog.warehouse import Target
+from tableferry.errors import LayoutError
 from tableferry.functions.partitions import partition_key, partition_texts
 from tableferry.functions.sql import column
-from tableferry.operators.arrange import arrange, conform
-from tableferry.operators.load import STORED_RUN, prepare
-from tableferry.operators.manifest import in_partitions, manifest
-from tableferry.operators.rebuild import rebuild
-from tableferry.operators.rewrite import is_finished, rewrite_partitions
+from tableferry.operators.arrange import conform
+from tableferry.operators.load import prepare, with_key_bucket
+from tableferry.operators.manifest import manifest
+from tableferry.operators.positions import POSITION, AppliedPositions
+from tableferry.operators.rebuild import settle
+from tableferry.operators.rewrite import is_finished, rewrite_partitions, rewrite_whole
+from tableferry.operators.selection import PartitionGroup, gather
 from tableferry.plans.spec import Run
 from tableferry.scratch import Scratch
 
@@ -63,44 +68,72 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
 
 
 def merge_log(target: Target, changes: DataFrame, log: ChangeLog, run: Run) -> None:
-    """Apply a change log to an existing target. Order and repeated deliveries do not matter."""
-    merge(target, log.deciding(changes, target.read().columns), log.key, run)
+    """Apply a change log to an existing target.
+
+    Order and repeated deliveries do not matter, within a call or from one call to the next: the
+    position of each key's last change is kept beside the target until a full load replaces it.
+    """
+    settle(target.table)
+    columns, positions = target.read().columns, AppliedPositions(target, log.key)
+    changes = with_key_bucket(changes, target.layout).withColumn(POSITION, column(log.position))
+    schema = prepare(target, changes.select(*map(column, columns)).schema).schema
+    with Scratch(target.table.spark) as scratch:
+        deciding = log.deciding(changes, [*columns, POSITION])
+        fresh = scratch.store(positions.newer(deciding, _buckets_of(target, changes, log.key)))
+        if not is_finished(target, run):
+            _merge_stored(target, _as_changes(fresh, schema), log.key, run)
+        # Positions come last: a restart after a stop in between finds the same changes fresh.
+        positions.remember(fresh)
 
 
 def merge(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> None:
     """Apply `changes`, whole rows with `DELETED` and one per key, and record what was rewritten.
 
-    Only partitions that gain, lose or change a row are rewritten, and those left empty are
-    dropped. An unpartitioned target is rebuilt beside itself. `key` must be unique and never null.
+    Only partitions that gain, lose or change a row are rewritten, and those left empty are dropped.
+    Finding them takes a scan of the target's keys, except in a layout by key bucket, where no other
+    bucket is read. An unpartitioned target is rebuilt. `key` must be unique and never null.
     """
+    changes = with_key_bucket(changes, target.layout)
     schema = prepare(target, changes.drop(DELETED).schema).schema
     if is_finished(target, run):
         return
-    changes = conform(changes, schema.toNullable().add(DELETED, "boolean"))
     with Scratch(target.table.spark) as scratch:
-        merge_stored(target, scratch.store(changes), key, run)
+        _merge_stored(target, scratch.store(_as_changes(changes, schema)), key, run)
+
 
+def _as_changes(changes: DataFrame, schema: StructType) -> DataFrame:
+    return conform(changes, schema.toNullable().add(DELETED, "boolean"))
 
-def merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> None:
+
+def _merge_stored(target: Target, changes: DataFrame, key: Sequence[str], run: Run) -> None:
     """Like `merge`, for changes that have the target's schema and are read from files.
 
     Their size is thus known, and Spark broadcasts them only if they are small enough.
     """
-    stored, columns = target.table.read_for_rewrite(), target.layout.partition_columns
-    merged = apply_changes(stored, changes, key)
-    if columns:
-        with Scratch(target.table.spark) as scratch:
-            addressed = scratch.store(_addressed_partitions(stored, changes, key, columns))
-            touched = _altered_partitions(addressed, stored, changes, key, columns)
-            rewrite_partitions(target, merged, touched, run)
+    stored = _buckets_of(target, changes, key).select(target.table.read_for_rewrite())
+    merged, columns = apply_changes(stored, changes, key), target.layout.partition_columns
+    if not columns:
+        rewrite_whole(target, None if changes.isEmpty() else merged, run)
         return
+    with Scratch(target.table.spark) as scratch:
+        addressed = scratch.store(_addressed_partitions(stored, changes, key, columns))
+        differing = partial(_differing_partitions, stored, changes, key)
+        altered = gather(scratch, addressed.where("_same_keys"), columns, differing)
+        touched = addressed.where("NOT _same_keys").unionByName(
+            addressed.join(altered, list(columns), "left_semi")
+        )
+        rewrite_partitions(target, merged, touched, run)
+
 
-    stamp = target.stamp(run)
-    if not changes.isEmpty():
-        rebuild(target.table, arrange(merged, (), target.policy.max_files), (), {STORED_RUN: stamp})
-    # On a restart no change may be left, although the table was rewritten and not yet recorded.
-    if target.table.describe().properties.get(STORED_RUN) == stamp:
-        target.record(manifest(target.read(), ()), run)
+def _buckets_of(target: Target, changes: DataFrame, key: Sequence[str]) -> PartitionGroup:
+    """The key buckets that `changes` fall into, of which the layout fixes the number."""
+    buckets = target.layout.buckets
+    if not buckets:
+        return PartitionGroup((), [()])
+    if not set(buckets.key) <= set(key):
+        raise LayoutError(f"{target.name} has buckets by {buckets.key}, not by its key {key}")
+    columns = [buckets.column]
+    return PartitionGroup(columns, changes.select(*partition_texts(columns)).distinct().collect())
 
 
 def _addressed_partitions(
@@ -135,20 +168,15 @@ def _addressed_partitions(
     )
 
 
-def _altered_partitions(
-    addressed: DataFrame,
-    stored: DataFrame,
-    changes: DataFrame,
-    key: Sequence[str],
-    columns: Sequence[str],
+def _differing_partitions(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], group: PartitionGroup
 ) -> DataFrame:
-    """The `addressed` partitions, without those whose rows are all replaced by identical ones.
+    """Those of `group` in which a change replaces a row by one that is not identical.
 
-    Whole rows are read and compared only in partitions that neither gain nor lose a key.
+    Whole rows need to be compared only in partitions that neither gain nor lose a key.
     """
-    in_doubt = in_partitions(addressed.where("_same_keys"), columns)
-    values = F.struct(*(column(name) for name in stored.columns if name not in columns))
-    new = in_doubt(changes.where(~F.col(DELETED))).select(*map(column, key), values.alias("_new"))
-    differing = in_doubt(stored).join(new, list(key)).where(values != F.col("_new"))
-    altered = addressed.join(manifest(differing, columns), list(columns), "left_semi")
-    return addressed.where("NOT _same_keys").unionByName(altered)
+    values = F.struct(*(column(name) for name in stored.columns if name not in group.columns))
+    arriving = group.select(changes.where(~F.col(DELETED)))
+    new = arriving.select(*map(column, key), values.alias("_new"))
+    differing = group.select(stored).join(new, list(key)).where(values != F.col("_new"))
+    return manifest(differing, group.columns)

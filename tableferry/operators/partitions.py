@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tableferry.catalog.table import Partition, Table
 from tableferry.errors import LoadError
 from tableferry.functions.partitions import folder_name, partition_texts
-from tableferry.scratch import materialize
+from tableferry.scratch import Scratch
 
 # How many partitions one ALTER TABLE statement names.
 PARTITIONS_PER_STATEMENT = 200
@@ -23,16 +23,17 @@ def drop_partitions(table: Table, batch: DataFrame) -> None:
     Partitions that the table lacks are ignored, so dropping again changes nothing.
     """
     columns = table.describe().partition_columns
-    in_batch = batch.select(*partition_texts(columns)).distinct()
-    drop_listed(table, table.partitions(columns).join(in_batch, list(columns), "left_semi"))
+    with Scratch(table.spark) as scratch:
+        drop_listed(table, scratch.store(batch.select(*partition_texts(columns)).distinct()))
 
 
 def drop_listed(table: Table, partitions: DataFrame) -> None:
     """Drop `partitions`, given as one row of partition texts each."""
     for group in _in_groups(partitions):
         if table.in_hive_metastore:
-            _refuse_lookalikes(table, group, partitions)
-        table.drop_partitions(group)
+            group = [each for each in group if _is_safe_to_drop(table, each, partitions)]
+        if group:
+            table.drop_partitions(group)
 
 
 def register_partitions(table: Table, batch: DataFrame) -> None:
@@ -57,7 +58,7 @@ def repair(table: Table) -> DataFrame:
     after = table.partitions(columns).withColumn("_after", F.lit(True))
     action = F.when(F.isnull("_before"), "added").when(F.isnull("_after"), "dropped")
     changes = before.join(after, columns, "full").withColumn("action", action.otherwise("kept"))
-    return materialize(changes.drop("_before", "_after"))
+    return changes.drop("_before", "_after")
 
 
 def _in_groups(partitions: DataFrame) -> Iterator[Sequence[Partition]]:
@@ -66,13 +67,19 @@ def _in_groups(partitions: DataFrame) -> Iterator[Sequence[Partition]]:
     return batched((row.asDict() for row in rows), PARTITIONS_PER_STATEMENT)
 
 
-def _refuse_lookalikes(table: Table, group: Sequence[Partition], doomed: DataFrame) -> None:
-    """The Hive metastore reads a dot as "any character", so dropping `a.b` drops `a_b` as well."""
-    for partition in group:
-        if any("." in text for text in partition.values()):
-            matched = table.partitions(doomed.columns, under=partition)
-            if not matched.join(doomed, doomed.columns, "left_anti").isEmpty():
-                raise LoadError(
-                    f"dropping {folder_name(partition)} from {table.identifier} would make the "
-                    "metastore drop partitions with similar names too"
-                )
+def _is_safe_to_drop(table: Table, partition: Partition, doomed: DataFrame) -> bool:
+    """The Hive metastore reads a dot as "any character", so dropping `a.b` drops `a_b` as well.
+
+    Such a partition is skipped if the table lacks it, and refused if it would take others along.
+    """
+    if not any("." in text for text in partition.values()):
+        return True
+    if not table.has_partition(partition):
+        return False
+    matched = table.partitions(doomed.columns, under=partition)
+    if not matched.join(doomed, doomed.columns, "left_anti").isEmpty():
+        raise LoadError(
+            f"dropping {folder_name(partition)} from {table.identifier} would make the "
+            "metastore drop partitions with similar names too"
+        )
+    return True

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tableferry.catalog.table import Table
 from tableferry.catalog.warehouse import Target
 from tableferry.functions.sql import column
-from tableferry.operators.load import current_state, load, store, with_load_date
+from tableferry.operators.load import current_state, load, store, with_layout_columns
 from tableferry.plans.spec import Run
 
 REASON = "quarantine_reason"
@@ -48,5 +48,6 @@ def load_or_quarantine(target: Target, snapshot: DataFrame, quarantine: Table, r
     reason = rejection_reason(target.layout.columns)
     aside = replace(target, table=quarantine, layout=replace(target.layout, columns=(REASON,)))
     rejected = snapshot.where(reason.isNotNull()).withColumn(REASON, reason)
-    store(aside, current_state(quarantine), with_load_date(rejected, aside.layout, run), [run.day])
+    rejected = with_layout_columns(rejected, aside.layout, run)
+    store(aside, current_state(quarantine), rejected, [run.day])
     load(target, snapshot.where(reason.isNull()), run)

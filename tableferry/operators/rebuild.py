@@ -1,23 +1,38 @@
 """Replacing a table as a whole while it stays readable.
 
-The new table is written under a staging name and takes over by two renames. The tables that exist
-therefore tell how far a rebuild that stopped had come:
+The new rows go into a folder of their own, under a helper name, and one change to the table's
+catalog entry then makes it stand for that folder. No file is moved, so nothing is copied on an
+object store. The old table is dropped afterwards. There are three helpers:
 
-    table + staged      it was still writing         the staged table is discarded
-    retired + staged    it was between the renames   the staged table takes over
-    retired + table     it was cleaning up           the retired table is dropped
+    staged      the new table, until it has taken over
+    retired     the old table, until it is dropped
+    previous    the old table, if it is kept so that the load can be undone
+
+Helpers are external tables, so dropping one by hand removes no data. Which of them exist, and
+whether they share the table's folder, tells how far a rebuild that stopped had come.
+
+A Hive metastore cannot change the columns, layout or format of an entry in one step. There such a
+rebuild takes two renames of entries, and the name is missing in between. An error puts the old
+table back at once; after a kill at that very moment the next operation on the table does.
 
 Only one rebuild of a table may run at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tableferry.catalog.table import Table
+from tableferry.catalog.properties import UNDOABLE_RUN
+from tableferry.catalog.table import Table, TableInfo
 from tableferry.errors import LoadError
+from tableferry.functions.files import alternate_folder
+from tableferry.storage import StoragePath
+
+# Is shown the new rows as they are stored, before any reader is. It raises to stop the rebuild.
+Check = Callable[[DataFrame], None]
 
 
 def rebuild(
@@ -25,38 +40,115 @@ def rebuild(
     rows: DataFrame,
     partition_columns: Sequence[str],
     properties: Mapping[str, str] | None = None,
+    *,
+    check: Check | None = None,
+    adopt: bool = False,
 ) -> None:
-    """Make `table` hold exactly `rows`, with their schema, in the given layout.
+    """Make `table`, present or not, a managed Parquet table of exactly `rows` in that layout.
 
     `rows` must be arranged for the write already, and may be read from `table` itself. The table's
     properties and comment carry over, and any new `properties` appear together with the rows.
+
+    Args:
+        adopt: Whether an external table may be taken over. Its own files stay where they are.
     """
-    info = table.describe()
-    if not info.managed:
-        raise LoadError(f"{table.identifier} is external, so its folder cannot be swapped")
+    info = table.describe(any_format=True) if table.exists() else None
+    if info and not (info.managed or adopt):
+        raise LoadError(f"{table.identifier} is external; only a full load takes it over")
+    properties = {**(info.properties if info else {}), UNDOABLE_RUN: "", **(properties or {})}
     staged = table.companion("staged")
-    staged.drop()
-    staged.create_from(rows, partition_columns, {**info.properties, **(properties or {})})
-    table.rename_to(table.companion("retired"))
-    settle(table)
+    with _settled(table):
+        staged.create(rows.schema, partition_columns, properties)
+        staged.entry.relocate(_free_folder(table, info, _remove_new_folder(staged)))
+        staged.overwrite(rows)
+        if check:
+            check(staged.read())
+        _take_over(table, staged, keep_old=bool(properties[UNDOABLE_RUN]))
+
+
+def restore_previous(table: Table, properties: Mapping[str, str]) -> None:
+    """Put the kept table back with its rows, columns and partitions, and drop the present one."""
+    previous = table.companion("previous")
+    with _settled(table):
+        previous.set_properties({**properties, UNDOABLE_RUN: ""})
+        _take_over(table, previous, keep_old=False)
 
 
 def settle(table: Table) -> None:
     """Finish or undo a rebuild that stopped. Without one this does nothing."""
-    staged, retired = table.companion("staged"), table.companion("retired")
-    if not retired.exists():
-        staged.drop()
-        return
+    staged, retired, previous = map(table.companion, ("staged", "retired", "previous"))
     if not table.exists():
-        if _renamed_badly(retired):
-            # They point into the folder that is about to be filled, and a drop would empty it.
-            retired.forget_missing_partitions()
-        staged.rename_to(table)
-    if _renamed_badly(table):
-        table.sync_partitions()
-    retired.drop()
-
-
-def _renamed_badly(table: Table) -> bool:
-    """Spark's in-memory catalog moves a renamed table's folder, but not all partition locations."""
-    return not table.in_hive_metastore and bool(table.describe().partition_columns)
+        if not retired.exists():
+            discard(staged)
+            discard(previous)
+            return
+        retired.rename_to(table)
+
+    table.entry.reclaim_folder()
+    for successor in (staged, previous):
+        if _shares_folder(successor, table):
+            table.entry.copy_partitions(successor.entry)
+            successor.drop()
+    discard(staged)
+
+    if _shares_folder(retired, table):
+        retired.drop()
+    elif retired.exists():
+        discard(previous)
+        if table.describe(any_format=True).properties.get(UNDOABLE_RUN):
+            retired.rename_to(previous)
+        else:
+            discard(retired)
+
+
+def discard(helper: Table) -> None:
+    """Drop a helper as the table that it stands for: with its files if that was managed."""
+    if helper.exists():
+        helper.entry.reclaim_folder()
+        helper.drop()
+
+
+@contextmanager
+def _settled(table: Table) -> Iterator[None]:
+    """Settle the table after the block, also if that fails."""
+    try:
+        yield
+    except Exception:
+        settle(table)
+        raise
+    settle(table)
+
+
+def _take_over(table: Table, successor: Table, keep_old: bool) -> None:
+    retired = table.companion("retired")
+    if not table.exists():
+        successor.rename_to(table)
+    elif table.entry.can_become(successor.entry):
+        retired.create_like(table)
+        _remove_new_folder(retired)
+        retired.entry.mirror(table.entry)
+        if keep_old:
+            retired.entry.copy_partitions(table.entry)
+        table.entry.become(successor.entry)
+    else:
+        table.entry.release_folder()
+        table.rename_to(retired)
+        successor.rename_to(table)
+
+
+def _remove_new_folder(helper: Table) -> str:
+    """Remove the empty folder that creating `helper` has just made, and give its parent."""
+    location = helper.entry.location
+    StoragePath(helper.spark, location).remove(recursive=False)
+    return location.rpartition("/")[0]
+
+
+def _free_folder(table: Table, info: TableInfo | None, database_folder: str) -> str:
+    """The table's usual folder or, while that is taken, a new one beside it."""
+    usual = f"{database_folder}/{table.name.lower()}"
+    taken = StoragePath(table.spark, usual).exists() or info and info.location == usual
+    return alternate_folder(usual) if taken else usual
+
+
+def _shares_folder(helper: Table, table: Table) -> bool:
+    return helper.exists() and helper.entry.location == table.entry.location

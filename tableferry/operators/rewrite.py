@@ -7,12 +7,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.catalog.properties import STORED_RUN
 from tableferry.catalog.warehouse import Target
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange
-from tableferry.operators.manifest import in_partitions, manifest
+from tableferry.operators.manifest import manifest
 from tableferry.operators.partitions import drop_listed
+from tableferry.operators.rebuild import rebuild
+from tableferry.operators.selection import PartitionGroup, gather, partition_groups
 from tableferry.plans.spec import Run
+from tableferry.scratch import Scratch
 
 
 def rewrite_partitions(target: Target, rows: DataFrame, touched: DataFrame, run: Run) -> None:
@@ -38,15 +42,38 @@ def rewrite_partitions(target: Target, rows: DataFrame, touched: DataFrame, run:
         return journal.read().where(F.col(tag) == tags[tag]).select("entry.*")
 
     touched = noted("attempt")
-    rows = rows.transform(in_partitions(touched, columns))
-    table.overwrite_partitions(arrange(rows, columns, target.policy.max_files, touched))
+    for group in partition_groups(touched.where("n_rows > 0"), columns):
+        share = arrange(group.select(rows), columns, target.policy.max_files, group.select(touched))
+        table.overwrite_partitions(share)
     drop_listed(table, touched.where("n_rows = 0").drop("n_rows"))
 
-    written = table.read().transform(in_partitions(noted("run"), columns))
-    target.record(manifest(written, columns), run)
+    record_partitions(target, noted("run").drop("n_rows").distinct(), run)
     journal.drop()
 
 
+def rewrite_whole(target: Target, rows: DataFrame | None, run: Run) -> None:
+    """Make an unpartitioned target hold `rows`, if there is any change, and record that."""
+    table, stamp = target.table, target.stamp(run)
+    if rows is not None:
+        rebuild(table, arrange(rows, (), target.policy.max_files), (), {STORED_RUN: stamp})
+    # On a restart no change may be left, although the table was rewritten and not yet recorded.
+    if table.describe().properties.get(STORED_RUN) == stamp:
+        target.record(manifest(target.read(), ()), run)
+
+
+def record_partitions(
+    target: Target, partitions: DataFrame, run: Run, rows: DataFrame | None = None
+) -> None:
+    """Record those of `partitions` that hold any of `rows`, by default the target's stored rows."""
+    columns, rows = target.layout.partition_columns, target.read() if rows is None else rows
+
+    def count(group: PartitionGroup) -> DataFrame:
+        return manifest(group.select(rows), columns)
+
+    with Scratch(target.table.spark) as scratch:
+        target.record(gather(scratch, partitions, columns, count), run)
+
+
 def is_finished(target: Target, run: Run) -> bool:
     """Whether the ledger has the run. If it stopped before dropping its journal, that goes now."""
     if not target.is_recorded(run):

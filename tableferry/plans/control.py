@@ -174,6 +174,31 @@ def layout_plan(control: DataFrame) -> DataFrame:
     )
 
 
+def with_source_fit(rows: DataFrame, source_columns: DataFrame) -> DataFrame:
+    """For winning rows: `with_layout`, the `source_names`, and whether a load finds them `usable`.
+
+    The names are null if the source is gone. A row is then judged on its own fields alone.
+    """
+    sources = source_columns.groupBy(*SOURCE_KEY).agg(
+        F.collect_list("column_name").alias("source_names")
+    )
+    names = F.col("source_names")
+    levels = F.array_remove(F.split(F.lower(configured_columns()), ","), "")
+    plain = F.lit(rf"^{_PLAIN_NAME.pattern}\z")
+    faults = [
+        *(F.zeroifnull(F.length(name)) == 0 for name in _REQUIRED_FIELDS),
+        *(~F.rlike(name, plain) for name in ("msl_dbase", *TARGET_KEY)),
+        F.isnull("layout"),
+        F.array_size("added") != 1,
+        F.array_size("existing") == 0,
+        F.array_distinct(levels) != levels,
+        F.array_size(F.array_except("existing", names)) > 0,
+        F.forall(names, lambda name: F.array_contains(levels, F.lower(name))),
+    ]
+    rows = with_layout(rows).join(sources, SOURCE_KEY, "left")
+    return rows.withColumn("usable", ~F.greatest(*faults))
+
+
 def problems(control: DataFrame, source_columns: DataFrame) -> DataFrame:
     """One row per `control_id` and `problem` that would make a load fail or ignore the row."""
     rows = with_layout(control)

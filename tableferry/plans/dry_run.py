@@ -3,6 +3,7 @@
 The inputs are the control table and exported listings:
 
     source_columns       msl_dbase, msl_table, column_name, ordinal_position, data_type
+    source_declarations  msl_dbase, msl_table, column_name, column_type, key_position
     target_columns       hv_dbase, hv_table, column_name, data_type, partition_level
     catalog_partitions   hv_dbase, hv_table, partition_name, partition_location
     warehouse_files      file_path, size_bytes, modified_at
@@ -19,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.files import folder_of, table_folder
+from tableferry.functions.files import folder_of, in_usual_folder, table_folder
 from tableferry.functions.text import ascii_lower, dotted, names_in_order
 from tableferry.operators.groups import join_lookup, with_group_totals
 from tableferry.plans.control import (
@@ -29,8 +30,10 @@ from tableferry.plans.control import (
     configured_columns,
     winning_rows,
     with_layout,
+    with_source_fit,
 )
 from tableferry.plans.schema import common_type_name
+from tableferry.sources.native_types import INTEGER_TYPES
 
 _COLUMN_KEY = [*TARGET_KEY, "column_name"]
 
@@ -89,21 +92,54 @@ def column_drift(
 def type_changes(
     control: DataFrame, source_columns: DataFrame, target_columns: DataFrame
 ) -> DataFrame:
-    """What a reload does with each column whose type differs between source and target.
+    """What the next load does with each column whose type differs between source and target.
 
-    The `outcome` is `fits` if the target's type holds every value, `widen` if the target has to
-    take the `common_type`, and `refuse` if there is none. Only a rebuild gets past a refusal.
+    The `outcome` is `invalid_control` if there will be no load, `rebuild` if new columns or a new
+    layout rebuild the target anyway, and otherwise `retype`: a reload in the source's type. A
+    target that keeps its history takes the `common_type` instead, and refuses the load if there is
+    none. A source column that the load date replaces is never stored, and not reported.
     """
-    common = F.col("common_type")
-    outcome = F.when(common.isNull(), "refuse").when(common == F.col("target_type"), "fits")
+    layouts = target_columns.groupBy(*TARGET_KEY).agg(
+        F.collect_list("column_name").alias("target_names"),
+        names_in_order("partition_level", "column_name").alias("actual_columns"),
+    )
+    has_new_names = F.array_size(F.array_except("source_names", "target_names")) > 0
+    outcome = (
+        F.when(~F.col("usable"), "invalid_control")
+        .when(has_new_names | (configured_columns() != F.col("actual_columns")), "rebuild")
+        .otherwise("retype")
+    )
+    load_date = F.lower(F.get("added", 0))
+    stored_names = F.filter("source_names", lambda name: ~F.lower(name).eqNullSafe(load_date))
+    routes = with_source_fit(winning_rows(control), source_columns)
     return (
-        winning_rows(control, ["msl_dbase", *TARGET_KEY])
-        .join(source_columns.withColumnRenamed("data_type", "source_type"), SOURCE_KEY)
+        join_lookup(routes.withColumn("source_names", stored_names), layouts, TARGET_KEY, "inner")
+        .select(*SOURCE_KEY, *TARGET_KEY, outcome.alias("outcome"), "source_names")
+        .withColumn("column_name", F.explode("source_names"))
+        .join(source_columns, [*SOURCE_KEY, "column_name"])
+        .withColumnRenamed("data_type", "source_type")
         .join(target_columns.withColumnRenamed("data_type", "target_type"), _COLUMN_KEY)
         .where("source_type != target_type")
-        .select("msl_table", "column_name", "source_type", "target_type")
         .withColumn("common_type", common_type_name(F.col("source_type"), F.col("target_type")))
-        .withColumn("outcome", outcome.otherwise("widen"))
+        .select("msl_table", "column_name", "source_type", "target_type", "common_type", "outcome")
+    )
+
+
+def read_plans(declarations: DataFrame) -> DataFrame:
+    """Per source table: its `key_columns`, and whether it can be read in parallel key ranges.
+
+    The `status` is `ranges` if the key starts with an integer, which is then the `split_column`,
+    and otherwise `other_key` or `no_key`.
+    """
+    family = F.lower(F.regexp_extract("column_type", "^[A-Za-z]*", 0))
+    part = F.struct("key_position", "column_name", family.isin(*INTEGER_TYPES).alias("is_integer"))
+    first = F.min(F.when(F.isnotnull("key_position"), part))
+    status = F.when(first.isNull(), "no_key").when(first["is_integer"], "ranges")
+    key_columns = F.when(first.isNotNull(), names_in_order("key_position", "column_name"))
+    return declarations.groupBy(*SOURCE_KEY).agg(
+        key_columns.alias("key_columns"),
+        status.otherwise("other_key").alias("status"),
+        F.when(first["is_integer"], first["column_name"]).alias("split_column"),
     )
 
 
@@ -139,27 +175,42 @@ def shared_targets(control: DataFrame) -> DataFrame:
     )
 
 
-def idle_targets(control: DataFrame, target_columns: DataFrame, ledger: DataFrame) -> DataFrame:
+def idle_targets(
+    control: DataFrame, source_columns: DataFrame, target_columns: DataFrame, ledger: DataFrame
+) -> DataFrame:
     """The tables of the catalog that no load writes to, so that their readers see stale rows.
 
-    The `status` is `superseded` if only overridden control rows name the table, and otherwise
-    `unconfigured`. Names are compared without case, as in the catalog.
+    The `status` is the first that applies: a winning control row names the table but is unusable,
+    `invalid_control`, or its source is missing, `source_gone`; only overridden rows name it,
+    `superseded`; else `unconfigured`. Names are compared without case, as in the catalog.
     """
     target = dotted(*TARGET_KEY).alias("name")
-    places = {
-        "catalog": target_columns.select(target),
-        "control": control.select(target),
-        "winner": winning_rows(control, TARGET_KEY).select(target),
-        "ledger": ledger.select("hivetable"),
-    }
+    fate = (
+        F.when(~F.col("usable"), "invalid_control")
+        .when(F.isnull("source_names"), "source_gone")
+        .otherwise("loaded")
+    )
+    mentions = (
+        with_source_fit(winning_rows(control), source_columns)
+        .select(target, fate.alias("place"))
+        .union(control.select(target, F.lit("superseded")))
+        .union(target_columns.select(target, F.lit("catalog")))
+        .union(ledger.select("hivetable", F.lit("ledger")))
+    )
+
+    def count(place: str) -> Column:
+        return F.count_if(F.col("place") == place)
+
+    statuses = ("loaded", "invalid_control", "source_gone", "superseded")
+    cases = (F.when(count(name) > 0, name) for name in statuses)
+    status = F.coalesce(*cases, F.lit("unconfigured"))
     return (
-        _count_by_place(places, ascii_lower("name").alias("hivetable"))
-        .where("catalog > 0 AND winner = 0")
-        .select(
-            "hivetable",
-            F.when(F.col("control") > 0, "superseded").otherwise("unconfigured").alias("status"),
-            F.col("ledger").alias("n_ledger_rows"),
+        mentions.groupBy(ascii_lower("name").alias("hivetable"))
+        .agg(
+            F.when(count("catalog") > 0, status).alias("status"),
+            count("ledger").alias("n_ledger_rows"),
         )
+        .where("status != 'loaded'")
     )
 
 
@@ -292,7 +343,7 @@ def _usage_beneath(files: DataFrame, wanted: DataFrame) -> DataFrame:
         return F.call_function("substring_index", folder, F.lit("/"), n_levels).alias("folder")
 
     return (
-        files.select(cut(folder_of(F.col("file_path")), deepest), "size_bytes")
+        files.select(cut(folder_of(in_usual_folder("file_path")), deepest), "size_bytes")
         .groupBy("folder")
         .agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes"))
         .withColumn("n_levels", F.explode(F.sequence(F.lit(1), depth)))

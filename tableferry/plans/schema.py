@@ -47,13 +47,14 @@ def plan_load(
 ) -> LoadPlan:
     """Decide how rows with the schema `source`, load date included, get into `target`.
 
-    A target without history holds one snapshot, so new column names or a new layout simply rebuild
-    it from the source. A target with history gains the new columns instead. Either way columns
-    that the source has lost stay, and types only ever grow.
+    A target without history holds one snapshot. New column names or a new layout rebuild it from
+    the source, and a reload takes the source's types, as no stored value is kept. A target with
+    history gains the new columns instead, and its types only ever grow. Columns that the source has
+    lost stay in both, unless the target is rebuilt.
 
     Raises:
         LayoutError: The target's history is stored in another layout.
-        SchemaError: No type holds both the stored and the new values of a column.
+        SchemaError: No type holds both the kept and the new values of a column.
     """
     if target is None:
         return LoadPlan(Action.CREATE, source)
@@ -61,15 +62,27 @@ def plan_load(
         new_names = set(source.names) - set(target.schema.names)
         if new_names or target.partition_columns != layout.partition_columns:
             return LoadPlan(Action.EVOLVE, source)
+        types = {field.name: field.dataType for field in source}
+        kept = [_retyped(field, types.get(field.name, field.dataType)) for field in target.schema]
+        return LoadPlan(Action.RELOAD, T.StructType(kept))
+
     require_layout(target, layout)
+    schema = merge_schemas(target.schema, source)
+    if schema.fields[: len(target.schema)] != target.schema.fields:
+        return LoadPlan(Action.WIDEN, schema)
+    return LoadPlan(Action.RELOAD if schema == target.schema else Action.ADD_COLUMNS, schema)
+
 
+def merge_schemas(first: T.StructType, second: T.StructType) -> T.StructType:
+    """The columns of `first` and then those that only `second` has, in types that hold both.
+
+    Raises:
+        SchemaError: There is no such type for a column.
+    """
     # The catalog cannot hold two names that differ only in case, so those are one column.
-    incoming = {field.name.lower(): field for field in source}
-    kept = [_widened(field, incoming.pop(field.name.lower(), field)) for field in target.schema]
-    schema = T.StructType([*kept, *incoming.values()])
-    if kept != target.schema.fields:
-        return LoadPlan(Action.WIDEN, schema)
-    return LoadPlan(Action.ADD_COLUMNS if incoming else Action.RELOAD, schema)
+    others = {field.name.lower(): field for field in second}
+    shared = [_widened(field, others.pop(field.name.lower(), field)) for field in first]
+    return T.StructType([*shared, *others.values()])
 
 
 def require_layout(target: TableInfo, layout: Layout) -> None:
@@ -135,4 +148,10 @@ def _widened(stored: T.StructField, incoming: T.StructField) -> T.StructField:
             f"column {stored.name} changed from {stored.dataType.simpleString()} to "
             f"{incoming.dataType.simpleString()}, which could lose values"
         )
-    return T.StructField(stored.name, data_type, stored.nullable, stored.metadata)
+    return _retyped(stored, data_type)
+
+
+def _retyped(field: T.StructField, data_type: T.DataType) -> T.StructField:
+    if data_type.simpleString() == field.dataType.simpleString():
+        return field
+    return T.StructField(field.name, data_type, field.nullable, field.metadata)

@@ -13,6 +13,19 @@ from tableferry.errors import LayoutError
 MAX_FILES = 16
 
 
+@dataclass(frozen=True)
+class KeyBuckets:
+    """So many partitions by a hash of the primary key."""
+
+    key: tuple[str, ...]
+    count: int
+
+    @property
+    def column(self) -> str:
+        """The column that loads add. Its name has the count, so another count is another layout."""
+        return f"key_bucket_{self.count}"
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a target is partitioned: by load date, by source columns, by both or not at all.
@@ -21,10 +34,12 @@ class Layout:
         columns: Source columns that become folder levels, outermost first.
         date_column: A text column that the load adds, holding its run date. It is the outermost
             level, and replaces a source column of the same name.
+        buckets: How to compute the one of `columns` that the source does not have.
     """
 
     columns: tuple[str, ...] = ()
     date_column: str | None = None
+    buckets: KeyBuckets | None = None
 
     @classmethod
     def by(cls, *columns: str) -> Layout:
@@ -36,6 +51,14 @@ class Layout:
         """Partition by load date, and within each date by any source columns."""
         return cls(columns, date_column)
 
+    @classmethod
+    def by_key_bucket(cls, key: Sequence[str], count: int) -> Layout:
+        """Partition by a hash of the primary key, so a merge touches only its keys' buckets."""
+        if count < 1:
+            raise ValueError(f"count must be at least 1, not {count}")
+        buckets = KeyBuckets(tuple(key), count)
+        return cls((buckets.column,), buckets=buckets)
+
     @property
     def partition_columns(self) -> tuple[str, ...]:
         """All folder levels, outermost first."""
@@ -43,7 +66,8 @@ class Layout:
 
     def check(self, source_columns: Sequence[str]) -> None:
         """Raise `LayoutError` unless a source with these columns can be stored this way."""
-        unknown = [name for name in self.columns if name not in source_columns]
+        needed = self.buckets.key if self.buckets else self.columns
+        unknown = [name for name in needed if name not in source_columns]
         if unknown:
             raise LayoutError(f"the source lacks the partition columns {unknown}")
         levels = {name.lower() for name in self.partition_columns}
@@ -63,17 +87,27 @@ class Policy:
             to let the size of the data decide.
         keep_history: Whether a load replaces only its own load date instead of the whole table.
         in_place: Whether a whole-table reload clears the table and then writes into it. By default
-            it writes beside the table and swaps, so the previous snapshot stays readable meanwhile
-            and survives a failure. That needs room for both, and on an object store a copy.
+            it writes beside the table and switches, so the previous snapshot stays readable
+            meanwhile and survives a failure. That needs room for both.
+        keep_previous: Whether the table that a load replaces is kept until the next one, so that
+            the load can be undone.
     """
 
     max_files: int | None = MAX_FILES
     keep_history: bool = False
     in_place: bool = False
+    keep_previous: bool = False
 
     def __post_init__(self) -> None:
         if self.max_files is not None and self.max_files < 1:
             raise ValueError(f"max_files must be at least 1, not {self.max_files}")
+        if self.keep_previous and not self.switches_tables:
+            raise ValueError("keep_previous goes with neither keep_history nor in_place")
+
+    @property
+    def switches_tables(self) -> bool:
+        """Whether every load writes a whole new table, which then takes the place of the old."""
+        return not (self.keep_history or self.in_place)
 
 
 @dataclass(frozen=True)

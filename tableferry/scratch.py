@@ -9,11 +9,14 @@ from __future__ import annotations
 import functools
 import re
 import tempfile
+from collections.abc import Iterable
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.storage import StoragePath
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -52,18 +55,24 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once. The result can be read until the `with` block ends."""
-        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid4().hex}")
+    def store(self, rows: DataFrame, more: Iterable[DataFrame] = ()) -> DataFrame:
+        """Compute `rows` once, and then each of `more`, which have the same columns.
+
+        The result has the rows of all, and can be read until the `with` block ends.
+        """
+        return _write_and_read(self._spark, rows, f"{self._folder}/{uuid4().hex}", more)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        StoragePath(self._spark, self._folder).remove(recursive=True)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, more: Iterable[DataFrame] = ()
+) -> DataFrame:
     rows.write.parquet(path)
+    for part in more:
+        part.write.parquet(path, "append")
     return spark.read.schema(rows.schema).parquet(path)

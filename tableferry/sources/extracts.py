@@ -15,6 +15,10 @@ SCHEMAS = {
         "msl_dbase string, msl_table string, column_name string, ordinal_position int, "
         "data_type string"
     ),
+    "source_declarations": (
+        "msl_dbase string, msl_table string, column_name string, ordinal_position int, "
+        "column_type string, key_position int"
+    ),
     "target_columns": (
         "hv_dbase string, hv_table string, column_name string, ordinal_position int, "
         "data_type string, partition_level int"

@@ -15,7 +15,7 @@ change is logged by the transaction that makes it, and that positions become vis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -43,6 +43,7 @@ def consistent_snapshot(
     changes: JdbcTable,
     log: ChangeLog,
     n_ranges: int = N_RANGES,
+    read: Callable[[JdbcTable], DataFrame] | None = None,
 ) -> Iterator[Moment]:
     """The table at one moment, readable until the `with` block ends.
 
@@ -50,11 +51,13 @@ def consistent_snapshot(
     with an executor is thus repeated from those files, never from a table that has moved on.
 
     Args:
-        log: The form of `changes`. Its position and first key column must be integers.
+        log: The form of `changes`. Its position must be an integer.
+        read: How to read `table`. By default in ranges of the first key column, an integer.
     """
     with Scratch(spark) as scratch:
         before = changes.bounds(spark, log.position)
-        blurred = scratch.store(table.snapshot(spark, log.key[0], n_ranges))
+        rows = read(table) if read else table.snapshot(spark, log.key[0], n_ranges)
+        blurred = scratch.store(rows)
         after = changes.bounds(spark, log.position)
         if after is None:
             yield Moment(blurred, None)

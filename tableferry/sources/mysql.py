@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.errors import ControlError
+from tableferry.operators.merge import ChangeLog
 from tableferry.plans.control import SOURCE_URL, ControlRow
 from tableferry.sources.jdbc import N_RANGES, JdbcTable
+from tableferry.sources.live import consistent_snapshot
 from tableferry.sources.native_types import NativeColumn, decode
 
 log = logging.getLogger(__name__)
@@ -43,22 +47,63 @@ class MySqlReader:
             raise ValueError(f"n_ranges must be at least 1, not {self.n_ranges}")
 
     def __call__(self, row: ControlRow) -> DataFrame:
+        """All rows. Each connection sees the table at a moment of its own."""
+        table, columns, key = self._look_up(row)
+        if not key:
+            log.warning("%s has no primary key and is read by one task", row.source)
+        elif self.n_ranges > 1:
+            log.warning(
+                "%s is read over %d connections without a change log, so if it is being written "
+                "to, the copy shows no single moment",
+                row.source,
+                self.n_ranges,
+            )
+        fetched, key = self._fetching(table, columns, key)
+        return self._decoded(self._read(fetched, key), columns)
+
+    @contextmanager
+    def at_one_moment(self, row: ControlRow, log_name: str) -> Iterator[DataFrame]:
+        """All rows as they stood at one moment; see `tableferry.sources.live`.
+
+        Args:
+            log_name: The name of the table's change log in the same database, with `%s` for the
+                table's own name. Beside the table's columns it has those that `ChangeLog` names.
+        """
+        table, columns, key = self._look_up(row)
+        if not key:
+            # It is read with one statement, which sees one moment.
+            yield self(row)
+            return
+        changes = replace(table, table=table.quote(log_name.replace("%s", row.source_table)))
+        changes, _ = self._fetching(changes, columns, key, ChangeLog.position, ChangeLog.kind)
+        table, key = self._fetching(table, columns, key)
+        form, read = ChangeLog(tuple(part.name for part in key)), partial(self._read, key=key)
+        with consistent_snapshot(self.spark, table, changes, form, self.n_ranges, read) as moment:
+            log.info("%s is copied as of change %s", row.source, moment.position)
+            yield self._decoded(moment.rows, columns)
+
+    def _look_up(self, row: ControlRow) -> tuple[JdbcTable, list[NativeColumn], list[NativeColumn]]:
         if not row.host or not row.user:
             raise ControlError(f"the control row of {row.source} lacks a host or a user")
         url = self.url % (row.host, row.source_database)
         schemas = JdbcTable(url, "information_schema.columns", row.user, row.password, self.options)
         table = replace(schemas, table=schemas.quote(row.source_table))
-        columns, key = self._declared_columns(schemas, row)
-        if not key:
-            log.warning("%s has no primary key and is read by one task", row.source)
-        if not self.native_types:
-            return self._read(table, key)
+        return table, *self._declared_columns(schemas, row)
 
+    def _fetching(
+        self, table: JdbcTable, columns: list[NativeColumn], key: list[NativeColumn], *more: str
+    ) -> tuple[JdbcTable, list[NativeColumn]]:
+        """What to read for `columns` and `more`, and the key by which that can be split."""
+        if not self.native_types:
+            return table, key
         # The split must use the key itself, not its text, to make use of the index.
         copies = {part: replace(part, name=f"tableferry_key_{n}") for n, part in enumerate(key)}
         fetched = [native.fetch_sql(table.quote(native.name)) for native in columns]
         fetched += [f"{table.quote(a.name)} AS {table.quote(b.name)}" for a, b in copies.items()]
-        return decode(self._read(table.select(*fetched), list(copies.values())), columns)
+        return table.select(*fetched, *map(table.quote, more)), list(copies.values())
+
+    def _decoded(self, rows: DataFrame, columns: list[NativeColumn]) -> DataFrame:
+        return decode(rows, columns) if self.native_types else rows
 
     def _read(self, table: JdbcTable, key: Sequence[NativeColumn]) -> DataFrame:
         if not key:

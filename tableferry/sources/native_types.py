@@ -27,21 +27,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import ControlError
 from tableferry.functions.sql import column
-from tableferry.functions.text import DAY_PATTERN
+from tableferry.functions.text import DAY_PATTERN, dotted
 
 # The warehouse types of each integer type: signed, then unsigned.
-_INTEGER_TYPES = {
+INTEGER_TYPES = {
     "tinyint": ("tinyint", "smallint"),
     "smallint": ("smallint", "int"),
     "mediumint": ("int", "int"),
     "int": ("int", "bigint"),
+    "integer": ("int", "bigint"),
     "bigint": ("bigint", "decimal(20,0)"),
 }
 
 _CALENDAR_TYPES = {"date": "date", "datetime": "timestamp_ntz", "timestamp": "timestamp_ntz"}
 
-_FETCHED_AS_TEXT = {*_INTEGER_TYPES, *_CALENDAR_TYPES, "bit", "year", "decimal", "time"}
+_FETCHED_AS_TEXT = {*INTEGER_TYPES, *_CALENDAR_TYPES, "bit", "year", "decimal", "time"}
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class NativeColumn:
     @property
     def is_integer(self) -> bool:
         """Whether a table can be cut into ranges of this column."""
-        return self.family in _INTEGER_TYPES
+        return self.family in INTEGER_TYPES
 
     def fetch_sql(self, quoted_name: str) -> str:
         """The select-list item with which the database hands the column to `decode`."""
@@ -74,6 +76,30 @@ def decode(fetched: DataFrame, columns: Sequence[NativeColumn]) -> DataFrame:
     return fetched.select([value for native in columns for value in _decoded(native)])
 
 
+def decode_printed(printed: DataFrame, columns: Sequence[NativeColumn]) -> DataFrame:
+    """Like `decode`, for an export with every value as text: bits in binary, and blobs in hex."""
+
+    def as_fetched(native: NativeColumn) -> Column:
+        text = column(native.name).cast("string")
+        if native.family == "bit":
+            return F.conv(text, 2, 10)
+        if native.family.endswith(("blob", "binary")):
+            return F.to_binary(text, F.lit("hex"))
+        return text.cast(native.family) if native.family in ("float", "double") else text
+
+    return decode(printed.select([as_fetched(each).alias(each.name) for each in columns]), columns)
+
+
+def declared_columns(declarations: DataFrame, source: str) -> list[NativeColumn]:
+    """The columns of `database.table` in order, from a listing of all sources' declarations."""
+    rows = declarations.where(dotted("msl_dbase", "msl_table") == source)
+    rows = rows.select("ordinal_position", "column_name", "column_type").collect()
+    if not rows:
+        raise ControlError(f"no columns are declared for the source {source}")
+    in_order = sorted(rows, key=lambda row: row.ordinal_position)
+    return [NativeColumn(row.column_name, row.column_type) for row in in_order]
+
+
 def _decoded(native: NativeColumn) -> list[Column]:
     if native.family not in _FETCHED_AS_TEXT:
         return [column(native.name)]
@@ -87,7 +113,7 @@ def _decoded(native: NativeColumn) -> list[Column]:
 
 def _number_type(native: NativeColumn) -> str:
     if native.is_integer:
-        signed, unsigned = _INTEGER_TYPES[native.family]
+        signed, unsigned = INTEGER_TYPES[native.family]
         return unsigned if "unsigned" in native.declared.lower() else signed
     sizes = [int(size) for size in re.findall(r"\d+", native.declared)]
     if native.family == "bit":

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry.catalog.properties import STARTED_BATCH
 from tableferry.catalog.warehouse import Target
 from tableferry.functions.sql import column
 from tableferry.operators.arrange import arrange
-from tableferry.operators.load import prepare
-from tableferry.operators.manifest import in_partitions, manifest
+from tableferry.operators.load import prepare, with_key_bucket
+from tableferry.operators.manifest import manifest
+from tableferry.operators.selection import PartitionGroup, gather
 from tableferry.plans.spec import Run
-from tableferry.streaming.batches import start_batches
-
-# The table property naming the last batch that began to write.
-_STARTED_BATCH = "tableferry.started_batch"
+from tableferry.scratch import Scratch
+from tableferry.streaming.batches import start_recorded_batches
 
 
 def start_appending(
@@ -39,10 +39,13 @@ def start_appending(
     if target.layout.date_column:
         load_date = column(stored_at).cast("date").cast("string")
         stream = stream.withColumn(target.layout.date_column, load_date)
+    stream = with_key_bucket(stream, target.layout)
     prepare(target, stream.schema)
-    return start_batches(
-        stream, lambda batch, run: append_batch(target, batch, key, run), checkpoint, interval
-    )
+
+    def append(batch: DataFrame, run: Run) -> None:
+        append_batch(target, batch, key, run)
+
+    return start_recorded_batches(target, stream, append, checkpoint, interval)
 
 
 def append_batch(target: Target, batch: DataFrame, key: Sequence[str], run: Run) -> None:
@@ -53,12 +56,17 @@ def append_batch(target: Target, batch: DataFrame, key: Sequence[str], run: Run)
     """
     if target.is_recorded(run):
         return
-    columns = target.layout.partition_columns
-    partitions = manifest(batch, columns)
-    if target.table.describe().properties.get(_STARTED_BATCH) == run.name:
-        target.table.recover_append()
-        stored = target.read().transform(in_partitions(partitions, columns))
-        batch = batch.join(stored, list(key), "left_anti")
-    target.table.set_properties({_STARTED_BATCH: run.name})
-    target.table.append(arrange(batch, columns, target.policy.max_files))
-    target.record(partitions, run)
+    table, columns = target.table, target.layout.partition_columns
+
+    def stored_keys(group: PartitionGroup) -> DataFrame:
+        return group.select(table.read()).select(*map(column, key))
+
+    with Scratch(table.spark) as scratch:
+        partitions = scratch.store(manifest(batch, columns))
+        if table.describe().properties.get(STARTED_BATCH) == run.name:
+            table.recover_append()
+            known = gather(scratch, partitions, columns, stored_keys)
+            batch = batch.join(known, list(key), "left_anti")
+        table.set_properties({STARTED_BATCH: run.name})
+        table.append(arrange(batch, columns, target.policy.max_files, partitions))
+        target.record(partitions, run)

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tableferry.catalog.warehouse import Target
 from tableferry.plans.spec import Run
 
+# The ledger rows of so many successive batches are folded into one catalog partition.
+BATCHES_PER_FOLD = 1000
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -49,3 +53,27 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_recorded_batches(
+    target: Target,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, Run], None],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Like `start_batches`, for a handler that records each batch in the target's ledger.
+
+    Only the latest batch can be replayed. Earlier ones need no partitions of their own, and are
+    folded together so that the catalog does not gain one with every trigger.
+    """
+
+    def fold_and_handle(batch: DataFrame, run: Run) -> None:
+        stream_id, _, number = run.name.rpartition("-")
+        finished = range(int(number) - BATCHES_PER_FOLD, int(number))
+        if finished.start >= 0 and finished.start % BATCHES_PER_FOLD == 0:
+            names = [f"{stream_id}-{earlier}" for earlier in finished]
+            target.ledger.fold(target.route, names, Run(None, f"{names[0]}-to-{finished[-1]}"))
+        handle(batch, run)
+
+    return start_batches(stream, fold_and_handle, checkpoint, interval)

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.catalog.warehouse import Target
 from tableferry.functions.sql import column
-from tableferry.operators.arrange import arrange
 from tableferry.operators.load import prepare
-from tableferry.operators.merge import DELETED, ChangeLog, merge_stored
+from tableferry.operators.merge import ChangeLog, merge_log
 from tableferry.operators.rebuild import settle
 from tableferry.plans.spec import Run
-from tableferry.scratch import Scratch
-from tableferry.streaming.batches import start_batches
+from tableferry.streaming.batches import start_recorded_batches
 
 # The target's column for the position of the change that made each row; null for loaded rows.
 LAST_CHANGE = "last_change_id"
@@ -27,39 +22,13 @@ def start_merging(
 ) -> StreamingQuery:
     """Merge `stream` into an existing target, which gains the column `LAST_CHANGE`.
 
-    Deleted keys are remembered, with their positions, in a table of tombstones beside the target.
-    What is known about a key thus lies in the warehouse and not in executor memory, and batches may
-    come in any order.
+    Each batch is a `merge_log`. What is known about a key thus lies in the warehouse and not in
+    executor memory, and batches may come in any order. Give a large target the layout
+    `by_key_bucket`: a batch then reads and rewrites only the buckets of its own keys.
     """
     settle(target.table)
-    columns = [name for name in target.read().columns if name != LAST_CHANGE]
-    changes = stream.select(
-        *map(column, columns), column(log.position).alias(LAST_CHANGE), column(log.kind)
-    )
-    prepare(target, changes.drop(log.kind).schema)
-    tombstones = target.table.companion("tombstones")
-    if not tombstones.exists():
-        tombstones.create(changes.select(*map(column, log.key), LAST_CHANGE).schema)
-
-    log = replace(log, position=LAST_CHANGE)
-    return start_batches(
-        changes, lambda batch, run: _merge_batch(target, batch, log, run), checkpoint, interval
+    changes = stream.withColumn(LAST_CHANGE, column(log.position))
+    prepare(target, target.read().drop(LAST_CHANGE).schema.add(changes.schema[LAST_CHANGE]))
+    return start_recorded_batches(
+        target, changes, lambda batch, run: merge_log(target, batch, log, run), checkpoint, interval
     )
-
-
-def _merge_batch(target: Target, batch: DataFrame, log: ChangeLog, run: Run) -> None:
-    """Apply the changes that are later than anything known about their keys."""
-    tombstones = target.table.companion("tombstones")
-    position = [*map(column, log.key), LAST_CHANGE]
-    known = target.read().select(*position).union(tombstones.read()).alias("known")
-    deciding = log.deciding(batch, target.read().columns).alias("change")
-    overtaken = [F.col(f"known.{LAST_CHANGE}") >= F.col(f"change.{LAST_CHANGE}")]
-    overtaken += [known[name] == deciding[name] for name in log.key]
-    with Scratch(target.table.spark) as scratch:
-        fresh = scratch.store(deciding.join(known, overtaken, "left_anti"))
-        if not target.is_recorded(run):
-            merge_stored(target, fresh, log.key, run)
-        # Tombstones come last: a replay after a stop in between finds the deletes fresh again.
-        deleted = fresh.where(DELETED).select(*position)
-        if not deleted.isEmpty():
-            tombstones.append(arrange(deleted, (), target.policy.max_files))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.catalog.table import Table
+from tableferry.functions.partitions import partition_key
 from tableferry.functions.sql import column
+from tableferry.operators.arrange import arrange
 from tableferry.operators.load import current_state
 from tableferry.operators.manifest import manifest
-from tableferry.operators.rebuild import rebuild
+from tableferry.operators.selection import partition_groups
+from tableferry.scratch import Scratch
 from tableferry.streaming.batches import start_batches
 
 
@@ -27,13 +30,15 @@ def start_manifest(
     """Keep in `table` the `manifest` of all rows that `stream` has delivered.
 
     The totals are the stream's checkpointed state, one entry per partition, and no row is ever too
-    late for them. Each batch publishes totals rather than increments, so a replay does no harm.
+    late for them. A batch gives the new totals of the partitions that it touched, so a replay does
+    no harm. `table` is partitioned by the first of `columns`, whose default partition reads back
+    null, and only the values of that column which occur in a batch are rewritten.
     """
     totals = manifest(stream, columns, *measures)
     if current_state(table) is None:
-        table.create(totals.schema)
+        table.create(totals.schema, columns[:1])
     return start_batches(
-        totals, lambda batch, _: rebuild(table, batch, ()), checkpoint, interval, "complete"
+        totals, lambda batch, _: _update(table, batch, columns), checkpoint, interval, "update"
     )
 
 
@@ -44,3 +49,14 @@ def arrival_measures(happened_at: str, stored_at: str) -> list[Column]:
         F.count_if(is_late).alias("n_late_rows"),
         F.max(column(stored_at)).alias(f"last_{stored_at}"),
     ]
+
+
+def _update(table: Table, totals: DataFrame, columns: Sequence[str]) -> None:
+    outermost, key = columns[:1], partition_key(columns).alias("_key")
+    with Scratch(table.spark) as scratch:
+        totals = scratch.store(totals)
+        for group in partition_groups(manifest(totals, outermost), outermost):
+            old, new = group.select(table.read_for_rewrite()), group.select(totals)
+            unchanged = old.select("*", key).join(new.select(key), "_key", "left_anti")
+            rows = new.unionByName(unchanged.drop("_key"))
+            table.overwrite_partitions(arrange(rows, outermost, max_files=None))

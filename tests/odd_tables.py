@@ -19,6 +19,7 @@ DATABASES = ["a", "A", "a.b", "É"]
 TABLES = ["t", "T", "t ", "b.t", "", "é", "É", "x/y"]
 COLUMN_NAMES = ["id", "ID", "update_time", "city", "é", "É", "a b", ""]
 TYPES = ["int", "INT", "bigint", "double", "string", "decimal(12,2)", "decimal(38,0)", "date"]
+DECLARED_TYPES = ["INTEGER", "int(10) unsigned", "int4", " int", "point", "enum('int')", "date", ""]
 NAME_LISTS = [None, "", " , ", "id", "update_time", " id , city,", "id,id", "\tid", "id，city", "no"]
 DAYS = ["2024-02-26", "2024-02-27", "2024-02-29", "2024-03-01", "2024-03-02", "2023-02-29"]
 
@@ -43,7 +44,12 @@ FILE_SIZES = [0, 0, 1, 2**27, 2**27 + 1, 2**40]
 
 def write_odd_tables(folder: Path, seed: int) -> None:
     """Write one `NAME.parquet` per table into `folder`."""
-    for name, rows in _odd_rows(random.Random(seed)).items():
+    write_tables(folder, _odd_rows(random.Random(seed)))
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
+    """Write the given rows of bookkeeping tables into `folder`."""
+    for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
@@ -95,4 +101,7 @@ def _odd_rows(chance: random.Random) -> dict[str, list[tuple]]:
             (path, pick(FILE_SIZES), pick([datetime(2024, 2, 29, 23, 59), datetime(2024, 3, 1)]))
             for path in paths
         ],
+        "source_declarations": [
+            (*row[:-1], pick(DECLARED_TYPES), pick([None] * 5 + [1, 2])) for row in columns()
+        ],
     }

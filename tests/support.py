@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry import Run, Target
+from tableferry.catalog.entry import CatalogEntry
 from tableferry.catalog.table import Table
 from tableferry.jobs.restarts import Stopped
 
@@ -87,6 +88,12 @@ def tables_beside(table: Table) -> set[str]:
     return {row.tableName for row in tables.collect()}
 
 
+def folders_beside(table: Table) -> set[str]:
+    """All other folders in the table's database."""
+    folder = folder_of_table(table)
+    return {path.name for path in folder.parent.iterdir() if path != folder}
+
+
 def ledger_of(target: Target, run: Run | None = None) -> Counter:
     """The partition texts and row counts that the ledger has for the target."""
     return bag(target.entries(run), "hivepartition", "n_rows")
@@ -116,20 +123,45 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stopping(is_fatal: Callable[[str], bool]) -> Iterator[None]:
-    """Raise `Stopped` instead of making any change to a table for whose SQL `is_fatal` holds."""
-    run_sql = SparkSession.sql
+    """Raise `Stopped` instead of making any change to a table for which `is_fatal` holds.
+
+    That is asked about the change's SQL, or about the name of the catalog's method if it has none.
+    """
+    run_sql, change_entry = SparkSession.sql, CatalogEntry.change
 
     def run_or_stop(spark: SparkSession, statement: str, **arguments: object) -> DataFrame:
         if statement.startswith(_CHANGES) and is_fatal(statement):
             raise Stopped
         return run_sql(spark, statement, **arguments)
 
-    with mock.patch.object(SparkSession, "sql", run_or_stop):
+    def change_or_stop(entry: CatalogEntry, method: str, *arguments: object) -> None:
+        if is_fatal(method):
+            raise Stopped
+        change_entry(entry, method, *arguments)
+
+    with (
+        mock.patch.object(SparkSession, "sql", run_or_stop),
+        mock.patch.object(CatalogEntry, "change", change_or_stop),
+    ):
         yield
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """Gather the physical plan of all rows that are inserted into a table."""
+    insert, plans = Table._insert, []
+
+    def note_and_insert(table: Table, clause: str, rows: DataFrame) -> None:
+        with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        insert(table, clause, rows)
+
+    with mock.patch.object(Table, "_insert", note_and_insert):
+        yield plans
+
+
 def writes_ledger(statement: str) -> bool:
-    return statement.startswith("INSERT") and "load_ledger" in statement
+    return statement.startswith(("INSERT", "ALTER")) and "load_ledger" in statement
 
 
 def leave_uncommitted(table: Table, rows: DataFrame) -> None:

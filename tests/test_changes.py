@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import Layout, LayoutError, load
+from tableferry import Layout, LayoutError, Policy, load
 from tableferry.functions.partitions import DEFAULT_PARTITION
 from tableferry.jobs.restarts import Stopped
 from tableferry.operators.compare import diff_snapshots, reconcile
@@ -36,6 +36,11 @@ from tests.support import (
 
 COLUMNS = "id int, version int, city string"
 LOG = ChangeLog(key=("id",))
+LAYOUTS = {
+    "whole": Layout(),
+    "partitioned": Layout.by("city"),
+    "bucketed": Layout.by_key_bucket(["id"], 4),
+}
 
 
 def people(spark, *rows):
@@ -107,6 +112,17 @@ def test_append_starts_from_an_empty_source_and_crosses_a_repeated_hour(spark, w
     assert bag(target.read(), "id", "run_no") == bag_of((1, 2), (2, 3))
 
 
+@pytest.mark.parametrize("in_place", [False, True], ids=["swapped", "in_place"])
+def test_append_catches_up_after_a_reload_from_an_older_snapshot(spark, target, in_place):
+    source = people(spark, (1, 10, "Oslo"), (2, 20, "Rome"), (3, 30, "Rome"))
+    append_new_rows(target, source, ["id"], "version", march(1))
+    load(replace(target, policy=Policy(in_place=in_place)), source.where("id = 1"), march(2))
+
+    append_new_rows(target, source, ["id"], "version", march(3))
+
+    assert bag(target.read(), "id", "version", "city") == bag(source)
+
+
 def test_refresh_replaces_only_partitions_with_arrivals(spark, target):
     old, new = [(1, 1, "Oslo"), (2, 1, "Rome"), (3, 1, None)], [(4, 2, "Rome"), (5, 2, "")]
     load(target, people(spark, *old), march(1))
@@ -196,7 +212,7 @@ def test_merge_rewrites_only_partitions_that_really_change(spark, target):
     assert (data_files(target.table), ledger_of(target, again)) == (after, bag_of())
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout.by("city")], ids=["whole", "partitioned"])
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
 def test_merge_equals_replaying_the_log_in_order(spark, warehouse, layout):
     chance = random.Random(7)
 
@@ -219,7 +235,24 @@ def test_merge_equals_replaying_the_log_in_order(spark, warehouse, layout):
 
     merge_log(target, changes(spark, *log), LOG, march(2))
 
-    assert bag(target.read()) == bag_of(*table.values())
+    assert bag(target.read(), "id", "version", "city") == bag_of(*table.values())
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_late_changes_in_a_later_call_undo_nothing_until_a_full_load(spark, warehouse, layout):
+    target = warehouse.target("crm.people", "ods.people", layout)
+    snapshot = people(spark, (1, 1, "Oslo"), (2, 1, "Oslo"))
+    late = changes(spark, (5, "update", 1, 5, "late"), (6, "delete", 2, None, None))
+    load(target, snapshot, march(1))
+    newer = changes(spark, (9, "delete", 1, None, None), (8, "update", 2, 8, "Rome"))
+    merge_log(target, newer, LOG, march(2))
+
+    merge_log(target, late, LOG, march(3))
+    assert bag(target.read(), "id", "city") == bag_of((2, "Rome"))
+
+    load(target, snapshot, march(4))
+    merge_log(target, late, LOG, march(4))
+    assert bag(target.read(), "id", "city") == bag_of((1, "late"))
 
 
 def test_diff_tells_null_from_empty_and_case_from_case(spark):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from unittest import mock
 from uuid import uuid4
 
 import pytest
 
 from tableferry import JdbcTable, Layout, LoadError, load_source, load_sources
+from tableferry.catalog.ledger import Ledger
 from tableferry.cli import main
 from tableferry.plans.control import CONTROL_COLUMNS, find_rows
+from tableferry.scratch import materialize
 from tests.support import bag, bag_of, execute, failing, frame, march, tables_beside
 
 # The login and the host are made up for the tests.
@@ -116,6 +119,17 @@ def test_failures_stop_no_other_source_and_a_restart_loads_only_those(spark, war
     assert nightly("split", "whole") == bag_of(("broken", "loaded", "ods.broken", 3, 2), *others)
 
 
+def test_source_whose_ledger_step_fails_leaves_no_new_table_and_no_old_one_goes(spark, warehouse):
+    rows = control(spark, control_values("old"), control_values("new"))
+    load_source(warehouse, rows, "old", lambda _: people(spark), march(1))
+
+    with mock.patch.object(Ledger, "record", side_effect=OSError):
+        report = load_sources(warehouse, rows, ["old", "new"], lambda _: people(spark), march(2))
+
+    assert bag(report, "status") == {("failed",): 2}
+    assert tables_beside(warehouse.table("ods.old")) == {"old"}
+
+
 def test_sources_that_share_a_target_are_loaded_in_order_of_entry(spark, warehouse):
     rows = control(spark, control_values("b", hv_table="t"), control_values("a", hv_table="T"))
 
@@ -159,6 +173,58 @@ def test_command_loads_the_default_source_with_all_three_tables_in_a_database(sp
     )
 
 
+@pytest.mark.parametrize("types", ["", "--native-types"], ids=["spark_types", "native_types"])
+def test_command_copies_one_moment_by_a_change_log_and_warns_without_one(
+    spark, database, ods, caplog, types
+):
+    execute(
+        spark,
+        database,
+        'CREATE TABLE "t" ("id" INT, "money" INT)',
+        'CREATE TABLE "t_log" ("change_id" INT, "change_type" VARCHAR(9), "id" INT, "money" INT)',
+        'INSERT INTO "t" VALUES (1, 50), (9, 50)',
+        """CREATE VIEW information_schema.columns
+            (table_schema, table_name, ordinal_position, column_name, column_type, column_key)
+            AS VALUES ('crm', 't', 1, CAST('id' AS VARCHAR(9)), 'int', 'PRI'),
+                ('crm', 't', 2, 'money', 'int', '')""",
+    )
+    row = control_values("t", msl_host=database, hv_dbase=ods, doornot="not")
+    control(spark, row).createTempView(ods)
+    load = f"load t --control {ods} --ledger {ods}.ledger --source-url %s;name=%s {types}"
+
+    def torn_copy(table, *_):
+        """One account is read before a transfer and the other after it."""
+        low = materialize(table.read(spark).where("int(id) < 5"))
+        execute(
+            spark,
+            database,
+            'UPDATE "t" SET "money" = "id" * 10',
+            """INSERT INTO "t_log" VALUES (1, 'update', 1, 10), (2, 'update', 9, 90)""",
+        )
+        return low.union(table.read(spark).where("int(id) >= 5"))
+
+    with mock.patch.object(JdbcTable, "snapshot", torn_copy):
+        assert main(f"{load} --change-log %s_log".split()) == 0
+    assert bag(spark.table(f"{ods}.t")) == bag_of((1, 10), (9, 90))
+    assert "no single moment" not in caplog.text
+
+    assert main(load.split()) == 0
+    assert "no single moment" in caplog.text
+
+
+def test_command_undoes_the_latest_load(spark, tmp_path, ods):
+    control(spark, control_values("people", hv_dbase=ods)).createTempView(ods)
+    for name, rows in {"right": people(spark), "wrong": people(spark).where("id = 1")}.items():
+        rows.write.parquet(str(tmp_path / name / "people.parquet"))
+        run = f"--ledger {ods}.ledger --run-date 2024-03-01 --run-name {name}"
+        load = f"load people --control {ods} --extracts {tmp_path / name} --keep-previous {run}"
+        assert main(load.split()) == 0
+
+    assert main(f"undo {ods}.people --source crm.people {run}".split()) == 0
+
+    assert spark.table(f"{ods}.people").count() == 3
+
+
 def test_commands_load_extracts_and_maintain_the_table(spark, tmp_path, ods):
     people(spark).repartition(3).write.parquet(str(tmp_path / "people.parquet"))
     control(spark, control_values("people", hv_dbase=ods, choose="add")).createTempView(ods)

@@ -23,6 +23,7 @@ from tests.support import (
     bag_of,
     data_files,
     files_per_folder,
+    folder_of_table,
     frame,
     in_both_catalogs,
     ledger_of,
@@ -69,6 +70,15 @@ def test_backfill_resumes_with_the_days_that_the_ledger_lacks(spark, warehouse):
     )
 
 
+def test_backfill_loads_a_day_on_which_only_other_work_was_recorded(spark, warehouse):
+    target = history(warehouse)
+    backfill(target, archive(spark, ROWS[:2]), "taken", "first")
+    target = change_layout(target, Layout.by_load_date("day", "city"), march(2))
+
+    assert backfill(target, archive(spark), "taken", "second") == [day(2), day(4)]
+    assert bag(target.read(), "day", "id", "city") == stored_rows()
+
+
 def test_backfill_needs_a_target_with_history(spark, warehouse):
     target = warehouse.target("crm.people", "ods.people", Layout.by_load_date("day"))
 
@@ -113,6 +123,7 @@ def test_retention_counts_calendar_days_and_includes_today(spark, warehouse):
     expire(target.table, "day", today=day(4), keep_days=3)
 
     assert data_files(target.table) == kept
+    assert not (folder_of_table(target.table) / "day=2024-03-01").exists()
     assert listed_folders(target.table) == set(files_per_folder(target.table))
     with pytest.raises(ValueError, match="at least 1"):
         expire(target.table, "day", today=day(4), keep_days=0)

@@ -16,6 +16,7 @@ from tableferry.jobs import (
     planning,
     reloads,
     restarts,
+    safeguards,
 )
 from tableferry.jobs.registry import JOBS, jobs_in
 from tableferry.jobs.sql_parts import partition_sql
@@ -32,6 +33,11 @@ EXACT_JOBS = {
     first_loads.create_by_date_and_column: first_loads.EVENTS_BY_DATE_AND_CHANNEL_SQL,
     first_loads.create_with_date_name_clash: first_loads.LATEST_DOMAINS_BY_LOAD_DATE_SQL,
     first_loads.load_with_quarantine: first_loads.EVENT_DESTINATIONS_SQL,
+    first_loads.consolidate_sharded_source: first_loads.STUDENTS_OF_ALL_DATABASES_SQL,
+    first_loads.native_type_load: first_loads.CARDS_IN_WAREHOUSE_TYPES_SQL,
+    safeguards.checked_nightly_publish: safeguards.NIGHTS_PUBLISHED_OR_HELD_SQL,
+    safeguards.rollback_last_load: safeguards.STUDENTS_AFTER_EACH_STEP_SQL,
+    safeguards.erase_from_history: safeguards.DOMAIN_HISTORY_WITHOUT_LEAVERS_SQL,
     reloads.reload_unpartitioned: reloads.SECOND_STUDENTS_SQL,
     reloads.reload_by_load_date: reloads.SECOND_STUDENTS_BY_LOAD_DATE_SQL,
     reloads.reload_by_source_column: reloads.SECOND_STUDENTS_BY_CAMPUS_SQL,
@@ -66,6 +72,7 @@ EXACT_JOBS = {
     planning.partition_layout_plan: planning.CONFIGURED_LAYOUTS_SQL,
     planning.control_validate: planning.CONTROL_PROBLEMS_SQL,
     planning.load_action_plan: planning.NEXT_ACTIONS_SQL,
+    planning.source_read_plan: planning.SOURCE_KEYS_SQL,
     planning.schema_drift: planning.COLUMN_DRIFT_SQL,
     planning.type_change_plan: planning.TYPE_CHANGE_OUTCOMES_SQL,
     planning.layout_drift: planning.LAYOUT_MISMATCHES_SQL,

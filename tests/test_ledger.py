@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
-from tableferry import Action, Run, Warehouse, load
+from tableferry import Action, JdbcTable, Layout, Run, Warehouse, load
 from tableferry.catalog.ledger import ENTRY_COLUMNS
-from tests.support import bag, bag_of, data_files, failing, frame, in_both_catalogs, march
+from tableferry.catalog.relational_ledger import RelationalLedger
+from tableferry.jobs.restarts import Stopped
+from tests.support import (
+    bag,
+    bag_of,
+    data_files,
+    failing,
+    frame,
+    in_both_catalogs,
+    march,
+    stopping,
+    writes_ledger,
+)
 
 OLD_ROWS = [("a.b", "c.d", "null"), ("a.b", "c.d", "null"), ("a.b", "C.D", "cut='")]
 
@@ -38,7 +52,7 @@ def test_run_is_unrecorded_until_the_mirror_has_its_rows(spark, tmp_path):
     handed_over = []
 
     def mirror(entries):
-        handed_over.append(bag(entries))
+        handed_over.append(bag(entries, *ENTRY_COLUMNS))
         if len(handed_over) == 1:
             raise OSError("the database is down")
 
@@ -50,3 +64,33 @@ def test_run_is_unrecorded_until_the_mirror_has_its_rows(spark, tmp_path):
     assert load(target, failing(spark.range(1)), run) is Action.RECORD_ONLY
     assert handed_over[-1] == bag_of(("a.b", "c.d", "null"))
     assert target.is_recorded(run)
+
+
+def test_recording_a_run_names_its_own_partition_and_no_other(spark, warehouse):
+    target, statements = warehouse.target("a.b", "c.d"), []
+    load(target, spark.range(1), march(1))
+
+    with stopping(statements.append):
+        target.record(frame(spark, "n_rows long", (1,)), march(2, "next"))
+
+    [statement] = statements
+    assert "(`route` = 'a.b--c.d', `run_date` = '2024-03-02', `run_name` = 'next')" in statement
+
+
+def test_relational_ledger_has_each_row_once_after_restarts_and_repeated_tasks(spark, database):
+    meta = JdbcTable(database, "meta")
+    meta.create_if_absent(spark, ", ".join(f"{name} VARCHAR(99)" for name in ENTRY_COLUMNS))
+    warehouse = Warehouse.sandbox(spark, RelationalLedger(meta))
+    target = warehouse.target("a.b", "c.d", Layout.by("city"))
+    cities = ["oslo", "Oslo", "Oslo ", "o'br", "云杉"]
+    rows = frame(spark, "id int, city string", *enumerate(cities))
+    append = JdbcTable.append
+
+    with mock.patch.object(JdbcTable, "append", lambda table, new: append(table, new.union(new))):
+        load(target, rows, march(1))
+    with pytest.raises(Stopped), stopping(writes_ledger):
+        load(target, rows, run := march(1))
+    load(target, rows, run)
+
+    assert bag(meta.read(spark)) == {("a.b", "c.d", f"city='{city}'"): 2 for city in cities}
+    assert JdbcTable(database, "meta_staging").read(spark).isEmpty()

@@ -19,6 +19,7 @@ from tests.support import (
     failing,
     files_per_folder,
     folder_of_table,
+    folders_beside,
     frame,
     in_both_catalogs,
     in_hive,
@@ -87,6 +88,14 @@ def test_null_and_empty_values_share_the_default_partition(spark, warehouse):
     assert ledger_of(target) == bag_of((f"day='2024-03-01', city='{DEFAULT_PARTITION}'", 2))
 
 
+def test_value_that_spells_the_default_partition_joins_it(spark, warehouse):
+    target = target_of(warehouse, BY_CITY, Policy(max_files=None))
+
+    load(target, people(spark, (1, None), (2, "A"), (3, DEFAULT_PARTITION)), march(1))
+
+    assert bag(target.read()) == bag_of((1, None), (2, "A"), (3, None))
+
+
 @in_both_catalogs
 def test_types_survive_in_data_and_in_partition_columns(spark, warehouse):
     # The session's zone skips this time of day, so it must not be taken through that zone.
@@ -322,22 +331,88 @@ def test_a_run_is_done_once_but_a_new_run_is_recorded_again(spark, warehouse):
     assert ledger_of(target) == bag_of(("null", 1), ("null", 1))
 
 
-def test_external_table_is_reloaded_where_it_lies_and_never_rebuilt(spark, warehouse, tmp_path):
-    target = target_of(warehouse)
-    spark.sql(f"CREATE DATABASE {target.table.database}")
+@in_both_catalogs
+@pytest.mark.parametrize("in_place", [False, True], ids=["swapped", "in_place"])
+def test_reload_takes_unrelated_types_when_no_row_is_kept(spark, warehouse, in_place):
+    target = target_of(warehouse, Layout.by("grade"), Policy(in_place=in_place))
+    load(target, frame(spark, "seen date, note int, grade int", (date(2024, 3, 1), 1, 3)), march(1))
+    moment = datetime(2024, 3, 10, 2, 30)
+    retyped = frame(spark, "seen timestamp_ntz, grade string", (moment, "007"))
+
+    action = load(target, retyped, march(2))
+
+    assert action is Action.RELOAD
+    assert target.read().dtypes == [("seen", "timestamp_ntz"), ("note", "int"), ("grade", "string")]
+    assert bag(target.read()) == bag_of((moment, None, "007"))
+    assert listed_folders(target.table) == set(files_per_folder(target.table)) == {"grade=007"}
+    assert not folders_beside(target.table)
+
+
+@in_both_catalogs
+def test_reloads_leave_one_folder_which_goes_when_the_table_is_dropped(spark, warehouse):
+    target = target_of(warehouse, BY_CITY)
+
+    for day in (1, 2, 3, 4):
+        load(target, frame(spark, "seen timestamp_ntz, city string", (None, "Oslo")), march(day))
+        assert not folders_beside(target.table)
+    folder = folder_of_table(target.table)
+    target.table.drop()
+
+    assert not folder.exists()
+
+
+@in_both_catalogs
+def test_external_table_is_taken_over_and_its_files_stay(spark, warehouse, tmp_path):
+    target = target_of(warehouse, BY_CITY)
+    target.table.create_database()
+    writer = people(spark, (1, "Oslo")).write.partitionBy("city")
+    writer.saveAsTable(target.table.identifier, path=str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+
+    assert load(target, people(spark, (2, "Rome")), march(1)) is Action.RELOAD
+
+    assert target.table.describe().managed
+    assert bag(target.read()) == bag_of((2, "Rome"))
+    assert listed_folders(target.table) == {"city=Rome"}
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_external_table_is_reloaded_where_it_lies_on_request(spark, warehouse, tmp_path):
+    target = target_of(warehouse, policy=Policy(in_place=True))
+    target.table.create_database()
     people(spark, (1, "Oslo")).write.saveAsTable(target.table.identifier, path=str(tmp_path / "t"))
 
     load(target, people(spark, (2, "Rome")), march(1))
-    with pytest.raises(LoadError, match="external"):
-        load(target, frame(spark, "age int", (40,)), march(2))
 
     assert bag(spark.read.parquet(str(tmp_path / "t"))) == bag_of((2, "Rome"))
 
 
-def test_table_of_another_format_is_refused(spark, warehouse):
-    target = target_of(warehouse)
-    spark.sql(f"CREATE DATABASE {target.table.database}")
-    spark.sql(f"CREATE TABLE {target.table.identifier} (id int, city string) USING orc")
+@pytest.mark.parametrize(
+    ("catalog", "form"), [("in-memory", "USING orc"), ("hive", "STORED AS PARQUET")]
+)
+@pytest.mark.parametrize("policy", [Policy(), WITH_HISTORY], ids=["whole", "history"])
+def test_table_of_another_format_is_taken_over(spark, warehouse, form, policy):
+    target = target_of(warehouse, BY_DAY, policy)
+    name = target.table.identifier
+    target.table.create_database()
+    spark.sql(f"CREATE TABLE {name} (id int, city string, day string) {form} PARTITIONED BY (day)")
+    spark.sql(f"INSERT INTO {name} PARTITION (day = '2024-02-29') VALUES (1, 'Oslo')")
 
-    with pytest.raises(LoadError, match="not a Spark Parquet table"):
-        load(target, people(spark, (1, "Oslo")), march(1))
+    assert load(target, people(spark, (2, "Rome")), march(1)) is Action.RELOAD
+
+    assert target.table.describe().managed
+    assert bag(target.read(), "id") == bag_of((2,), *[(1,)] * policy.keep_history)
+    assert len(data_files(target.table)) == 1 + policy.keep_history
+    assert not folders_beside(target.table)
+
+
+def test_folder_that_someone_else_has_left_under_the_name_is_not_touched(spark, warehouse):
+    load(first := warehouse.target("a.b", "ods.first"), people(spark), march(1))
+    foreign = folder_of_table(first.table).parent / "people" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.touch()
+
+    for day in (1, 2):
+        load(target_of(warehouse), people(spark, (1, "Oslo")), march(day))
+
+    assert list(foreign.parent.iterdir()) == [foreign]

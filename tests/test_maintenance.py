@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,8 @@ from tableferry.operators.compaction import compact
 from tableferry.operators.history import change_layout
 from tableferry.operators.incremental import upsert_modified
 from tableferry.operators.partitions import drop_partitions, register_partitions, repair
+from tableferry.scratch import shared_folder
+from tableferry.sources.inventory import partition_files
 from tests.support import (
     AWKWARD_VALUES,
     bag,
@@ -68,7 +71,7 @@ def test_drop_never_takes_a_lookalike_along(spark, warehouse):
     rows = [(1, "a.b", 1), (2, "a_b", 1), (3, "St. Olaf", 1)]
     table = loaded(warehouse, rows)
 
-    drop_partitions(table, frame(spark, COLUMNS, rows[2]))
+    drop_partitions(table, frame(spark, COLUMNS, rows[2], (9, "...", 1)))
     with pytest.raises(LoadError, match="similar names"):
         drop_partitions(table, frame(spark, COLUMNS, rows[0]))
 
@@ -116,14 +119,26 @@ def test_compaction_rewrites_crowded_partitions_only(spark, warehouse):
         table.append(frame(spark, COLUMNS, (number, "a:b", 1), (0, None, None)))
     rows, calm = bag(table.read()), {name for name in data_files(table) if "calm" in name}
 
-    before = compact(table, max_files=2)
+    before = bag(partition_files(table), "city", "n_files")
 
-    assert bag(before, "city", "n_files") == bag_of(("calm", 2), ("a:b", 3), (DEFAULT_PARTITION, 3))
+    assert compact(table, max_files=2) == 2
+
+    assert before == bag_of(("calm", 2), ("a:b", 3), (DEFAULT_PARTITION, 3))
     assert sorted(files_per_folder(table).values()) == [1, 1, 2]
     assert calm < data_files(table)
     assert bag(table.read()) == rows
 
 
+def test_compaction_and_repair_leave_nothing_in_the_shared_folder(spark, warehouse):
+    table = loaded(warehouse, OTHER_ROWS)
+    table.append(frame(spark, COLUMNS, *OTHER_ROWS))
+    before = set(Path(shared_folder(spark)).iterdir())
+
+    assert compact(table, max_files=1) == repair(table).count() == 3
+
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_compaction_of_an_unpartitioned_table(spark, warehouse):
     table, rows = warehouse.table("ods.numbers"), spark.range(60, numPartitions=6)
     table.create(rows.schema)

@@ -12,13 +12,25 @@ from pyspark.sql.types import StructType
 from tableferry import Layout, load
 from tableferry.catalog.ledger import Ledger
 from tableferry.catalog.table import Table
-from tableferry.functions.partitions import DEFAULT_PARTITION
+from tableferry.operators import positions
 from tableferry.operators.merge import ChangeLog
+from tableferry.scratch import Scratch
+from tableferry.streaming import batches
 from tableferry.streaming.append import start_appending
 from tableferry.streaming.batches import read_arrivals
 from tableferry.streaming.changes import start_merging
 from tableferry.streaming.manifest import arrival_measures, start_manifest
-from tests.support import bag, bag_of, frame, leave_uncommitted, ledger_of, listed_folders, march
+from tests.support import (
+    bag,
+    bag_of,
+    data_files,
+    folder_of_table,
+    frame,
+    leave_uncommitted,
+    ledger_of,
+    listed_folders,
+    march,
+)
 
 
 class Inbox:
@@ -135,8 +147,49 @@ def test_manifest_is_current_after_each_batch_and_counts_no_row_twice(spark, war
         lambda stream, checkpoint: start_manifest(table, stream, ["city"], measures, checkpoint),
     )
 
-    inbox.deliver(("a", at(5), at(5)), (None, None, at(5)))
-    assert bag(table.read()) == bag_of(("a", 1, 0, at(5)), (DEFAULT_PARTITION, 1, 0, at(5)))
+    def stored():
+        return bag(table.read(), "city", "n_rows", "n_late_rows", "last_seen")
+
+    inbox.deliver(("a", at(5), at(5)), (None, None, at(5)), ("calm", None, None))
+    assert stored() == bag_of(("a", 1, 0, at(5)), (None, 1, 0, at(5)), ("calm", 1, 0, None))
+    before = data_files(table)
+
+    rows = ("a", at(1), at(2)), ("", at(7), at(6))
+    inbox.deliver_with_failure(Scratch, "__exit__", *rows)
+    assert stored() == bag_of(("a", 2, 1, at(5)), (None, 2, 0, at(6)), ("calm", 1, 0, None))
+    assert [name.partition("/")[0] for name in before & data_files(table)] == ["city=calm"]
+
+
+def test_small_batch_touches_only_its_bucket_and_positions_are_compacted(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(positions, "APPENDS_PER_COMPACTION", 2)
+    target = warehouse.target("crm.people", "ods.people", Layout.by_key_bucket(["id"], 4))
+    load(target, frame(spark, "id int, city string", *((n, "a") for n in range(40))), march(1))
+    [bucket] = target.read().where("id = 7").select("key_bucket_4").first()
+    others = {name for name in data_files(target.table) if f"={bucket}/" not in name}
+    for name in others:
+        # Deliberately broken, so that the merge fails if it so much as reads another bucket.
+        (folder_of_table(target.table) / name).write_bytes(b"not parquet")
+    inbox = merging_inbox(target, tmp_path)
+
+    inbox.deliver((1, "update", 7, "b"))
+    inbox.deliver((3, "delete", 7, None))
+    inbox.deliver((2, "update", 7, "late"))
+
+    assert others < data_files(target.table)
+    assert target.read().where(f"key_bucket_4 = {bucket} AND id = 7").isEmpty()
+    assert bag(target.table.companion("positions").read()) == bag_of((7, 3, bucket))
+
+
+def test_ledger_folds_finished_batches_into_one_partition(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 2)
+    target = warehouse.target("crm.visits", "ods.visits")
+    inbox = appending_inbox(target, tmp_path)
+
+    inbox.deliver((1, at(1)))
+    inbox.deliver((2, at(1)), (3, at(1)))
+    inbox.deliver_with_failure(Table, "drop_partitions", (4, at(1)))
 
-    inbox.deliver_with_failure(Table, "rename_to", ("a", at(1), at(2)), ("", at(7), at(6)))
-    assert bag(table.read()) == bag_of(("a", 2, 1, at(5)), (DEFAULT_PARTITION, 2, 0, at(6)))
+    assert ledger_of(target) == bag_of(("null", 1), ("null", 2), ("null", 1))
+    assert len(listed_folders(warehouse.ledger.table)) == 2
