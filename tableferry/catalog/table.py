@@ -233,10 +233,6 @@ class Table:
         """Register the folders that the catalog lacks and forget partitions without a folder."""
         self.spark.sql(f"REPAIR TABLE {self.identifier} SYNC PARTITIONS")
 
-    def forget_missing_partitions(self) -> None:
-        """Remove the partitions whose folder does not exist from the catalog."""
-        self.spark.sql(f"REPAIR TABLE {self.identifier} DROP PARTITIONS")
-
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
 

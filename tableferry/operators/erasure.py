@@ -22,7 +22,7 @@ def erase(target: Target, subjects: DataFrame, run: Run) -> None:
     A null matches nothing. One scan of those columns finds the partitions concerned. Only they are
     rewritten and recorded, and those left empty are dropped. There may be any number of subjects:
     they are stored first, so Spark knows whether they are few enough to broadcast. A table that was
-    kept for undoing a load is dropped if it holds any of them.
+    kept for undoing a load is dropped if it may hold any of them.
 
     Raises:
         LoadError: Erased rows could survive, because the table is external and keeps the files of
@@ -42,7 +42,7 @@ def erase(target: Target, subjects: DataFrame, run: Run) -> None:
     with Scratch(table.spark) as scratch:
         subjects, key = scratch.store(subjects.distinct()), subjects.columns
         previous = table.companion("previous")
-        if previous.exists() and not previous.read().join(subjects, key, "left_semi").isEmpty():
+        if previous.exists() and _may_hold(previous.read(), subjects):
             discard(previous)
 
         stored = table.read_for_rewrite()
@@ -57,3 +57,10 @@ def erase(target: Target, subjects: DataFrame, run: Run) -> None:
             rewrite_partitions(target, remaining, touched, run)
         else:
             rewrite_whole(target, None if touched.isEmpty() else remaining, run)
+
+
+def _may_hold(rows: DataFrame, subjects: DataFrame) -> bool:
+    """Rows from before a column was added or renamed cannot be cleared of suspicion."""
+    if not set(subjects.columns) <= set(rows.columns):
+        return True
+    return not rows.join(subjects, subjects.columns, "left_semi").isEmpty()

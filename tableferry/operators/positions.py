@@ -49,7 +49,10 @@ class AppliedPositions:
         """Note that `changes` have been applied."""
         rows = changes.select(*map(column, [*self._key, POSITION, *self._bucket]))
         if not self._table.exists():
-            self._table.create(rows.schema, self._bucket)
+            # With room for integer keys and positions that the source widens later.
+            integers = (name for name, kind in rows.dtypes if kind.endswith("int"))
+            wide = rows.withColumns({name: column(name).cast("long") for name in integers})
+            self._table.create(wide.schema, self._bucket)
         self._table.append(arrange(rows, self._bucket, max_files=None))
 
         n_appends = int(self._table.describe().properties.get(N_APPENDS, 0)) + 1

@@ -91,14 +91,18 @@ def settle(table: Table) -> None:
             successor.drop()
     discard(staged)
 
-    if _shares_folder(retired, table):
+    if not retired.exists():
+        return
+    just_created = retired.entry.location.lower().endswith(f"/{retired.name.lower()}")
+    if just_created or _shares_folder(retired, table):
+        # The switch never happened.
         retired.drop()
-    elif retired.exists():
-        discard(previous)
-        if table.describe(any_format=True).properties.get(UNDOABLE_RUN):
-            retired.rename_to(previous)
-        else:
-            discard(retired)
+        return
+    discard(previous)
+    if table.describe(any_format=True).properties.get(UNDOABLE_RUN):
+        retired.rename_to(previous)
+    else:
+        discard(retired)
 
 
 def discard(helper: Table) -> None:

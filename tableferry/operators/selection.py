@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -79,18 +80,11 @@ def gather(
     Each is stored before the next group is begun, so no plan ever names more than one group.
     """
     groups = partition_groups(partitions, columns)
-    last = compute(next(groups, PartitionGroup(columns, [])))
-
-    def earlier() -> Iterator[DataFrame]:
-        nonlocal last
-        for group in groups:
-            yield last
-            last = compute(group)
-
-    results = earlier()
-    if (first := next(results, None)) is None:
-        return last
-    return scratch.store(first, more=results).union(last)
+    earlier, last = [], compute(next(groups, PartitionGroup(columns, [])))
+    for group in groups:
+        earlier.append(scratch.store(last))
+        last = compute(group)
+    return reduce(DataFrame.union, earlier, last)
 
 
 def _among(name: str, data_type: T.DataType, texts: set[str]) -> Column:

@@ -10,7 +10,6 @@ from tableferry.functions.sql import column
 from tableferry.operators.load import prepare
 from tableferry.operators.merge import ChangeLog, merge_log
 from tableferry.operators.rebuild import settle
-from tableferry.plans.spec import Run
 from tableferry.streaming.batches import start_recorded_batches
 
 # The target's column for the position of the change that made each row; null for loaded rows.

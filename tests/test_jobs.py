@@ -21,7 +21,7 @@ from tableferry.jobs import (
 from tableferry.jobs.registry import JOBS, jobs_in
 from tableferry.jobs.sql_parts import partition_sql
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, physical_plan, query_extracts
+from tests.support import assert_matches_sql, physical_plan, plans_written, query_extracts
 
 EXACT_JOBS = {
     configured.load_by_table_name: configured.EVENT_PARTITIONS_AS_CONFIGURED_SQL,
@@ -112,11 +112,12 @@ def test_every_job_is_checked_here():
 
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
+    with plans_written() as plans:
+        result = job(spark, data_dir)
 
     assert_matches_sql(result, data_dir, EXACT_JOBS[job])
-    plan = physical_plan(result)
-    assert not [step for step in SLOW_STEPS if step in plan]
+    plans.append(physical_plan(result))
+    assert not [step for step in SLOW_STEPS for plan in plans if step in plan]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
