@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tableferry.scratch import new_folder
+from tableferry.storage import StoragePath
 
 _PACKAGE = Path(__file__).parents[1]
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -32,7 +33,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
     """Make this library importable on the executors, by way of the shared folder.
 
     Unless the session has a limit of its own, Arrow batches are also kept small from now on. Each
@@ -47,20 +48,15 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as bundle:
         for source in _PACKAGE.rglob("*.py"):
             bundle.write(source, source.relative_to(_PACKAGE.parent))
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_folder(spark, 'package')}.zip")
-    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = storage.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(storage.makeQualified(path).toString())
+    path = StoragePath(spark, f"{new_folder(spark, 'package')}.zip")
+    path.write(content.getvalue())
+    context.addPyFile(str(path))
     _contexts_with_package.add(context)
 
 
 def per_batch(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands each of its arguments to `function` as an Arrow array."""
-    ship_package(SparkSession.active())
+    prepare_executors(SparkSession.active())
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return function(*columns)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.columns import per_batch, ship_package
+from tableferry.llm.columns import per_batch, prepare_executors
 from tableferry.llm.multi_index import MultiIndex
 from tableferry.llm.tiles import link_in_tiles, with_group_minimum
 from tableferry.scratch import Scratch, materialize
@@ -159,7 +159,7 @@ def _partners_by_brute_force(
     threshold: float,
 ) -> pa.Table:
     """Compare the queries with every vector, and count their true partners by home cell."""
-    ship_package(nodes.sparkSession)
+    prepare_executors(nodes.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

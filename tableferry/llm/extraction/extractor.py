@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.columns import per_batch, ship_package, slices, whole_text
+from tableferry.llm.columns import per_batch, prepare_executors, slices, whole_text
 from tableferry.llm.extraction.boosting import BoostedTrees
 from tableferry.llm.extraction.dom import Forest
 from tableferry.llm.extraction.features import feature_matrix
@@ -29,7 +29,7 @@ def train_extractor(labelled: DataFrame, *, max_nodes: int = 100_000) -> Boosted
     Raises:
         ValueError: There are no pages.
     """
-    ship_package(labelled.sparkSession)
+    prepare_executors(labelled.sparkSession)
     pages = labelled.select(
         *(whole_text(name).alias(name) for name in ("html", "main_text")),
         F.xxhash64("html", "main_text").alias("draw"),

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.columns import ship_package
+from tableferry.llm.columns import prepare_executors
 
 _FOLDS = 3
 _EPOCHS = 2
@@ -76,7 +76,7 @@ def train_scorer(examples: DataFrame, features: HashedNgrams = HashedNgrams()) -
     fixed order, and then score the third that they have not seen. Their models are averaged, and
     those unseen scores calibrate the result. Without examples every text gets the probability 1/2.
     """
-    ship_package(examples.sparkSession)
+    prepare_executors(examples.sparkSession)
     unseen = F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(_FOLDS)) == F.col("fold")
     passes = F.when(unseen, F.lit([_EPOCHS])).otherwise(F.lit(list(range(_EPOCHS))))
     folds = (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tableferry.llm.columns import ship_package, slices, utf8
+from tableferry.llm.columns import prepare_executors, slices, utf8
 from tableferry.llm.vocabulary import ID_TYPE, read_definition, vocabulary_of
 
 _SEQUENCES_PER_TASK = 1 << 33
@@ -94,7 +94,7 @@ def pack_documents(
         document), `token_ids` (little-endian unsigned 32-bit integers), `length`, `sequence_id`
         (unique, with gaps) and `offset` (within the sequence, gapless from 0).
     """
-    ship_package(documents.sparkSession)
+    prepare_executors(documents.sparkSession)
     definition = read_definition(tokenizer_file)
     texts = documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PIECE_COLUMNS)])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.columns import ship_package
+from tableferry.llm.columns import prepare_executors
 from tableferry.operators.components import connected_components
 from tableferry.scratch import Scratch
 
@@ -38,7 +38,7 @@ def link_in_tiles(
         For each tile and each `node` with a link there: a `leader` that all the nodes connected
         with it in this tile share, and `n_links`, the copies that it links with.
     """
-    ship_package(members.sparkSession)
+    prepare_executors(members.sparkSession)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, starts in _whole_tiles(batches):

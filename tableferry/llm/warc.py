@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.llm.columns import ship_package
+from tableferry.llm.columns import prepare_executors
 
 RECORD_END = b"\r\n\r\n"
 
@@ -70,7 +70,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     A task holds one file as it is stored, which must be under 2 GB, and unpacks it record by
     record. An empty file has no records. A damaged one fails the job, with its name.
     """
-    ship_package(spark)
+    prepare_executors(spark)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
