@@ -151,7 +151,9 @@ class _TreeBuilder:
         self._block += ends_block
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block, roles = tag in _BLOCKS, roles_of(tag, attributes)
+        # In a listing, names such as "comment" are syntax highlighting.
+        in_listing = self._depths_by_tag["pre"] or self._depths_by_tag["code"]
+        is_block, roles = tag in _BLOCKS, roles_of(tag, "" if in_listing else attributes)
         if is_block or roles:
             self._finish_run(is_block)
         while is_block:

@@ -56,7 +56,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     headlines, landmarks = below(has(Role.HEADLINE)), below(has(Role.ARTICLE | Role.MAIN))
     headed = nearest((headlines > 0) & (below(has(Role.TEXT)) > 1))
     prose = below(plain_chars * (above(has(Role.PARAGRAPH)) > 0))
-    # Names such as "has-sidebar" are also given to wrappers of everything.
+    # Names such as "sidebar-layout" are also given to wrappers of everything.
     wraps_story = (headlines > 0) & (prose > 0) | (below(has(Role.MAIN)) > 0)
     sure_furniture = has(Role.FURNITURE & ~Role.HEADER) & ~wraps_story
     siblings = beside(ones)

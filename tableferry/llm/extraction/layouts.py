@@ -1,7 +1,8 @@
 """Generated pages whose main text is known, to train on where nobody has labelled real ones.
 
 Only their structure matters, so they are filled with meaningless words. They mark their parts with
-semantic tags, with telling class names, or not at all.
+semantic tags, with telling class names, or not at all. A few have no article, and a few
+nothing else.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tableferry.llm.columns import per_value, with_fields
 from tableferry.llm.extraction.roles import TAGS, TOKENS, Role
 
 _NEUTRAL_NAMES = ("", "", "row", "col", "box", "wrap", "inner", "c12")
-_WRAPPER_NAMES = ("page", "container", "content", "layout has-sidebar", "site with-ads", "nav-open")
+_WRAPPER_NAMES = ("page", "container", "content", "sidebar-layout", "site ads-enabled", "nav-open")
 
 
 def practice_pages(spark: SparkSession, n_pages: int = 1000, first_seed: int = 0) -> DataFrame:
@@ -38,8 +39,12 @@ class _PageWriter:
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
+        if self._style == "none" and self._chance(0.1):
+            text = self._main(1, 250)
+            return text, text
+        article = "" if self._style != "none" and self._chance(0.07) else self._article()
         before = self._some(0.55, self._header, self._menu, self._notice, self._advert)
-        middle = self._article() + self._some(0.25, self._comments, self._teasers, self._form)
+        middle = article + self._some(0.25, self._comments, self._teasers, self._form)
         if self._chance(0.35):
             middle = self._part(Role.MAIN, self._some(0.2, self._menu, self._advert) + middle)
         middle = self._some(0.2, self._sidebar) + middle + self._some(0.35, self._sidebar)

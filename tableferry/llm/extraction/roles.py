@@ -72,6 +72,8 @@ _ROLE_OF_TOKEN = {word: role.value for role, words in TOKENS.items() for word in
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-comments" or "category-social" say what a part has or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:has|with|no|category|tag)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HEADINGS = (Role.HEADLINE | Role.HEADING).value
 
@@ -93,4 +95,5 @@ def roles_of(tag: str, attributes: str) -> int:
 
 @functools.lru_cache(maxsize=4096)
 def _roles_of_name(name: str) -> int:
-    return sum({_ROLE_OF_TOKEN.get(token.lower(), 0) for token in _TOKEN.findall(name)})
+    tokens = _TOKEN.findall(_DESCRIPTIVE_NAME.sub("", name))
+    return sum({_ROLE_OF_TOKEN.get(token.lower(), 0) for token in tokens})

@@ -38,6 +38,9 @@ LAYOUTS = {
     "interrupted": f"""<article><h1>Title</h1><div class="share"><a href=#>Share</a></div><p>{ONE}
         <form><p>{NOISE}<input><button>Join</button></form><p hidden>{NOISE}</p><p>{TWO}</p>
         <div class="comments"><p>{NOISE}<p>{NOISE}<p>{NOISE}</div></article>""",
+    "misleading_names": f"""<div class="content-sidebar-wrap">
+        <article class="post has-comments category-social"><h2 id=related>Title</h2><p>{ONE}</p>
+        <pre><span class="comment">{TWO}</span></pre></article><aside>{NOISE}</aside></div>""",
     "no_hints": f"""<div><ul>{LINKS}</ul></div><div><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div>
         <div><a href=/a>Imprint</a> | <a href=/b>Privacy</a></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{ONE}<p>{TWO}</table>""",
