@@ -11,12 +11,11 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched, count, groupby
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +24,7 @@ from pyspark.sql.types import StructType
 from tableferry.llm.columns import prepare_executors, slices, utf8
 from tableferry.llm.vocabulary import ID_TYPE, read_definition, vocabulary_of
 
-_SEQUENCES_PER_TASK = 1 << 33
+_SEQUENCES_PER_PARTITION = 1 << 33
 _TOKENS_PER_BATCH = 1 << 20
 _PIECE_COLUMNS = """
     doc_tokens long, start long, token_ids binary, length long, sequence_id long, offset long
@@ -101,14 +100,20 @@ def pack_documents(
     arrow_schema = to_arrow_schema(schema)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = fill_sequences(_encode(batches, definition, packing.separator_id), packing)
-        numbered = zip(count(TaskContext.get().partitionId() * _SEQUENCES_PER_TASK), sequences)
-        for share in batched(numbered, max(1, _TOKENS_PER_BATCH // packing.window)):
-            rows = [row for number, pieces in share for row in _lay_out(number, pieces)]
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
-
-    pieces = texts.sortWithinPartitions("id", "text").mapInArrow(pack_task, schema)
-    return pieces.withColumnRenamed("id", id_column)
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
+            sequences = fill_sequences(_encode(own, definition, packing.separator_id), packing)
+            numbered = zip(count(partition * _SEQUENCES_PER_PARTITION), sequences)
+            for share in batched(numbered, max(1, _TOKENS_PER_BATCH // packing.window)):
+                rows = [row for number, pieces in share for row in _lay_out(number, pieces)]
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
+
+    # Unlike the number of the task, that of the partition stays unique if the result is coalesced.
+    return (
+        texts.sortWithinPartitions("id", "text")
+        .withColumn("partition", F.spark_partition_id())
+        .mapInArrow(pack_task, schema)
+        .withColumnRenamed("id", id_column)
+    )
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, padding_id: int = 0) -> DataFrame:

@@ -99,7 +99,8 @@ def test_odd_rows_are_all_packed_and_row_order_does_not_matter(spark):
     rows = ODD_DOCUMENTS + [(n, prose(1, 30)) for n in range(20)]
     table, tokenizer = documents(spark, rows, "id", "length", "offset"), library_tokenizer()
 
-    pieces = pack_documents(table, packing=Packing(window=256, separator_id=50256)).collect()
+    packing = Packing(window=256, separator_id=50256)
+    pieces = pack_documents(table, packing=packing).coalesce(1).collect()
 
     all_ids = [n for _, text in rows for n in [*tokenizer.encode(text or "").ids, 50256]]
     packed = np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4")
