@@ -22,6 +22,9 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 10_000
 
+# The time that `tiktoken` takes for a word can grow with the square of its length.
+_ORDINARY_WORD_BYTES = 1000
+
 # How byte-level tokenizers split a text before they merge its bytes.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -158,7 +161,8 @@ class Vocabulary:
         return cut(ids, np.searchsorted(token_ends, byte_offsets, side="right"))
 
     def _is_ordinary(self, words: pa.Array) -> np.ndarray:
-        ordinary = pc.match_substring_regex(words, f"^[ \t\r\n]{{0,99}}[{SETTLED_CHARACTERS}]+$")
+        ordinary = pc.match_substring_regex(words, f"^[ \t\r\n]*[{SETTLED_CHARACTERS}]+$")
+        ordinary = pc.and_(ordinary, pc.less_equal(pc.binary_length(words), _ORDINARY_WORD_BYTES))
         for token in self._added_tokens:
             ordinary = pc.and_not(ordinary, pc.match_substring(words, token))
         return ordinary.to_numpy(zero_copy_only=False) & (self._by_rank is not None)
