@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tableferry.catalog.table import Partition, Table
 from tableferry.functions.partitions import DEFAULT_PARTITION, folder_name
 from tableferry.plans.spec import Run
+from tableferry.storage import StoragePath
 
 # Source, target and partition text: what every ledger row says, wherever it is kept.
 ENTRY_COLUMNS = ("mysqltable", "hivetable", "hivepartition")
@@ -75,9 +76,7 @@ class Ledger:
         if run:
             self._write_run(route, run, entries)
         else:
-            self._create_if_absent()
-            within_route = dict.fromkeys(_PARTITION_COLUMNS) | {"route": route}
-            self.table.overwrite_partitions(entries, within_route)
+            self._write_runs(route, entries)
 
     def import_entries(self, entries: DataFrame, name: str) -> None:
         """Take over the rows of a ledger that was kept elsewhere, once per `name`."""
@@ -99,11 +98,22 @@ class Ledger:
         """Fill the run's folder, which no reader knows yet, and then register it."""
         self._create_if_absent()
         partition, location = _partition_of(route, run), self.table.entry.location
-        rows = entries.drop(*_PARTITION_COLUMNS)
-        rows.write.parquet(f"{location}/{folder_name(partition)}", "overwrite")
+        folder, rows = f"{location}/{folder_name(partition)}", entries.drop(*_PARTITION_COLUMNS)
+        if StoragePath(self.table.spark, folder).exists():
+            # An earlier attempt has left files there, and replacing those is up to the catalog.
+            of_run = {"run_date": F.lit(run.day).cast("date"), "run_name": F.lit(run.name)}
+            self._write_runs(route, rows.withColumns(of_run))
+            return
+        rows.write.parquet(folder)
         self.table.add_partitions([partition], location)
         self.table.refresh()
 
+    def _write_runs(self, route: str, entries: DataFrame) -> None:
+        """Write the rows of any runs. Spark looks up all of the route's partitions for that."""
+        self._create_if_absent()
+        within_route = dict.fromkeys(_PARTITION_COLUMNS) | {"route": route}
+        self.table.overwrite_partitions(entries, within_route)
+
     def _create_if_absent(self) -> None:
         with self._creation:
             if not self.table.exists():
