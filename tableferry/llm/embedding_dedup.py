@@ -117,8 +117,8 @@ def _send_to_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     """
     n_vectors, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if n_vectors:
-        index, n_visits = _fit_index(nodes, n_vectors, width, search)
-        cells = per_batch(partial(_cells_to_visit, index, n_visits, width), "array<long>")("vector")
+        index, detour = _fit_index(nodes, n_vectors, width, search)
+        cells = per_batch(partial(_cells_to_visit, index, detour, width), "array<long>")("vector")
     else:
         cells = F.array().cast("array<long>")
     return nodes.select("*", F.posexplode_outer(cells).alias("visit", "cell")).selectExpr(
@@ -129,7 +129,7 @@ def _send_to_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
 def _fit_index(
     nodes: DataFrame, n_vectors: int, width: int, search: CosineSearch
 ) -> tuple[MultiIndex, int]:
-    """The index, and the number of cells to visit for the target recall."""
+    """The index, and how far beyond its home a vector has to look for the target recall."""
     drawn = nodes.orderBy("key").limit(search.sample_rows).select("node", "vector").toArrow()
     sample = _unit_vectors(drawn["vector"].combine_chunks(), width)
     random = np.random.default_rng(0)
@@ -148,7 +148,8 @@ def _fit_index(
         query, cell, n_partners = (column.to_numpy() for column in truth.columns)
         # Every query weighs the same, so that one large group cannot hide misses elsewhere.
         trials.append((queries[query], cell, n_partners / np.bincount(query, n_partners)[query]))
-    return index, max(index.visits_for_recall(*trial, search.target_recall) for trial in trials)
+    reach = partial(np.quantile, q=search.target_recall, method="inverted_cdf")
+    return index, max(reach(index.detours(*pairs), weights=weights) for *pairs, weights in trials)
 
 
 def _partners_by_brute_force(
@@ -182,10 +183,11 @@ def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) ->
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
 
-def _cells_to_visit(index: MultiIndex, n_visits: int, width: int, vectors: pa.Array) -> pa.Array:
-    cells = index.nearest_cells(_unit_vectors(vectors, width), n_visits)
-    wanted = cells >= cells[:, :1]
-    return pa.ListArray.from_arrays(np.append(0, wanted.sum(axis=1).cumsum()), cells[wanted])
+def _cells_to_visit(index: MultiIndex, detour: float, width: int, vectors: pa.Array) -> pa.Array:
+    numbers, cells = index.cells_within(_unit_vectors(vectors, width), detour)
+    wanted = cells >= cells[np.searchsorted(numbers, numbers)]
+    firsts = np.searchsorted(numbers[wanted], np.arange(len(vectors) + 1))
+    return pa.ListArray.from_arrays(firsts, cells[wanted])
 
 
 def _verify(threshold: float, hosts: pa.RecordBatch, visitors: pa.RecordBatch) -> np.ndarray:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count
 
 import numpy as np
 
 _KMEANS_STEPS = 10
+_ROUNDING = 1e-9
 _DISTANCES_AT_A_TIME = 1 << 21
 
 
@@ -31,56 +32,67 @@ class MultiIndex:
 
     def home_cells(self, vectors: np.ndarray) -> np.ndarray:
         """The nearest cell of each vector."""
-        return self.nearest_cells(vectors, 1)[:, 0]
-
-    def nearest_cells(self, vectors: np.ndarray, n_cells: int) -> np.ndarray:
-        """A row for each vector with its `n_cells` nearest cells in order."""
-        blocks = _blocks(vectors, len(self.first))
-        return np.vstack([np.column_stack([*islice(self.traverse(b), n_cells)]) for b in blocks])
-
-    def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """The multi-sequence algorithm for many vectors at once: yields the next cell of each.
+        first, second = map(_nearest, np.array_split(vectors, 2, axis=1), (self.first, self.second))
+        return first * len(self.second) + second
+
+    def detours(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """By how much the squared distance of each vector to its cell exceeds that to its home."""
+
+        def distances(to: np.ndarray) -> np.ndarray:
+            first, second = np.divmod(to, len(self.second))
+            centres = np.hstack([self.first[first], self.second[second]])
+            return ((vectors - centres) ** 2).sum(axis=1)
+
+        return distances(cells) - distances(self.home_cells(vectors))
+
+    def cells_within(self, vectors: np.ndarray, detour: float) -> tuple[np.ndarray, np.ndarray]:
+        """All that `traverse` visits: the vectors' numbers, ascending, and their cells in turn."""
+        visits = [
+            (block[numbers], cells)
+            for block in _blocks(np.arange(len(vectors)), len(self.first))
+            for numbers, cells in self.traverse(vectors[block], detour)
+        ]
+        numbers, cells = np.hstack(visits)
+        by_vector = np.argsort(numbers, kind="stable")
+        return numbers[by_vector], cells[by_vector]
+
+    def traverse(
+        self, vectors: np.ndarray, detour: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The multi-sequence algorithm for many vectors at once.
+
+        Each step gives the numbers of the vectors that have another cell within `detour`, and the
+        nearest such cell of each. One deep inside its home thus visits few, and one on a border
+        many.
 
         With both codebooks ranked by distance, the cells visited so far form a staircase. The
         frontier holds the first unvisited cell of each rank of the first codebook.
         """
-        size, each = len(self.first), np.arange(len(vectors))
         halves = np.array_split(vectors, 2, axis=1)
         to_first, to_second = map(_distances, halves, (self.first, self.second))
         by_first, by_second = to_first.argsort(axis=1), to_second.argsort(axis=1)
         to_first = np.sort(to_first, axis=1)
         to_second = np.pad(np.sort(to_second, axis=1), [(0, 0), (0, 1)], constant_values=np.inf)
 
-        visited = np.zeros((len(vectors), size), np.int64)
+        visited, active = np.zeros(to_first.shape, np.int64), np.arange(len(vectors))
         frontier = to_first + to_second[:, :1]
-        for step in range(size * size):
-            row = frontier[:, : step + 1].argmin(axis=1)
-            column = visited[each, row]
-            yield by_first[each, row] * size + by_second[each, column]
-            visited[each, row] += 1
-            frontier[each, row] = to_first[each, row] + to_second[each, column + 1]
-
-    def visits_for_recall(
-        self, queries: np.ndarray, cells: np.ndarray, weights: np.ndarray, recall: float
-    ) -> int:
-        """How far to traverse until that share of the `queries` has reached the given `cells`."""
-        size = len(self.first)
-        needed = []
-        for block, targets in zip(_blocks(queries, size), _blocks(cells, size)):
-            visits = np.zeros(len(block), np.int64)
-            for step, reached in enumerate(self.traverse(block), start=1):
-                visits[reached == targets] = step
-                if visits.all():
-                    break
-            needed.append(visits)
-        return int(np.quantile(np.hstack(needed), recall, weights=weights, method="inverted_cdf"))
+        limit = frontier[:, 0] + detour + _ROUNDING
+        for step in count(1):
+            row = frontier[active, :step].argmin(axis=1)
+            within = frontier[active, row] <= limit[active]
+            if not within.any():
+                return
+            active, row = active[within], row[within]
+            column = visited[active, row]
+            yield active, by_first[active, row] * len(self.second) + by_second[active, column]
+            visited[active, row] += 1
+            frontier[active, row] = to_first[active, row] + to_second[active, column + 1]
 
 
 def _kmeans(points: np.ndarray, n_centroids: int, random: np.random.Generator) -> np.ndarray:
     centroids = points[random.choice(len(points), n_centroids, replace=False)]
     for _ in range(_KMEANS_STEPS):
-        blocks = _blocks(points, n_centroids)
-        nearest = np.hstack([_distances(block, centroids).argmin(axis=1) for block in blocks])
+        nearest = _nearest(points, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
         sizes = np.bincount(nearest, minlength=n_centroids)[:, None]
@@ -88,6 +100,11 @@ def _kmeans(points: np.ndarray, n_centroids: int, random: np.random.Generator) -
     return centroids
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    blocks = _blocks(points, len(centroids))
+    return np.hstack([_distances(block, centroids).argmin(axis=1) for block in blocks])
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length, which changes no ranking."""
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T

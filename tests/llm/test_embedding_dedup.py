@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tableferry.llm import queries
@@ -33,15 +34,21 @@ def at_cosines(rows: np.ndarray, cosines: np.ndarray, chance: np.random.Generato
     return cosines[:, None] * rows + np.sqrt(1 - cosines**2)[:, None] * aside
 
 
-def test_traversal_visits_all_cells_in_order_of_distance():
+@pytest.mark.parametrize("detour", [0, 3, 1000])
+def test_traversal_visits_exactly_the_cells_within_reach_nearest_first(detour):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(50, 7))
     index = MultiIndex.fit(points, 5, chance)
     centres = np.array([[*first, *second] for first in index.first for second in index.second])
 
-    by_distance = np.linalg.norm(points[:, None] - centres, axis=2).argsort(axis=1)
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    assert (index.nearest_cells(points, 99) == by_distance).all()
+    assert list(zip(*index.cells_within(points, detour))) == [
+        (number, cell)
+        for number, row in enumerate(distances)
+        for cell in row.argsort()
+        if row[cell] <= row.min() + detour
+    ]
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
