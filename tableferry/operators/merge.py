@@ -80,8 +80,12 @@ def merge_log(target: Target, changes: DataFrame, log: ChangeLog, run: Run) -> N
     with Scratch(target.table.spark) as scratch:
         deciding = log.deciding(changes, [*columns, POSITION])
         fresh = scratch.store(positions.newer(deciding, _buckets_of(target, changes, log.key)))
-        if not is_finished(target, run):
-            _merge_stored(target, _as_changes(fresh, schema), log.key, run)
+        if is_finished(target, run):
+            if fresh.isEmpty():
+                return
+            # The log may have grown since, and no position is noted for a change not applied.
+            run = Run(run.day)
+        _merge_stored(target, _as_changes(fresh, schema), log.key, run)
         # Positions come last: a restart after a stop in between finds the same changes fresh.
         positions.remember(fresh)
 

@@ -255,6 +255,18 @@ def test_late_changes_in_a_later_call_undo_nothing_until_a_full_load(spark, ware
     assert bag(target.read(), "id", "city") == bag_of((1, "late"))
 
 
+def test_restart_that_finds_a_longer_log_loses_none_of_it(spark, target):
+    log = [(1, "delete", 1, None, None), (2, "insert", 2, 1, "Rome"), (3, "insert", 3, 1, "Bern")]
+    load(target, people(spark, (1, 1, "Oslo")), march(1))
+    with pytest.raises(Stopped), stopping(lambda sql: "positions" in sql):
+        merge_log(target, changes(spark, *log[:2]), LOG, run := march(2))
+
+    merge_log(target, changes(spark, *log), LOG, run)
+
+    assert bag(target.read(), "id") == bag_of((2,), (3,))
+    assert ledger_of(target) == bag_of(("city='Oslo'", 1), ("city='Rome'", 1), ("city='Bern'", 1))
+
+
 def test_diff_tells_null_from_empty_and_case_from_case(spark):
     old = people(spark, (1, None, None), (2, 1, None), (3, 1, "oslo"), (4, None, None))
     new = people(spark, (1, None, None), (2, 1, ""), (3, 2, "Oslo"), (5, None, None))
