@@ -91,11 +91,12 @@ def drop_near_copies(
     """
     row = unused_name()
     grouped = _with_first_of_group(documents, settings, id_column, text_column)
-    firsts = grouped.where("row = first").select(F.col("row").alias(row))
+    # With an inner join on a plain text key, the aggregate and the join share one shuffle.
+    firsts = grouped.where("row = first").select(F.to_json("row").alias(row)).distinct()
     return (
-        documents.withColumn(row, _row_order(id_column, text_column))
+        documents.withColumn(row, F.to_json(_row_order(id_column, text_column)))
         .dropDuplicates([row])
-        .join(firsts, row, "left_semi")
+        .join(firsts, row)
         .drop(row)
     )
 

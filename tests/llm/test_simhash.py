@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tableferry.llm import queries, simhash, tiles
 from tableferry.llm.simhash import SimHash, drop_near_copies, simhash_groups
 from tableferry.scratch import Scratch
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, smallest_reachable
-from tests.support import bag, bag_of, frame
+from tests.support import bag, bag_of, frame, physical_plan, settings
 
 SHINGLE_HASHES = """
 transform(
@@ -96,10 +97,13 @@ def test_crowded_cell_is_cut_into_small_tiles_in_which_each_pair_meets_once(spar
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [*ODD_DOCUMENTS, (3, prose(10).upper()), (4, prose(10))]
 
-    kept = drop_near_copies(documents(spark, rows, "row", "first"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_copies(documents(spark, rows, "row", "first"))
+        plan = physical_plan(kept)
 
     survivors = [*ODD_DOCUMENTS[2:8], (-8, prose(9)), (3, prose(10).upper())]
     assert bag(kept) == bag_of(*((*row, "theirs", "theirs") for row in survivors))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_[0-9a-f]{32}", plan)) == 2
 
 
 def test_no_documents_give_no_groups(spark):
