@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.catalog.table import Table
+from tableferry.functions.partitions import folder_name
 from tableferry.operators.arrange import arrange
 from tableferry.operators.rebuild import rebuild, settle
-from tableferry.operators.selection import partition_groups
+from tableferry.operators.selection import PartitionGroup, partition_groups
 from tableferry.plans.spec import MAX_FILES
-from tableferry.scratch import Scratch
-from tableferry.sources.inventory import partition_files
 
 
 def compact(
@@ -24,7 +24,8 @@ def compact(
     """Rewrite each partition with more than `max_files` data files, and no other.
 
     A rewritten partition is stored as a load would store it: in one file if it is small, and in up
-    to `max_files` if it is large. Nothing else may write to the table meanwhile.
+    to `max_files` if it is large. Nothing else may write to the table meanwhile. Files are listed
+    for one group of partitions at a time, and only those that are rewritten are opened.
 
     Args:
         condense: Is applied to the rows of whole partitions before they are written again.
@@ -36,13 +37,29 @@ def compact(
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     settle(table)
     rows, columns = table.read_for_rewrite(), table.describe().partition_columns
-    with Scratch(table.spark) as scratch:
-        crowded = scratch.store(partition_files(table).where(F.col("n_files") > max_files))
-        n_crowded = crowded.count()
-        if columns:
-            for group in partition_groups(crowded, columns):
-                condensed = condense(group.select(rows))
-                table.overwrite_partitions(arrange(condensed, columns, max_files))
-        elif n_crowded:
-            rebuild(table, arrange(condense(rows), columns, max_files), columns)
-    return n_crowded
+    if not columns:
+        if len(rows.inputFiles()) <= max_files:
+            return 0
+        rebuild(table, arrange(condense(rows), columns, max_files), columns)
+        return 1
+
+    n_rewritten = 0
+    for group in partition_groups(table.partitions(columns), columns):
+        crowded = _crowded(group, rows, max_files)
+        if crowded.partitions:
+            table.overwrite_partitions(arrange(condense(crowded.select(rows)), columns, max_files))
+            n_rewritten += len(crowded.partitions)
+    return n_rewritten
+
+
+def _crowded(group: PartitionGroup, rows: DataFrame, max_files: int) -> PartitionGroup:
+    """Those partitions of `group` in which `rows` are stored in more than `max_files` files."""
+    levels = slice(-len(group.columns) - 1, -1)
+    paths = map(unquote, group.select(rows).inputFiles())
+    n_files = Counter("/".join(path.split("/")[levels]) for path in paths)
+    crowded = [
+        texts
+        for texts in group.partitions
+        if n_files[folder_name(dict(zip(group.columns, texts, strict=True)))] > max_files
+    ]
+    return PartitionGroup(group.columns, crowded)

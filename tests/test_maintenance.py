@@ -9,7 +9,7 @@ import pytest
 
 from tableferry import Layout, LoadError, load
 from tableferry.functions.partitions import DEFAULT_PARTITION
-from tableferry.operators import partitions
+from tableferry.operators import partitions, selection
 from tableferry.operators.compaction import compact
 from tableferry.operators.history import change_layout
 from tableferry.operators.incremental import upsert_modified
@@ -129,6 +129,37 @@ def test_compaction_rewrites_crowded_partitions_only(spark, warehouse):
     assert bag(table.read()) == rows
 
 
+@in_both_catalogs
+def test_compaction_lists_the_files_of_one_group_at_a_time(spark, warehouse, monkeypatch):
+    table = loaded(warehouse, AWKWARD_ROWS)
+    table.append(frame(spark, COLUMNS, *AWKWARD_ROWS))
+    frame_class, listings = type(table.read()), []
+    input_files = frame_class.inputFiles
+
+    def note_and_list(rows):
+        listings.append(input_files(rows))
+        return listings[-1]
+
+    monkeypatch.setattr(frame_class, "inputFiles", note_and_list)
+    monkeypatch.setattr(selection, "PARTITIONS_PER_GROUP", 8)
+
+    assert compact(table, max_files=1) == len(AWKWARD_ROWS)
+
+    assert list(map(len, listings)) == [16, 16, 8]
+    assert set(files_per_folder(table).values()) == {1}
+    assert bag(table.read()) == bag_of(*AWKWARD_ROWS * 2)
+
+
+def test_compaction_passes_over_folders_that_the_catalog_lacks(spark, warehouse):
+    table = loaded(warehouse, [])
+    for _ in range(2):
+        frame(spark, COLUMNS, *OTHER_ROWS).write.parquet(table.entry.location, "append", LEVELS)
+    before = data_files(table)
+
+    assert compact(table, max_files=1) == 0
+    assert data_files(table) == before
+
+
 def test_compaction_and_repair_leave_nothing_in_the_shared_folder(spark, warehouse):
     table = loaded(warehouse, OTHER_ROWS)
     table.append(frame(spark, COLUMNS, *OTHER_ROWS))
