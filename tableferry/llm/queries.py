@@ -46,6 +46,25 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# Five hexadecimal digits of the digest make four of base32.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS digits,
+           min(page_id) OVER (PARTITION BY payload) AS first_page
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(digits, 1 + i // 4 * 5, 5))::BIGINT >> (15 - i % 4 * 5)) % 32
+           ] FOR i IN range(32)
+       ], '') AS payload_digest,
+       CASE WHEN page_id = first_page THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(first_page, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the vectors that are linked by a cosine of 0.95 or more."""
     return embedding_groups(read_table(spark, sf_dir, "embeddings"), CosineSearch(threshold=0.95))

@@ -9,6 +9,7 @@ import io
 from datetime import UTC, datetime
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.errors import PySparkException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tableferry.llm import archive, queries
 from tableferry.llm.archive import archive_pages, archive_records, read_archive
 from tableferry.llm.warc import header_field, read_warc_files, split_records, write_warc_files
-from tests.support import bag, bag_of, frame
+from tests.support import assert_matches_sql, bag, bag_of, frame
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -57,6 +58,15 @@ def test_report_matches_a_plain_computation(spark, corpus_dir, corpus_column):
     assert bag(queries.warc_round_trip(spark, corpus_dir)) == bag_of(*expected)
 
 
+def test_report_matches_its_sql_on_odd_pages(spark, tmp_path):
+    named = pages(spark, PAGES).where("page_id IS NOT NULL")
+    pq.write_table(named.toArrow(), tmp_path / "pages.parquet")
+
+    report = queries.warc_round_trip(spark, str(tmp_path))
+
+    assert_matches_sql(report, str(tmp_path), queries.ARCHIVED_PAGES_SQL)
+
+
 def test_equal_payloads_are_stored_once_and_revisit_the_first_page(spark, tmp_path):
     archive_pages(pages(spark, PAGES), str(tmp_path), NOON)
 
