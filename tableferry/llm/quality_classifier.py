@@ -20,10 +20,11 @@ from tableferry.llm.labellers import BAD, GOOD, LABELLERS, votes
 # What is believed before any vote is seen, and how many documents that belief is worth. Junk comes
 # in many kinds, so one labeller is expected to miss much of it.
 _PRIOR_GOOD_SHARE = 0.8
-_PRIOR_ACCURACY_ON_GOOD = 0.95
+_PRIOR_STRAY_SHARE = 0.25
+_PRIOR_ACCURACY_ON_GOOD = 0.99
 _PRIOR_ACCURACY_ON_BAD = 0.5
 _PRIOR_DOCUMENTS = 4
-_MAX_STEPS = 500
+_MAX_STEPS = 5000
 
 # No estimate comes closer to certainty than this, so that one labeller cannot outvote all others.
 _LEAST_DOUBT = 0.005
@@ -31,9 +32,14 @@ _LEAST_DOUBT = 0.005
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller's votes are right, by class."""
+    """How often each labeller's votes are right, on good texts and on the usual bad ones.
+
+    On the remaining `stray_share` of the bad texts every vote is taken for a coin toss. Without
+    them, one very common kind of junk would become the only kind that counts as bad.
+    """
 
     good_share: float
+    stray_share: float
     accuracy_on_good: np.ndarray
     accuracy_on_bad: np.ndarray
 
@@ -41,37 +47,50 @@ class LabelModel:
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
         """Run expectation-maximisation on distinct rows of votes, and the number of each."""
         priors = (_PRIOR_ACCURACY_ON_GOOD, _PRIOR_ACCURACY_ON_BAD)
-        model = cls(_PRIOR_GOOD_SHARE, *(np.full(patterns.shape[1], prior) for prior in priors))
+        accuracies = (np.full(patterns.shape[1], prior) for prior in priors)
+        model = cls(_PRIOR_GOOD_SHARE, _PRIOR_STRAY_SHARE, *accuracies)
         says_good, says_bad = patterns == GOOD, patterns == BAD
+        chances = model._class_chances(patterns)
         for _ in range(_MAX_STEPS):
-            posterior = model.posterior(patterns)
-            good, bad = counts * posterior, counts * (1 - posterior)
+            good, bad, stray = counts * chances
             model = cls(
-                _smoothed_share(good.sum(), bad.sum(), _PRIOR_GOOD_SHARE),
+                _smoothed_share(good.sum(), bad.sum() + stray.sum(), _PRIOR_GOOD_SHARE),
+                _smoothed_share(stray.sum(), bad.sum(), _PRIOR_STRAY_SHARE),
                 _smoothed_share(good @ says_good, good @ says_bad, _PRIOR_ACCURACY_ON_GOOD),
                 _smoothed_share(bad @ says_bad, bad @ says_good, _PRIOR_ACCURACY_ON_BAD),
             )
-            if np.allclose(model.posterior(patterns), posterior, rtol=0, atol=1e-7):
+            chances, last = model._class_chances(patterns), chances
+            if np.allclose(chances, last, rtol=0, atol=1e-7):
                 break
         return model
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The probability of being good, for each row of votes."""
-        log_odds = (
-            np.log(self.good_share / (1 - self.good_share))
-            + (patterns == GOOD) @ np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-            + (patterns == BAD) @ np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
+        return self._class_chances(patterns)[0]
+
+    def _class_chances(self, patterns: np.ndarray) -> np.ndarray:
+        """The probabilities of being good, usual junk and stray junk, for each row of votes."""
+        bad_share = 1 - self.good_share
+        shares = [self.good_share, bad_share * (1 - self.stray_share), bad_share * self.stray_share]
+        coin = np.full(len(self.accuracy_on_good), 0.5)
+        approval = np.column_stack([self.accuracy_on_good, 1 - self.accuracy_on_bad, coin])
+        likelihood = np.exp(
+            (patterns == GOOD) @ np.log(approval) + (patterns == BAD) @ np.log(1 - approval)
         )
-        return 0.5 + 0.5 * np.tanh(log_odds / 2)
+        joint = (shares * likelihood).T
+        return joint / joint.sum(axis=0)
 
 
 def fit_label_model(documents: DataFrame, text_column: str = "text") -> LabelModel:
     """Estimate the labellers' accuracies from their votes on all documents.
 
-    Only the number of each distinct row of votes is collected: 3^10 rows at the very most.
+    Copies of a text are no further evidence, and count once. Only a hash and the votes of each text
+    are shuffled, and only the number of each distinct row of votes is collected: 3^10 at the most.
     """
-    pattern = per_value(votes, "array<tinyint>")(utf8(text_column)).alias("pattern")
-    rows = sorted(documents.select(pattern).groupBy("pattern").count().collect())
+    text = utf8(text_column)
+    pattern = per_value(votes, "array<tinyint>")(text).alias("pattern")
+    voted = documents.select(F.xxhash64(text), pattern).distinct()
+    rows = sorted(voted.groupBy("pattern").count().collect())
     patterns = np.array([row["pattern"] for row in rows]).reshape(-1, len(LABELLERS))
     return LabelModel.fit(patterns, np.array([row["count"] for row in rows]))
 

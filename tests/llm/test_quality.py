@@ -53,6 +53,19 @@ def test_label_model_recovers_accuracies_that_it_is_never_told():
     assert np.mean((model.posterior(votes) > 0.5) == is_good) > by_majority + 0.03
 
 
+@pytest.mark.parametrize("exact", [True, False], ids=["copies", "near_copies"])
+@pytest.mark.parametrize("kind", range(4))
+def test_a_flood_of_one_junk_text_lets_no_other_junk_through(spark, kind, exact):
+    clean = [(n, prose(n)) for n in range(200)]
+    varied = [(-n, junk(n)) for n in range(1, 41)]
+    flood = [(-n, junk(kind) + ("" if exact else f" {n}")) for n in range(100, 220)]
+    corpus = documents(spark, clean + varied + flood)
+
+    judged = classify_quality(corpus, train_quality_classifier(corpus))
+
+    assert bag(judged.where("kept"), "doc_id", "text") == bag_of(*clean)
+
+
 def test_calibration_undoes_overconfident_margins():
     chance = np.random.default_rng(2)
     log_odds = chance.normal(1, 2, 20_000)
