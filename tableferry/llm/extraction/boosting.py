@@ -32,7 +32,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 80, depth: int = 5
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 120, depth: int = 6
     ) -> BoostedTrees:
         """Minimise the logistic loss by Newton steps, with trees of at most 8 levels.
 

@@ -59,6 +59,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     # Names such as "sidebar-layout" are also given to wrappers of everything.
     wraps_story = (headlines > 0) & (prose > 0) | (below(has(Role.MAIN)) > 0)
     sure_furniture = has(Role.FURNITURE & ~Role.HEADER) & ~wraps_story
+    # Comments and teasers are often articles too, but inside furniture.
+    free_article = has(Role.ARTICLE) & (above(sure_furniture) == 0)
     siblings = beside(ones)
 
     return {
@@ -76,6 +78,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         & (landmarks + above(has(Role.ARTICLE | Role.MAIN)) == 0),
         "outside_stories": (below(has(Role.STORY))[root] > 0)
         & (below(has(Role.STORY)) + above(has(Role.STORY)) == 0),
+        "outside_free_articles": (below(free_article)[root] > 0)
+        & (below(free_article) + above(free_article) == 0),
         "depth": depth[element],
         "headed_depth": depth[headed],
         "depth_below_headed": depth[element] - depth[headed],

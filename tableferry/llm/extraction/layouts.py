@@ -43,6 +43,9 @@ class _PageWriter:
             text = self._main(1, 250)
             return text, text
         article = "" if self._style != "none" and self._chance(0.07) else self._article()
+        if article.startswith("<article") and self._chance(0.2):
+            # Some sites mark the article and nothing around it.
+            self._style = "none"
         before = self._some(0.55, self._header, self._menu, self._notice, self._advert)
         middle = article + self._some(0.25, self._comments, self._teasers, self._form)
         if self._chance(0.35):
@@ -68,6 +71,10 @@ class _PageWriter:
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._part(Role.CONTENT, body)
+        elif self._style != "none" and self._chance(0.05):
+            # Page builders call every box a widget, also the one with the text.
+            for _ in range(self._count(1, 2)):
+                body = _element("div", body, "widget")
         if self._style != "none":
             body += self._some(0.1, self._comments, self._footer, self._teasers)
         if self._chance(0.06):

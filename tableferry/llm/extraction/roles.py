@@ -28,6 +28,8 @@ class Role(IntFlag):
     FORM = auto()
     COMMENTS = auto()
     HIDDEN = auto()
+    # The tag itself sets the element apart from the article, which is surer than a class name.
+    SET_APART = auto()
 
     STORY = ARTICLE | MAIN | CONTENT
     FURNITURE = MENU | HEADER | FOOTER | SIDEBAR | NOTICE | ADVERT | FORM | COMMENTS | HIDDEN
@@ -72,15 +74,22 @@ _ROLE_OF_TOKEN = {word: role.value for role, words in TOKENS.items() for word in
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop", "aria-label"})
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "has-comments" or "category-social" say what a part has or is about, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:has|with|no|category|tag)[-_]\S*")
+# Names such as "has-comments", "comments-open" or "category-social" say what a part has, allows or
+# is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![\w-])(?:(?:has|with|no|category|tag)[-_]\S*"
+    r"|comments[-_](?:open|closed|enabled|disabled))"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HEADINGS = (Role.HEADLINE | Role.HEADING).value
+_APART_BY_TAG = (Role.MENU | Role.FOOTER | Role.SIDEBAR | Role.NOTICE | Role.HIDDEN).value
 
 
 def roles_of(tag: str, attributes: str) -> int:
     """The roles of an element, as bits, given its tag and the source of its attributes."""
     roles = _ROLE_OF_TAG.get(tag, 0)
+    if roles & _APART_BY_TAG:
+        roles |= Role.SET_APART.value
     if "-" in tag:
         roles |= _roles_of_name(tag)
     for name, value in _ATTRIBUTE.findall(attributes):

@@ -41,6 +41,11 @@ LAYOUTS = {
     "misleading_names": f"""<div class="content-sidebar-wrap">
         <article class="post has-comments category-social"><h2 id=related>Title</h2><p>{ONE}</p>
         <pre><span class="comment">{TWO}</span></pre></article><aside>{NOISE}</aside></div>""",
+    "comment_setting": f"""<article class="post comments-open"><h2>Title</h2><p>{ONE}<p>{TWO}""",
+    "page_builder": f"""<nav><ul>{LINKS}</ul></nav><main><h1>Title</h1><div class="text-widget">
+        <div class="widget-container"><p>{ONE}<p>{TWO}</div></div></main><aside>{NOISE}</aside>""",
+    "unmarked_comments": f"""<article><h1>Title</h1><p>{ONE}<p>{TWO}</article>
+        <section><h3>2 comments</h3><div><p>{NOISE}</div><div><p>{NOISE}</div></section>""",
     "no_hints": f"""<div><ul>{LINKS}</ul></div><div><h1>Title</h1><p>{ONE}</p><p>{TWO}</p></div>
         <div><a href=/a>Imprint</a> | <a href=/b>Privacy</a></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{ONE}<p>{TWO}</table>""",
@@ -130,6 +135,7 @@ def test_odd_pages_and_empty_tables(spark):
         (None, ""),
         ("", ""),
         (f"<nav><ul>{LINKS}</ul></nav><footer>{NOISE}</footer>", ""),
+        (f"<aside><p>{NOISE}</p></aside>", ""),
         (ONE, ONE),
         *[("<article><p>Short.</p></article>", "Short.")] * 2,
         ("<article>" + f"<p>{TWO}</p>" * 5000, " ".join([TWO] * 5000)),
