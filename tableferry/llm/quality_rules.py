@@ -45,6 +45,7 @@ def train_quality_model(
     A label is 1 for good and 0 for bad. Others, nulls and labels without a text are ignored.
     Several labels of one id are averaged, and of several texts with one id the greatest is used.
     The sample is drawn by a hash of the id, so it does not depend on the order of the rows.
+    Equal texts are one example with their mean label, so that copies cannot sway the calibration.
     """
     drawn = (
         labels.select(id_column, F.col(label_column).cast("double"))
@@ -61,6 +62,8 @@ def train_quality_model(
         .join(F.broadcast(drawn), "id")
         .groupBy("id", "label")
         .agg(utf8(F.max("text")).alias("text"))
+        .groupBy("text")
+        .agg(F.avg("label").alias("label"))
     )
     return train_scorer(examples)
 

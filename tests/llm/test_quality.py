@@ -95,6 +95,18 @@ def test_rule_model_is_accurate_and_calibrated_on_held_out_labels(spark, corpus_
     assert probability.mean() == pytest.approx(label.mean(), abs=0.04)
 
 
+@pytest.mark.parametrize(("text", "label"), [(prose(999), 0), (junk(1000), 1)], ids=["bad", "good"])
+def test_copies_of_one_atypical_example_do_not_overturn_the_rule_model(spark, text, label):
+    usual = [(n, prose(n) if n % 5 else junk(n), int(n % 5 > 0)) for n in range(200)]
+    copies = [(n, text, label) for n in range(200, 400)]
+    labelled = frame(spark, "doc_id long, text string, quality int", *usual, *copies)
+
+    scorer = train_quality_model(labelled, labelled)
+
+    assert all(scorer.probability(prose(n).encode()) > 0.5 for n in range(500, 540))
+    assert all(scorer.probability(junk(n).encode()) < 0.5 for n in range(500, 540))
+
+
 def test_corpus_counts_are_those_of_brute_force(spark, corpus_dir, corpus_column):
     texts = corpus_column("documents", "text")
 
