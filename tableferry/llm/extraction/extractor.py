@@ -25,6 +25,7 @@ def train_extractor(labelled: DataFrame, *, max_nodes: int = 100_000) -> Boosted
 
     A node is labelled 1 if any run of text below it occurs in the main text. Tasks compute the
     features, and at most `max_nodes` nodes, of the pages with the lowest hashes, are collected.
+    Copies of a page count once.
 
     Raises:
         ValueError: There are no pages.
@@ -33,7 +34,7 @@ def train_extractor(labelled: DataFrame, *, max_nodes: int = 100_000) -> Boosted
     pages = labelled.select(
         *(whole_text(name).alias(name) for name in ("html", "main_text")),
         F.xxhash64("html", "main_text").alias("draw"),
-    )
+    ).distinct()
     sample = (
         pages.mapInArrow(_examples, "draw long, place long, label boolean, features binary")
         .orderBy("draw", "place")

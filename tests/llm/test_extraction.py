@@ -120,6 +120,16 @@ def test_unseen_practice_pages_are_mostly_extracted_to_the_letter(spark):
     assert pages.where("text = main_text").count() >= 0.93 * 300
 
 
+def test_copies_of_labelled_pages_crowd_no_others_out_of_the_sample(spark):
+    pages = practice_pages(spark, 20)
+    copied = pages.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30))))
+    features = feature_matrix(Forest(LAYOUTS.values()))
+
+    plain, flooded = (train_extractor(each, max_nodes=1000) for each in (pages, copied))
+
+    assert (plain.log_odds(features) == flooded.log_odds(features)).all()
+
+
 def test_corpus_pages_give_the_text_of_their_article(spark, corpus_dir, corpus_column):
     urls, expected = corpus_column("pages", "url"), []
     for page_id, page in corpus_column("pages", "html").items():
