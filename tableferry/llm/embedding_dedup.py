@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,14 @@ from tableferry.llm.multi_index import MultiIndex
 from tableferry.llm.tiles import link_in_tiles, with_group_minimum
 from tableferry.scratch import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 _SAMPLE_ROWS_PER_CENTROID = 8
 _BORDERLINE_PAIRS = 4000
+_VECTORS_PER_QUERY = 20
+_QUERIES_AT_A_TIME = 8192
+_COSINES_AT_A_TIME = 1 << 20
+_DETOUR_STEP = 2**-10
 
 
 @dataclass(frozen=True)
@@ -31,9 +39,12 @@ class CosineSearch:
         target_recall: The share of true links to find. It must be met both for pairs right at the
             threshold and for the links that brute force finds in the data.
         sample_rows: The most vectors on which the codebooks are fitted. Every vector is indexed.
-        recall_queries: How many of those are compared with all vectors to measure recall.
+        recall_queries: How many vectors are at first compared with all others to measure recall.
         cell_rows: The mean number of vectors per cell that the grid is sized for.
         tile_rows: How many vectors of one cell a task takes; it does not change the result.
+        recall_groups: Queries are added until their links come from this many groups, or until
+            they number both `sample_rows` and a twentieth of all vectors. In that case the search
+            reaches every link seen, and warns unless all vectors were queries.
     """
 
     threshold: float = 0.95
@@ -42,9 +53,11 @@ class CosineSearch:
     recall_queries: int = 512
     cell_rows: int = 256
     tile_rows: int = 512
+    recall_groups: int = 300
 
     def __post_init__(self) -> None:
-        sizes = (self.sample_rows, self.recall_queries, self.cell_rows, self.tile_rows)
+        samples = (self.sample_rows, self.recall_queries, self.recall_groups)
+        sizes = (*samples, self.cell_rows, self.tile_rows)
         if not (0 < self.threshold <= 1 and 0 < self.target_recall <= 1 and min(sizes) > 0):
             raise ValueError(f"out of range: {self}")
 
@@ -128,57 +141,157 @@ def _send_to_cells(nodes: DataFrame, search: CosineSearch) -> DataFrame:
 
 def _fit_index(
     nodes: DataFrame, n_vectors: int, width: int, search: CosineSearch
-) -> tuple[MultiIndex, int]:
+) -> tuple[MultiIndex, float]:
     """The index, and how far beyond its home a vector has to look for the target recall."""
-    drawn = nodes.orderBy("key").limit(search.sample_rows).select("node", "vector").toArrow()
+    drawn = nodes.orderBy("key").limit(search.sample_rows).select("vector").toArrow()
     sample = _unit_vectors(drawn["vector"].combine_chunks(), width)
     random = np.random.default_rng(0)
     wanted = math.ceil(math.sqrt(n_vectors / search.cell_rows))
     n_centroids = max(1, min(wanted, len(sample) // _SAMPLE_ROWS_PER_CENTROID))
     index = MultiIndex.fit(sample, n_centroids, random)
 
-    starts = sample[np.arange(_BORDERLINE_PAIRS) % len(sample)]
-    borderline = index.home_cells(_turned(starts, search.threshold, random))
-    trials = [(starts, borderline, np.ones(len(starts)))]
-
-    queries = sample[: search.recall_queries]
-    own_nodes = drawn["node"].to_numpy()[: search.recall_queries]
-    truth = _partners_by_brute_force(nodes, queries, own_nodes, index, search.threshold)
-    if len(truth):
-        query, cell, n_partners = (column.to_numpy() for column in truth.columns)
-        # Every query weighs the same, so that one large group cannot hide misses elsewhere.
-        trials.append((queries[query], cell, n_partners / np.bincount(query, n_partners)[query]))
-    reach = partial(np.quantile, q=search.target_recall, method="inverted_cdf")
-    return index, max(reach(index.detours(*pairs), weights=weights) for *pairs, weights in trials)
-
-
-def _partners_by_brute_force(
-    nodes: DataFrame,
-    queries: np.ndarray,
-    own_nodes: np.ndarray,
-    index: MultiIndex,
-    threshold: float,
-) -> pa.Table:
-    """Compare the queries with every vector, and count their true partners by home cell."""
-    prepare_executors(nodes.sparkSession)
+    ranked = nodes.selectExpr("key.a AS rank", "vector")
+    return index, max(
+        _borderline_reach(sample, index, search, random),
+        _measured_reach(ranked, n_vectors, width, index, search),
+    )
+
+
+def _borderline_reach(
+    sample: np.ndarray, index: MultiIndex, search: CosineSearch, random: np.random.Generator
+) -> float:
+    """The detour that finds pairs made to lie right at the threshold.
+
+    One set differs by noise. The other differs as the sampled vectors do, and so as the centroids
+    do, which carries a partner much further across the borders of cells.
+    """
+    apart = _without_near_copies(sample, search.threshold)
+    numbers = np.arange(_BORDERLINE_PAIRS)
+    starts = apart[numbers % len(apart)]
+    noise = random.normal(size=starts.shape)
+    differences = np.subtract(*random.choice(apart, (2, len(starts))))
+    detours = [
+        index.detours(starts, _turned(starts, aside, search.threshold), np.stack([numbers] * 2))
+        for aside in (noise, differences)
+    ]
+    return np.quantile(detours, search.target_recall, axis=1, method="inverted_cdf").max()
+
+
+def _without_near_copies(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Starts for the borderline pairs of which no two link, so that no group can fill them."""
+    apart = sample[:0]
+    for block in np.array_split(sample, len(sample) * _BORDERLINE_PAIRS // _COSINES_AT_A_TIME + 1):
+        earlier = np.tril(block @ np.vstack([apart, block]).T >= threshold, len(apart) - 1)
+        apart = np.vstack([apart, block[~earlier.any(axis=1)]])
+        if len(apart) >= _BORDERLINE_PAIRS:
+            break
+    return apart
+
+
+def _measured_reach(
+    ranked: DataFrame, n_vectors: int, width: int, index: MultiIndex, search: CosineSearch
+) -> float:
+    """The detour that finds the links of brute force, counted by link, by query and by group.
+
+    A large group thus neither hides misses elsewhere nor has its own overlooked.
+    """
+    leaders: dict[int, int] = {}
+
+    def leader(rank: int) -> int:
+        while leaders.get(rank, rank) != rank:
+            rank = leaders[rank]
+        return rank
+
+    links, n_queries = None, 0
+    for queries in _query_blocks(ranked, n_vectors, search):
+        n_queries += len(queries)
+        found = _links_by_brute_force(ranked, queries, width, index, search.threshold)
+        for pair in set(zip(found["query"], found["anchor"])):
+            low, high = sorted(map(leader, pair))
+            leaders[high] = low
+        links = pd.concat([links, found.assign(group=found["query"], rows=_shares(found, "query"))])
+        links["group"] = links["group"].map(leader)
+        links = links.groupby(["group", "detour"], as_index=False)[["n", "rows"]].sum()
+        if links["group"].nunique() >= search.recall_groups:
+            reach = partial(np.quantile, q=search.target_recall, method="inverted_cdf")
+            countings = (links["n"], links["rows"], _shares(links, "group"))
+            return max(reach(links["detour"], weights=weights) for weights in countings)
+    if n_queries < n_vectors:
+        log.warning(
+            "brute force on %d of %d vectors found %d groups, too few to confirm a recall of %s",
+            n_queries,
+            n_vectors,
+            links["group"].nunique(),
+            search.target_recall,
+        )
+    return links["detour"].to_numpy().max(initial=0)
+
+
+def _shares(links: pd.DataFrame, column: str) -> pd.Series:
+    """Weights by which each value of `column` counts once."""
+    return links["n"] / links.groupby(column)["n"].transform("sum")
+
+
+def _query_blocks(ranked: DataFrame, n_vectors: int, search: CosineSearch) -> Iterator[pa.Table]:
+    """Growing blocks of vectors in the order of their ranks, which are hashes."""
+    left = max(search.recall_queries, search.sample_rows, math.ceil(n_vectors / _VECTORS_PER_QUERY))
+    rest, size = ranked, search.recall_queries
+    while left and len(block := rest.orderBy("rank").limit(min(size, left)).toArrow()):
+        yield block
+        rest = ranked.where(F.col("rank") > block["rank"][-1].as_py())
+        left, size = left - len(block), min(4 * size, _QUERIES_AT_A_TIME)
+
+
+def _links_by_brute_force(
+    ranked: DataFrame, queries: pa.Table, width: int, index: MultiIndex, threshold: float
+) -> pd.DataFrame:
+    """Compare the queries with every vector, and count their true links by the detour they need.
+
+    Returns:
+        The rank of the `query`, the `detour` rounded up, the number `n` of links, and as `anchor`
+        the least rank among their other ends and the queries linked with those. The anchor is
+        thus a query of the same group, in this block or an earlier one.
+    """
+    prepare_executors(ranked.sparkSession)
+    own_ranks, own_vectors = queries["rank"].to_numpy(), queries["vector"].combine_chunks()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _unit_vectors(batch["vector"], queries.shape[1])
-            others = own_nodes[:, None] != batch["node"].to_numpy()
-            query, partner = np.nonzero((queries @ vectors.T >= threshold) & others)
-            found = index.home_cells(vectors)[partner] * len(queries) + query
-            found, counts = np.unique(found, return_counts=True)
-            yield pa.record_batch([*np.divmod(found, len(queries)), counts], ["cell", "query", "n"])
-
-    found = nodes.select("node", "vector").mapInArrow(compare, "cell long, query long, n long")
-    return found.groupBy("query", "cell").sum("n").toArrow()
-
-
-def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """Each unit vector turned in a random direction until it has that cosine with its old self."""
-    aside = random.normal(size=vectors.shape)
-    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+        own, own_sizes = _unit_vectors(own_vectors, width), _sizes(own_vectors)
+        step, totals = math.ceil(_COSINES_AT_A_TIME / len(own)), []
+        for part in (b[at : at + step] for b in batches for at in range(0, len(b), step)):
+            vectors, ranks = _unit_vectors(part["vector"], width), part["rank"].to_numpy()
+            linked = (vectors @ own.T >= threshold) & (ranks[:, None] != own_ranks)
+            linked &= _sizes(part["vector"])[:, None] == own_sizes
+            if not linked.any():
+                continue
+            partner, query = pairs = np.stack(np.divmod(np.flatnonzero(linked), len(own)))
+            found = {
+                "query": own_ranks[query],
+                "detour": np.ceil(index.detours(vectors, own, pairs) / _DETOUR_STEP) * _DETOUR_STEP,
+                "n": np.ones(len(query), np.int64),
+                "anchor": np.minimum(ranks, own_ranks[linked.argmax(axis=1)])[partner],
+            }
+            totals = (
+                pa.Table.from_batches([*totals, pa.record_batch(found)])
+                .group_by(["query", "detour"], use_threads=False)
+                .aggregate([("n", "sum"), ("anchor", "min")])
+                .rename_columns({"n_sum": "n", "anchor_min": "anchor"})
+                .to_batches()
+            )
+        yield from totals
+
+    return (
+        ranked.mapInArrow(compare, "query long, detour double, n long, anchor long")
+        .groupBy("query", "detour")
+        .agg(F.sum("n").alias("n"), F.min("anchor").alias("anchor"))
+        .toArrow()
+        .to_pandas()
+    )
+
+
+def _turned(vectors: np.ndarray, aside: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector turned towards `aside` until it has that cosine with its old self."""
+    aside = aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 

@@ -35,15 +35,21 @@ class MultiIndex:
         first, second = map(_nearest, np.array_split(vectors, 2, axis=1), (self.first, self.second))
         return first * len(self.second) + second
 
-    def detours(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """By how much the squared distance of each vector to its cell exceeds that to its home."""
+    def detours(self, left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """How far, for each pair, the vector with the lower home cell must look to see the other's.
 
-        def distances(to: np.ndarray) -> np.ndarray:
-            first, second = np.divmod(to, len(self.second))
-            centres = np.hstack([self.first[first], self.second[second]])
-            return ((vectors - centres) ** 2).sum(axis=1)
-
-        return distances(cells) - distances(self.home_cells(vectors))
+        `pairs` has two rows: numbers in `left`, and numbers in `right`. A detour is by how much the
+        squared distance of a vector to a cell exceeds that to its home.
+        """
+        cells = np.zeros(pairs.shape, np.int64)
+        detours = np.zeros(pairs.shape)
+        used, numbers = np.unique(pairs + [[0], [len(left)]], return_inverse=True)
+        halves = np.array_split(np.vstack([left, right])[used], 2, axis=1)
+        for distances in map(_distances, halves, (self.first, self.second)):
+            homes = distances.argmin(axis=1)[numbers]
+            cells = cells * len(self.second) + homes
+            detours += distances[numbers, homes[::-1]] - distances[numbers, homes]
+        return np.where(cells[0] < cells[1], *detours)
 
     def cells_within(self, vectors: np.ndarray, detour: float) -> tuple[np.ndarray, np.ndarray]:
         """All that `traverse` visits: the vectors' numbers, ascending, and their cells in turn."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ from tableferry.llm.multi_index import MultiIndex
 from tests.llm.samples import smallest_reachable
 from tests.support import bag, bag_of, frame
 
+# In each half of a vector, a few components carry most of the variance.
+UNEVEN_SPREAD = np.tile(np.where(np.arange(64) < 4, 1, 0.1), 2)
+
 
 def vectors(spark, rows):
     table = frame(spark, "vec_id long, embedding array<double>", *rows).repartition(3)
@@ -28,12 +32,32 @@ def true_links(rows: np.ndarray) -> np.ndarray:
     return (unit(rows) @ unit(rows).T >= 0.95) & ~np.eye(len(rows), dtype=bool)
 
 
-def at_cosines(rows: np.ndarray, cosines: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    aside = chance.normal(size=rows.shape)
+def at_cosines(
+    rows: np.ndarray,
+    cosines: np.ndarray,
+    chance: np.random.Generator,
+    spread: np.ndarray | float = 1.0,
+) -> np.ndarray:
+    aside = spread * chance.normal(size=rows.shape)
     aside = unit(aside - (aside * rows).sum(axis=1, keepdims=True) * rows)
     return cosines[:, None] * rows + np.sqrt(1 - cosines**2)[:, None] * aside
 
 
+def rare_pairs_beside_a_crowd(n_pairs: int, pair_spread: np.ndarray) -> list[np.ndarray]:
+    """Made-up vectors: some pairs, 4,000 near copies of one vector, and 16,000 unrelated ones."""
+    chance, width = np.random.default_rng(4), len(UNEVEN_SPREAD)
+    others = unit(UNEVEN_SPREAD * chance.normal(size=(n_pairs + 16_001, width)))
+    starts, centre, loners = np.split(others, [n_pairs, n_pairs + 1])
+    partners = at_cosines(starts, chance.uniform(0.951, 0.96, n_pairs), chance, pair_spread)
+    crowd = centre + 0.001 * chance.normal(size=(4000, width))
+    return [np.vstack([starts, partners]), crowd, loners]
+
+
+def link_counts(spark, rows: np.ndarray, search: CosineSearch) -> np.ndarray:
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(rows)), "embedding": list(rows)}))
+    return np.array([row.n_links for row in sorted(embedding_groups(table, search).collect())])
+
+
 @pytest.mark.parametrize("detour", [0, 3, 1000])
 def test_traversal_visits_exactly_the_cells_within_reach_nearest_first(detour):
     chance = np.random.default_rng(1)
@@ -51,6 +75,19 @@ def test_traversal_visits_exactly_the_cells_within_reach_nearest_first(detour):
     ]
 
 
+def test_detour_of_a_pair_is_that_from_the_lower_home_to_the_higher():
+    chance = np.random.default_rng(5)
+    points, pairs = chance.normal(size=(50, 7)), chance.integers(25, size=(2, 200))
+    index = MultiIndex.fit(points, 5, chance)
+    centres = np.array([[*first, *second] for first in index.first for second in index.second])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    detours = index.detours(points[:25], points[25:], pairs)
+
+    ends = (sorted(distances[[left, 25 + right]], key=np.argmin) for left, right in pairs.T)
+    assert detours == pytest.approx([low[high.argmin()] - low.min() for low, high in ends])
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance = np.random.default_rng(2)
     starts = unit(chance.normal(size=(1500, 64)))
@@ -64,6 +101,35 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert found.sum() >= 0.97 * expected.sum() > 1500
 
 
+@pytest.mark.parametrize(
+    ("n_pairs", "spread"),
+    [(100, UNEVEN_SPREAD), (400, UNEVEN_SPREAD**4)],
+    ids=["differing as the vectors do", "differing along the main axes"],
+)
+def test_rare_pairs_of_anisotropic_vectors_are_found_beside_a_large_group(spark, n_pairs, spread):
+    pairs, crowd, loners = rare_pairs_beside_a_crowd(n_pairs, spread)
+    rows = np.vstack([pairs, crowd, loners])
+    expected = (pairs @ unit(rows).T >= 0.95).sum(axis=1) - 1
+
+    found = link_counts(spark, rows, CosineSearch())
+
+    of_pairs, of_crowd, _ = np.split(found, [len(pairs), len(pairs) + len(crowd)])
+    assert (of_pairs <= expected).all()
+    assert of_pairs.sum() >= 0.97 * expected.sum()
+    assert (of_crowd == len(crowd) - 1).all()
+
+
+def test_pairs_too_rare_to_measure_recall_on_are_found_with_a_warning(spark, caplog):
+    pairs, *others = rare_pairs_beside_a_crowd(100, UNEVEN_SPREAD)
+    rows = np.vstack([pairs, *others])
+    expected = (pairs @ unit(rows).T >= 0.95).sum(axis=1) - 1
+
+    found = link_counts(spark, rows, CosineSearch(sample_rows=1000))
+
+    assert found[: len(pairs)].sum() >= 0.97 * expected.sum()
+    assert "1010 of 20200 vectors" in caplog.text
+
+
 def test_large_group_and_long_chain_are_counted_and_joined_across_tiles(spark):
     chance = np.random.default_rng(3)
     crowd = chance.normal(size=16) + 0.12 * chance.normal(size=(200, 16))
