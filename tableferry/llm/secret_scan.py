@@ -69,14 +69,19 @@ class Span(NamedTuple):
     end: int
 
 
-def scan_secrets(documents: DataFrame, *, text_column: str = "text") -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, *, text_column: str = "text", with_names: bool = False
+) -> DataFrame:
     """Add `secrets`, the `kind`, `start` and `end` of all that `find_secrets` finds in each text.
 
     Whole texts are scanned, without a shuffle. A null or empty text has an empty list. Each row is
     scanned alone, so repeated rows agree and an empty table stays empty. All other columns pass
     through, except that one named `secrets` is replaced.
     """
-    scan = per_batch(_scan_batch, "array<struct<kind: string, start: long, end: long>>")
+    scan = per_batch(
+        functools.partial(_scan_batch, with_names=with_names),
+        "array<struct<kind: string, start: long, end: long>>",
+    )
     return documents.withColumn("secrets", scan(whole_text(text_column)))
 
 
@@ -92,10 +97,14 @@ def redact_secrets(
     return documents.withColumn(text_column, redact(F.make_valid_utf8(text_column)))
 
 
-def find_secrets(text: str) -> list[Span]:
-    """All secrets by their start. At the same start the plain kinds come first, in their order."""
+def find_secrets(text: str, *, with_names: bool = False) -> list[Span]:
+    """All secrets by their start. At the same start the plain kinds come first, in their order.
+
+    Args:
+        with_names: Whether an `assign` span is the whole of `name = value`, or the value alone.
+    """
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if with_names else 1))
         for kind, pattern in BASE_PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= _MIN_ASSIGNED_LENGTH
@@ -200,9 +209,10 @@ def _suspects(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, _SUSPICIOUS).fill_null(False)
 
 
-def _scan_batch(texts: pa.Array) -> pa.Array:
+def _scan_batch(texts: pa.Array, *, with_names: bool = False) -> pa.Array:
+    find = functools.partial(find_secrets, with_names=with_names)
     marked = zip(texts, _suspects(texts).to_pylist())
-    found = [find_secrets(text.as_py()) if suspect else [] for text, suspect in marked]
+    found = [find(text.as_py()) if suspect else [] for text, suspect in marked]
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
     return pa.array(found, pa.list_(span))
 
