@@ -182,7 +182,12 @@ def with_source_fit(rows: DataFrame, source_columns: DataFrame) -> DataFrame:
     sources = source_columns.groupBy(*SOURCE_KEY).agg(
         F.collect_list("column_name").alias("source_names")
     )
-    names = F.col("source_names")
+    rows = with_layout(rows).join(sources, SOURCE_KEY, "left")
+    return rows.withColumn("usable", is_usable(F.col("source_names")))
+
+
+def is_usable(names: Column) -> Column:
+    """After `with_layout`: whether a load accepts the row, given its source's column `names`."""
     levels = F.array_remove(F.split(F.lower(configured_columns()), ","), "")
     plain = F.lit(rf"^{_PLAIN_NAME.pattern}\z")
     faults = [
@@ -195,8 +200,7 @@ def with_source_fit(rows: DataFrame, source_columns: DataFrame) -> DataFrame:
         F.array_size(F.array_except("existing", names)) > 0,
         F.forall(names, lambda name: F.array_contains(levels, F.lower(name))),
     ]
-    rows = with_layout(rows).join(sources, SOURCE_KEY, "left")
-    return rows.withColumn("usable", ~F.greatest(*faults))
+    return ~F.greatest(*faults)
 
 
 def problems(control: DataFrame, source_columns: DataFrame) -> DataFrame:

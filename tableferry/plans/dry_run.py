@@ -28,6 +28,7 @@ from tableferry.plans.control import (
     SOURCE_KEY,
     TARGET_KEY,
     configured_columns,
+    is_usable,
     winning_rows,
     with_layout,
     with_source_fit,
@@ -99,27 +100,30 @@ def type_changes(
     target that keeps its history takes the `common_type` instead, and refuses the load if there is
     none. A source column that the load date replaces is never stored, and not reported.
     """
-    layouts = target_columns.groupBy(*TARGET_KEY).agg(
-        F.collect_list("column_name").alias("target_names"),
-        names_in_order("partition_level", "column_name").alias("actual_columns"),
-    )
-    has_new_names = F.array_size(F.array_except("source_names", "target_names")) > 0
-    outcome = (
-        F.when(~F.col("usable"), "invalid_control")
-        .when(has_new_names | (configured_columns() != F.col("actual_columns")), "rebuild")
-        .otherwise("retype")
+    fields = F.collect_list(F.struct("column_name", "data_type"))
+    sources = source_columns.groupBy(*SOURCE_KEY).agg(fields.alias("source"))
+    levels = names_in_order("partition_level", "column_name")
+    targets = (
+        target_columns.dropna(subset=TARGET_KEY)
+        .groupBy(*TARGET_KEY)
+        .agg(fields.alias("target"), levels.alias("actual_columns"))
     )
     load_date = F.lower(F.get("added", 0))
-    stored_names = F.filter("source_names", lambda name: ~F.lower(name).eqNullSafe(load_date))
-    routes = with_source_fit(winning_rows(control), source_columns)
+    stored = F.filter("source", lambda field: ~F.lower(field["column_name"]).eqNullSafe(load_date))
+    new_names = F.array_except(F.array_compact(stored["column_name"]), "target.column_name")
+    rebuilds = (F.array_size(new_names) > 0) | (configured_columns() != F.col("actual_columns"))
+    outcome = F.when(~F.col("usable"), "invalid_control").when(rebuilds, "rebuild")
+    # Listings of millions of columns compress to a few megabytes. Going by the size of their files,
+    # Spark would broadcast them, and run out of memory once they are unpacked.
+    routes = (
+        with_layout(winning_rows(control))
+        .join(sources.hint("merge"), SOURCE_KEY)
+        .withColumn("usable", is_usable(F.array_compact("source.column_name")))
+    )
     return (
-        join_lookup(routes.withColumn("source_names", stored_names), layouts, TARGET_KEY, "inner")
-        .select(*SOURCE_KEY, *TARGET_KEY, outcome.alias("outcome"), "source_names")
-        .withColumn("column_name", F.explode("source_names"))
-        .join(source_columns, [*SOURCE_KEY, "column_name"])
-        .withColumnRenamed("data_type", "source_type")
-        .join(target_columns.withColumnRenamed("data_type", "target_type"), _COLUMN_KEY)
-        .where("source_type != target_type")
+        join_lookup(routes, targets.hint("merge"), TARGET_KEY, "inner")
+        .select("*", F.inline(_retyped_fields(stored, F.col("target"))))
+        .withColumn("outcome", outcome.otherwise("retype"))
         .withColumn("common_type", common_type_name(F.col("source_type"), F.col("target_type")))
         .select("msl_table", "column_name", "source_type", "target_type", "common_type", "outcome")
     )
@@ -277,6 +281,18 @@ def rebuild_losses(
     )
 
 
+def _retyped_fields(source: Column, target: Column) -> Column:
+    """The `column_name`, `source_type` and `target_type` wherever two tables' types differ."""
+
+    def changes_of(new: Column) -> Column:
+        name, kind = new["column_name"], new["data_type"]
+        others = F.filter(target, lambda old: (old.column_name == name) & (old.data_type != kind))
+        known = name.alias("column_name"), kind.alias("source_type")
+        return F.transform(others, lambda old: F.struct(*known, old.data_type.alias("target_type")))
+
+    return F.flatten(F.transform(source, changes_of))
+
+
 def _count_by_place(places: Mapping[str, DataFrame], *key: Column | str) -> DataFrame:
     """How often each key occurs in each of `places`. One aggregate does the work of many joins."""
     tagged = (rows.withColumn("_place", F.lit(place)) for place, rows in places.items())

@@ -12,7 +12,7 @@ from tableferry.jobs.registry import jobs_in
 from tableferry.jobs.school import WAREHOUSE_ROOT
 from tableferry.sources.extracts import read_extract
 from tests.odd_tables import write_tables
-from tests.support import bag, bag_of, frame, march
+from tests.support import bag, bag_of, frame, march, physical_plan
 
 ODS = f"{WAREHOUSE_ROOT}/ods.db"
 URL = "jdbc:mysql://db.invalid:3306/crm?characterEncoding=utf-8"
@@ -234,6 +234,32 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, listings, job):
     assert bag(job(spark, listings)) == bag_of(*EXPECTED[job])
 
 
+def test_type_changes_read_each_listing_once_and_broadcast_none(spark, listings):
+    plan = physical_plan(planning.type_change_plan(spark, listings))
+
+    assert "Broadcast" not in plan
+    assert plan.count("FileScan") == 3
+
+
+def test_type_changes_match_nothing_by_a_null_name_or_type(spark, tmp_path):
+    targets = {"named": "named", "nameless": None}
+    in_source = [("id", 1, "bigint"), (None, 2, "date"), ("note", 3, None)]
+    in_target = [("id", 1, "int", None), ("note", 2, "string", None)]
+    tables = {
+        "load_control": [
+            (number, "crm", source, "app", "made-up", "db.invalid", "ods", target, *WHOLE)
+            for number, (source, target) in enumerate(targets.items())
+        ],
+        "source_columns": [("crm", name, *row) for name in targets for row in in_source],
+        "target_columns": [("ods", name, *row) for name in targets.values() for row in in_target],
+    }
+    write_tables(tmp_path, tables)
+
+    planned = planning.type_change_plan(spark, str(tmp_path))
+
+    assert bag(planned) == bag_of(("named", "id", "bigint", "int", "bigint", "retype"))
+
+
 def test_planned_type_changes_are_what_real_loads_do(spark, warehouse, listings):
     control = read_extract(spark, listings, "load_control")
 
